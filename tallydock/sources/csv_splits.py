@@ -1,0 +1,148 @@
+"""Find the records of large CSV objects with many tasks per object.
+
+A line feed ends a record only outside quotes, and a task that starts in the middle of an object
+cannot know whether it is inside them. Spark's own reader therefore gives such an object to a
+single task. Here every file split is first summarised for both cases. Chaining the summaries, one
+row per split, tells each split how it really starts and how many records precede it. This is the
+two-pass method of Ge et al., "Speculative Distributed CSV Data Parsing", SIGMOD 2019.
+"""
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from tallydock.functions.csv_text import ends_in_quotes
+
+MAX_RECORD_BYTES = 256 << 20
+
+_SPLIT = ["file_path", "split"]
+
+
+def split_lines(text: DataFrame, separator: str) -> DataFrame:
+    """The lines of a text scan, grouped by file split.
+
+    `from_outside` and `from_inside` say whether a line ends inside quotes, if it starts outside
+    or inside them.
+    """
+    lines = text.select(
+        "_metadata.file_path",
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("position"),
+        F.col("value").alias("line"),
+    )
+    return lines.repartition(*_SPLIT).select(
+        "*",
+        ends_in_quotes(F.col("line"), separator, False).alias("from_outside"),
+        ends_in_quotes(F.col("line"), separator, True).alias("from_inside"),
+    )
+
+
+def split_starts(lines: DataFrame) -> DataFrame:
+    """Per split: whether it `starts_inside` quotes, the `records_before` and the `first_record`."""
+    in_split = Window.partitionBy(*_SPLIT).orderBy("position")
+    ends_from_outside = _ends_record(F.col("from_outside"))
+    ends_before = F.count_if(ends_from_outside).over(_preceding(in_split))
+    leads = (F.col("split") == 0) & (ends_before == 0) & (F.col("from_outside") | ends_from_outside)
+    summaries = (
+        _chained(lines, in_split)
+        .withColumn("leads", leads)
+        .groupBy(*_SPLIT)
+        .agg(
+            F.max_by("from_outside", "position").alias("from_outside"),
+            F.max_by("from_inside", "position").alias("from_inside"),
+            F.count_if(ends_from_outside).alias("ends_from_outside"),
+            F.count_if(_ends_record(F.col("from_inside"))).alias("ends_from_inside"),
+            F.sum(F.octet_length("line")).alias("bytes"),
+            _joined_lines(F.col("leads")).alias("first_record"),
+        )
+    )
+
+    in_object = Window.partitionBy("file_path").orderBy("split")
+    ends = F.expr("if(starts_inside, ends_from_inside, ends_from_outside)")
+    starts = (
+        _chained(summaries, in_object)
+        .withColumn("starts_inside", F.lag("from_outside", 1, False).over(in_object))
+        .withColumn("ends", ends)
+        .withColumn("records_before", F.sum("ends").over(in_object) - F.col("ends"))
+        .withColumn("first_record", F.nullif(F.first("first_record").over(in_object), F.lit("")))
+    )
+    return starts.select(*_SPLIT, "starts_inside", _checked_records_before(), "first_record")
+
+
+def _checked_records_before() -> Column:
+    in_record = Window.partitionBy("file_path", "records_before")
+    unended_bytes = F.sum(F.when(F.col("ends") == 0, F.col("bytes"))).over(in_record)
+    no_first_record = (F.col("split") > 0) & (F.col("records_before") == 0) & (F.col("ends") > 0)
+
+    def failure(problem: str) -> Column:
+        return F.raise_error(F.concat(F.lit(f"{problem} in "), "file_path"))
+
+    return (
+        F.when(unended_bytes > MAX_RECORD_BYTES, failure("a quote is never closed"))
+        .when(no_first_record, failure("the first record does not end within the first split"))
+        .otherwise(F.col("records_before"))
+        .alias("records_before")
+    )
+
+
+def assemble_records(lines: DataFrame, starts: DataFrame) -> DataFrame:
+    """The `text` and `record_no`, from 0, of every record, with the other columns of `starts`."""
+    per_object = starts.drop(*_SPLIT, "starts_inside", "records_before").columns
+    in_split = Window.partitionBy(*_SPLIT).orderBy("position")
+    ends = _ends_record(F.col("inside"))
+    was_inside = F.coalesce(F.lag("inside").over(in_split), "starts_inside")
+    numbered = (
+        _chained(lines.join(starts, _SPLIT), in_split)
+        .withColumn("inside", F.expr("if(starts_inside, from_inside, from_outside)"))
+        .select(
+            "*",
+            (F.col("records_before") + F.count_if(ends).over(_preceding(in_split))).alias("record_no"),
+            (was_inside | F.col("inside")).alias("is_fragment"),
+        )
+    )
+    whole = numbered.where(ends & ~F.col("is_fragment")).select(
+        *per_object, "record_no", _without_return(F.col("line")).alias("text")
+    )
+    joined = (
+        numbered.where("is_fragment")
+        .groupBy("file_path", *per_object, "record_no")
+        .agg(_joined_lines(F.lit(True)).alias("text"))
+    )
+    return whole.unionByName(joined.drop("file_path"))
+
+
+def _chained(rows: DataFrame, order: WindowSpec) -> DataFrame:
+    """Extend `from_outside` and `from_inside` from each row alone to all rows up to it.
+
+    A row keeps the state, flips it, or forces one. So the state after a row is the last forced
+    one, or else the starting one, flipped once for each flip since.
+    """
+    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+    flips = F.count_if(F.expr("from_outside AND NOT from_inside")).over(so_far)
+    forced = F.expr("CASE WHEN from_outside = from_inside THEN from_outside != flipped END")
+    states = {
+        "from_outside": F.expr("coalesce(forced, false) != flipped"),
+        "from_inside": F.expr("coalesce(forced, true) != flipped"),
+    }
+    return (
+        rows.withColumn("flipped", flips % 2 == 1)
+        .withColumn("forced", F.last(forced, ignorenulls=True).over(so_far))
+        .withColumns(states)
+        .drop("flipped", "forced")
+    )
+
+
+def _preceding(order: WindowSpec) -> WindowSpec:
+    return order.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _ends_record(ends_inside: Column) -> Column:
+    return ~ends_inside & ~F.col("line").isin("", "\r")
+
+
+def _joined_lines(chosen: Column) -> Column:
+    lines = F.sort_array(F.collect_list(F.when(chosen, F.struct("split", "position", "line"))))
+    return _without_return(F.array_join(lines["line"], "\n"))
+
+
+def _without_return(text: Column) -> Column:
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
