@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, DoubleType, LongType
 
 from tallydock.functions.casts import cast_text
-from tallydock.functions.items import parse_item, string_under
-from tallydock.functions.once import with_computed
-from tallydock.operators.items import attribute_rows, check_puts, with_attributes
+from tallydock.functions.items import exact_payloads, parse_tagged, tag_of, text_of
+from tallydock.functions.once import let, with_computed
+from tallydock.operators.items import attribute_rows, check_puts
 from tallydock.operators.ordered import with_previous, with_range_block
 from tallydock.schemas import HASH_KEY
 from tallydock.storage import cut_lineage
@@ -26,7 +26,7 @@ def discover_schema(items: DataFrame) -> DataFrame:
     attributes = items.select(F.posexplode_outer("attributes").alias("position", "attr_name", "value"))
     # Each item has exactly one first attribute, or one empty row, so the same pass counts the items.
     counts = cut_lineage(
-        attributes.groupBy("attr_name", "value.tag").agg(
+        attributes.groupBy("attr_name", tag_of(F.col("value")).alias("tag")).agg(
             F.count("*").alias("item_count"),
             F.count_if(F.expr("coalesce(position, 0) = 0")).alias("items_opened"),
         )
@@ -62,7 +62,7 @@ def typed_attributes(items: DataFrame, wanted: Sequence[tuple[str, str, str]]) -
         *(_typed(attribute(name), kind).alias(column) for name, column, kind in wanted),
     )
     misfits = sum(
-        F.when((attribute(name)["tag"] != "NULL") & F.isnull(column), 1).otherwise(0)
+        F.when((tag_of(attribute(name)) != "NULL") & F.isnull(column), 1).otherwise(0)
         for name, column, _ in wanted
     )
     return typed.withColumn("misfit_count", misfits).drop("attributes").withColumnRenamed(
@@ -71,21 +71,19 @@ def typed_attributes(items: DataFrame, wanted: Sequence[tuple[str, str, str]]) -
 
 
 def _typed(attribute: Column, kind: str) -> Column:
-    def payload_under(tag: str) -> Column:
-        return F.when(attribute["tag"] == tag, attribute["text"])
-
     match kind:
         case "string":
-            return attribute["text"]
+            return text_of(attribute)
         case "long" | "double":
-            number = F.coalesce(payload_under("N"), payload_under("S"))
+            number = F.coalesce(attribute["N"], attribute["S"])
             return cast_text(number, LongType() if kind == "long" else DoubleType(), trim=True)
         case "boolean":
-            return cast_text(F.coalesce(payload_under("BOOL"), payload_under("S")), BooleanType())
+            return cast_text(F.coalesce(attribute["BOOL"], attribute["S"]), BooleanType())
         case "date":
-            return cast_text(string_under(attribute, "S"), DateType())
+            return cast_text(attribute["S"], DateType())
         case "array<string>":
-            return F.from_json(payload_under("SS"), kind)
+            strings = F.array_compact(F.from_json(attribute["SS"], kind))
+            return let(strings, lambda found: F.when(F.to_json(found) == attribute["SS"], found))
     raise ValueError(f"attributes cannot be typed as {kind}")
 
 
@@ -109,7 +107,8 @@ def change_feed(snapshot: DataFrame, puts: DataFrame) -> DataFrame:
     replacements = with_previous(states, ["item_id"], ["block"], "seq", "item").where(
         "seq IS NOT NULL AND NOT item <=> previous"
     )
-    decoded = with_computed(with_attributes(replacements), "earlier", parse_item(F.col("previous")))
+    decoded = with_computed(replacements, "attributes", _attributes(F.col("item")))
+    decoded = with_computed(decoded, "earlier", _attributes(F.col("previous")))
     names = F.expr("array_union(map_keys(attributes), coalesce(map_keys(earlier), array()))")
     differing = F.filter(
         F.transform(F.array_remove(names, HASH_KEY), _old_and_new),
@@ -126,6 +125,14 @@ def change_feed(snapshot: DataFrame, puts: DataFrame) -> DataFrame:
     )
 
 
+def _attributes(item: Column) -> Column:
+    return let(parse_tagged(item), lambda tagged: exact_payloads(item, tagged))
+
+
 def _old_and_new(name: Column) -> Column:
-    old, new = (F.col(side)[name].dropFields("is_string") for side in ("earlier", "attributes"))
+    def comparable(attribute: Column) -> Column:
+        value = F.struct(tag_of(attribute).alias("tag"), text_of(attribute).alias("text"))
+        return F.when(attribute.isNotNull(), value)
+
+    old, new = (let(F.col(side)[name], comparable) for side in ("earlier", "attributes"))
     return F.struct(name.alias("attr_name"), old.alias("old"), new.alias("new"))

@@ -1,26 +1,17 @@
 """The file formats and the options under which values survive being written and read."""
 
-_TIMESTAMPS = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
-}
-
 # RFC 4180. Spark's defaults would drop the header, trim values and escape with backslashes.
 _CSV = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "multiLine": "true",
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
-_OPTIONS = {
-    "csv": {**_CSV, **_TIMESTAMPS},
-    "json": _TIMESTAMPS,
-    "orc": {},
-    "parquet": {},
-}
+_OPTIONS = {"csv": _CSV, "json": {}, "orc": {}, "parquet": {}}
 
 FILE_FORMATS = tuple(_OPTIONS)
 

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_BYTE_ORDER_MARK = "\ufeff"
+_BYTE_ORDER_MARK = "﻿"
 _OPEN_FIELD = r'"(?:[^"]++|"")*+'
 
 
@@ -19,8 +19,14 @@ def _escaped(separator: str) -> str:
     return separator if separator.isalnum() else "\\" + separator
 
 
-def _record_pattern(separator: str) -> str:
-    return rf'(?:[^"\r\n]++|(?<![^{_escaped(separator)}\n]){_OPEN_FIELD}"?|"|\r(?!\n|\z))++'
+def record_pattern(separator: str) -> str:
+    """Matches a record without its line ending, even if a quote in it is never closed."""
+    return rf'(?:[^"\r\n]++|(?<![^{_escaped(separator)}\n]){_OPEN_FIELD}"?|"|\r(?=[^\n]))++'
+
+
+def ended_line_pattern(separator: str) -> str:
+    """Matches a record or an empty line up to and including the line feed that ends it."""
+    return rf'(?:[^"\n]++|(?<=[^{_escaped(separator)}\n])"|{_OPEN_FIELD}")*+\n'
 
 
 def without_byte_order_mark(content: Column) -> Column:
@@ -30,46 +36,40 @@ def without_byte_order_mark(content: Column) -> Column:
 
 
 def split_records(content: Column, separator: str) -> Column:
-    """The records in a whole object, without line endings and without empty lines."""
-    return F.regexp_extract_all(content, F.lit(_record_pattern(separator)), 0)
+    """The records in `content`, without line endings and without empty lines."""
+    return F.regexp_extract_all(content, F.lit(record_pattern(separator)), 0)
 
 
 def first_record(content: Column, separator: str) -> Column:
-    """The first of `split_records`, or null, without looking at the rest."""
-    return F.regexp_substr(content, F.lit(_record_pattern(separator)))
-
-
-def ends_in_quotes(line: Column, separator: str, starts_in_quotes: bool) -> Column:
-    """Whether a quoted field is still open at the end of a physical line."""
-    other = f"[^{_escaped(separator)}]"
-    unclosed = rf'\A(?:[^"]++|(?<={other})"|{_OPEN_FIELD}")*+"'
-    text = F.concat(F.lit('"'), line) if starts_in_quotes else line
-    return F.when(line.contains('"'), text.rlike(unclosed)).otherwise(starts_in_quotes)
+    """The first of `split_records`, or null."""
+    return F.regexp_substr(content, F.lit(record_pattern(separator)))
 
 
 def split_fields(record: Column, separator: str) -> Column:
-    """The unquoted fields of one record, empty ones included."""
+    """The fields of one record, empty ones included and still in their quotes."""
     mark = _escaped(separator)
-    fields = F.regexp_extract_all(
+    with_quotes = F.regexp_extract_all(
         F.concat(F.lit(separator), record), F.lit(rf'{mark}((?:{_OPEN_FIELD}"?)?+[^{mark}]*+)')
     )
-    with_quotes = F.transform(fields, _unquoted)
-    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, mark))
+    # Java splits at a single plain character without compiling a pattern.
+    plain = F.split(record, mark if separator in ".$|()[{^?*+\\" else separator)
+    return F.when(record.contains('"'), with_quotes).otherwise(plain)
 
 
-def _unquoted(field: Column) -> Column:
-    inside = F.regexp_replace(field, r'\A"|"("?)', "$1")
+def unquoted(field: Column) -> Column:
+    """The value of one of `split_fields`. Any text after its closing quote is kept as it is."""
+    inside = F.regexp_replace(field, r'(?s)\A"|"(")|"(.*)', "$1$2")
     return F.when(field.startswith('"'), inside).otherwise(field)
 
 
 def join_fields(values: Sequence[Column], separator: str) -> Column:
     """One record from text values. Null is an empty field and the empty string a quoted one."""
     needs_quotes = rf'["\r\n{_escaped(separator)}]|\A\z'
+    # A lone empty field would be an empty line, which readers skip.
+    null = '""' if len(values) == 1 else ""
 
     def encoded(value: Column) -> Column:
-        in_quotes = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
-        # A lone empty field would be an empty line, which readers skip.
-        null = '""' if len(values) == 1 else ""
-        return F.when(value.isNull(), null).when(value.rlike(needs_quotes), in_quotes).otherwise(value)
+        quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(value.isNull(), null).when(value.rlike(needs_quotes), quoted).otherwise(value)
 
     return F.concat_ws(separator, *map(encoded, values))

@@ -2,6 +2,9 @@
 
 An attribute's text is the decoded string under the tags S, N and B, null under NULL, and
 otherwise its payload as compact JSON in written order.
+
+`from_json` gives "12" and 12 as the same text. Where the difference matters, a cheap pattern picks
+out the few items in doubt, and only those are parsed a second time, as variants.
 """
 
 from collections.abc import Mapping
@@ -10,66 +13,85 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallydock.functions.json_text import json_string, parse_object, unescape_surrogates
+from tallydock.functions.names import quoted
 from tallydock.functions.once import let
 
 # The tags whose payload is a string: text, a number's digits and base64.
 TEXT_TAGS = ("S", "N", "B")
 
-# `from_json` returns "true" and true, or "[1]" and [1], as the same text. A mark put at the start
-# of every JSON string beforehand keeps them apart.
-_MARK = "'"
-_STRING_REST = r'(?s)((?:[^"\\]++|\\.)*+"?)'
+# No character beyond U+FFFF, raw or escaped, and no string after any name but a text tag.
+_NEEDS_NO_REPAIR = (
+    r'\A(?:[^:\\\x{10000}-\x{10FFFF}]++|(?<=[^\\]"[SNB]"):|:(?!\s*+")|\\(?!u[dD]))*+\z'
+)
+_LOOKS_LIKE_JSON = r"\A(?:[\[{]|true|false|-?(?:0|[1-9][0-9]*+)(?:\z|[.E])|\"-?Infinity)"
 
 
-def parse_item(item: Column) -> Column:
-    """Map each attribute name to its `tag`, its `text` and whether the payload `is_string`.
+def parse_tagged(item: Column) -> Column:
+    """Map each attribute name to its `{tag: payload}`.
 
-    Null unless `item` is a strict JSON object whose members are all `{tag: payload}`.
+    Null unless `item` is a strict JSON object whose members are all objects of one member.
     """
-    marked = F.regexp_replace(item, f'"{_STRING_REST}', f'"{_MARK}$1')
-
-    def attributes(members: Column) -> Column:
-        tagged = F.forall(F.map_values(members), lambda value: F.size(value) == 1)
-        return F.when(tagged, F.map_from_entries(F.transform(F.map_entries(members), _attribute)))
-
-    return let(parse_object(marked, "map<string,string>"), attributes)
-
-
-def _attribute(member: Column) -> Column:
-    tag = _unmarked(F.map_keys(member["value"])[0])
-    payload = F.map_values(member["value"])[0]
-    is_string = payload.startswith(_MARK).eqNullSafe(True)
-    nested = F.regexp_replace(payload, f'"{_MARK}{_STRING_REST}', '"$1')
-    text = (
-        F.when(is_string & tag.isin(*TEXT_TAGS), _unmarked(payload))
-        .when(tag == "NULL", None)
-        .when(is_string, json_string(_unmarked(payload)))
-        .when(payload.isNull(), "null")
-        .otherwise(let(nested, unescape_surrogates))
-    )
-    value = F.struct(tag.alias("tag"), text.alias("text"), is_string.alias("is_string"))
-    return F.struct(_unmarked(member["key"]), value)
 
+    def if_all_tagged(members: Column) -> Column:
+        return F.when(F.forall(F.map_values(members), lambda value: F.size(value) == 1), members)
 
-def _unmarked(text: Column) -> Column:
-    return F.substr(text, F.lit(2))
+    return let(parse_object(item, "map<string,string>"), if_all_tagged)
 
 
-def string_under(attribute: Column, *tags: str) -> Column:
-    """The attribute's text if it is a string under one of `tags`, else null."""
-    return F.when(attribute["is_string"] & attribute["tag"].isin(*tags), attribute["text"])
+def exact_payloads(item: Column, tagged: Column) -> Column:
+    """`tagged`, from `parse_tagged(item)`, with true JSON text under all but the text tags."""
 
+    def repaired(value: Column, typed_value: Column) -> Column:
+        tag, payload = tag_of(value), F.map_values(value)[0]
+        is_text = tag.isin(*TEXT_TAGS)
+        exact = (
+            F.when(~F.coalesce(_is_string(typed_value[tag]), is_text), unescape_surrogates(payload))
+            .when(is_text, payload)
+            .otherwise(json_string(payload))
+        )
+        return F.create_map(tag, exact)
 
-def key_fault(item: Column, attributes: Column, key: str) -> Column:
-    """Why a table with the string hash key `key` refuses the item, or null if it accepts it."""
-    value = string_under(attributes[key], "S")
-    malformed = F.when(parse_object(item).isNull(), "not_object").otherwise("untagged")
-    return (
-        F.when(attributes.isNull(), malformed)
-        .when(attributes[key].isNull(), "no_key")
-        .when(value.isNull(), "key_type")
-        .when(value == "", "empty_key")
+    all_repaired = let(
+        parse_object(item, "map<string,variant>"),
+        lambda typed: F.transform_values(tagged, lambda name, value: repaired(value, typed[name])),
     )
+    return F.when(item.rlike(_NEEDS_NO_REPAIR), tagged).otherwise(all_repaired)
+
+
+def tag_of(attribute: Column) -> Column:
+    """The type tag of a `{tag: payload}` attribute; null if the attribute is absent."""
+    return F.map_keys(attribute)[0]
+
+
+def text_of(attribute: Column) -> Column:
+    """The text of a `{tag: payload}` attribute; null if the attribute is absent."""
+    text = F.coalesce(F.map_values(attribute)[0], F.lit("null"))
+    return F.when(tag_of(attribute) != "NULL", text)
+
+
+def check_key(item: Column, key: str) -> Column:
+    """The item's `item_id`, or else the `reason` why a table with that hash key refuses it."""
+
+    def verdict(tagged: Column) -> Column:
+        text = tagged[key]["S"]
+        typed = F.from_json(item, f"{quoted(key)} struct<S:variant>")[key]["S"]
+        reason = (
+            F.when(tagged.isNull() & parse_object(item).isNull(), "not_object")
+            .when(tagged.isNull(), "untagged")
+            .when(tagged[key].isNull(), "no_key")
+            .when(text.isNull() | (text.rlike(_LOOKS_LIKE_JSON) & ~_is_string(typed)), "key_type")
+            .when(text == "", "empty_key")
+        )
+        return let(
+            reason,
+            lambda why: F.struct(F.when(why.isNull(), text).alias("item_id"), why.alias("reason")),
+        )
+
+    return let(parse_tagged(item), verdict)
+
+
+def _is_string(variant: Column) -> Column:
+    return F.schema_of_variant(variant) == "STRING"
 
 
 def encode_item(texts: Mapping[str, Column]) -> Column:

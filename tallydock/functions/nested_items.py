@@ -2,21 +2,20 @@
 
 Column expressions cannot recurse, and a pass per level would parse deep values again and again.
 These two functions run on Arrow batches instead and visit every value once. They expect items
-that `parse_item` accepts.
+that `parse_tagged` accepts.
 """
 
 import json
 import re
-import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Tasks carry this module's code with them, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from tallydock.session import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 _JSON_NUMBER = re.compile(r"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?")
 _LEAF_FIELDS = ("leaf_path", "tag", "leaf_value")

@@ -1,28 +1,35 @@
 """Object keys and the file names under which they are stored.
 
 Most keys are their own file name. Characters that a file system refuses, or that make Spark hide
-a file, are stored as `%XX`: colons, a dot or underscore that starts a segment, and slashes around
-an empty segment. No key can therefore name a path outside its folder.
+or unpack a file, are stored as `%XX`. No key can therefore name a path outside its folder. A key
+that is also the folder of other keys gets the ending `%00`.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_CODES = "25|2E|2F|3A|5F"
+_CODES = "00|25|2E|2F|3A|5F"
 _ESCAPES = (
     (f"%(?={_CODES})", "%25"),
     (":", "%3A"),
     (r"(?<![^/])/|/\z", "%2F"),
-    (r"(?<![^/])\.", "%2E"),
+    (r"(?<![^/])\.|\.(?=(?i:gz|gzip|bz2|deflate|lz4|snappy|zst|zstd|_COPYING_)\z)", "%2E"),
     ("(?<![^/])_", "%5F"),
 )
 
 
-def file_name_of(object_key: Column) -> Column:
+def folders_of(object_key: Column) -> Column:
+    """The prefixes of the key that a slash follows: `a` and `a/b` for `a/b/c`."""
+    parents = F.regexp_extract_all(object_key, F.lit("([^/]*)/"))
+    return F.transform(parents, lambda _, last: F.array_join(F.slice(parents, 1, last + 1), "/"))
+
+
+def file_name_of(object_key: Column, is_folder_too: Column) -> Column:
     """The relative path that holds the object."""
+    name = object_key
     for pattern, code in _ESCAPES:
-        object_key = F.regexp_replace(object_key, pattern, code)
-    return object_key
+        name = F.regexp_replace(name, pattern, code)
+    return F.concat(name, F.when(is_folder_too | (object_key == ""), "%00").otherwise(""))
 
 
 def object_key_of(file_uri: Column, root: str | None) -> Column:
@@ -31,7 +38,7 @@ def object_key_of(file_uri: Column, root: str | None) -> Column:
     if root is None:
         return path
     prefix = root.removesuffix("/") + "/"
-    file_name = F.substr(path, F.lit(len(prefix) + 1))
+    file_name = F.regexp_replace(F.substr(path, F.lit(len(prefix) + 1)), r"%00\z", "")
     object_key = _decoded(F.regexp_replace(file_name, f"%(?!{_CODES})", "%25"))
     return F.when(path.startswith(prefix), object_key).otherwise(path)
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from tallydock.analytics.items import typed_attributes
 from tallydock.operators.items import (
     apply_puts,
+    attribute_rows,
     check_puts,
     decode_items,
     items_to_json,
@@ -27,7 +28,7 @@ CARD_ATTRIBUTES = (
 )
 
 
-def readable_items(run: Run, rows: DataFrame) -> DataFrame:
+def _readable_items(run: Run, rows: DataFrame) -> DataFrame:
     """Decode the items of `rows` and let the run report those that have to be skipped."""
     items, malformed = decode_items(rows)
     run.set_aside("skipped_items", malformed)
@@ -49,13 +50,29 @@ def put_items(job: Job, database: str, table: str, puts_table: str) -> None:
         replace_table(apply_puts(read_table(job.spark, database, table), valid), database, table)
 
 
+def refuse_bad_puts(job: Job, database: str, puts_table: str, hash_key: str = HASH_KEY) -> None:
+    """Quarantine, as `refused_puts`, the requests that a table with that key would not accept."""
+    with job.run() as run:
+        puts = read_table(job.spark, database, puts_table)
+        run.set_aside("refused_puts", check_puts(puts, hash_key).refused)
+
+
+def decode_puts(job: Job, database: str, puts_table: str, attributes_table: str) -> None:
+    """Write one row per request and attribute, with its name, tag and text, as a catalog table."""
+    with job.run() as run:
+        puts = read_table(job.spark, database, puts_table).select("seq", "item")
+        run.set_aside("skipped_items", decode_items(puts).refused.distinct())
+        requests = decode_items(puts.distinct()).accepted
+        replace_table(attribute_rows(requests, "seq"), database, attributes_table)
+
+
 def export_items(job: Job, database: str, table: str, output: str) -> None:
     """Export a key-value table as CSV with one column for every attribute of any item.
 
     `output` may be a bucket's root: other objects there are left alone.
     """
     with job.run() as run:
-        items = readable_items(run, scan_items(job.spark, database, table))
+        items = _readable_items(run, scan_items(job.spark, database, table))
         key = hash_key_of(job.spark, database, table)
         write_csv(items_to_table(items, key=key, exact_names=True), output)
 
@@ -63,7 +80,7 @@ def export_items(job: Job, database: str, table: str, output: str) -> None:
 def export_mapped_items(job: Job, database: str, table: str, output: str) -> None:
     """Export a key-value table as CSV through the four-column mapping."""
     with job.run() as run:
-        items = readable_items(run, scan_items(job.spark, database, table))
+        items = _readable_items(run, scan_items(job.spark, database, table))
         sources = items_to_table(items, [source for source, *_ in ITEM_MAPPING], exact_names=True)
         write_csv(apply_mapping(sources, ITEM_MAPPING), output)
 
@@ -71,7 +88,7 @@ def export_mapped_items(job: Job, database: str, table: str, output: str) -> Non
 def export_items_as_json(job: Job, database: str, table: str, output: str) -> DataFrame:
     """Export a key-value table as JSON lines without type tags. Returns the lines by key."""
     with job.run() as run:
-        lines = items_to_json(readable_items(run, scan_items(job.spark, database, table)))
+        lines = items_to_json(_readable_items(run, scan_items(job.spark, database, table)))
         write_lines(lines.select("json_text"), output)
         return lines
 
@@ -79,5 +96,5 @@ def export_items_as_json(job: Job, database: str, table: str, output: str) -> Da
 def load_typed_items(job: Job, database: str, table: str, typed_table: str) -> None:
     """Write the card attributes of a key-value table as a catalog table with typed columns."""
     with job.run() as run:
-        items = readable_items(run, scan_items(job.spark, database, table))
+        items = _readable_items(run, scan_items(job.spark, database, table))
         replace_table(typed_attributes(items, CARD_ATTRIBUTES), database, typed_table)

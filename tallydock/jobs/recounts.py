@@ -15,7 +15,7 @@ from tallydock.sinks.catalog import replace_table
 from tallydock.sinks.files import write_csv
 from tallydock.sinks.keyed import KeyedTable
 from tallydock.sources.catalog import read_table
-from tallydock.sources.csv import ORIGIN, CsvObjects, fields
+from tallydock.sources.csv import ORIGIN, CsvObjects
 
 
 def unify_recounts(job: Job, prefix: str, output: str) -> None:
@@ -28,17 +28,17 @@ def unify_recounts(job: Job, prefix: str, output: str) -> None:
 def load_recounts_strictly(job: Job, prefix: str, database: str, table: str) -> None:
     """Load the records that have the declared header and shape; quarantine `misshapen_records`."""
     with job.run() as run:
-        records = with_shape_outcome(CsvObjects(job.spark, prefix).records(), VISIT_COLUMNS)
-        run.set_aside("misshapen_records", records.where("outcome != 'ok'").drop("fields"))
-        accepted = records.where("outcome = 'ok'").select(*ORIGIN, *fields(VISIT_COLUMNS))
-        replace_table(accepted, database, table)
+        records = CsvObjects(job.spark, prefix).records(VISIT_COLUMNS)
+        checked = with_shape_outcome(records, VISIT_COLUMNS)
+        run.set_aside("misshapen_records", checked.where("outcome != 'ok'").drop("named"))
+        replace_table(checked.where("outcome = 'ok'").select(*ORIGIN, "named.*"), database, table)
 
 
 def load_typed_recounts(job: Job, prefix: str, database: str, table: str) -> None:
     """Load the records whose date, hour and count all cast; quarantine `uncastable_records`."""
     with job.run() as run:
-        texts = CsvObjects(job.spark, prefix).records().select(*ORIGIN, "text", *fields(VISIT_COLUMNS))
-        records = with_cast_failures(texts, TYPED_VISIT_MAPPING)
+        texts = CsvObjects(job.spark, prefix).records(VISIT_COLUMNS)
+        records = with_cast_failures(texts.select(*ORIGIN, "text", "named.*"), TYPED_VISIT_MAPPING)
         run.set_aside("uncastable_records", records.where("size(failures) > 0"))
         typed = apply_mapping(records.where("size(failures) = 0"), TYPED_VISIT_MAPPING)
         replace_table(typed, database, table)

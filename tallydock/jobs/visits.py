@@ -50,11 +50,12 @@ def validate_visits(job: Job, database: str, table: str, clean_table: str) -> No
     with job.run() as run:
         reports = read_table(job.spark, database, table)
         with_reasons = reports.withColumn("failed_fields", readings.failed_fields())
-        invalid = run.set_aside("invalid_reports", with_reasons.where("failed_fields != ''"))
+        run.set_aside("invalid_reports", with_reasons.where("failed_fields != ''"))
         total = reports.count()
         replace_table(reports.where(readings.is_valid()), database, clean_table)
         clean = read_table(job.spark, database, clean_table).count()
         run.report(reports=total, clean_reports=clean)
+        invalid = run.figures()["invalid_reports"]
         if clean + invalid != total:
             raise VerificationError(f"{clean} clean and {invalid} invalid rows are not {total}")
 

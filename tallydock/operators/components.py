@@ -6,19 +6,17 @@ factor per step whatever its shape, and a chain of n nodes needs about log n ste
 al., "In-database connected component analysis", ICDE 2020).
 """
 
-import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallydock.session import ship_with_tasks
 from tallydock.storage import cut_lineage
 
-# Tasks carry this module's code with them, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 EDGES_IN_MEMORY = 1_000_000
 

@@ -26,26 +26,22 @@ def header_drift(headers: DataFrame, expected: Sequence[str]) -> DataFrame:
 
 
 def with_shape_outcome(records: DataFrame, declared: Sequence[str]) -> DataFrame:
-    """Add `field_count` and `outcome`: header, if it is not the declared one, short, long or ok."""
-    count = F.size("fields")
+    """Add `outcome`: header if that is not the declared one, and else short, long or ok."""
+    count = F.col("field_count")
     outcome = (
         F.when(F.col("header") != F.lit(list(declared)), "header")
         .when(count < len(declared), "short")
         .when(count > len(declared), "long")
         .otherwise("ok")
     )
-    return records.withColumns({"field_count": count, "outcome": outcome})
+    return records.withColumn("outcome", outcome)
 
 
-def infer_types(records: DataFrame) -> DataFrame:
+def infer_types(cells: DataFrame) -> DataFrame:
     """Per object and column, the `filled_count` and the narrowest type that loses no value.
 
-    `inferred_type` is long, double, date or string. Pass records read `with_headers` to cover
-    objects that have no records.
+    `inferred_type` is long, double, date or string; a column without values is a string.
     """
-    cells = records.select(
-        "object_key", "fields", F.posexplode("header").alias("position", "column_name")
-    ).selectExpr("object_key", "column_name", "nullif(get(fields, position), '') AS value")
     value = F.col("value")
     fits = {
         "long": matches(value, _WHOLE_NUMBER) & value.try_cast("long").isNotNull(),

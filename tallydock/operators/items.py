@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallydock.functions.items import key_fault, parse_item, string_under
+from tallydock.functions.items import check_key, exact_payloads, parse_tagged, tag_of, text_of
 from tallydock.functions.names import discover_names, distinct_names, plain_name
 from tallydock.functions.nested_items import item_leaves, plain_json
 from tallydock.functions.once import with_computed
@@ -14,29 +14,26 @@ from tallydock.operators.latest import latest
 from tallydock.schemas import HASH_KEY
 
 
-class Sorted(NamedTuple):
+class Checked(NamedTuple):
     """Rows that passed a check and rows that did not."""
 
     accepted: DataFrame
     refused: DataFrame
 
 
-def with_attributes(rows: DataFrame) -> DataFrame:
-    """Add the decoded `attributes` of column `item`; null for a malformed item."""
-    return with_computed(rows, "attributes", parse_item(F.col("item")))
-
-
-def decode_items(rows: DataFrame) -> Sorted:
-    """The well-formed items with their `attributes`, and the rows of all others."""
-    decoded = with_attributes(rows)
-    malformed = decoded.where("attributes IS NULL").drop("attributes")
-    return Sorted(decoded.where("attributes IS NOT NULL"), malformed)
+def decode_items(rows: DataFrame) -> Checked:
+    """The rows with a well-formed `item` and its decoded `attributes`, and all other rows."""
+    parsed = with_computed(rows, "_tagged", parse_tagged(F.col("item")))
+    attributes = exact_payloads(F.col("item"), F.col("_tagged"))
+    decoded = parsed.where("_tagged IS NOT NULL").withColumn("attributes", attributes)
+    return Checked(decoded.drop("_tagged"), parsed.where("_tagged IS NULL").drop("_tagged"))
 
 
 def attribute_rows(items: DataFrame, *kept: str) -> DataFrame:
     """One row per attribute of decoded items: `kept` columns, `attr_name`, `tag`, `attr_value`."""
     exploded = items.select(*kept, F.explode("attributes").alias("attr_name", "value"))
-    return exploded.select(*kept, "attr_name", "value.tag", F.col("value.text").alias("attr_value"))
+    tag, text = tag_of(F.col("value")), text_of(F.col("value"))
+    return exploded.select(*kept, "attr_name", tag.alias("tag"), text.alias("attr_value"))
 
 
 def attribute_names(items: DataFrame, key: str = HASH_KEY) -> list[str]:
@@ -46,7 +43,7 @@ def attribute_names(items: DataFrame, key: str = HASH_KEY) -> list[str]:
 
 def attribute_text(name: str, key: str = HASH_KEY) -> Column:
     """The text of the attribute with exactly that name. The key's is the stored `item_id`."""
-    return F.col("item_id") if name == key else F.col("attributes")[name]["text"]
+    return F.col("item_id") if name == key else text_of(F.col("attributes")[name])
 
 
 def items_to_table(
@@ -76,23 +73,19 @@ def items_to_json(items: DataFrame, key: str = HASH_KEY) -> DataFrame:
 
 
 def check_keys(rows: DataFrame, key: str = HASH_KEY) -> DataFrame:
-    """Add the `item_id` found in column `item`, and the `reason` if a table would refuse it."""
-    attributes = F.col("attributes")
-    found = {
-        "item_id": string_under(attributes[key], "S"),
-        "reason": key_fault(F.col("item"), attributes, key),
-    }
-    return with_attributes(rows).withColumns(found).drop("attributes")
+    """Add the `item_id` found in column `item`, or the `reason` why a table would refuse it."""
+    checked = with_computed(rows, "_key", check_key(F.col("item"), key))
+    return checked.select("*", "_key.*").drop("_key")
 
 
-def check_puts(puts: DataFrame, key: str = HASH_KEY) -> Sorted:
+def check_puts(puts: DataFrame, key: str = HASH_KEY) -> Checked:
     """Valid puts as `item_id`, `item` and `seq`, and each refused request once with its `reason`.
 
     A valid request that was logged twice is still there twice.
     """
     checked = check_keys(puts, key)
     valid = checked.where("reason IS NULL").select("item_id", "item", "seq")
-    return Sorted(valid, checked.where("reason IS NOT NULL").drop("item_id").distinct())
+    return Checked(valid, checked.where("reason IS NOT NULL").drop("item_id").distinct())
 
 
 def apply_puts(items: DataFrame, valid_puts: DataFrame) -> DataFrame:

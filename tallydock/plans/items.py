@@ -10,7 +10,7 @@ from tallydock.operators.mapping import target_schema
 from tallydock.plans import shared_sql as sql
 from tallydock.plans.sandbox import Sandbox, raw_table
 from tallydock.schemas import HASH_KEY, ITEM_MAPPING
-from tallydock.sources.csv import CsvObjects, field
+from tallydock.sources.csv import CsvObjects
 from tallydock.sources.files import read_csv_export
 from tallydock.sources.items import scan_items
 
@@ -61,13 +61,8 @@ def exported_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the whole table as CSV with a column per attribute, and return the filled cells."""
     box = Sandbox(spark, data_dir)
     jobs.export_items(box.job("export"), box.database, box.register("kv_items"), box.path("bucket"))
-    records = CsvObjects(spark, box.path("bucket")).records()
-    cells = records.select(field(HASH_KEY).alias(HASH_KEY), F.arrays_zip("header", "fields").alias("cells"))
-    return (
-        cells.select(HASH_KEY, F.inline("cells"))
-        .toDF(HASH_KEY, "attr_name", "attr_value")
-        .where("attr_value != ''")
-    )
+    filled = CsvObjects(spark, box.path("bucket")).cells(HASH_KEY).where("value IS NOT NULL")
+    return filled.selectExpr(HASH_KEY, "column_name AS attr_name", "value AS attr_value")
 
 
 EXPORTED_MAPPED_ITEMS_SQL = f"SELECT {sql.null_if_empty(*_MAPPED_NAMES)} FROM ({SCANNED_ITEMS_SQL})"
@@ -150,9 +145,8 @@ PUT_ATTRIBUTES_SQL = f"SELECT * FROM {sql.attribute_rows(sql.well_formed('kv_put
 def put_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the item of every put request into attribute names, tags and texts."""
     box = Sandbox(spark, data_dir)
-    with box.job("decode").run() as run:
-        items = jobs.readable_items(run, box.raw("kv_puts").select("seq", "item").distinct())
-    return operators.attribute_rows(items, "seq")
+    jobs.decode_puts(box.job("decode"), box.database, box.register("kv_puts"), "attributes")
+    return box.table("attributes")
 
 
 ALL_KEYS_SQL = f"SELECT item_id AS Id FROM kv_items UNION SELECT Id FROM {sql.VALID_PUTS}"
@@ -181,8 +175,7 @@ def refused_puts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the put requests against the key schema, and say why each bad one is refused."""
     box = Sandbox(spark, data_dir)
     job = box.job("check")
-    with job.run() as run:
-        run.set_aside("refused_puts", operators.check_puts(box.raw("kv_puts")).refused)
+    jobs.refuse_bad_puts(job, box.database, box.register("kv_puts"))
     return job.quarantine("refused_puts")
 
 
@@ -209,7 +202,7 @@ def new_table_after_puts(spark: SparkSession, data_dir: str) -> DataFrame:
     box = Sandbox(spark, data_dir)
     jobs.create_item_table(box.job("create"), box.database, "cards", HASH_KEY)
     jobs.put_items(box.job("put"), box.database, "cards", box.register("kv_puts"))
-    items = operators.with_attributes(scan_items(spark, box.database, "cards"))
+    items = operators.decode_items(scan_items(spark, box.database, "cards")).accepted
     texts = [operators.attribute_text(name).alias(name) for name in _MAPPED_NAMES]
     return items.select(*texts, F.size("attributes").alias("attr_count"))
 

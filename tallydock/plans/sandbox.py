@@ -72,7 +72,8 @@ class Sandbox:
 
     def feed(self, name: str) -> Feed:
         """A raw table as a stream of several batches."""
-        return replay(self.raw(name), self.path("feeds", name), REPLAY_BATCHES)
+        path = _raw_path(self.data_dir, name)
+        return replay(self.spark, path, TABLES[name], REPLAY_BATCHES, self.path("feeds", name))
 
 
 def _raw_path(data_dir: str, name: str) -> str:

@@ -1,6 +1,6 @@
 """The streaming jobs, each run on a replay of a raw table until the stream is drained."""
 
-from concurrent.futures import ThreadPoolExecutor, wait
+from concurrent.futures import wait
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,6 +8,7 @@ from tallydock.operators.mapping import target_schema
 from tallydock.plans import shared_sql as sql
 from tallydock.plans.sandbox import Sandbox
 from tallydock.schemas import HASH_KEY, VISIT_MAPPING
+from tallydock.session import SideBySide
 from tallydock.sources.files import read_csv_export
 from tallydock.streaming import items, users, visits
 
@@ -92,7 +93,7 @@ def live_export(spark: SparkSession, data_dir: str, bytes_per_second: int = 1 <<
     box = Sandbox(spark, data_dir)
     feed, snapshot = box.feed("kv_puts"), box.register("kv_items")
     mirror, copy = box.path("mirror"), box.path("export")
-    with ThreadPoolExecutor(1) as pool:
+    with SideBySide(spark) as pool:
         puts = pool.submit(items.stream_puts, box.job("mirror"), feed, box.database, snapshot, mirror)
         drained = False
         while not drained:

@@ -115,17 +115,15 @@ def json_copy_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile_rows(raw_table(spark, data_dir, "user_records"), copy)
 
 
-_REPORTS_PER_DATE = """
+REPORTS_PER_DATE_SQL = """
 SELECT visit_date, count(*) AS reports, count(DISTINCT counter_id) AS counters
 FROM visit_counts
 GROUP BY visit_date"""
 
-REPORTS_PER_DATE_SQL = _REPORTS_PER_DATE
-
 
 def reports_per_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run SQL text that counts the reports and counters under each raw date."""
-    return query_tables(spark, data_dir, _REPORTS_PER_DATE)
+    return _query_tables(spark, data_dir, REPORTS_PER_DATE_SQL)
 
 
 _BUSIEST_STORES = r"""
@@ -159,10 +157,10 @@ GROUP BY store_code, store_name, area QUALIFY area_rank <= 10"""
 
 def busiest_stores(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """Run SQL text that ranks the `top` stores of each area by their visits."""
-    return query_tables(spark, data_dir, _BUSIEST_STORES, top=top)
+    return _query_tables(spark, data_dir, _BUSIEST_STORES, top=top)
 
 
-def query_tables(spark: SparkSession, data_dir: str, text: str, **parameters: object) -> DataFrame:
+def _query_tables(spark: SparkSession, data_dir: str, text: str, **parameters: object) -> DataFrame:
     """Run any Spark SQL text over the catalog tables `visit_counts` and `store_master`."""
     box = Sandbox(spark, data_dir)
     box.register("visit_counts")

@@ -57,7 +57,7 @@ WITH recounts AS (
         SELECT *, {sql.real_date("visit_date")} AS visit_day,
             {sql.whole_number("visit_count")} AS visits
         FROM {sql.csv_table("visit_files", *VISIT_COLUMNS)})
-    WHERE store_code <> '' AND visit_day IS NOT NULL AND visit_hour ~ '[01][0-9]|2[0-3]'
+    WHERE store_code <> '' AND visit_day IS NOT NULL AND regexp_full_match(visit_hour, '[01][0-9]|2[0-3]')
         AND visits >= 0
     {sql.last_record("store_code", "visit_day", "visit_hour")})
 SELECT store_code, visit_day, hour_no, coalesce(recounts.visits, totals.visits) AS visits,

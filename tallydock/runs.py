@@ -4,12 +4,14 @@ import json
 import logging
 import re
 from collections.abc import Iterator
+from concurrent.futures import Future
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallydock import storage
 from tallydock.commits import Commit, CommitLog
+from tallydock.session import SideBySide
 
 logger = logging.getLogger(__name__)
 
@@ -29,23 +31,34 @@ def _checked_name(name: str, what: str) -> str:
 class Run:
     """One attempt at a job's next run. What it records counts only once the run is committed."""
 
-    def __init__(self, job_name: str, attempt: Commit):
+    def __init__(self, job_name: str, attempt: Commit, pool: SideBySide):
         self.job_name = job_name
         self.attempt = attempt
         self.number = attempt.number
-        self.figures: dict[str, object] = {}
+        self._pool = pool
+        self._figures: dict[str, object] = {}
+        self._set_aside: dict[str, Future[int]] = {}
 
     def report(self, **figures: object) -> None:
         """Log figures and keep them with the run."""
-        self.figures.update(figures)
+        self._figures.update(figures)
         logger.info("%s, run %d: %s", self.job_name, self.number, figures)
 
-    def set_aside(self, label: str, rows: DataFrame) -> int:
-        """Quarantine `rows` with the run, and report and return how many were written."""
-        folder = storage.join(self.attempt.folder, _checked_name(label, "quarantine label"))
+    def set_aside(self, label: str, rows: DataFrame) -> None:
+        """Quarantine `rows` with the run and report how many they are. The job goes on meanwhile."""
+        label = _checked_name(label, "quarantine label")
+        self._set_aside[label] = self._pool.submit(self._quarantine, label, rows)
+
+    def figures(self) -> dict[str, object]:
+        """What has been reported, and the size of each quarantine once it is written."""
+        counts = {label: count.result() for label, count in self._set_aside.items()}
+        return {"run_no": self.number, **counts, **self._figures}
+
+    def _quarantine(self, label: str, rows: DataFrame) -> int:
+        folder = storage.join(self.attempt.folder, label)
         rows.write.parquet(folder)
-        written = rows.sparkSession.read.schema(rows.schema).parquet(storage.literal_path(folder))
-        self.figures[label] = count = written.count()
+        reader = rows.sparkSession.read.schema(rows.schema)
+        count = reader.parquet(storage.literal_path(folder)).count()
         if count:
             logger.warning("%s: %d %s set aside in %s", self.job_name, count, label, folder)
         return count
@@ -70,13 +83,14 @@ class Job:
 
         After a failure, the next attempt gets the same run number.
         """
-        run = Run(self.name, self._runs.begin())
-        yield run
+        with SideBySide(self.spark) as pool:
+            run = Run(self.name, self._runs.begin(), pool)
+            yield run
         self.commit(run)
 
     def commit(self, run: Run) -> None:
         """Record the run as done."""
-        report = json.dumps({"run_no": run.number, **run.figures}, default=str)
+        report = json.dumps(run.figures(), default=str)
         storage.write_text(self.spark, storage.join(run.attempt.folder, _REPORT_FILE), report)
         self._runs.commit(run.attempt)
 

@@ -1,11 +1,16 @@
 """Spark sessions for the jobs. The library also works in any session the caller brings."""
 
-from collections.abc import Iterator, Mapping
+import sys
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
-from pyspark import SparkConf
+from pyspark import SparkConf, cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # Split a hot join key even where that costs the next step a shuffle.
@@ -24,6 +29,11 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def ship_with_tasks(module_name: str) -> None:
+    """Let tasks carry the module's functions, so that executors need no copy of this package."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply `settings` inside the block and put the earlier values back after it."""
@@ -38,3 +48,24 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+class SideBySide(ThreadPoolExecutor):
+    """Runs independent Spark actions at the same time, in the caller's job group and pool.
+
+    Leaving its `with` block waits for all of them.
+    """
+
+    def __init__(self, spark: SparkSession):
+        super().__init__()
+        self._spark = spark
+
+    def submit(self, action: Callable[..., T], /, *args, **kwargs) -> Future[T]:
+        return super().submit(inheritable_thread_target(self._spark)(action), *args, **kwargs)
+
+
+def map_side_by_side(spark: SparkSession, action: Callable[..., T], values: Iterable) -> dict:
+    """`{value: action(value)}`, with the actions running at the same time."""
+    with SideBySide(spark) as pool:
+        futures = {value: pool.submit(action, value) for value in values}
+    return {value: future.result() for value, future in futures.items()}

@@ -77,6 +77,7 @@ def append_table(
     """
     spark, name = rows.sparkSession, catalog_name(database, table)
     if table_exists(spark, database, table):
+        _check_layout(spark, name, file_format, partition_by)
         rows = _conformed(rows, name)
     else:
         create_table(spark, database, table, rows.schema, location, file_format, partition_by)
@@ -94,7 +95,7 @@ def replace_table(rows: DataFrame, database: str, table: str, location: str | No
     spark, name = rows.sparkSession, catalog_name(database, table)
     versions = CommitLog(spark, location or _versions_folder(spark, database, table))
     if table_exists(spark, database, table):
-        _require_parquet(spark, name, partition_by=[])
+        _check_layout(spark, name, "parquet", [])
         folder = versions.append(_conformed(rows, name)).folder
         spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(storage.qualified(spark, folder))}")
     else:
@@ -112,7 +113,7 @@ def replace_partitions(
     root = storage.qualified(spark, location or _versions_folder(spark, database, table))
     versions = CommitLog(spark, root)
     if table_exists(spark, database, table):
-        _require_parquet(spark, name, partition_by=[key])
+        _check_layout(spark, name, "parquet", [key])
         rows = _conformed(rows, name)
     else:
         create_table(spark, database, table, rows.schema, partition_by=[key])
@@ -148,10 +149,13 @@ def _point_partitions(spark: SparkSession, name: str, key: str, commits: list[Co
         spark.sql(f"ALTER TABLE {name} ADD {' '.join(additions)}")
 
 
-def _require_parquet(spark: SparkSession, name: str, partition_by: list[str]) -> None:
+def _check_layout(
+    spark: SparkSession, name: str, file_format: str, partition_by: Sequence[str]
+) -> None:
     details = table_details(spark, name)
-    if (details["provider"].lower(), details.get("partition_columns", [])) != ("parquet", partition_by):
-        raise ValueError(f"{name} is not a Parquet table with the partition keys {partition_by}")
+    stored_format, keys = details["provider"].lower(), details.get("partition_columns", [])
+    if (stored_format, keys) != (file_format, list(partition_by)):
+        raise ValueError(f"{name} is a {stored_format} table with the partition keys {keys}")
 
 
 def _conformed(rows: DataFrame, name: str) -> DataFrame:

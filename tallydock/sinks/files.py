@@ -8,10 +8,17 @@ from pyspark.sql import functions as F
 from tallydock.formats import format_options
 from tallydock.functions.csv_text import join_fields
 from tallydock.functions.names import column
+from tallydock.functions.once import with_computed
 
 # Most readers give a CSV file with quoted line feeds to one task, so files are kept moderate.
 MAX_CSV_RECORDS = 2_000_000
 
+# Spark would write only milliseconds to text formats. Its readers take microseconds as they are.
+_TIMESTAMP_FORMATS = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
+}
+
 # `monotonically_increasing_id` counts a task's rows in its lower 33 bits.
 _ROWS_PER_TASK = 1 << 33
 
@@ -24,6 +31,8 @@ def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
 def writer_options(file_format: str, column_count: int) -> dict[str, str]:
     """The options for writing files of that many data columns."""
     options = format_options(file_format)
+    if file_format in ("csv", "json"):
+        options.update(_TIMESTAMP_FORMATS)
     if file_format == "csv":
         options["maxRecordsPerFile"] = str(MAX_CSV_RECORDS)
         if column_count == 1:
@@ -49,12 +58,13 @@ def write_csv(
         write_files(rows, path, "csv", sep=separator, header=str(header))
         return
     # Spark's writer would also turn the line feeds inside values into CRLF.
-    line = join_fields([column(name).cast("string") for name in rows.columns], separator)
+    values = [column(name).cast("string") for name in rows.columns]
+    lines, line = with_computed(rows, "_line", join_fields(values, separator)), F.col("_line")
     if header:
         names = join_fields([F.lit(name) for name in rows.columns], separator)
         opens_file = F.monotonically_increasing_id() % _ROWS_PER_TASK % MAX_CSV_RECORDS == 0
         line = F.concat_ws("\r\n", F.when(opens_file, names), line)
-    writer = rows.select(line).write.mode("append").option("maxRecordsPerFile", MAX_CSV_RECORDS)
+    writer = lines.select(line).write.mode("append").option("maxRecordsPerFile", MAX_CSV_RECORDS)
     writer.text(path, lineSep="\r\n")
 
 

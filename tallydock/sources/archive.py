@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallydock import storage
-from tallydock.functions.object_keys import file_name_of
+from tallydock.functions.object_keys import file_name_of, folders_of
+from tallydock.operators.joins import lookup
 
 BLOCK_LINES = 8192
 
@@ -25,27 +26,33 @@ def restore_objects(lines: DataFrame, folder: str, block_lines: int = BLOCK_LINE
         _write_streams(lines, target)
 
 
+def _with_file_name(rows: DataFrame, lines: DataFrame) -> DataFrame:
+    keys = lines.select("object_key").distinct()
+    folders = keys.select(F.explode(folders_of(F.col("object_key"))).alias("object_key")).distinct()
+    flagged = lookup(rows, folders.withColumn("is_folder", F.lit(True)), "object_key")
+    return flagged.withColumn("file_name", file_name_of(F.col("object_key"), F.col("is_folder")))
+
+
 def _write_blocks(lines: DataFrame, mounted_folder: str, block_lines: int) -> None:
     """Let many tasks fill one file, each at its own offset. A retry writes the same bytes again."""
     block = F.expr(f"line_no div {block_lines}")
     by_block = lines.withColumn("block", block).groupBy("object_key", "block")
     size = F.sum(F.octet_length("line_text") + 1)
     offset = F.sum(size).over(Window.partitionBy("object_key").orderBy("block")) - size
+    places = _with_file_name(by_block.agg(offset.alias("offset")), lines)
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
-    blocks = by_block.agg(F.array_join(in_order, "\n").alias("text")).join(
-        by_block.agg(offset.alias("offset")), ["object_key", "block"]
-    )
+    blocks = by_block.agg(F.array_join(in_order, "\n").cast("binary").alias("content"))
 
     def write(placed_block: tuple[str, int, bytes]) -> None:
-        file_name, start, text = placed_block
+        file_name, start, content = placed_block
         path = os.path.join(mounted_folder, file_name)
         os.makedirs(os.path.dirname(path), exist_ok=True)
         with open(os.open(path, os.O_WRONLY | os.O_CREAT, 0o666), "wb") as file:
             file.seek(start)
-            file.write(text + b"\n")
+            file.write(content + b"\n")
 
-    text = F.col("text").cast("binary")
-    blocks.select(file_name_of(F.col("object_key")), "offset", text).foreach(write)
+    placed = blocks.join(places, ["object_key", "block"])
+    placed.select("file_name", "offset", "content").foreach(write)
 
 
 def _write_streams(lines: DataFrame, folder: str) -> None:
@@ -53,17 +60,17 @@ def _write_streams(lines: DataFrame, folder: str) -> None:
     spark = lines.sparkSession
     staging = storage.join(folder, "_" + storage.unique_name())
     (
-        lines.select(file_name_of(F.col("object_key")).alias("name"), "line_no", "line_text")
-        .repartition("name")
-        .sortWithinPartitions("name", "line_no")
-        .drop("line_no")
+        _with_file_name(lines, lines)
+        .repartition("file_name")
+        .sortWithinPartitions("file_name", "line_no")
+        .select("file_name", "line_text")
         .write.option("maxRecordsPerFile", 0)
-        .partitionBy("name")
+        .partitionBy("file_name")
         .text(staging)
     )
     for partition in storage.list_names(spark, staging):
-        if partition.startswith("name="):
+        if partition.startswith("file_name="):
             source = storage.join(staging, partition)
             (part,) = (name for name in storage.list_names(spark, source) if name[0] != ".")
-            target = storage.join(folder, unquote(partition.removeprefix("name=")))
+            target = storage.join(folder, unquote(partition.removeprefix("file_name=")))
             storage.move(spark, storage.join(source, part), target)

@@ -2,12 +2,16 @@
 
 import json
 import re
+import threading
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallydock.functions.names import quoted
 
+# All threads of a session share its current database.
+_CURRENT_DATABASE = threading.Lock()
+
 
 def catalog_name(*parts: str) -> str:
     """The SQL name of a database, or of a table in a database."""
@@ -42,9 +46,10 @@ def run_sql(
     parameters: Mapping[str, object] | None = None,
 ) -> DataFrame:
     """Run SQL text, with plain table names looked up in `database` and `:name` markers bound."""
-    earlier = spark.catalog.currentDatabase()
-    spark.catalog.setCurrentDatabase(catalog_name(database) if database else earlier)
-    try:
-        return spark.sql(text, dict(parameters or {}))
-    finally:
-        spark.catalog.setCurrentDatabase(earlier)
+    with _CURRENT_DATABASE:
+        earlier = spark.catalog.currentDatabase()
+        spark.catalog.setCurrentDatabase(catalog_name(database or earlier))
+        try:
+            return spark.sql(text, dict(parameters or {}))
+        finally:
+            spark.catalog.setCurrentDatabase(catalog_name(earlier))

@@ -2,7 +2,8 @@
 
 Spark's CSV reader applies one header to all files by position and does not tell where a record
 stood. This reader matches fields to each object's own header by name, and numbers the records.
-Every value stays text. Byte order marks and empty lines outside quotes are ignored.
+Every value stays text; an empty or absent field is null. Byte order marks and empty lines outside
+quotes are ignored.
 """
 
 from collections.abc import Sequence
@@ -15,21 +16,13 @@ from tallydock import storage
 from tallydock.functions import csv_text
 from tallydock.functions.names import discover_names, distinct_names
 from tallydock.functions.object_keys import object_key_of
-from tallydock.sources import csv_splits
+from tallydock.functions.once import with_computed
+from tallydock.sources import large_csv
 
 ORIGIN = ("object_key", "record_no")
-SMALL_OBJECT_BYTES = 8 << 20
-
-
-def field(name: str) -> Column:
-    """The field of a record under exactly that header name; null if it is empty or absent."""
-    value = F.get("fields", F.array_position("header", name).cast("int") - 1)
-    return F.nullif(value, F.lit(""))
 
-
-def fields(names: Sequence[str]) -> list[Column]:
-    """One named column per header name."""
-    return [field(name).alias(alias) for name, alias in zip(names, distinct_names(names))]
+SMALL_OBJECT_SETTING = "spark.tallydock.csv.smallObjectBytes"
+SMALL_OBJECT_BYTES = 8 << 20
 
 
 class CsvObjects:
@@ -38,8 +31,8 @@ class CsvObjects:
     An object's key is its path below `root`, which defaults to `paths` if that is one path.
     Without a header, the columns are called `col0`, `col1` and so on.
 
-    Objects of up to `small_object_bytes` are parsed where they are read, with no shuffle. Larger
-    ones are spread over many tasks, so one huge object does not hold up the job.
+    Objects of up to `spark.tallydock.csv.smallObjectBytes` are parsed whole where they are read,
+    with no shuffle. Larger ones are spread over many tasks, so that none holds up the job.
     """
 
     def __init__(
@@ -49,7 +42,6 @@ class CsvObjects:
         separator: str = ",",
         header: bool = True,
         root: str | None = None,
-        small_object_bytes: int = SMALL_OBJECT_BYTES,
     ):
         if isinstance(paths, str):
             paths, root = [paths], root or paths
@@ -58,92 +50,125 @@ class CsvObjects:
         self._separator = separator
         self._has_header = header
         self._root = root and storage.qualified(spark, root)
-        self._small_object_bytes = small_object_bytes
+        self._small_bytes = int(spark.conf.get(SMALL_OBJECT_SETTING, str(SMALL_OBJECT_BYTES)))
+
+    def table(self, columns: Sequence[str] | None = None, with_origin: bool = False) -> DataFrame:
+        """The records with one text column per name. Surplus fields are dropped.
+
+        Naming the `columns` saves the pass that finds them. `with_origin` puts `object_key` and
+        `record_no` first.
+        """
+        records = self.records(self.column_names() if columns is None else columns)
+        return records.select(*(ORIGIN if with_origin else ()), "named.*")
 
-    def records(self, with_headers: bool = False) -> DataFrame:
-        """One row per record: `object_key`, `header`, `record_no` from 1, `text` and `fields`.
+    def records(self, columns: Sequence[str] = ()) -> DataFrame:
+        """All that is known of each record.
 
-        `with_headers` adds a row numbered 0 and without fields for every object, so that objects
-        with no records show up too.
+        That is its `object_key`, the `header` there, its `record_no` from 1, its raw `text`, its
+        `field_count`, and the struct `named` with its fields under exactly the names `columns`.
         """
-        found = csv_text.split_records(F.col("content"), self._separator)
-        texts = self._small.select("file_path", found.alias("texts"))
-        records = texts.select(*self._describe(F.get("texts", 0)), "texts").select(
-            "object_key", "header", F.posexplode(self._with_row_zero()).alias("record_no", "text")
+        places = F.array(*map(_place_of, columns))
+        named = [
+            _field(F.col("places")[index]).alias(name)
+            for index, name in enumerate(distinct_names(columns))
+        ]
+        records = self._numbered(self._chunks.withColumn("places", places)).where("record_no > 0")
+        return self._with_fields(records).select(
+            *ORIGIN,
+            "header",
+            "text",
+            F.size("fields").alias("field_count"),
+            F.struct(*named).alias("named"),
+        )
+
+    def cells(self, *kept: str) -> DataFrame:
+        """One row per record and name in its header: origin, `kept` fields, `column_name`, `value`.
+
+        Each header also gives rows numbered 0 with null values, so that no column goes unseen.
+        """
+        without_header = F.when(F.col("record_no") > 0, F.col("text"))
+        texts = self._numbered(self._chunks).withColumn("text", without_header)
+        kept_fields = [_field(_place_of(name)).alias(name) for name in kept]
+        return (
+            self._with_fields(texts)
+            .select(*ORIGIN, *kept_fields, "fields", "header")
+            .select("*", F.posexplode("header").alias("position", "column_name"))
+            .withColumn("value", _field(F.col("position")))
+            .drop("fields", "header", "position")
         )
-        if self._large is not None:
-            records = records.unionByName(self._large_records())
-        if not with_headers:
-            records = records.where("record_no > 0")
-        split = csv_text.split_fields(F.col("text"), self._separator)
-        return records.withColumns({"record_no": F.col("record_no").cast("long"), "fields": split})
 
     def headers(self) -> DataFrame:
         """One row per object: `object_key` and the names in its `header`."""
-        first = csv_text.first_record(F.col("content"), self._separator)
-        objects = self._small.select("file_path", first.alias("first_record"))
-        if self._large is not None:
-            starts = csv_splits.split_starts(self._large).where("split = 0")
-            objects = objects.unionByName(starts.select("file_path", "first_record"))
-        return objects.select(*self._describe(F.col("first_record")))
+        objects = self._small_objects.select("file_path", "first_record")
+        if self._large_lines is not None:
+            objects = objects.union(large_csv.first_records(self._large_lines, self._separator))
+        return objects.select(*self._key_and_header())
 
     def column_names(self, first: Sequence[str] = ()) -> list[str]:
         """The names in `first`, followed by every other name in any object's header."""
         return list(dict.fromkeys([*first, *discover_names(self.headers(), F.col("header"))]))
 
-    def table(self, columns: Sequence[str] | None = None, with_origin: bool = False) -> DataFrame:
-        """The records with one text column per name. Surplus fields are dropped.
-
-        Naming the `columns` saves the pass that finds them. `with_origin` puts `object_key` and
-        `record_no` first.
-        """
-        names = self.column_names() if columns is None else columns
-        origin = ORIGIN if with_origin else ()
-        return self.records().select(*origin, *fields([*origin, *names])[len(origin) :])
-
     def record_counts(self) -> DataFrame:
         """The `record_count` of every `object_key`; the header is not a record."""
-        by_object = self.records(with_headers=True).groupBy("object_key")
-        return by_object.agg(F.max("record_no").alias("record_count"))
+        found = F.size(csv_text.split_records(F.col("content"), self._separator))
+        count = F.greatest(F.sum(found) - int(self._has_header), F.lit(0))
+        return self._chunks.groupBy("object_key").agg(count.alias("record_count"))
 
-    def _text(self, **options) -> DataFrame:
+    def _scan(self, **options) -> DataFrame:
         return self._spark.read.text(self._paths, recursiveFileLookup=True, **options)
 
     @cached_property
-    def _small(self) -> DataFrame:
+    def _small_objects(self) -> DataFrame:
         content = csv_text.without_byte_order_mark(F.col("value"))
-        is_small = F.col("_metadata.file_size") <= self._small_object_bytes
-        objects = self._text(wholetext=True).where(is_small)
-        return objects.select("_metadata.file_path", content.alias("content"))
+        return (
+            self._scan(wholetext=True)
+            .where(F.col("_metadata.file_size") <= self._small_bytes)
+            .select("_metadata.file_path", content.alias("content"))
+            .withColumn("first_record", csv_text.first_record(F.col("content"), self._separator))
+        )
+
+    @cached_property
+    def _large_lines(self) -> DataFrame | None:
+        # Spark applies a filter on file size to the listing, so no file is opened by both scans.
+        lines = self._scan(lineSep="\n").where(F.col("_metadata.file_size") > self._small_bytes)
+        return None if lines.isEmpty() else lines
 
     @cached_property
-    def _large(self) -> DataFrame | None:
-        # Spark applies a filter on file size to the listing, so neither side opens the other's files.
-        is_large = F.col("_metadata.file_size") > self._small_object_bytes
-        text = self._text(lineSep="\n").where(is_large)
-        return None if text.isEmpty() else csv_splits.split_lines(text, self._separator)
-
-    def _describe(self, first_record: Column) -> list[Column]:
-        names = csv_text.split_fields(first_record, self._separator)
-        if not self._has_header:
-            names = F.transform(names, lambda _, index: F.concat(F.lit("col"), index))
+    def _chunks(self) -> DataFrame:
+        """Runs of whole records. A small object is a single one."""
+        chunks = self._small_objects.withColumn("records_before", F.lit(0).cast("long"))
+        if self._large_lines is not None:
+            large = large_csv.aligned_chunks(self._large_lines, self._separator)
+            chunks = chunks.unionByName(large)
+        return chunks.select(*self._key_and_header(), "records_before", "content")
+
+    def _key_and_header(self) -> list[Column]:
+        def name(raw: Column, position: Column) -> Column:
+            return csv_text.unquoted(raw) if self._has_header else F.concat(F.lit("col"), position)
+
+        names = F.transform(csv_text.split_fields(F.col("first_record"), self._separator), name)
         return [
             object_key_of(F.col("file_path"), self._root).alias("object_key"),
             F.coalesce(names, F.array()).alias("header"),
         ]
 
-    def _with_row_zero(self) -> Column:
-        skipped = 1 if self._has_header else 0
-        return F.expr(f"concat(array(string(NULL)), slice(texts, {skipped + 1}, size(texts)))")
+    def _numbered(self, chunks: DataFrame) -> DataFrame:
+        found = F.posexplode(csv_text.split_records(F.col("content"), self._separator))
+        record_no = F.expr(f"records_before + position + {0 if self._has_header else 1}")
+        texts = chunks.select("*", found.alias("position", "text"))
+        return texts.withColumn("record_no", record_no).drop("content", "position")
 
-    def _large_records(self) -> DataFrame:
-        starts = csv_splits.split_starts(self._large)
-        starts = starts.select("*", *self._describe(F.col("first_record"))).drop("first_record")
-        records = csv_splits.assemble_records(self._large, starts)
-        if not self._has_header:
-            records = records.withColumn("record_no", F.col("record_no") + 1)
-        row_zero = starts.where("split = 0").selectExpr("object_key", "header", "0L AS record_no")
-        return records.where("record_no > 0").unionByName(row_zero, allowMissingColumns=True)
+    def _with_fields(self, texts: DataFrame) -> DataFrame:
+        return with_computed(texts, "fields", csv_text.split_fields(F.col("text"), self._separator))
+
+
+def _place_of(name: str) -> Column:
+    return F.array_position("header", name).cast("int") - 1
+
+
+def _field(position: Column) -> Column:
+    raw = F.get("fields", position)
+    return F.when(~raw.isin("", '""'), csv_text.unquoted(raw))
 
 
 def read_csv(
@@ -157,15 +182,31 @@ def read_csv(
     return CsvObjects(spark, paths, separator, header).table(columns)
 
 
+def read_uniform_csv(
+    spark: SparkSession, paths: Sequence[str], separator: str = ",", header: bool = True
+) -> DataFrame:
+    """`read_csv` with Spark's own reader, for files of moderate size that share one header.
+
+    It is about three times as fast. A file with another header is an error.
+    """
+    options = {"escape": '"', "multiLine": True, "enforceSchema": False, "recursiveFileLookup": True}
+    escaped = [storage.literal_path(path) for path in paths]
+    return spark.read.csv(escaped, sep=separator, header=header, **options)
+
+
 def load_object(
     spark: SparkSession,
     storage_root: str,
     bucket: str,
     key: str,
     columns: Sequence[str] | None = None,
+    missing_ok: bool = False,
 ) -> DataFrame:
     """Load the comma-separated object, or folder of objects, at `key` in `bucket`.
 
-    `storage_root` is what precedes bucket names: a scheme such as `s3a://`, or a folder.
+    `storage_root` is what precedes bucket names: a scheme such as `s3a://`, or a folder. With
+    `missing_ok`, an object that has not landed gives no rows instead of an error.
     """
-    return read_csv(spark, storage.join(storage_root, bucket, key), columns=columns)
+    path = storage.join(storage_root, bucket, key)
+    paths = [] if missing_ok and not storage.exists(spark, path) else [path]
+    return read_csv(spark, paths, columns=columns)

@@ -18,11 +18,9 @@ def read_files(
 
     A value that does not fit, or a CSV header that differs from the schema, is an error.
     """
-    if isinstance(schema, str):
-        schema = StructType.fromDDL(schema)
     options = {**format_options(file_format), "mode": "FAILFAST", "enforceSchema": "false", **options}
     rows = spark.read.load(storage.literal_path(path), file_format, schema, **options)
-    return rows.select(*map(quoted, schema.names))
+    return rows.select(*map(quoted, _as_struct(schema).names))
 
 
 def read_csv_export(
@@ -32,6 +30,8 @@ def read_csv_export(
 
     The files write null as an empty field and the empty string as `""`.
     """
+    if keep_empty and len(_as_struct(schema)) == 1:
+        raise ValueError("a single column cannot hold an empty field, so null is written as empty")
     # Spark tells the two apart only under a null marker, so it gets one that no value equals.
     options = {"nullValue": storage.unique_name()} if keep_empty else {}
     return read_files(spark, path, "csv", schema, **options)
@@ -43,3 +43,7 @@ def read_partitions(
     """Read some days of a Parquet data set partitioned by the date `key`, listing no others."""
     folders = [storage.literal_path(storage.join(path, f"{key}={day}")) for day in days]
     return spark.read.schema(schema).option("basePath", path).parquet(*folders)
+
+
+def _as_struct(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -15,6 +15,7 @@ from tallydock.sources.csv import CsvObjects
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _LISTING = "path string, modificationTime timestamp, length long, content binary"
+_MIN_FILES_PER_BATCH = 4
 
 OBJECTS_PER_BATCH = 50_000
 
@@ -43,11 +44,18 @@ class Feed:
         return reader.parquet(storage.literal_path(self.folder))
 
 
-def replay(rows: DataFrame, folder: str, batches: int) -> Feed:
-    """Copy a table into a new folder from which it streams in about that many batches."""
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
-    copy = rows.sparkSession.read.schema(rows.schema).parquet(storage.literal_path(folder))
-    return Feed(folder, max(1, len(copy.inputFiles()) // batches))
+def replay(spark: SparkSession, path: str, schema: str, batches: int, scratch: str) -> Feed:
+    """Feed a stored Parquet table through a stream in up to that many batches.
+
+    A table of too few files is first cut into smaller ones, in the new folder `scratch`.
+    """
+    reader = spark.read.schema(schema)
+    rows, files_wanted = reader.parquet(storage.literal_path(path)), batches * _MIN_FILES_PER_BATCH
+    if len(rows.inputFiles()) < files_wanted:
+        rows_per_file = math.ceil(rows.count() / files_wanted)
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(scratch)
+        path, rows = scratch, reader.parquet(storage.literal_path(scratch))
+    return Feed(path, math.ceil(len(rows.inputFiles()) / batches))
 
 
 def checkpointed(stream: DataFrame, checkpoint: str, every: str | None = None) -> DataStreamWriter:

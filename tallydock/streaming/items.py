@@ -1,7 +1,7 @@
 """A copy of a key-value table that follows its put requests, and its export while they arrive."""
 
-import time
 from collections.abc import Iterator
+from time import monotonic, sleep
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,9 +65,9 @@ def export_live_items(
 
     def paced_rows(upsert: Commit) -> Iterator[DataFrame]:
         for files, size in _waves(job.spark, upsert.folder, bytes_per_second * burst_seconds):
-            paid_at = time.monotonic() + size / bytes_per_second
+            paid_at = monotonic() + size / bytes_per_second
             yield job.spark.read.schema(_MIRROR).parquet(*map(storage.literal_path, files))
-            time.sleep(max(0.0, paid_at - time.monotonic()))
+            sleep(max(0.0, paid_at - monotonic()))
 
     with job.run() as run:
         copied = 0

@@ -120,7 +120,7 @@ def stream_lateness(job: Job, feed: Feed, location: str) -> None:
     with job.run():
         figures = lateness_by_hour(feed.read(job.spark, VISIT_COUNTS))
         publish = lateness_table(job.spark, location).upsert
-        for_each_batch(figures, job.checkpoint("lateness"), publish, feed.every)
+        for_each_batch(figures, job.checkpoint("lateness"), publish, feed.every, stateful=True)
 
 
 def _delay_seconds() -> Column:
