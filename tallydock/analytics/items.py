@@ -23,8 +23,9 @@ def discover_schema(items: DataFrame) -> DataFrame:
 
     A name is mixed if it occurs under several tags other than NULL. Every item is looked at.
     """
-    attributes = items.select(F.posexplode_outer("attributes").alias("position", "attr_name", "value"))
-    # Each item has exactly one first attribute, or one empty row, so the same pass counts the items.
+    exploded = F.posexplode_outer("attributes").alias("position", "attr_name", "value")
+    attributes = items.select(exploded)
+    # Each item has one first attribute, or one empty row, so the same pass counts the items.
     counts = cut_lineage(
         attributes.groupBy("attr_name", tag_of(F.col("value")).alias("tag")).agg(
             F.count("*").alias("item_count"),
@@ -34,11 +35,12 @@ def discover_schema(items: DataFrame) -> DataFrame:
     item_total = counts.select(F.sum("items_opened")).scalar()
     mixed = counts.groupBy("attr_name").agg(F.expr("count_if(tag != 'NULL') > 1 AS is_mixed"))
     share = (F.col("item_count") / item_total).alias("item_share")
-    return counts.join(mixed, "attr_name").select("attr_name", "tag", "item_count", share, "is_mixed")
+    flagged = counts.join(mixed, "attr_name")
+    return flagged.select("attr_name", "tag", "item_count", share, "is_mixed")
 
 
 def attribute_cardinality(items: DataFrame) -> DataFrame:
-    """Per attribute name, its exact `item_count` and a `distinct_estimate` of its non-null texts."""
+    """Per attribute name, its exact `item_count` and a `distinct_estimate` of its texts."""
     # The sketch would ignore the empty string, so it is given hashes.
     hashed = F.when(F.col("attr_value").isNotNull(), F.xxhash64("attr_value"))
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _SKETCH_BITS))
@@ -57,7 +59,7 @@ def typed_attributes(items: DataFrame, wanted: Sequence[tuple[str, str, str]]) -
     """
     attribute = F.col("attributes").getItem
     typed = items.select(
-        "item_id",
+        F.col("item_id").alias(HASH_KEY),
         "attributes",
         *(_typed(attribute(name), kind).alias(column) for name, column, kind in wanted),
     )
@@ -65,9 +67,7 @@ def typed_attributes(items: DataFrame, wanted: Sequence[tuple[str, str, str]]) -
         F.when((tag_of(attribute(name)) != "NULL") & F.isnull(column), 1).otherwise(0)
         for name, column, _ in wanted
     )
-    return typed.withColumn("misfit_count", misfits).drop("attributes").withColumnRenamed(
-        "item_id", HASH_KEY
-    )
+    return typed.withColumn("misfit_count", misfits).drop("attributes")
 
 
 def _typed(attribute: Column, kind: str) -> Column:

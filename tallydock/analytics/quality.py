@@ -16,12 +16,12 @@ def store_coverage(reports: DataFrame, master: DataFrame) -> DataFrame:
         .groupBy("store_code")
         .agg(F.count("*").alias("reports"), F.max("received_at").alias("last_received"))
     )
-    entered = master.where("store_code != ''").groupBy("store_code").agg(F.count("*").alias("entries"))
+    entered = master.where("store_code != ''").groupBy("store_code").count()
     return reported.join(entered, "store_code", "full").selectExpr(
         "store_code",
         "coalesce(reports, 0) AS visit_rows",
-        "coalesce(entries, 0) AS master_rows",
-        """CASE WHEN entries IS NULL THEN 'unknown' WHEN reports IS NULL THEN 'silent'
+        "coalesce(count, 0) AS master_rows",
+        """CASE WHEN count IS NULL THEN 'unknown' WHEN reports IS NULL THEN 'silent'
                 ELSE 'matched' END AS outcome""",
         "last_received",
     )
@@ -51,10 +51,10 @@ def unusual_hours(reports: DataFrame, deviations: float = 6, min_days: int = 7)
     """
     same_hour = Window.partitionBy("store_code", "hour_no")
     distance = F.abs(F.col("visits") - F.col("median_visits"))
-    typical = {"days": F.count("*").over(same_hour), "median_visits": F.median("visits").over(same_hour)}
     return (
         hourly_totals(reports)
-        .withColumns(typical)
+        .withColumn("days", F.count("*").over(same_hour))
+        .withColumn("median_visits", F.median("visits").over(same_hour))
         .where(F.col("days") >= min_days)
         .withColumn("median_deviation", F.median(distance).over(same_hour))
         .where(distance > deviations * F.greatest("median_deviation", F.lit(1.0)))

@@ -9,7 +9,8 @@ from tallydock.operators.latest import latest
 
 STORE_DAY = ["store_code", "visit_day"]
 STORE_HOUR = ["store_code", "visit_day", "hour_no"]
-COUNTER_HOUR = ["store_code", "counter_id", "visit_day", "hour_no"]
+# The counter leads because sorting looks at the first key first, and one store may have many.
+COUNTER_HOUR = ["counter_id", "store_code", "visit_day", "hour_no"]
 NEWEST = ["received_at", "visit_count"]
 
 _HOURS = [f"{hour:02}" for hour in range(24)]
@@ -44,7 +45,8 @@ def valid_reports(reports: DataFrame) -> DataFrame:
         "visit_day": F.col("visit_date").try_cast("date"),
         "hour_no": F.col("visit_hour").try_cast("int"),
     }
-    return reports.where(is_valid()).withColumns(typed).drop("visit_date", "week_name", "visit_hour")
+    valid = reports.where(is_valid()).withColumns(typed)
+    return valid.drop("visit_date", "week_name", "visit_hour")
 
 
 def newest_readings(typed_reports: DataFrame) -> DataFrame:
@@ -61,7 +63,9 @@ def readings_with_versions(reports: DataFrame) -> DataFrame:
     """`readings`, each with the `version_count` of distinct valid reports that it stands for."""
     versions = valid_reports(reports).select(*COUNTER_HOUR, *NEWEST).distinct()
     current = latest(versions, COUNTER_HOUR, NEWEST, {"version_count": F.count("*").cast("int")})
-    return current.select(*COUNTER_HOUR, "visit_count", "received_at", "version_count")
+    return current.select(
+        "store_code", "counter_id", "visit_day", "hour_no", *reversed(NEWEST), "version_count"
+    )
 
 
 def total_visits(current: DataFrame, *keys: str | Column) -> DataFrame:

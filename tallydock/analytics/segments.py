@@ -17,7 +17,11 @@ def day_profiles(reports: DataFrame, min_readings: int = 100) -> DataFrame:
         .groupBy("store_code", "hour_no")
         .agg(F.sum("visit_count").alias("visits"), F.count("*").alias("readings"))
         .groupBy("store_code")
-        .agg(by_hour.alias("by_hour"), *(F.sum(name).alias(name) for name in ("visits", "readings")))
+        .agg(
+            by_hour.alias("by_hour"),
+            F.sum("visits").alias("visits"),
+            F.sum("readings").alias("readings"),
+        )
         .where((F.col("readings") >= min_readings) & (F.col("visits") > 0))
         .selectExpr(
             "store_code",
@@ -27,7 +31,9 @@ def day_profiles(reports: DataFrame, min_readings: int = 100) -> DataFrame:
     )
 
 
-def assign_segments(profiles: DataFrame, count: int = 4, starts: int = 2, seed: int = 0) -> DataFrame:
+def assign_segments(
+    profiles: DataFrame, count: int = 4, starts: int = 2, seed: int = 0
+) -> DataFrame:
     """Add `segment_no`, from 0, by k-means on `profile`, keeping the best of several starts."""
     points = cut_lineage(profiles).withColumn("features", array_to_vector("profile"))
     if points.isEmpty():

@@ -21,7 +21,7 @@ from tallydock.storage import cut_lineage
 # What the account system enters when a user gives no address.
 PLACEHOLDER_ADDRESS = "none@example.com"
 
-BLOCK_RECORDS = 1 << 20
+BLOCK_RECORDS = 1 << 16
 
 
 def current_users(records: DataFrame) -> DataFrame:
@@ -31,9 +31,9 @@ def current_users(records: DataFrame) -> DataFrame:
 
 def user_history(records: DataFrame, block_records: int = BLOCK_RECORDS) -> DataFrame:
     """One row per version of a user, valid `from_object` until `to_object`."""
-    blocked = records.where("id IS NOT NULL").selectExpr("*", f"record_no div {block_records} AS part")
+    part = F.expr(f"record_no div {block_records}")
     history = versions(
-        blocked,
+        records.where("id IS NOT NULL").withColumn("part", part),
         keys=["id"],
         block=["object_key", "part"],
         order="record_no",
@@ -49,9 +49,8 @@ def reconcile_by_id(accounts: DataFrame, records: DataFrame) -> DataFrame:
     `outcome` is missing, unexpected, equal (to any of the id's source rows) or different.
     """
     details = F.struct("name", "address")
-    source = (
-        empty_as_null(accounts).where("id IS NOT NULL").groupBy("id", details.alias("source")).count()
-    )
+    identified = empty_as_null(accounts.where("id != ''"))
+    source = identified.groupBy("id", details.alias("source")).count()
     loaded = current_users(records).select("id", details.alias("loaded"))
     # A left join can split a hot id and a full one cannot, so the loaded ids are added by a union.
     compared = lookup(source, loaded, "id").unionByName(loaded, allowMissingColumns=True)
@@ -79,7 +78,8 @@ def link_accounts(records: DataFrame) -> DataFrame:
     """
     address = F.translate(F.trim("address"), string.ascii_uppercase, string.ascii_lowercase)
     linking = F.when(address.contains("@") & (address != PLACEHOLDER_ADDRESS), address)
-    uses = cut_lineage(records.where("id IS NOT NULL").select("id", linking.alias("mail")).distinct())
+    identified = records.where("id IS NOT NULL")
+    uses = cut_lineage(identified.select("id", linking.alias("mail")).distinct())
     shared = uses.where("mail IS NOT NULL")
     edges = lookup(shared, shared.groupBy("mail").agg(F.min("id").alias("first_id")), "mail")
     components = connected_components(edges.select("id", "first_id")).toDF("id", "component")
@@ -90,5 +90,7 @@ def link_accounts(records: DataFrame) -> DataFrame:
         uses.select("id")
         .distinct()
         .join(lookup(components, groups, "component"), "id", "left")
-        .selectExpr("id", "coalesce(group_id, id) AS group_id", "coalesce(group_size, 1) AS group_size")
+        .selectExpr(
+            "id", "coalesce(group_id, id) AS group_id", "coalesce(group_size, 1) AS group_size"
+        )
     )

@@ -1,11 +1,11 @@
 """The file formats and the options under which values survive being written and read."""
 
-# RFC 4180. Spark's defaults would drop the header, trim values and escape with backslashes.
+# RFC 4180. Spark's defaults escape with backslashes and lose NUL characters inside quotes.
+CSV_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"', "multiLine": "true"}
+
 _CSV = {
+    **CSV_QUOTING,
     "header": "true",
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "multiLine": "true",
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

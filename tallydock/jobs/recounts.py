@@ -61,7 +61,7 @@ def store_counter_totals(job: Job, database: str, table: str, location: str) ->
 
 
 def merge_recounts(job: Job, prefix: str, location: str) -> None:
-    """Upsert each hour's last valid recount into the stored table; quarantine `invalid_recounts`."""
+    """Upsert each hour's last valid recount into the table; quarantine `invalid_recounts`."""
     with job.run() as run:
         texts = CsvObjects(job.spark, prefix).table(VISIT_COLUMNS, with_origin=True)
         count = cast_text(F.col("visit_count"), LongType(), trim=True)

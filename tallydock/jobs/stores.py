@@ -32,7 +32,9 @@ def load_stores(
         append_table(objects.table(names), database, table, STORE_PARTITIONS, file_format)
 
 
-def merge_stores(job: Job, prefix: str, database: str, master_table: str, merged_table: str) -> None:
+def merge_stores(
+    job: Job, prefix: str, database: str, master_table: str, merged_table: str
+) -> None:
     """Merge delivered store files into a table with one row per store and report what changed.
 
     The first run starts from the master's entries. Rows without a code are quarantined as

@@ -55,7 +55,8 @@ def _leaders(edges: DataFrame, step: int, edges_in_memory: int) -> DataFrame:
         edges.selectExpr("stack(2, a, b, b, a) AS (node, other)")
         .hint("rebalance", "node")
         .sortWithinPartitions("node")
-        .selectExpr("*", f"xxhash64({step}, node) AS rank", f"xxhash64({step}, other) AS other_rank")
+        .withColumn("rank", F.xxhash64(F.lit(step), "node"))
+        .withColumn("other_rank", F.xxhash64(F.lit(step), "other"))
     )
 
     def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,7 +72,8 @@ def _leaders(edges: DataFrame, step: int, edges_in_memory: int) -> DataFrame:
 
     kind = edges.schema["a"].dataType.simpleString()
     proposals = ranked.mapInArrow(lead, f"node {kind}, rank bigint, leader {kind}")
-    return proposals.groupBy("node").agg(F.min(F.struct("rank", "leader"))["leader"].alias("leader"))
+    lowest = F.min(F.struct("rank", "leader"))
+    return proposals.groupBy("node").agg(lowest["leader"].alias("leader"))
 
 
 def _local_leaders(edges: pa.RecordBatch) -> pa.RecordBatch:

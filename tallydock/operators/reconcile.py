@@ -9,7 +9,7 @@ from tallydock.functions.names import quoted
 def occurrences(source: DataFrame, loaded: DataFrame) -> DataFrame:
     """Each distinct row of either side with its `source_rows` and `loaded_rows`.
 
-    Null equals null. Both sides go through one aggregation, so copies are counted before the shuffle.
+    Null equals null. Both sides share one aggregation, so copies are counted before the shuffle.
     """
     both = source.withColumn("_in_source", F.lit(True)).unionByName(
         loaded.withColumn("_in_source", F.lit(False))
@@ -31,3 +31,8 @@ def reconcile_rows(expected: DataFrame, actual: DataFrame) -> DataFrame:
             "abs(source_rows - loaded_rows) AS row_count",
         )
     )
+
+
+def new_rows(arrived: DataFrame, known: DataFrame) -> DataFrame:
+    """The distinct rows of `arrived` that `known` lacks. Unlike `subtract`, this has no join."""
+    return occurrences(arrived, known).where("loaded_rows = 0").drop("source_rows", "loaded_rows")

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 _BUCKET_BITS = 14
 
 
-def stratified_sample(rows: DataFrame, key: str, stratum: str, share: float, seed: int) -> DataFrame:
+def stratified_sample(
+    rows: DataFrame, key: str, stratum: str, share: float, seed: int
+) -> DataFrame:
     """Choose `share` of each stratum's rows, to the nearest row and at least one.
 
     `key` is unique. The rows with the lowest seeded hash of it are chosen, so row order does not

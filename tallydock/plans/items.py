@@ -40,8 +40,8 @@ def items_as_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SELECTED_ATTRIBUTES_SQL = f"""
-SELECT item_id AS Id, {sql.attribute("Column2")} AS Column2, {sql.attribute("geo.zone")} AS geo_zone,
-    {sql.attribute("last seen")} AS last_seen
+SELECT item_id AS Id, {sql.attribute("Column2")} AS Column2,
+    {sql.attribute("geo.zone")} AS geo_zone, {sql.attribute("last seen")} AS last_seen
 FROM {_ITEMS}"""
 
 
@@ -87,7 +87,8 @@ ITEM_LEAVES_SQL = f"""
 WITH RECURSIVE nested(Id, leaf_path, tagged) AS (
     SELECT item_id, '', json_object('M', item::JSON) FROM {_ITEMS}
     UNION ALL
-    SELECT nested.Id, leaf_path || '/' || replace(replace(child.key, '~', '~0'), '/', '~1'), child.value
+    SELECT nested.Id, leaf_path || '/' || replace(replace(child.key, '~', '~0'), '/', '~1'),
+        child.value
     FROM nested, json_each({sql.payload_of("tagged")}) AS child
     WHERE {sql.tag_of("tagged")} IN ('M', 'L') AND len(json_keys(child.value)) = 1)
 SELECT Id, leaf_path, {sql.tag_of("tagged")} AS tag, {sql.text_of("tagged")} AS leaf_value
@@ -124,7 +125,8 @@ def typed_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DISCOVERED_SCHEMA_SQL = f"""
-SELECT attr_name, tag, count(*) AS item_count, count(*) / (SELECT count(*) FROM {_ITEMS}) AS item_share,
+SELECT attr_name, tag, count(*) AS item_count,
+    count(*) / (SELECT count(*) FROM {_ITEMS}) AS item_share,
     count(nullif(tag, 'NULL')) OVER (PARTITION BY attr_name) > 1 AS is_mixed
 FROM {_ITEM_ATTRIBUTES} GROUP BY attr_name, tag"""
 
@@ -210,7 +212,8 @@ def new_table_after_puts(spark: SparkSession, data_dir: str) -> DataFrame:
 ATTRIBUTE_CHANGES_SQL = f"""
 WITH puts AS (
     SELECT seq, Id, puts.attributes,
-        coalesce(lag(puts.attributes) OVER (PARTITION BY Id ORDER BY seq), items.attributes) AS earlier
+        coalesce(lag(puts.attributes) OVER (PARTITION BY Id ORDER BY seq), items.attributes)
+            AS earlier
     FROM {sql.VALID_PUTS} AS puts LEFT JOIN {_ITEMS} AS items ON item_id = Id),
 replaced AS (SELECT seq, Id, earlier AS attributes FROM puts)
 SELECT seq, attr_name, Id,

@@ -3,7 +3,8 @@
 
 def whole_number(text: str) -> str:
     """`text`, without outer spaces, as a 64-bit number, or null."""
-    return f"CASE WHEN regexp_full_match({text}, ' *[+-]?[0-9]+ *') THEN try_cast({text} AS BIGINT) END"
+    return f"""CASE WHEN regexp_full_match({text}, ' *[+-]?[0-9]+ *')
+        THEN try_cast({text} AS BIGINT) END"""
 
 
 def real_date(text: str) -> str:
@@ -116,7 +117,8 @@ VALID_PUTS = f"""(
 JSON_USERS = f"""(
     SELECT line_id, good IS NOT NULL AS is_good,
         good ->> '$.id' AS id, good ->> '$.name' AS name, good ->> '$.address' AS address
-    FROM (SELECT *, CASE WHEN {is_json_object("line_text")} THEN line_text END AS good FROM user_json))"""
+    FROM (SELECT *, CASE WHEN {is_json_object("line_text")} THEN line_text END AS good
+        FROM user_json))"""
 
 USER_DROPS = csv_table("user_files", "id", "name", "address")
 

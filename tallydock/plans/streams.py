@@ -75,7 +75,8 @@ def ingested_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MIRRORED_ITEMS_SQL = f"""
-SELECT Id, first(item ORDER BY seq DESC NULLS LAST) AS item, max(seq) AS seq, count(seq) AS put_count
+SELECT Id, first(item ORDER BY seq DESC NULLS LAST) AS item, max(seq) AS seq,
+    count(seq) AS put_count
 FROM (SELECT Id, item, seq FROM {sql.VALID_PUTS} UNION ALL SELECT item_id, item, NULL FROM kv_items)
 GROUP BY Id"""
 
@@ -94,7 +95,8 @@ def live_export(spark: SparkSession, data_dir: str, bytes_per_second: int = 1 <<
     feed, snapshot = box.feed("kv_puts"), box.register("kv_items")
     mirror, copy = box.path("mirror"), box.path("export")
     with SideBySide(spark) as pool:
-        puts = pool.submit(items.stream_puts, box.job("mirror"), feed, box.database, snapshot, mirror)
+        job = box.job("mirror")
+        puts = pool.submit(items.stream_puts, job, feed, box.database, snapshot, mirror)
         drained = False
         while not drained:
             drained = bool(wait([puts], timeout=2).done)

@@ -23,7 +23,8 @@ def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
 INVALID_REPORTS_SQL = f"""
 SELECT * EXCLUDE (visit_day, hour_no, is_valid), concat_ws(',',
     if(store_code <> '', NULL, 'store_code'), if(visit_day IS NULL, 'visit_date', NULL),
-    if(hour_no IS NULL, 'visit_hour', NULL), if(visit_count >= 0, NULL, 'visit_count')) AS failed_fields
+    if(hour_no IS NULL, 'visit_hour', NULL), if(visit_count >= 0, NULL, 'visit_count')
+) AS failed_fields
 FROM {sql.CHECKED_REPORTS} WHERE NOT is_valid"""
 
 
@@ -46,7 +47,8 @@ FROM {sql.READINGS} NATURAL JOIN (
 def corrected_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce repeated and corrected reports to one current reading per counter and hour."""
     box = Sandbox(spark, data_dir)
-    visits.apply_corrections(box.job("correct"), box.database, box.register("visit_counts"), "readings")
+    reports = box.register("visit_counts")
+    visits.apply_corrections(box.job("correct"), box.database, reports, "readings")
     return box.table("readings")
 
 
@@ -57,8 +59,8 @@ WITH recounts AS (
         SELECT *, {sql.real_date("visit_date")} AS visit_day,
             {sql.whole_number("visit_count")} AS visits
         FROM {sql.csv_table("visit_files", *VISIT_COLUMNS)})
-    WHERE store_code <> '' AND visit_day IS NOT NULL AND regexp_full_match(visit_hour, '[01][0-9]|2[0-3]')
-        AND visits >= 0
+    WHERE store_code <> '' AND visit_day IS NOT NULL AND visits >= 0
+        AND regexp_full_match(visit_hour, '[01][0-9]|2[0-3]')
     {sql.last_record("store_code", "visit_day", "visit_hour")})
 SELECT store_code, visit_day, hour_no, coalesce(recounts.visits, totals.visits) AS visits,
     if(recounts.visits IS NULL, 'table', 'file') AS origin
@@ -175,7 +177,8 @@ def daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 WEEKDAY_HOUR_PROFILE_SQL = f"""
 SELECT store_code, isodow(visit_day)::INT AS weekday_no, hour_no,
     count(DISTINCT visit_day)::INT AS day_count, sum(visit_count) / day_count AS mean_visits,
-    sum(visit_count) / nullif(sum(sum(visit_count)) OVER (PARTITION BY store_code), 0) AS store_share
+    sum(visit_count) / nullif(sum(sum(visit_count)) OVER (PARTITION BY store_code), 0)
+        AS store_share
 FROM {sql.READINGS} GROUP BY store_code, weekday_no, hour_no"""
 
 
@@ -212,7 +215,7 @@ def tested_forecast(
 def coming_week(
     spark: SparkSession, data_dir: str, first_day: datetime.date = datetime.date(2024, 3, 4)
 ) -> DataFrame:
-    """Forecast every opening hour of the week from `first_day`, for which there are no counts yet."""
+    """Forecast every opening hour of the week from `first_day`, which has no counts yet."""
     return forecast.outlook(hourly_totals(_reports(spark, data_dir)), first_day)
 
 

@@ -45,7 +45,7 @@ class Run:
         logger.info("%s, run %d: %s", self.job_name, self.number, figures)
 
     def set_aside(self, label: str, rows: DataFrame) -> None:
-        """Quarantine `rows` with the run and report how many they are. The job goes on meanwhile."""
+        """Quarantine `rows` with the run and report their number. The job goes on meanwhile."""
         label = _checked_name(label, "quarantine label")
         self._set_aside[label] = self._pool.submit(self._quarantine, label, rows)
 

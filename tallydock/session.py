@@ -1,6 +1,7 @@
 """Spark sessions for the jobs. The library also works in any session the caller brings."""
 
 import sys
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -19,6 +20,9 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_OVERRIDING = threading.Lock()
+_OVERRIDES: dict[tuple[SparkSession, str], list[str | None]] = {}
+
 
 def build_session(
     app_name: str, master: str | None = None, settings: Mapping[str, str] | None = None
@@ -36,18 +40,28 @@ def ship_with_tasks(module_name: str) -> None:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply `settings` inside the block and put the earlier values back after it."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    try:
+    """Apply `settings` inside the block and put the earlier values back after it.
+
+    Blocks in several threads may overlap; the last one to end restores the session's own value.
+    """
+    with _OVERRIDING:
         for key, value in settings.items():
+            _OVERRIDES.setdefault((spark, key), [spark.conf.get(key, None)]).append(value)
             spark.conf.set(key, value)
+    try:
         yield
     finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _OVERRIDING:
+            for key, value in settings.items():
+                own, *active = _OVERRIDES.pop((spark, key))
+                active.remove(value)
+                if active:
+                    _OVERRIDES[spark, key] = [own, *active]
+                    spark.conf.set(key, active[-1])
+                elif own is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, own)
 
 
 class SideBySide(ThreadPoolExecutor):

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from tallydock import storage
 from tallydock.commits import Commit, CommitLog
 from tallydock.functions.names import column, quoted
-from tallydock.sinks.files import clustered, writer_options
+from tallydock.sinks.files import file_writer, writer_options
 from tallydock.sources.catalog import catalog_name, table_details, table_exists
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -81,13 +81,8 @@ def append_table(
         rows = _conformed(rows, name)
     else:
         create_table(spark, database, table, rows.schema, location, file_format, partition_by)
-    clustered(rows, partition_by).write.saveAsTable(
-        name,
-        file_format,
-        "append",
-        list(partition_by) or None,
-        **writer_options(file_format, len(rows.columns) - len(partition_by)),
-    )
+    with file_writer(rows, file_format, partition_by) as writer:
+        writer.saveAsTable(name)
 
 
 def replace_table(rows: DataFrame, database: str, table: str, location: str | None = None) -> None:
@@ -119,8 +114,9 @@ def replace_partitions(
         create_table(spark, database, table, rows.schema, partition_by=[key])
         # A catalog that starts empty gets back the partitions that storage still holds.
         _point_partitions(spark, name, key, versions.commits())
-    writer = clustered(rows, [key]).write.partitionBy(key)
-    _point_partitions(spark, name, key, [versions.write(lambda new: writer.parquet(new.folder))])
+    with file_writer(rows, "parquet", [key]) as writer:
+        written = versions.write(lambda attempt: writer.save(attempt.folder))
+    _point_partitions(spark, name, key, [written])
 
 
 def _versions_folder(spark: SparkSession, database: str, table: str) -> str:
@@ -140,7 +136,8 @@ def _point_partitions(spark: SparkSession, name: str, key: str, commits: list[Co
     additions = []
     for partition, folder in folders.items():
         value = unquote(partition.partition("=")[2])
-        spec = f"PARTITION ({quoted(key)} = {'NULL' if value == _NULL_PARTITION else _literal(value)})"
+        literal = "NULL" if value == _NULL_PARTITION else _literal(value)
+        spec = f"PARTITION ({quoted(key)} = {literal})"
         if partition in known:
             spark.sql(f"ALTER TABLE {name} {spec} SET LOCATION {_literal(folder)}")
         else:

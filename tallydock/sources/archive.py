@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tallydock import storage
 from tallydock.functions.object_keys import file_name_of, folders_of
-from tallydock.operators.joins import lookup
 
 BLOCK_LINES = 8192
 
@@ -29,7 +28,7 @@ def restore_objects(lines: DataFrame, folder: str, block_lines: int = BLOCK_LINE
 def _with_file_name(rows: DataFrame, lines: DataFrame) -> DataFrame:
     keys = lines.select("object_key").distinct()
     folders = keys.select(F.explode(folders_of(F.col("object_key"))).alias("object_key")).distinct()
-    flagged = lookup(rows, folders.withColumn("is_folder", F.lit(True)), "object_key")
+    flagged = rows.join(folders.withColumn("is_folder", F.lit(True)), "object_key", "left")
     return flagged.withColumn("file_name", file_name_of(F.col("object_key"), F.col("is_folder")))
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydock import storage
+from tallydock.formats import CSV_QUOTING
 from tallydock.functions import csv_text
 from tallydock.functions.names import discover_names, distinct_names
 from tallydock.functions.object_keys import object_key_of
@@ -189,9 +190,9 @@ def read_uniform_csv(
 
     It is about three times as fast. A file with another header is an error.
     """
-    options = {"escape": '"', "multiLine": True, "enforceSchema": False, "recursiveFileLookup": True}
+    reader = spark.read.options(**CSV_QUOTING, enforceSchema=False, recursiveFileLookup=True)
     escaped = [storage.literal_path(path) for path in paths]
-    return spark.read.csv(escaped, sep=separator, header=header, **options)
+    return reader.csv(escaped, sep=separator, header=header)
 
 
 def load_object(

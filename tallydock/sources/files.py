@@ -18,8 +18,8 @@ def read_files(
 
     A value that does not fit, or a CSV header that differs from the schema, is an error.
     """
-    options = {**format_options(file_format), "mode": "FAILFAST", "enforceSchema": "false", **options}
-    rows = spark.read.load(storage.literal_path(path), file_format, schema, **options)
+    reader = spark.read.options(**format_options(file_format), mode="FAILFAST", enforceSchema=False)
+    rows = reader.load(storage.literal_path(path), file_format, schema, **options)
     return rows.select(*map(quoted, _as_struct(schema).names))
 
 

@@ -76,16 +76,17 @@ def _page_starts(pages: DataFrame, separator: str) -> DataFrame:
     ends_inside = F.expr("coalesce(forced, false) != flipped")
     layout = F.expr("inline(array(if(starts_inside, from_inside, from_outside)))")
     is_first = F.expr("split = 0 AND page_no = 0")
-    starts = (
-        pages.withColumn("opening", F.when(is_first, csv_text.first_record(F.col("text"), separator)))
+    opening = F.when(is_first, csv_text.first_record(F.col("text"), separator))
+    return (
+        pages.withColumn("opening", opening)
         .withColumn("flipped", F.count_if(if_outside & ~if_inside).over(in_object) % 2 == 1)
         .withColumn("forced", F.last(forced, ignorenulls=True).over(in_object))
         .withColumn("starts_inside", F.lag(ends_inside, 1, False).over(in_object))
         .select("*", layout)
         .withColumn("records_before", F.sum("records").over(in_object) - F.col("records"))
         .withColumn("first_record", F.first("opening").over(in_object))
+        .select(*_PAGE, "head", "tail", "records", _checked_records_before(), "first_record")
     )
-    return starts.select(*_PAGE, "head", "tail", "records", _checked_records_before(), "first_record")
 
 
 def _checked_records_before() -> Column:

@@ -2,7 +2,7 @@
 
 import json
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +12,7 @@ from tallydock import storage
 from tallydock.session import session_settings
 from tallydock.sources.csv import CsvObjects
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_LOOKUP_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _LISTING = "path string, modificationTime timestamp, length long, content binary"
 _MIN_FILES_PER_BATCH = 4
 
@@ -83,11 +82,13 @@ def for_each_batch(
     handle: Callable[[DataFrame, str], None],
     every: str | None = None,
     stateful: bool = False,
+    settings: Mapping[str, str] | None = None,
 ) -> None:
     """Run the stream and give `handle` each batch's new or updated rows and the batch's label.
 
     A batch that is repeated after a stop has the same label, so sinks can apply it only once.
-    A `stateful` stream keeps its state on disk, unless the session names another state store.
+    A `stateful` stream's batch is computed once and whole, so that its state advances even if a
+    sink skips the batch. The stream keeps the `settings` under which it is started.
     """
     spark = stream.sparkSession
 
@@ -95,15 +96,13 @@ def for_each_batch(
         stream_id = json.loads(storage.read_text(spark, storage.join(checkpoint, "metadata")))["id"]
         try:
             if stateful:
-                # State advances only when the whole batch is computed, even if the sink skips it.
                 batch.persist().count()
             handle(batch, f"{stream_id}.{batch_no}")
         finally:
             batch.unpersist()
 
     writer = checkpointed(stream, checkpoint, every).outputMode("update").foreachBatch(labelled)
-    state_store = {_STATE_STORE: spark.conf.get(_STATE_STORE, _ROCKSDB)} if stateful else {}
-    with session_settings(spark, state_store):
+    with session_settings(spark, settings or {}):
         query = writer.start()
     query.awaitTermination()
 
@@ -125,6 +124,8 @@ def for_new_objects(
 
     def open_objects(batch: DataFrame, label: str) -> None:
         if paths := [row["path"] for row in batch.collect()]:
-            handle(CsvObjects(spark, paths, root=prefix), label)
+            handle(CsvObjects(batch.sparkSession, paths, root=prefix), label)
 
-    for_each_batch(listing, checkpoint, open_objects)
+    # Spark would start a task of its own for every path that it looks up.
+    settings = {_LOOKUP_TASKS: str(4 * spark.sparkContext.defaultParallelism)}
+    for_each_batch(listing, checkpoint, open_objects, settings=settings)

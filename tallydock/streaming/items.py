@@ -33,22 +33,28 @@ def refused_puts(spark: SparkSession, location: str) -> DataFrame:
 def stream_puts(job: Job, feed: Feed, database: str, snapshot_table: str, location: str) -> None:
     """Start a mirror from a snapshot and upsert each batch of put requests into it.
 
-    The highest `seq` wins in whatever order requests arrive. The stream remembers only their
-    numbers, to count a request that is logged again once.
+    The highest `seq` wins in whatever order requests arrive. To count a request that is logged
+    again only once, the numbers seen are kept in a table, of which a batch reads its own range.
     """
     mirror, refusals = item_mirror(job.spark, location), _refusals(job.spark, location)
+    seen = KeyedTable(job.spark, storage.join(location, "seen"), "seq bigint", ["seq"])
     key = hash_key_of(job.spark, database, snapshot_table)
 
     def apply_batch(batch: DataFrame, label: str) -> None:
-        valid, refused = check_puts(batch, key)
+        in_range = F.col("seq").between(*batch.select(F.min("seq"), F.max("seq")).first())
+        unseen = batch.distinct().join(seen.read().where(in_range), "seq", "left_anti")
+        requests = storage.cut_lineage(unseen)
+        valid, refused = check_puts(requests, key)
         mirror.upsert(latest(valid, ["item_id"], ["seq"], {"put_count": F.count("*")}), label)
         refusals.append(refused, label)
+        # Last, so that a batch which is stopped half-way finds the same requests again.
+        seen.upsert(requests, label)
 
     with job.run():
         snapshot = scan_items(job.spark, database, snapshot_table)
         mirror.upsert(snapshot.withColumn("put_count", F.lit(0)), "snapshot")
-        requests = feed.read(job.spark, KV_PUTS).dropDuplicates(["seq"])
-        for_each_batch(requests, job.checkpoint("puts"), apply_batch, feed.every, stateful=True)
+        puts = feed.read(job.spark, KV_PUTS)
+        for_each_batch(puts, job.checkpoint("puts"), apply_batch, feed.every)
 
 
 def export_live_items(

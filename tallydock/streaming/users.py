@@ -8,7 +8,9 @@ from tallydock.sources.catalog import catalog_name, table_exists
 from tallydock.streaming.feeds import Feed, await_all, checkpointed
 
 
-def stream_json_to_catalog(job: Job, feed: Feed, database: str, table: str, quarantine: str) -> None:
+def stream_json_to_catalog(
+    job: Job, feed: Feed, database: str, table: str, quarantine: str
+) -> None:
     """Append the good lines to a catalog table and keep all others, raw, for repair.
 
     Each output is a file sink with its own checkpoint, so each gets every line exactly once.

@@ -13,6 +13,7 @@ from tallydock.analytics.readings import STORE_DAY, is_valid, newest_readings, v
 from tallydock.analytics.stores import with_store_details
 from tallydock.functions.calendar import distinct_days
 from tallydock.operators.mapping import apply_mapping
+from tallydock.operators.reconcile import new_rows
 from tallydock.runs import Job
 from tallydock.schemas import VISIT_COUNTS, VISIT_MAPPING
 from tallydock.sinks.catalog import append_table, create_table
@@ -47,7 +48,7 @@ def stream_distinct(job: Job, feed: Feed, database: str, table: str) -> None:
         arrived = batch.withColumn("received_day", F.to_date("received_at"))
         on_those_days = F.col("received_day").isin(distinct_days(arrived.select("received_day")))
         seen = read_table(batch.sparkSession, database, table, on_those_days)
-        append_table(arrived.distinct().subtract(seen), database, table, ["received_day"])
+        append_table(new_rows(arrived, seen), database, table, ["received_day"])
 
     with job.run():
         if not table_exists(job.spark, database, table):
@@ -64,10 +65,12 @@ def daily_totals_table(spark: SparkSession, location: str) -> KeyedTable:
     return KeyedTable(spark, storage.join(location, "totals"), schema, STORE_DAY)
 
 
-def stream_daily_totals(job: Job, feed: Feed, database: str, stores_table: str, location: str) -> None:
+def stream_daily_totals(
+    job: Job, feed: Feed, database: str, stores_table: str, location: str
+) -> None:
     """Keep each store's daily visits current; a correction replaces the count it corrects.
 
-    Valid reports are logged by day, and each batch recomputes the store days that it touches from
+    A batch's readings are logged by day. It then recomputes the store days that it touches from
     that log. Logging a batch twice does no harm, since only the newest report of an hour counts.
     """
     totals = daily_totals_table(job.spark, location)
@@ -76,14 +79,15 @@ def stream_daily_totals(job: Job, feed: Feed, database: str, stores_table: str,
     def update_totals(batch: DataFrame, label: str) -> None:
         spark, arrived = batch.sparkSession, valid_reports(batch)
         touched = storage.cut_lineage(arrived.select(*STORE_DAY).distinct())
-        write_files(arrived, log, "parquet", ["visit_day"])
+        write_files(newest_readings(arrived), log, "parquet", ["visit_day"])
         days = distinct_days(touched.select("visit_day"))
         logged = read_partitions(spark, log, arrived.schema, "visit_day", days)
         current = newest_readings(logged.join(touched, STORE_DAY, "left_semi"))
         fresh = current.groupBy(*STORE_DAY).agg(
             F.sum("visit_count").alias("visits"), F.count("*").alias("reading_count")
         )
-        totals.upsert(with_store_details(fresh, read_table(spark, database, stores_table), "area"), label)
+        master = read_table(spark, database, stores_table)
+        totals.upsert(with_store_details(fresh, master, "area"), label)
 
     with job.run():
         reports = feed.read(job.spark, VISIT_COUNTS)
@@ -116,11 +120,15 @@ def lateness_by_hour(reports: DataFrame, late_after: int = LATE_AFTER_SECONDS) -
 
 
 def stream_lateness(job: Job, feed: Feed, location: str) -> None:
-    """Publish `lateness_by_hour` after each batch. The stream's state is one row per hour."""
+    """Publish `lateness_by_hour` after each batch.
+
+    Tasks count their own rows first and the state is one row per hour, so few partitions hold it.
+    """
     with job.run():
         figures = lateness_by_hour(feed.read(job.spark, VISIT_COUNTS))
         publish = lateness_table(job.spark, location).upsert
-        for_each_batch(figures, job.checkpoint("lateness"), publish, feed.every, stateful=True)
+        state = {"stateful": True, "settings": {"spark.sql.shuffle.partitions": "4"}}
+        for_each_batch(figures, job.checkpoint("lateness"), publish, feed.every, **state)
 
 
 def _delay_seconds() -> Column:

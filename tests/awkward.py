@@ -1,4 +1,4 @@
-"""Small raw tables full of edge cases. All content, the broken text too, is made up for the tests."""
+"""Small raw tables full of edge cases. All of it, broken text too, is made up for the tests."""
 
 import json
 from datetime import datetime, timedelta
@@ -71,10 +71,11 @@ def _store_master():
         *((code, "C") for code in TEXTS),
     ]
     areas = ["007", "zone=7", "a/b", " x ", "", None]
+    kinds = ["mall", None]
     dates = ["2020-02-29", " 2001-01-01 ", "2021-02-29", "2001/01/01", "unknown", None]
     floors = ["12.5", " 7 ", "1,200", "１２", "1e3", "5.", "", None]
     return [
-        (n, code, TEXTS[n % 14], areas[n % 6], ["mall", None][n % 2], parent, dates[n % 6], floors[n % 8])
+        (n, code, TEXTS[n % 14], areas[n % 6], kinds[n % 2], parent, dates[n % 6], floors[n % 8])
         for n, (code, parent) in enumerate(parents)
     ]
 
@@ -90,8 +91,10 @@ def archive(objects, late=()):
 
 USER_OBJECTS = {
     "user/2024/02/05/users.csv": (
-        '﻿"id",name,address\r\n007,"Ann, ""A""",a@example.com\r\n\r\n7,"Bo\n\nb\\",b@example.com\r\n'
-        "0,Guest,none@example.com\r\n0,Guest,none@example.com\r\n,No id,a@example.com\r\n8\r\n,,\r\n"
+        '\ufeff"id",name,address\r\n007,"Ann, ""A""",a@example.com\r\n\r\n'
+        '7,"Bo\n\nb\\",b@example.com\r\n'
+        "0,Guest,none@example.com\r\n0,Guest,none@example.com\r\n"
+        ",No id,a@example.com\r\n8\r\n,,\r\n"
     ),
     "user/2024/02/05/users.csv.bak": "id,name,address\n99,Neighbour,none@example.com\n",
     "user/2024/02/06/drop": "address,id,name,channel\n A@Example.com ,7,Bob,web,extra\n,0,Other,\n",
@@ -127,7 +130,8 @@ def item(key, **attributes):
     return json.dumps({"Id": {"S": key}, **attributes}, ensure_ascii=False)
 
 
-NESTED = {"M": {"z/~": {"L": [{"N": "1.50"}, {"M": {}}, "bare", {"SS": ["🌿"]}]}, "a": {"NULL": True}}}
+_LIST = {"L": [{"N": "1.50"}, {"M": {}}, "bare", {"SS": ["🌿"]}]}
+NESTED = {"M": {"z/~": _LIST, "a": {"NULL": True}}}
 
 KV_ITEMS = [
     ("k1", item("k1", Column1={"S": "on"}, column1={"S": "off"}, points={"N": "9007199254740993"})),
@@ -136,7 +140,7 @@ KV_ITEMS = [
     ("nested", item("other id", Column3=NESTED, labels={"SS": ["b", "a"]}, active={"N": "1"})),
     ("names", item("names", **{"geo.zone": {"S": "x"}, "last seen": {"S": "2024-02-29"}})),
     ("signs", item("signs", **{' a,"b`\n': {"B": "AA=="}, "last seen": {"S": " 2024-02-29"}})),
-    *((f'text,"{n}"', item("t", Column3={"S": text})) for n, text in enumerate(TEXTS[:2] + TEXTS[3:])),
+    *((f"text {text}", item("t", Column3={"S": text})) for text in TEXTS if text is not None),
     ("bare", "{}"),
     ("cut", '{"Id":{"S":"cut"}'),
     ("untagged", '{"Id":"untagged"}'),
@@ -162,7 +166,7 @@ _PUT_ITEMS = [
     '{"Id":{"N":"1"}}',
     '{"Id":{"S":12}}',
 ]
-KV_PUTS = [(10 * n - 20, datetime(2024, 3, 1) - timedelta(n), put) for n, put in enumerate(_PUT_ITEMS)]
+KV_PUTS = [(10 * n - 20, datetime(2024, 3, 30 - n), put) for n, put in enumerate(_PUT_ITEMS)]
 
 JSON_LINES = [
     '{"id":"7","name":"Bob","address":" A@Example.com "}',

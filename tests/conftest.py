@@ -29,6 +29,7 @@ settings.load_profile("spark")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    mounted = tmp_path_factory.mktemp("mounted")
     options = {
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -36,7 +37,7 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",
         # A file system that is not `file:`, as a cluster's would be.
-        "spark.hadoop.fs.viewfs.mounttable.store.link./data": tmp_path_factory.mktemp("fs").as_uri(),
+        "spark.hadoop.fs.viewfs.mounttable.store.link./data": mounted.as_uri(),
     }
     session = build_session("tallydock-tests", "local[4]", options)
     session.sparkContext.setLogLevel("OFF")

@@ -13,8 +13,8 @@ def stopping(owner, method, after=False):
     def stop(*arguments, **options):
         if after:
             original(*arguments, **options)
-        raise RuntimeError("stopped for the test")
+        raise RuntimeError("made-up stop")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="made-up stop"):
         patch.setattr(owner, method, stop)
         yield

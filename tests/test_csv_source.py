@@ -53,7 +53,7 @@ def test_a_key_is_not_a_glob(spark, tmp_path, land):
 
 
 def test_fields_follow_each_objects_own_header(spark, land, either_way):
-    bucket = land({"a": "x,y\n1,2\n3\n4,5,6\n", "deep/k=v/b.txt": '﻿"y",X,x\r\n\r\n7,8,""'})
+    bucket = land({"a": "x,y\n1,2\n3\n4,5,6\n", "deep/k=v/b.txt": '\ufeff"y",X,x\r\n\r\n7,8,""'})
     table = CsvObjects(spark, bucket).table(with_origin=True)
     assert table.columns == ["object_key", "record_no", "x", "y", "X_2"]
     assert_rows(
@@ -68,7 +68,9 @@ def test_fields_follow_each_objects_own_header(spark, land, either_way):
 
 
 def test_objects_without_records_are_counted_and_described(spark, land, either_way):
-    objects = CsvObjects(spark, land({"blank": "\n\r\n", "header": '"a\nb",c\n', "commas": "a\n,,\n \n"}))
+    objects = CsvObjects(
+        spark, land({"blank": "\n\r\n", "header": '"a\nb",c\n', "commas": "a\n,,\n \n"})
+    )
     assert_rows(objects.record_counts(), [("blank", 0), ("header", 0), ("commas", 2)])
     assert_rows(objects.headers(), [("blank", []), ("header", ["a\nb", "c"]), ("commas", ["a"])])
 
@@ -118,14 +120,18 @@ def test_small_and_large_objects_are_read_together_in_many_pages(spark, land, mo
     }
     with session_settings(spark, settings):
         expected = [("large", number, value) for number, value in enumerate(values, 1)]
-        assert_rows(CsvObjects(spark, bucket).table(with_origin=True), [*expected, ("small", 1, "s")])
+        assert_rows(
+            CsvObjects(spark, bucket).table(with_origin=True), [*expected, ("small", 1, "s")]
+        )
 
 
 @pytest.mark.parametrize(
     ("content", "problem"),
     [('x\n"open\n' + "line\n" * 200, "never closed"), ("\n" * 200 + "x\n1\n", "first record")],
 )
-def test_a_large_object_that_cannot_be_cut_fails_clearly(spark, land, monkeypatch, content, problem):
+def test_a_large_object_that_cannot_be_cut_fails_clearly(
+    spark, land, monkeypatch, content, problem
+):
     monkeypatch.setattr(large_csv, "MAX_RECORD_LENGTH", 500)
     with session_settings(spark, IN_SPLITS), pytest.raises(Exception, match=problem):
         read_csv(spark, land({"a": content}), columns=["x"]).collect()

@@ -15,7 +15,7 @@ from tests.awkward import TEXTS
 from tests.compare import assert_rows, assert_same
 
 PAIR = "a string, b string"
-VALUES = st.none() | st.text(' ,;"\\\r\n\t#a\x00﻿') | st.text()
+VALUES = st.none() | st.text(' ,;"\\\r\n\t#a\x00\ufeff') | st.text()
 
 
 def records_in(folder):

@@ -27,7 +27,9 @@ def random_value(chance, depth=0):
 
 def random_item(chance):
     def dumped(value):
-        return json.dumps(value, ensure_ascii=chance.random() < 0.5, indent=chance.choice([None, 1]))
+        return json.dumps(
+            value, ensure_ascii=chance.random() < 0.5, indent=chance.choice([None, 1])
+        )
 
     def attribute():
         value = random_value(chance)
@@ -136,7 +138,9 @@ def test_very_deep_items_are_flattened_and_untagged(frame):
     item = '{"a":' + '{"L":[' * depth + '{"N":"1"}' + "]}" * depth + "}"
     decoded = items.decode_items(frame([("k", item)], KV_ITEMS)).accepted
     assert_rows(items.flatten_items(decoded), [("k", "/a" + "/0" * depth, "N", "1")])
-    assert_rows(items.items_to_json(decoded), [("k", '{"a":' + "[" * depth + "1" + "]" * depth + "}")])
+    assert_rows(
+        items.items_to_json(decoded), [("k", '{"a":' + "[" * depth + "1" + "]" * depth + "}")]
+    )
 
 
 def test_values_that_do_not_fit_their_type_are_counted(frame):

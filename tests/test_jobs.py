@@ -25,7 +25,9 @@ def fill(frame, database):
     """Append rows, by default the awkward ones, to a raw table in the test's database."""
 
     def append(name, rows=None):
-        append_table(frame(awkward.TABLES[name] if rows is None else rows, TABLES[name]), database, name)
+        append_table(
+            frame(awkward.TABLES[name] if rows is None else rows, TABLES[name]), database, name
+        )
         return name
 
     return append
@@ -46,7 +48,9 @@ def test_an_export_that_cannot_write_is_not_committed(job, database, fill, tmp_p
     assert job.reports() == [{"run_no": 1}]
 
 
-def test_incremental_export_takes_late_rows_once_across_a_stop(spark, job, database, fill, tmp_path):
+def test_incremental_export_takes_late_rows_once_across_a_stop(
+    spark, job, database, fill, tmp_path
+):
     def export():
         visits.export_new_visits(job, database, "visit_counts", str(tmp_path / "out"))
 
@@ -63,7 +67,9 @@ def test_incremental_export_takes_late_rows_once_across_a_stop(spark, job, datab
 
 
 @pytest.mark.parametrize("after", [False, True], ids=["before the append", "after the append"])
-def test_incremental_load_survives_a_stop_and_reads_no_object_twice(spark, job, land, tmp_path, after):
+def test_incremental_load_survives_a_stop_and_reads_no_object_twice(
+    spark, job, land, tmp_path, after
+):
     def load(objects):
         landing.load_new_objects(job, land(objects), str(tmp_path / "out"), ["id"])
 
@@ -79,7 +85,9 @@ def test_incremental_load_survives_a_stop_and_reads_no_object_twice(spark, job,
 def test_publishing_fails_if_the_load_differs_from_the_source(job, database, fill, land, tmp_path):
     land({"user/2024/05/01/stray.csv": "id,name,address\n1,Stray,\n"})
     with pytest.raises(VerificationError, match="'differing_records': 1"):
-        users.publish_users(job, database, fill("user_records"), str(tmp_path), "bucket", date(2024, 5, 1))
+        users.publish_users(
+            job, database, fill("user_records"), str(tmp_path), "bucket", date(2024, 5, 1)
+        )
     assert job.reports() == []
 
 
@@ -117,7 +125,9 @@ def test_merging_the_same_store_files_again_changes_no_field(spark, job, databas
 
 
 def test_a_mixed_prefix_gives_each_table_its_own_columns(spark, job, database, land):
-    bucket = land({"visits": "store_name,store_code,x\nN,1,2\n", "stores": "visit_count,visit_date\n3,d\n"})
+    bucket = land(
+        {"visits": "store_name,store_code,x\nN,1,2\n", "stores": "visit_count,visit_date\n3,d\n"}
+    )
     assert landing.split_mixed_prefix(job, bucket, database) == ["visits", "stores"]
     assert_rows(read_table(spark, database, "stores"), [("1", "N", "2")])
     assert_rows(read_table(spark, database, "visits"), [("d", "3")])
@@ -128,16 +138,24 @@ def test_strict_loads_keep_refused_records_whole(spark, job, database, land):
     bucket = land({"a": header + '2024-02-14,,09, 7 ,001\n2024-02-14,,09,"1,204",001,more\n'})
     refused = [("a", 2, '2024-02-14,,09,"1,204",001,more')]
     recounts.load_recounts_strictly(job, bucket, database, "shaped")
-    assert_rows(job.quarantine("misshapen_records").select("object_key", "record_no", "text"), refused)
+    assert_rows(
+        job.quarantine("misshapen_records").select("object_key", "record_no", "text"), refused
+    )
     recounts.load_typed_recounts(job, bucket, database, "typed")
-    assert_rows(job.quarantine("uncastable_records").select("object_key", "record_no", "text"), refused)
+    assert_rows(
+        job.quarantine("uncastable_records").select("object_key", "record_no", "text"), refused
+    )
     assert_rows(read_table(spark, database, "typed"), [(date(2024, 2, 14), None, 9, 7, "001")])
 
 
-def test_recounts_outlast_repeats_and_fresh_counter_totals(spark, job, database, fill, land, tmp_path):
+def test_recounts_outlast_repeats_and_fresh_counter_totals(
+    spark, job, database, fill, land, tmp_path
+):
     location = str(tmp_path / "totals")
     table = fill("visit_counts", [report("A", 1, "2024-02-14", hour, 5) for hour in ("09", "10")])
-    bucket = land({"a": "store_code,visit_date,visit_hour,visit_count\nA,2024-02-14,09,0\nA,,09,x\n"})
+    bucket = land(
+        {"a": "store_code,visit_date,visit_hour,visit_count\nA,2024-02-14,09,0\nA,,09,x\n"}
+    )
     for _ in range(2):
         recounts.merge_recounts(job, bucket, location)
     refused = job.quarantine("invalid_recounts").select("raw_count", "failed_fields")

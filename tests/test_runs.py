@@ -35,7 +35,9 @@ def test_only_runs_that_succeed_are_committed_and_counted(spark, job):
 
 def test_a_failed_quarantine_fails_the_run(spark, job):
     with pytest.raises(Exception, match="stop"), job.run() as run:
-        run.set_aside("odd_rows", spark.range(1).withColumn("id", F.raise_error("stop").cast("int")))
+        run.set_aside(
+            "odd_rows", spark.range(1).withColumn("id", F.raise_error("stop").cast("int"))
+        )
     assert job.last_report() == {}
 
 

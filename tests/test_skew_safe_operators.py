@@ -78,7 +78,7 @@ def hierarchies():
     chance = random.Random(4)
     yield {node: chance.choice([None, 999, *range(200)]) for node in range(200)}
     yield {node: node - 1 for node in range(70)}
-    yield {node: (node + 1) % 37 for node in range(37)} | {n: 40 + (n + 1) % 8 for n in range(40, 48)}
+    yield {n: (n + 1) % 37 for n in range(37)} | {n: 40 + (n + 1) % 8 for n in range(40, 48)}
 
 
 @pytest.mark.parametrize("parents", hierarchies(), ids=["random", "chain", "bare cycles"])

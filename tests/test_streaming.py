@@ -73,7 +73,9 @@ def test_copies_are_dropped_however_late_they_come(spark, job, database, deliver
     assert_rows(read_table(spark, database, "visits").drop("received_day"), [old, empty, new])
 
 
-def test_daily_totals_follow_corrections_in_any_order(spark, job, frame, database, deliver, tmp_path):
+def test_daily_totals_follow_corrections_in_any_order(
+    spark, job, frame, database, deliver, tmp_path
+):
     def ingest(*reports):
         feed = Feed(deliver(reports, VISIT_COUNTS))
         visits.stream_daily_totals(job, feed, database, "stores", str(tmp_path / "daily"))
@@ -120,7 +122,9 @@ def test_puts_count_once_and_the_highest_wins(spark, put, tmp_path):
         put((5, new), (6, None))
     put((4, old), (5, new), (6, None))
     mirror = str(tmp_path / "mirror")
-    assert_rows(items.item_mirror(spark, mirror).read(), [("k", new, 5, 2), ("idle", "{}", None, 0)])
+    assert_rows(
+        items.item_mirror(spark, mirror).read(), [("k", new, 5, 2), ("idle", "{}", None, 0)]
+    )
     assert_rows(items.refused_puts(spark, mirror), [(6, None, None, "not_object")])
 
 
