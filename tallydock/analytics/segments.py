@@ -44,7 +44,8 @@ def assign_segments(
 
 
 def _merit(model: KMeansModel) -> tuple[int, float]:
-    return len(model.clusterCenters()), -model.summary.trainingCost
+    summary = model.summary
+    return sum(size > 0 for size in summary.clusterSizes), -summary.trainingCost
 
 
 def segment_profiles(assigned: DataFrame) -> DataFrame:

@@ -31,12 +31,13 @@ def publish_users(
 ) -> DataFrame:
     """Publish the users as CSV under `user/yyyy/MM/dd/` and prove that they load back unchanged.
 
-    Every loaded record also goes to JSON and back. Returns each distinct record with its
-    `source_rows` and `loaded_rows`; any difference between the two fails the run.
+    Each run writes a folder of its own there and reports its `key`. Every loaded record also goes
+    to JSON and back. Returns each distinct record with its `source_rows` and `loaded_rows`; any
+    difference between the two fails the run.
     """
     with job.run() as run:
         users = read_table(job.spark, database, table).select(*USER_COLUMNS)
-        key = f"user/{day:%Y/%m/%d}"
+        key = f"user/{day:%Y/%m/%d}/{job.name}-{storage.unique_name()}"
         write_csv(users, storage.join(storage_root, bucket, key), crlf=True)
 
         loaded = load_object(job.spark, storage_root, bucket, key, USER_COLUMNS)
@@ -47,7 +48,7 @@ def publish_users(
             "coalesce(sum(loaded_rows), 0) AS loaded_total",
             "count_if(source_rows != loaded_rows) AS differing_records",
         ).first()
-        run.report(**figures.asDict())
+        run.report(key=key, **figures.asDict())
         if figures["source_total"] != figures["loaded_total"] or figures["differing_records"]:
             raise VerificationError(f"{key} does not load back as written: {figures.asDict()}")
         return compared

@@ -12,6 +12,7 @@ from tallydock.functions.nested_items import item_leaves, plain_json
 from tallydock.functions.once import with_computed
 from tallydock.operators.latest import latest
 from tallydock.schemas import HASH_KEY
+from tallydock.storage import cut_lineage
 
 
 class Checked(NamedTuple):
@@ -92,6 +93,15 @@ def apply_puts(items: DataFrame, valid_puts: DataFrame) -> DataFrame:
     """The table after the puts: per key the whole item with the highest `seq`.
 
     Items that no put has touched have a null `seq`. Since the others keep theirs, applying puts
-    again, or older ones later, changes nothing.
+    again, or older ones later, changes nothing. Only the puts' keys are joined to the items, so a
+    batch small enough to broadcast passes through the table without shuffling it.
     """
-    return latest(items.unionByName(valid_puts, allowMissingColumns=True), ["item_id"], ["seq"])
+    stored = items if "seq" in items.columns else items.withColumn("seq", F.lit(None).cast("long"))
+    newest = cut_lineage(latest(valid_puts, ["item_id"], ["seq"]))
+
+    def unless(rows: DataFrame, rivals: DataFrame, beaten: str) -> DataFrame:
+        versions = rivals.selectExpr("item_id AS rival_id", "seq AS rival_seq")
+        return rows.join(versions, F.expr(f"item_id = rival_id AND ({beaten})"), "left_anti")
+
+    kept = unless(stored, newest, "seq IS NULL OR seq <= rival_seq")
+    return kept.unionByName(unless(newest, stored, "seq < rival_seq"), allowMissingColumns=True)

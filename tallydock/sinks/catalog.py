@@ -85,6 +85,14 @@ def append_table(
         writer.saveAsTable(name)
 
 
+def add_partitions(
+    spark: SparkSession, database: str, table: str, key: str, values: Sequence[object]
+) -> None:
+    """Enter the partitions with those values of `key` in the catalog, if it lacks them."""
+    if specs := " ".join(_partition(key, value) for value in values):
+        spark.sql(f"ALTER TABLE {catalog_name(database, table)} ADD IF NOT EXISTS {specs}")
+
+
 def replace_table(rows: DataFrame, database: str, table: str, location: str | None = None) -> None:
     """Make `rows` the content of an unpartitioned Parquet table, which they may be read from."""
     spark, name = rows.sparkSession, catalog_name(database, table)
@@ -136,8 +144,7 @@ def _point_partitions(spark: SparkSession, name: str, key: str, commits: list[Co
     additions = []
     for partition, folder in folders.items():
         value = unquote(partition.partition("=")[2])
-        literal = "NULL" if value == _NULL_PARTITION else _literal(value)
-        spec = f"PARTITION ({quoted(key)} = {literal})"
+        spec = _partition(key, None if value == _NULL_PARTITION else value)
         if partition in known:
             spark.sql(f"ALTER TABLE {name} {spec} SET LOCATION {_literal(folder)}")
         else:
@@ -175,6 +182,10 @@ def _conformed(rows: DataFrame, name: str) -> DataFrame:
     return rows.select(*kept, *(column(field.name) for field in added))
 
 
+def _partition(key: str, value: object) -> str:
+    return f"PARTITION ({quoted(key)} = {'NULL' if value is None else _literal(str(value))})"
+
+
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 

@@ -13,6 +13,7 @@ from tallydock.operators.latest import latest
 
 _COMMIT_NO = "commit_no"
 _MERGED_FROM = "merged-from-"
+_DOMINANT = 4
 
 
 @dataclass(frozen=True)
@@ -79,18 +80,32 @@ class KeyedTable:
         return CommitLog(self.spark, self.location)
 
     def _merged(self, commits: list[Commit]) -> DataFrame:
-        rows = self._log.read(f"{self.schema}, {_COMMIT_NO} int", commits)
         if len(commits) <= 1:
-            return rows
+            return self._rows(commits)
+        first_size, *later_sizes = self._sizes(commits)
+        if first_size < _DOMINANT * sum(later_sizes):
+            return self._newest(self._rows(commits))
+        # Few keys have changed. If Spark can broadcast them, the other rows are not shuffled.
+        base, changes = self._rows(commits[:1]), self._rows(commits[1:])
+        changed = self._newest(changes.unionByName(base.join(changes, [*self.keys], "left_semi")))
+        return changed.unionByName(base.join(changes, [*self.keys], "left_anti"))
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
         totals = {name: F.sum(name) for name in self.sums}
         return latest(rows, self.keys, [*self.order_by, _COMMIT_NO], totals).select(*rows.columns)
 
+    def _rows(self, commits: list[Commit]) -> DataFrame:
+        return self._log.read(f"{self.schema}, {_COMMIT_NO} int", commits)
+
+    def _sizes(self, commits: list[Commit]) -> list[int]:
+        return [storage.size_of(self.spark, commit.folder) for commit in commits]
+
     def _merge(self, commits: list[Commit]) -> None:
         attempt = self._log.begin(f"{_MERGED_FROM}{commits[0].number}")
         self._merged(commits).write.parquet(attempt.folder)
         self._log.commit(attempt)
 
     def _small_tail(self, commits: list[Commit]) -> list[Commit]:
-        sizes = [storage.size_of(self.spark, commit.folder) for commit in commits]
+        sizes = self._sizes(commits)
         outgrown = (index for index, size in enumerate(sizes) if size <= sum(sizes[index + 1 :]))
         return commits[min(next(outgrown, len(commits)), len(commits) - 2) :]

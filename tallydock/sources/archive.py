@@ -7,44 +7,59 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallydock import storage
-from tallydock.functions.object_keys import file_name_of, folders_of
+from tallydock.functions.object_keys import file_name_of, folders_of, object_key_of
+from tallydock.operators.joins import lookup
 
 BLOCK_LINES = 8192
 
 
-def restore_objects(lines: DataFrame, folder: str, block_lines: int = BLOCK_LINES) -> None:
-    """Write each `object_key` as a file under `folder`, where it must not exist yet.
+def restore_objects(
+    archive: DataFrame, folder: str, only: DataFrame | None = None, block_lines: int = BLOCK_LINES
+) -> None:
+    """Write each `object_key`, or those listed in `only`, as a new file under `folder`.
 
     An object's content is its `line_text` values in `line_no` order, each with a line feed.
     """
-    target = storage.qualified(lines.sparkSession, folder)
-    storage.make_folder(lines.sparkSession, target)
+    spark = archive.sparkSession
+    lines = archive if only is None else lookup(archive, only, "object_key", "left_semi")
+    target = storage.qualified(spark, folder)
+    if storage.list_names(spark, target):
+        _refuse_existing(lines, target)
+    storage.make_folder(spark, target)
+    keys = archive.select("object_key").distinct()
+    folders = keys.select(F.explode(folders_of(F.col("object_key"))).alias("object_key")).distinct()
     if target.startswith("file:"):
-        _write_blocks(lines, target.removeprefix("file:"), block_lines)
+        _write_blocks(lines, folders, target.removeprefix("file:"), block_lines)
     else:
-        _write_streams(lines, target)
+        _write_streams(lines, folders, target)
 
 
-def _with_file_name(rows: DataFrame, lines: DataFrame) -> DataFrame:
-    keys = lines.select("object_key").distinct()
-    folders = keys.select(F.explode(folders_of(F.col("object_key"))).alias("object_key")).distinct()
+def _refuse_existing(lines: DataFrame, folder: str) -> None:
+    reader = lines.sparkSession.read.option("recursiveFileLookup", True)
+    files = reader.load(storage.literal_path(folder), "binaryFile")
+    existing = files.select(object_key_of(F.col("_metadata.file_path"), folder))
+    if clash := lines.select("object_key").distinct().intersect(existing).first():
+        raise FileExistsError(f"{folder} already holds {clash['object_key']}")
+
+
+def _with_file_name(rows: DataFrame, folders: DataFrame) -> DataFrame:
     flagged = rows.join(folders.withColumn("is_folder", F.lit(True)), "object_key", "left")
     return flagged.withColumn("file_name", file_name_of(F.col("object_key"), F.col("is_folder")))
 
 
-def _write_blocks(lines: DataFrame, mounted_folder: str, block_lines: int) -> None:
+def _write_blocks(lines: DataFrame, folders: DataFrame, mount: str, block_lines: int) -> None:
     """Let many tasks fill one file, each at its own offset. A retry writes the same bytes again."""
     block = F.expr(f"line_no div {block_lines}")
     by_block = lines.withColumn("block", block).groupBy("object_key", "block")
     size = F.sum(F.octet_length("line_text") + 1)
     offset = F.sum(size).over(Window.partitionBy("object_key").orderBy("block")) - size
-    places = _with_file_name(by_block.agg(offset.alias("offset")), lines)
+    places = _with_file_name(by_block.agg(offset.alias("offset")), folders)
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
     blocks = by_block.agg(F.array_join(in_order, "\n").cast("binary").alias("content"))
 
     def write(placed_block: tuple[str, int, bytes]) -> None:
         file_name, start, content = placed_block
-        path = os.path.join(mounted_folder, file_name)
+        path = os.path.join(mount, file_name)
         os.makedirs(os.path.dirname(path), exist_ok=True)
         with open(os.open(path, os.O_WRONLY | os.O_CREAT, 0o666), "wb") as file:
             file.seek(start)
@@ -54,12 +69,12 @@ def _write_blocks(lines: DataFrame, mounted_folder: str, block_lines: int) -> No
     placed.select("file_name", "offset", "content").foreach(write)
 
 
-def _write_streams(lines: DataFrame, folder: str) -> None:
+def _write_streams(lines: DataFrame, folders: DataFrame, folder: str) -> None:
     """Stream each object from a spilling sort, for stores that allow one writer per file."""
     spark = lines.sparkSession
     staging = storage.join(folder, "_" + storage.unique_name())
     (
-        _with_file_name(lines, lines)
+        _with_file_name(lines, folders)
         .repartition("file_name")
         .sortWithinPartitions("file_name", "line_no")
         .select("file_name", "line_text")

@@ -24,8 +24,12 @@ def literal_path(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def _jvm_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
+
+
 def _locate(spark: SparkSession, path: str):
-    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    hadoop_path = _jvm_class(spark, "Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -52,7 +56,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, located = _locate(spark, folder)
     if not file_system.exists(located):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(located))
+    # One string for the whole listing; a call into the JVM per entry is slow in a long commit log.
+    paths = _jvm_class(spark, "FileUtil").stat2Paths(file_system.listStatus(located))
+    if not len(paths):
+        return []
+    listed = "," + spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
+    return sorted(listed.split("," + join(paths[0].getParent().toString(), ""))[1:])
 
 
 def size_of(spark: SparkSession, path: str) -> int:

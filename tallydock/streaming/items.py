@@ -62,26 +62,29 @@ def export_live_items(
 ) -> None:
     """Copy a running mirror to `output` within a read budget, without holding up its puts.
 
-    The mirror's upserts are copied in order, each in waves of files that many tasks read at once.
-    After a wave the export waits until its bytes are paid for. When the upserts seen at the start
-    are done it catches up with those that came meanwhile. At every moment `output` is a mirror
-    equal to an earlier state of the source, and a later run goes on from there.
+    The mirror's folders are copied in order, each in waves of files that many tasks read at once.
+    After a wave the export waits until its bytes are paid for. Then it catches up with the upserts
+    that came meanwhile. At every moment `output` is a mirror equal to an earlier state of the
+    source, and a later run goes on from there, so upserts must be retained until it has.
     """
     source, copy = item_mirror(job.spark, location), item_mirror(job.spark, output)
 
-    def paced_rows(upsert: Commit) -> Iterator[DataFrame]:
-        for files, size in _waves(job.spark, upsert.folder, bytes_per_second * burst_seconds):
+    def paced_rows(commit: Commit) -> Iterator[DataFrame]:
+        for files, size in _waves(job.spark, commit.folder, bytes_per_second * burst_seconds):
             paid_at = monotonic() + size / bytes_per_second
             yield job.spark.read.schema(_MIRROR).parquet(*map(storage.literal_path, files))
             sleep(max(0.0, paid_at - monotonic()))
 
+    def copied_until() -> int:
+        return max((int(upsert.label) for upsert in copy.upserts()), default=0)
+
     with job.run() as run:
-        copied = 0
         for _ in ("bulk", "catch-up"):
-            for upsert in source.upserts()[copied:]:
-                copy.upsert_parts(paced_rows(upsert), f"copy-of-{upsert.number}")
-                copied += 1
-        run.report(upserts_exported=copied)
+            done = copied_until()
+            for commit in source.upserts() if done else source.folders():
+                if commit.number > done:
+                    copy.upsert_parts(paced_rows(commit), str(commit.number))
+        run.report(as_of_commit=copied_until())
 
 
 def _waves(spark: SparkSession, folder: str, wave_bytes: int) -> Iterator[tuple[list[str], int]]:

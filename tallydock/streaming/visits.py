@@ -16,7 +16,7 @@ from tallydock.operators.mapping import apply_mapping
 from tallydock.operators.reconcile import new_rows
 from tallydock.runs import Job
 from tallydock.schemas import VISIT_COUNTS, VISIT_MAPPING
-from tallydock.sinks.catalog import append_table, create_table
+from tallydock.sinks.catalog import add_partitions, append_table, create_table
 from tallydock.sinks.files import write_files, writer_options
 from tallydock.sinks.keyed import KeyedTable
 from tallydock.sources.catalog import catalog_name, read_table, table_exists
@@ -46,8 +46,10 @@ def stream_distinct(job: Job, feed: Feed, database: str, table: str) -> None:
 
     def append_unseen(batch: DataFrame, _label: str) -> None:
         arrived = batch.withColumn("received_day", F.to_date("received_at"))
-        on_those_days = F.col("received_day").isin(distinct_days(arrived.select("received_day")))
-        seen = read_table(batch.sparkSession, database, table, on_those_days)
+        days = distinct_days(arrived.select("received_day"))
+        # A stopped attempt may have written files without entering their partition.
+        add_partitions(batch.sparkSession, database, table, "received_day", days)
+        seen = read_table(batch.sparkSession, database, table, F.col("received_day").isin(days))
         append_table(new_rows(arrived, seen), database, table, ["received_day"])
 
     with job.run():
@@ -132,6 +134,6 @@ def stream_lateness(job: Job, feed: Feed, location: str) -> None:
 
 
 def _delay_seconds() -> Column:
-    since_midnight = F.col("received_at") - F.col("visit_date").cast("date").cast("timestamp_ntz")
-    hour_end = (F.col("visit_hour").cast("int") + 1) * 3600
-    return F.floor(since_midnight.cast("decimal(20,6)")).cast("long") - hour_end
+    midnight = F.col("visit_date").try_cast("date").cast("timestamp_ntz")
+    since_midnight = F.floor((F.col("received_at") - midnight).cast("decimal(20,6)")).cast("long")
+    return since_midnight - (F.col("visit_hour").try_cast("int") + 1) * 3600

@@ -39,7 +39,7 @@ def spark(tmp_path_factory):
         # A file system that is not `file:`, as a cluster's would be.
         "spark.hadoop.fs.viewfs.mounttable.store.link./data": mounted.as_uri(),
     }
-    session = build_session("tallydock-tests", "local[4]", options)
+    session = build_session("tallydock-tests", "local[8]", options)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -24,3 +24,11 @@ def test_any_key_stays_in_its_folder_and_reads_back_the_same(spark, frame, tmp_p
     restore_objects(frame(archive({key: "x\n1\n2\n" for key in KEYS}), LINE_ARCHIVE), folder)
     expected = [(key, number, str(number)) for key in KEYS for number in (1, 2)]
     assert_rows(CsvObjects(spark, folder).table(with_origin=True), expected)
+
+
+def test_an_existing_object_is_not_overwritten(frame, land, tmp_path):
+    bucket = land({"a/old": "mine\n"})
+    restore_objects(frame(archive({"a/new": "x\n"}), LINE_ARCHIVE), bucket)
+    with pytest.raises(FileExistsError, match="a/old"):
+        restore_objects(frame(archive({"a/old": "x\n"}), LINE_ARCHIVE), bucket)
+    assert (tmp_path / "bucket/a/old").read_text() == "mine\n"

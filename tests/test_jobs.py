@@ -6,12 +6,14 @@ from datetime import date, datetime
 import pytest
 
 from tallydock.analytics.forecast import backtest
+from tallydock.analytics.segments import assign_segments
 from tallydock.commits import CommitLog
 from tallydock.jobs import items, landing, recounts, stores, users, visits
 from tallydock.operators.mapping import apply_mapping
 from tallydock.runs import Job, VerificationError
 from tallydock.schemas import TABLES, VISIT_MAPPING
 from tallydock.sinks.catalog import append_table
+from tallydock.sinks.files import write_csv
 from tallydock.sources.catalog import read_table
 from tallydock.sources.csv import read_csv
 from tests import awkward
@@ -82,13 +84,21 @@ def test_incremental_load_survives_a_stop_and_reads_no_object_twice(
     assert_rows(loaded, [("2024/02/b", "1", 1), *[("2024/01/a [late]", "2", 2)] * 2])
 
 
-def test_publishing_fails_if_the_load_differs_from_the_source(job, database, fill, land, tmp_path):
-    land({"user/2024/05/01/stray.csv": "id,name,address\n1,Stray,\n"})
-    with pytest.raises(VerificationError, match="'differing_records': 1"):
-        users.publish_users(
-            job, database, fill("user_records"), str(tmp_path), "bucket", date(2024, 5, 1)
-        )
-    assert job.reports() == []
+def test_publishing_fails_if_the_load_differs(job, database, fill, tmp_path, monkeypatch):
+    def publish():
+        users.publish_users(job, database, "user_records", str(tmp_path), "b", date(2024, 5, 1))
+
+    def write_without_zeros(rows, path, **options):
+        write_csv(rows.replace("007", "7"), path, **options)
+
+    fill("user_records")
+    for _ in range(2):
+        publish()
+    assert job.last_report()["key"].startswith("user/2024/05/01/")
+    monkeypatch.setattr(users, "write_csv", write_without_zeros)
+    with pytest.raises(VerificationError, match="'differing_records': 2"):
+        publish()
+    assert len(job.reports()) == 2
 
 
 def test_user_drops_merge_in_any_order_and_only_once(spark, job, land, tmp_path):
@@ -204,6 +214,13 @@ def test_a_forecast_does_not_see_the_days_it_predicts(frame):
         assert_rows(predict(actual), [("A", 9, 10.0), ("A", 23, 10.0)])
 
 
+@pytest.mark.parametrize("shares", [[0.5], [0.1, 0.9], [0.1, 0.5, 0.500001, 0.9]])
+def test_few_distinct_profiles_each_get_a_segment(frame, shares):
+    rows = [([share, 1 - share],) for share in shares + shares[:1] * 50]
+    assigned = assign_segments(frame(rows, "profile array<double>")).distinct().collect()
+    assert sorted(row.segment_no for row in assigned) == list(range(len(shares)))
+
+
 def test_puts_go_by_the_tables_own_key_and_older_ones_never_win(spark, job, frame, database):
     def put(name, *requests):
         append_table(frame(requests, "seq bigint, item string"), database, name)

@@ -39,6 +39,7 @@ def test_small_upserts_are_merged_without_rewriting_a_large_folder(spark, table,
         table.upsert(frame([("7", str(seq), seq, 1)], SCHEMA), f"batch-{seq}")
         assert len(table.folders()) <= 3
     assert table.folders()[0].number == 1
+    assert "LeftAnti" in physical_plan(table.read())
 
     table.compact()
     table.upsert(frame([("7", "again", 9, 1)], SCHEMA), "batch-0")

@@ -59,6 +59,12 @@ def test_scratch_space_lies_in_the_folder_that_the_session_names(spark):
         storage.shared_root(SimpleNamespace(conf={}, sparkContext=cluster))
 
 
+def test_a_listing_keeps_odd_names_apart(spark, land, tmp_path):
+    names = ["a,b", "x=1 ", "{店}"]
+    assert storage.list_names(spark, land(dict.fromkeys(names, ""))) == names
+    assert storage.list_names(spark, str(tmp_path / "absent")) == []
+
+
 def test_paths_join_under_a_bare_scheme():
     assert storage.join("hdfs://", "bucket", "/a/b/") == "hdfs://bucket/a/b"
 

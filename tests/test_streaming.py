@@ -69,6 +69,7 @@ def test_copies_are_dropped_however_late_they_come(spark, job, database, deliver
     new = report("A", 1, "2024-02-14", "09", 1)
     with stopping(visits, "append_table", after=True):
         ingest(old, old, new)
+    spark.sql(f"ALTER TABLE {database}.visits DROP PARTITION (received_day = '2020-01-01')")
     ingest(old, empty)
     assert_rows(read_table(spark, database, "visits").drop("received_day"), [old, empty, new])
 
@@ -145,3 +146,13 @@ def test_live_export_keeps_to_its_budget_and_catches_up(spark, job, frame, tmp_p
     sizes = [path.stat().st_size for path in (tmp_path / "mirror").rglob("*.parquet")]
     assert len(waits) == len(sizes)
     assert sum(waits) == pytest.approx(sum(sizes), rel=0.05)
+
+
+def test_live_export_counts_nothing_twice_when_the_mirror_is_compacted(spark, job, frame, tmp_path):
+    mirror = items.item_mirror(spark, str(tmp_path / "mirror"))
+    for first in (1, 3):
+        for seq in (first, first + 1):
+            mirror.upsert(frame([("k", str(seq), seq, 1)], mirror.schema))
+        mirror.compact()
+        items.export_live_items(job, str(tmp_path / "mirror"), str(tmp_path / "copy"), 1 << 30)
+    assert_rows(items.item_mirror(spark, str(tmp_path / "copy")).read(), [("k", "4", 4, 4)])
