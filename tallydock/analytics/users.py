@@ -14,7 +14,9 @@ from tallydock.operators.components import connected_components
 from tallydock.operators.joins import lookup
 from tallydock.operators.latest import latest
 from tallydock.operators.ordered import versions
+from tallydock.operators.reconcile import occurrences
 from tallydock.operators.rows import empty_as_null
+from tallydock.schemas import USER_COLUMNS
 from tallydock.sources.csv import ORIGIN
 from tallydock.storage import cut_lineage
 
@@ -48,25 +50,15 @@ def reconcile_by_id(accounts: DataFrame, records: DataFrame) -> DataFrame:
 
     `outcome` is missing, unexpected, equal (to any of the id's source rows) or different.
     """
-    details = F.struct("name", "address")
-    identified = empty_as_null(accounts.where("id != ''"))
-    source = identified.groupBy("id", details.alias("source")).count()
-    loaded = current_users(records).select("id", details.alias("loaded"))
-    # A left join can split a hot id and a full one cannot, so the loaded ids are added by a union.
-    compared = lookup(source, loaded, "id").unionByName(loaded, allowMissingColumns=True)
+    source = empty_as_null(accounts.where("id != ''").select(*USER_COLUMNS))
+    outcome = F.expr(
+        """CASE WHEN sum(loaded_rows) = 0 THEN 'missing' WHEN sum(source_rows) = 0 THEN 'unexpected'
+                WHEN some(source_rows > 0 AND loaded_rows > 0) THEN 'equal' ELSE 'different' END"""
+    )
     return (
-        compared.groupBy("id")
-        .agg(
-            F.coalesce(F.sum("count"), F.lit(0)).alias("source_rows"),
-            F.some(F.col("loaded").isNotNull()).alias("is_loaded"),
-            F.some(F.col("source").eqNullSafe(F.col("loaded"))).alias("agrees"),
-        )
-        .selectExpr(
-            "id",
-            "source_rows",
-            """CASE WHEN NOT is_loaded THEN 'missing' WHEN source_rows = 0 THEN 'unexpected'
-                    WHEN agrees THEN 'equal' ELSE 'different' END AS outcome""",
-        )
+        occurrences(source, current_users(records).select(*USER_COLUMNS))
+        .groupBy("id")
+        .agg(F.sum("source_rows").alias("source_rows"), outcome.alias("outcome"))
     )
 
 

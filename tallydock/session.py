@@ -12,10 +12,12 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+# Split a hot join key even where that costs the next step a shuffle.
+SPLIT_HOT_KEYS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
 DEFAULT_SETTINGS = {
+    **SPLIT_HOT_KEYS,
     "spark.ui.enabled": "false",
-    # Split a hot join key even where that costs the next step a shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A stream that runs for weeks must not pile up the checkpoints of its finished batches.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression makes plans several times slower to build.

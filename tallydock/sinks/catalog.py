@@ -5,6 +5,7 @@ data writes a new folder and then points the catalog at it. Readers never see ha
 stopped job leaves the earlier data in force, and earlier folders stay until retention removes them.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 from urllib.parse import unquote
 
@@ -15,16 +16,19 @@ from pyspark.sql.types import StructType
 from tallydock import storage
 from tallydock.commits import Commit, CommitLog
 from tallydock.functions.names import column, quoted
+from tallydock.session import session_settings
 from tallydock.sinks.files import file_writer, writer_options
 from tallydock.sources.catalog import catalog_name, table_details, table_exists
 
+logger = logging.getLogger(__name__)
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def create_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     """Create the database if it is absent."""
     clause = f"LOCATION {_literal(location)}" if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {catalog_name(database)} {clause}")
+    _run(spark, f"CREATE DATABASE IF NOT EXISTS {catalog_name(database)} {clause}")
 
 
 def table_folder(spark: SparkSession, database: str, table: str) -> str:
@@ -57,7 +61,8 @@ def create_table(
         clauses.append(f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})")
     if properties:
         clauses.append(f"TBLPROPERTIES ({_pairs(properties)})")
-    spark.sql(" ".join([*clauses, f"LOCATION {_literal(location)}"]))
+    _run(spark, " ".join([*clauses, f"LOCATION {_literal(location)}"]))
+    logger.info("%s.%s lies in %s", database, table, location)
     if partition_by and has_files:
         spark.catalog.recoverPartitions(name)
 
@@ -90,7 +95,7 @@ def add_partitions(
 ) -> None:
     """Enter the partitions with those values of `key` in the catalog, if it lacks them."""
     if specs := " ".join(_partition(key, value) for value in values):
-        spark.sql(f"ALTER TABLE {catalog_name(database, table)} ADD IF NOT EXISTS {specs}")
+        _run(spark, f"ALTER TABLE {catalog_name(database, table)} ADD IF NOT EXISTS {specs}")
 
 
 def replace_table(rows: DataFrame, database: str, table: str, location: str | None = None) -> None:
@@ -99,8 +104,9 @@ def replace_table(rows: DataFrame, database: str, table: str, location: str | No
     versions = CommitLog(spark, location or _versions_folder(spark, database, table))
     if table_exists(spark, database, table):
         _check_layout(spark, name, "parquet", [])
-        folder = versions.append(_conformed(rows, name)).folder
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(storage.qualified(spark, folder))}")
+        folder = storage.qualified(spark, versions.append(_conformed(rows, name)).folder)
+        _run(spark, f"ALTER TABLE {name} SET LOCATION {_literal(folder)}")
+        logger.info("%s.%s now lies in %s", database, table, folder)
     else:
         create_table(spark, database, table, rows.schema, versions.append(rows).folder)
 
@@ -140,17 +146,17 @@ def _point_partitions(spark: SparkSession, name: str, key: str, commits: list[Co
     }
     if not folders:
         return
-    known = {row[0] for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    known = {row[0] for row in _run(spark, f"SHOW PARTITIONS {name}").collect()}
     additions = []
     for partition, folder in folders.items():
         value = unquote(partition.partition("=")[2])
         spec = _partition(key, None if value == _NULL_PARTITION else value)
         if partition in known:
-            spark.sql(f"ALTER TABLE {name} {spec} SET LOCATION {_literal(folder)}")
+            _run(spark, f"ALTER TABLE {name} {spec} SET LOCATION {_literal(folder)}")
         else:
             additions.append(f"{spec} LOCATION {_literal(folder)}")
     if additions:
-        spark.sql(f"ALTER TABLE {name} ADD {' '.join(additions)}")
+        _run(spark, f"ALTER TABLE {name} ADD {' '.join(additions)}")
 
 
 def _check_layout(
@@ -174,7 +180,7 @@ def _conformed(rows: DataFrame, name: str) -> DataFrame:
             )
     added = [field for key, field in given.items() if key not in stored]
     if added:
-        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({StructType(added).toDDL()})")
+        _run(spark, f"ALTER TABLE {name} ADD COLUMNS ({StructType(added).toDDL()})")
     kept = [
         (column(field.name) if key in given else F.lit(None).cast(field.dataType)).alias(field.name)
         for key, field in stored.items()
@@ -182,6 +188,12 @@ def _conformed(rows: DataFrame, name: str) -> DataFrame:
     return rows.select(*kept, *(column(field.name) for field in added))
 
 
+def _run(spark: SparkSession, statement: str) -> DataFrame:
+    # Column names and partition values come from the data, so `${...}` in them must stay as it is.
+    with session_settings(spark, {"spark.sql.variable.substitute": "false"}):
+        return spark.sql(statement)
+
+
 def _partition(key: str, value: object) -> str:
     return f"PARTITION ({quoted(key)} = {'NULL' if value is None else _literal(str(value))})"
 

@@ -16,6 +16,7 @@ from tallydock.operators.mapping import apply_mapping
 from tallydock.operators.reconcile import new_rows
 from tallydock.runs import Job
 from tallydock.schemas import VISIT_COUNTS, VISIT_MAPPING
+from tallydock.session import SPLIT_HOT_KEYS
 from tallydock.sinks.catalog import add_partitions, append_table, create_table
 from tallydock.sinks.files import write_files, writer_options
 from tallydock.sinks.keyed import KeyedTable
@@ -93,7 +94,8 @@ def stream_daily_totals(
 
     with job.run():
         reports = feed.read(job.spark, VISIT_COUNTS)
-        for_each_batch(reports, job.checkpoint("totals"), update_totals, feed.every)
+        progress = job.checkpoint("totals")
+        for_each_batch(reports, progress, update_totals, feed.every, settings=SPLIT_HOT_KEYS)
 
 
 def lateness_table(spark: SparkSession, location: str) -> KeyedTable:

@@ -68,6 +68,15 @@ def test_replacing_partitions_leaves_the_others_and_survives_a_lost_catalog(spar
     assert_rows(replace(), expected)
 
 
+def test_names_and_values_from_the_data_are_not_read_as_sql(spark, database):
+    text = "${system:user.name} `'\\"
+    rows = spark.range(1).select(F.col("id").alias(text), F.lit(text).alias("day"))
+    replace_partitions(rows, database, "t", "day")
+    table = read_table(spark, database, "t")
+    assert table.columns == [text, "day"]
+    assert_rows(table, [(0, text)])
+
+
 def test_a_hyphen_in_a_name_gets_a_clear_error(spark):
     with pytest.raises(ValueError, match="retail-db"):
         read_table(spark, "retail-db", "t")

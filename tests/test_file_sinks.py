@@ -60,6 +60,12 @@ def test_a_single_column_cannot_tell_null_from_empty(spark, tmp_path):
         read_csv_export(spark, str(tmp_path), "a string", keep_empty=True)
 
 
+def test_a_null_marker_tells_them_apart_in_a_single_column(spark, frame, tmp_path):
+    rows = [("",), (None,)]
+    write_files(frame(rows, "a string"), str(tmp_path), "csv", nullValue="<null>")
+    assert_rows(read_files(spark, str(tmp_path), "csv", "a string", nullValue="<null>"), rows)
+
+
 def test_other_objects_in_the_folder_are_left_alone(frame, tmp_path):
     (tmp_path / "keep.txt").write_text("mine")
     write_csv(frame([("1", "2")], PAIR), str(tmp_path))

@@ -81,7 +81,7 @@ def hierarchies():
     yield {n: (n + 1) % 37 for n in range(37)} | {n: 40 + (n + 1) % 8 for n in range(40, 48)}
 
 
-@pytest.mark.parametrize("parents", hierarchies(), ids=["random", "chain", "bare cycles"])
+@pytest.mark.parametrize("parents", list(hierarchies()), ids=["random", "chain", "bare cycles"])
 def test_branches_count_each_node_once(frame, parents):
     branches, roots = defaultdict(list), {}
     for node in parents:
