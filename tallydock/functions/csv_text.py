@@ -46,18 +46,18 @@ def first_record(content: Column, separator: str) -> Column:
 
 
 def split_fields(record: Column, separator: str) -> Column:
-    """The fields of one record, empty ones included and still in their quotes."""
+    """The values in one record, empty ones included."""
     mark = _escaped(separator)
     with_quotes = F.regexp_extract_all(
         F.concat(F.lit(separator), record), F.lit(rf'{mark}((?:{_OPEN_FIELD}"?)?+[^{mark}]*+)')
     )
     # Java splits at a single plain character without compiling a pattern.
     plain = F.split(record, mark if separator in ".$|()[{^?*+\\" else separator)
-    return F.when(record.contains('"'), with_quotes).otherwise(plain)
+    return F.when(record.contains('"'), F.transform(with_quotes, _unquoted)).otherwise(plain)
 
 
-def unquoted(field: Column) -> Column:
-    """The value of one of `split_fields`. Any text after its closing quote is kept as it is."""
+def _unquoted(field: Column) -> Column:
+    """Any text after the closing quote is kept as it is."""
     inside = F.regexp_replace(field, r'(?s)\A"|"(")|"(.*)', "$1$2")
     return F.when(field.startswith('"'), inside).otherwise(field)
 

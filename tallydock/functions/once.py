@@ -13,4 +13,4 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Like `withColumn`, but later filters use the column instead of a copy of its expression."""
-    return rows.select("*", F.explode(F.array(value)).alias(name))
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))

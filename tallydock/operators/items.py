@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.functions.items import check_key, exact_payloads, parse_tagged, tag_of, text_of
@@ -42,11 +42,6 @@ def attribute_names(items: DataFrame, key: str = HASH_KEY) -> list[str]:
     return [key, *sorted(set(discover_names(items, F.map_keys("attributes"))) - {key})]
 
 
-def attribute_text(name: str, key: str = HASH_KEY) -> Column:
-    """The text of the attribute with exactly that name. The key's is the stored `item_id`."""
-    return F.col("item_id") if name == key else text_of(F.col("attributes")[name])
-
-
 def items_to_table(
     items: DataFrame,
     names: Sequence[str] | None = None,
@@ -60,7 +55,11 @@ def items_to_table(
     """
     names = attribute_names(items, key) if names is None else names
     aliases = names if exact_names else distinct_names(map(plain_name, names))
-    return items.select(*(attribute_text(name, key).alias(to) for name, to in zip(names, aliases)))
+    # With the texts worked out first, each of possibly thousands of columns is a bare lookup.
+    texts = items.withColumn("_texts", F.transform_values("attributes", lambda _, v: text_of(v)))
+    lookup = texts["_texts"].getItem
+    columns = [F.col("item_id") if name == key else lookup(name) for name in names]
+    return texts.select(*columns).toDF(*aliases)
 
 
 def flatten_items(items: DataFrame, key: str = HASH_KEY) -> DataFrame:

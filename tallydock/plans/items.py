@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydock.analytics import items as analysis
+from tallydock.functions.items import text_of
 from tallydock.jobs import items as jobs
 from tallydock.operators import items as operators
 from tallydock.operators.mapping import target_schema
@@ -205,8 +206,9 @@ def new_table_after_puts(spark: SparkSession, data_dir: str) -> DataFrame:
     jobs.create_item_table(box.job("create"), box.database, "cards", HASH_KEY)
     jobs.put_items(box.job("put"), box.database, "cards", box.register("kv_puts"))
     items = operators.decode_items(scan_items(spark, box.database, "cards")).accepted
-    texts = [operators.attribute_text(name).alias(name) for name in _MAPPED_NAMES]
-    return items.select(*texts, F.size("attributes").alias("attr_count"))
+    texts = [text_of(items["attributes"][name]).alias(name) for name in _MAPPED_NAMES[1:]]
+    count = F.size("attributes").alias("attr_count")
+    return items.select(F.col("item_id").alias(HASH_KEY), *texts, count)
 
 
 ATTRIBUTE_CHANGES_SQL = f"""

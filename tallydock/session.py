@@ -25,6 +25,8 @@ DEFAULT_SETTINGS = {
     # Let the batches of a stream and the steps of a loop reuse the code compiled for earlier ones.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # The JVM interprets longer methods, which makes projections of many columns very slow.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 _OVERRIDING = threading.Lock()

@@ -144,10 +144,9 @@ class CsvObjects:
         return chunks.select(*self._key_and_header(), "records_before", "content")
 
     def _key_and_header(self) -> list[Column]:
-        def name(raw: Column, position: Column) -> Column:
-            return csv_text.unquoted(raw) if self._has_header else F.concat(F.lit("col"), position)
-
-        names = F.transform(csv_text.split_fields(F.col("first_record"), self._separator), name)
+        names = csv_text.split_fields(F.col("first_record"), self._separator)
+        if not self._has_header:
+            names = F.transform(names, lambda _, position: F.concat(F.lit("col"), position))
         return [
             object_key_of(F.col("file_path"), self._root).alias("object_key"),
             F.coalesce(names, F.array()).alias("header"),
@@ -168,8 +167,8 @@ def _place_of(name: str) -> Column:
 
 
 def _field(position: Column) -> Column:
-    raw = F.get("fields", position)
-    return F.when(~raw.isin("", '""'), csv_text.unquoted(raw))
+    # Kept this small so that the code generated for many columns stays short enough to be compiled.
+    return F.nullif(F.get("fields", position), F.lit(""))
 
 
 def read_csv(
