@@ -38,6 +38,11 @@ def distinct_names(names: Iterable[str]) -> list[str]:
     return list(taken.values())
 
 
+def spare_name(rows: DataFrame, wish: str) -> str:
+    """A name for a working column that none of the columns of `rows` has."""
+    return distinct_names([*rows.columns, f"_{wish}"])[-1]
+
+
 def discover_names(rows: DataFrame, names: Column, limit: int = MAX_COLUMNS) -> list[str]:
     """Every name in an array column over all rows, by earliest position and then by name.
 

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+BROADCAST_ROWS = 1_000_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
     """Join `rows` to an aggregated `table` that has at most one row per key.
@@ -11,3 +13,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "l
     straight from a shuffle. An aggregate by the join key does not, so it is rebalanced first.
     """
     return rows.join(table.hint("rebalance"), on, how)
+
+
+def broadcast_if_small(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Mark a stored table of short rows for broadcast, unless it has more than `max_rows`."""
+    return table.hint("broadcast") if table.count() <= max_rows else table

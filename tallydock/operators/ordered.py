@@ -8,9 +8,12 @@ rows stay in lanes of their own, so no join and no second pass over the input is
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tallydock.functions.names import spare_name
+from tallydock.storage import stored
+
 
 def with_range_block(rows: DataFrame, order: str, spread_like: DataFrame) -> DataFrame:
     """Add `block`, which cuts the numeric column `order` into one range per shuffle partition.
@@ -24,6 +27,28 @@ def with_range_block(rows: DataFrame, order: str, spread_like: DataFrame) -> Dat
     return Bucketizer(splits=splits, inputCol=order, outputCol="block").transform(rows)
 
 
+def with_rank(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
+    """Add `name`, which numbers all rows from 0 by ascending `order`; ties get distinct numbers.
+
+    Only the sort keys are sorted. Each sorted block counts its own rows, and is then shifted by
+    the rows before it. Both steps are stored, so a task that runs again finds the same numbers.
+    """
+    row = spare_name(rows, "row")
+    rows = stored(rows.withColumn(row, F.monotonically_increasing_id()))
+    keys = rows.select(*(key.alias(f"key_{at}") for at, key in enumerate(order)), row)
+    places = stored(
+        keys.sort(*keys.columns).select(
+            row, F.spark_partition_id().alias("block"), F.monotonically_increasing_id().alias("at")
+        )
+    )
+    blocks = places.groupBy("block").agg(F.count("*").alias("rows"), F.min("at").alias("first"))
+    before = F.sum("rows").over(Window.orderBy("block")) - F.col("rows")
+    # One row per shuffle partition.
+    shifts = F.broadcast(blocks.select("block", (before - F.col("first")).alias("shift")))
+    ranks = places.join(shifts, "block").select(row, (F.col("at") + F.col("shift")).alias(name))
+    return rows.drop(name).join(ranks, row).drop(row)
+
+
 def with_previous(
     rows: DataFrame, keys: Sequence[str], block: Sequence[str], order: str, value: str
 ) -> DataFrame:

@@ -130,3 +130,15 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_root(spark))
     return rows.checkpoint()
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into a table in the shared folder, and read them from there.
+
+    Unlike a checkpoint, the table is compressed, can be read by column and has a known size.
+    """
+    spark = rows.sparkSession
+    path = join(scratch_folder(spark), "rows")
+    numbered = rows.toDF(*(f"c{position}" for position in range(len(rows.columns))))
+    numbered.write.parquet(path, compression="zstd")
+    return spark.read.schema(numbered.schema).parquet(literal_path(path)).toDF(*rows.columns)

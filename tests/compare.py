@@ -8,8 +8,6 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallydock.schemas import TABLES
-
 
 def _hashable(value: object) -> object:
     if isinstance(value, (list, tuple)):
@@ -29,11 +27,10 @@ def assert_rows(actual: DataFrame, expected: Iterable) -> None:
 
 def run_duckdb(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for table in TABLES:
-            path = Path(data_dir, f"{table}.parquet")
-            if path.exists():
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in statement:
                 files = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(files)).create_view(table)
+                connection.read_parquet(str(files)).create_view(path.stem)
         return pa.table(connection.sql(statement))
 
 

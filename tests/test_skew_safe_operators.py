@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tallydock.operators.components import connected_components
 from tallydock.operators.hierarchy import roll_up
-from tallydock.operators.joins import lookup
-from tallydock.operators.ordered import versions, with_previous, with_range_block
+from tallydock.operators.joins import broadcast_if_small, lookup
+from tallydock.operators.ordered import versions, with_previous, with_range_block, with_rank
 from tallydock.operators.sampling import stratified_sample
 from tallydock.session import session_settings
 from tests.compare import assert_rows, assert_same, physical_plan
@@ -122,3 +122,17 @@ def test_lookup_splits_a_hot_key_when_the_table_is_too_large_to_broadcast(spark)
         joined = lookup(rows, table, "key")
         assert len(joined.collect()) == 20_000
     assert "skew=true" in physical_plan(joined)
+
+
+def test_ranks_are_gapless_even_if_most_rows_are_equal(frame):
+    values = [None, *range(50), *[50] * 500, *range(51, 100)]
+    rows = frame([(value, "kept") for value in values], "`a.b` int, _row string").repartition(5)
+    ranked = with_rank(rows, [F.col("`a.b`")], "rank")
+    assert_rows(ranked, [(value, "kept", rank) for rank, value in enumerate(values)])
+
+
+def test_only_small_tables_are_marked_for_broadcast(spark):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for size in (10, 11):
+            joined = spark.range(99).join(broadcast_if_small(spark.range(size), 10), "id")
+            assert ("BroadcastHashJoin" in physical_plan(joined)) == (size == 10)
