@@ -67,7 +67,7 @@ def spanning_links(
             break
         sizes = broadcast_if_small(sizes)
         groups.append(placed.join(sizes, "cell", "anti"))
-        crowded = placed.join(sizes, "cell")
+        crowded = stored(placed.join(sizes, "cell"))
     else:
         groups.append(_block_pairs(crowded, cell_points))
 
