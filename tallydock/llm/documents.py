@@ -14,7 +14,8 @@ from tallydock.functions.once import with_computed
 from tallydock.llm.words import slices
 from tallydock.operators.joins import broadcast_if_small
 
-WORD = r"[^\x20\x09-\x0D]+"
+# A run of anything but the space and the characters from tab to carriage return.
+WORD = r"\S+"
 
 # Takes some texts, and the same rows of further columns; returns one array per result column.
 TextFunction = Callable[..., Sequence]

@@ -7,7 +7,7 @@ good documents. Rejections only grow along the ladder, so its steps form one fix
 tests, and a Bonferroni correction covers the strata (Angelopoulos et al., "Learn then test", 2021).
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -192,18 +192,35 @@ def _failed_rules(rules: Sequence[Rule], step: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sorting brings equal runs of three words side by side; their hash makes comparing cheap."""
+    """Sorting brings equal runs of three words side by side.
 
-    def triple(at: Column) -> Column:
-        joined = F.concat_ws(" ", words[at], words[at + 1], words[at + 2])
-        return F.struct(F.hash(joined).alias("hash"), joined.alias("text"), at.alias("at"))
+    All runs are sorted as plain numbers, a hash above a position. Only those that share their hash
+    are sorted again, by their words.
+    """
+
+    def triple(at: Column) -> list[Column]:
+        return [words[at], words[at + 1], words[at + 2]]
+
+    def spelt_out(number: Column) -> Column:
+        at = number.bitwiseAND(0xFFFFFFFF).cast("int")
+        return F.struct(F.concat_ws(" ", *triple(at)).alias("text"), at.alias("at"))
+
+    starts = F.sequence(F.lit(0), F.size(words) - 3)
+    numbers = F.transform(starts, lambda at: F.shiftleft(F.xxhash64(*triple(at)), 32) + at)
+    suspects = _with_twins(numbers, lambda number: F.shiftright(number, 32))
+    repeated = _with_twins(F.transform(suspects, spelt_out), lambda run: run.text)
+    covered = F.flatten(F.transform(repeated, lambda run: F.array(run.at, run.at + 1, run.at + 2)))
+    return F.when(F.size(words) > 3, F.size(F.array_distinct(covered))).otherwise(0)
+
+
+def _with_twins(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values whose key another one has too; sorting the values must sort their keys."""
 
-    def covered(ordered: Column) -> Column:
+    def keep(ordered: Column) -> Column:
         def has_twin(own: Column, i: Column) -> Column:
-            return own.text.isin(F.get(ordered, i - 1).text, F.get(ordered, i + 1).text)
+            before, after = key(F.get(ordered, i - 1)), key(F.get(ordered, i + 1))
+            return (key(own) == before) | (key(own) == after)
 
-        places = F.transform(F.filter(ordered, has_twin), lambda x: F.sequence(x.at, x.at + 2))
-        return F.size(F.array_distinct(F.flatten(places)))
+        return F.filter(ordered, has_twin)
 
-    triples = F.transform(F.sequence(F.lit(0), F.size(words) - 3), triple)
-    return F.when(F.size(words) > 3, let(F.sort_array(triples), covered)).otherwise(0)
+    return let(F.sort_array(values), keep)
