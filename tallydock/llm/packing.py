@@ -18,11 +18,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tallydock.functions.names import spare_name
-from tallydock.llm.documents import map_texts, with_fields
-from tallydock.llm.words import WordMemo, Words, bounds_of, from_bytes, slices
+from tallydock.llm.documents import TextFunction, map_texts, with_fields
+from tallydock.llm.encoding import Encoder
+from tallydock.llm.words import from_bytes
 from tallydock.operators.ordered import with_rank
 
 CAPACITY = 2048
@@ -43,7 +43,7 @@ def cut_pieces(
         raise ValueError("a sequence must hold at least one token")
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     encoded = map_texts(
-        docs.select("doc_id", "text"), lambda: _Encoder(definition, end_id), "ids binary"
+        docs.select("doc_id", "text"), lambda: _id_writer(Encoder(definition), end_id), "ids binary"
     )
     width, size = TOKEN_ID.itemsize, capacity * TOKEN_ID.itemsize
     firsts = F.sequence(F.lit(1), F.length("ids"), F.lit(size))
@@ -161,39 +161,11 @@ class _OpenSequences:
             self._largest[node] = max(self._largest[2 * node], self._largest[2 * node + 1])
 
 
-class _Encoder:
-    """Turns texts into token ids. A tokenizer that drops white space sees each word only once."""
-
-    def __init__(self, definition: str, end_id: int):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._end_id = end_id
-        self._memo = WordMemo(self._encode_words)
-        probe = " A b\tc's\n\n1 2\v. ,\fd\r"
-        by_word = [token for word in probe.split() for token in self._encode(word)]
-        self._drops_space = self._encode(probe) == by_word
-
-    def __call__(self, texts: pa.Array) -> list[pa.Array]:
-        if self._drops_space:
-            words = Words(texts)
-            lists = self._memo.look_up(words.values)
-            bounds = lists.offsets.to_numpy()[words.bounds]
-        else:
-            lists = pa.array(map(self._encode, texts.to_pylist()), pa.list_(pa.uint32()))
-            bounds = lists.offsets.to_numpy()
-        ids = np.insert(lists.values.to_numpy(), bounds[1:], self._end_id).astype(TOKEN_ID)
+def _id_writer(encode: Encoder, end_id: int) -> TextFunction:
+    def write(texts: pa.Array) -> list[pa.Array]:
+        lists = encode(texts)
+        bounds = lists.offsets.to_numpy()
+        ids = np.insert(lists.values.to_numpy(), bounds[1:], end_id).astype(TOKEN_ID, copy=False)
         return [from_bytes(ids, bounds + np.arange(len(bounds)))]
 
-    def _encode(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
-
-    def _encode_words(self, words: pa.Array) -> pa.Array:
-        ids, owners = [], [np.empty(0, np.int64)]
-        for part in slices(words, 1 << 15):
-            some = words[part].to_numpy(zero_copy_only=False).tolist()
-            found = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += found.ids
-            owners.append(np.array(found.word_ids, np.int64) + part.start)
-        counts = np.bincount(np.concatenate(owners), minlength=len(words))
-        return pa.ListArray.from_arrays(bounds_of(counts), np.array(ids, np.uint32))
+    return write

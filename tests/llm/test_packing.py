@@ -2,11 +2,14 @@ import random
 import struct
 from collections import Counter, defaultdict
 from itertools import accumulate
+from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from tallydock.llm.documents import tokenizer_file
+from tallydock.llm.encoding import Encoder
 from tallydock.llm.packing import assemble_sequences, cut_pieces, pack, plan_runs
 from tallydock.llm.plans import WORD_TOKENIZER
 from tests.compare import assert_rows
@@ -57,6 +60,16 @@ def test_pieces_hold_the_tokenizers_ids(documents, name):
     assert_rows(cut_pieces(documents(rows), tokenizer_file(name), 64), expected)
 
 
+def test_encoding_word_by_word_changes_no_id():
+    definition = Path(tokenizer_file(WORD_TOKENIZER)).read_text(encoding="utf-8")
+    encoder, draw = Encoder(definition), random.Random(4)
+    parts = [*"aBsté   \n'.,!<|>7ßİΣЖǅ語\u0301\u00a0\u2000", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    texts = ["".join(draw.choices(parts, k=draw.randint(0, 12))) for _ in range(20_000)]
+    expected = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
+    assert encoder.works_by_word
+    assert encoder(pa.array(texts)).to_pylist() == [each.ids for each in expected]
+
+
 def test_packing_is_gapless_and_as_tight_as_one_sequential_pass(documents, passed_through):
     draw = random.Random(3)
     rows = [(n, 0, draw.randint(1, 50)) for n in range(400)] + [(None, 0, 7)] * 200
