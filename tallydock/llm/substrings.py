@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.functions.names import spare_name
-from tallydock.llm.arrays import maximal_intervals
 from tallydock.llm.documents import map_texts, text_key, whole_text
 from tallydock.llm.words import (
     Words,
@@ -42,10 +41,10 @@ RECORD_BYTES_IN_MEMORY = 12 << 20
 
 # Odd multipliers of the two polynomial hashes, which are taken modulo 2 ** 64.
 _BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
-# A record has the low 16 bits of an id and a start; its row has the high bits that all share.
-_RECORD = np.dtype([("hash", "<u8"), ("doc", "<u2"), ("start", "<u2")])
-_PARCELS = "bucket bigint, doc bigint, variant bigint, start int, records binary"
-_REPEATS = "doc bigint, variant bigint, starts array<int>"
+# A place has the low 16 bits of an id and a start; its parcel has the high bits that all share.
+_PLACE = np.dtype([("doc", "<u2"), ("start", "<u2")])
+_PARCELS = "bucket bigint, doc bigint, variant bigint, start int, places binary, hashes binary"
+_INTERVALS = "doc bigint, variant bigint, intervals array<struct<start:bigint, end:bigint>>"
 _LAST_ID = 2**63 - 1
 
 
@@ -95,12 +94,16 @@ def _removal_intervals(texts: DataFrame, window: int) -> DataFrame:
             for part in slices(batch["text"]):
                 yield _parcels(batch[part].sort_by("doc"), window, buckets)
 
-    repeats = texts.mapInArrow(send, _PARCELS).groupBy("bucket").applyInArrow(_count, _REPEATS)
-    by_doc = repeats.groupBy("doc", "variant").agg(
-        F.sort_array(F.flatten(F.collect_list("starts"))).alias("starts")
-    )
-    ends = F.transform("starts", lambda start: start + window)
-    found = by_doc.select("doc", "variant", maximal_intervals(F.col("starts"), ends).alias("cut"))
+    def count(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        return batches if key[0].as_py() < 0 else _repeats(batches, buckets)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _maximal_intervals(_unpack(pa.concat_batches(list(batches))), window)
+
+    repeats = texts.mapInArrow(send, _PARCELS).groupBy("bucket").applyInArrow(count, _PARCELS)
+    found = repeats.groupBy("bucket").applyInArrow(merge, _INTERVALS)
     intervals = cut_lineage(found)
     # The shuffled windows are larger than the corpus; free their disk before the texts move.
     found.rdd.cleanShuffleDependencies(blocking=True)
@@ -116,6 +119,11 @@ class _Windows(NamedTuple):
     def take(self, chosen: np.ndarray) -> "_Windows":
         return _Windows(*(column[chosen] for column in self))
 
+    def document_bucket(self, buckets: int) -> np.ndarray:
+        """The buckets that gather each document's repeats. They are numbered from -1 downwards."""
+        mixed = (self.doc ^ self.variant).view(np.uint64) * np.uint64(_BASES[0])
+        return -1 - (mixed >> 24).view(np.int64) % buckets
+
     def is_repeat(self) -> np.ndarray:
         """Whether each window has an earlier one with the same hash."""
         by_hash = np.argsort(self.hash)
@@ -139,7 +147,7 @@ def rolling_hashes(values: np.ndarray, window: int, base: int) -> np.ndarray:
 
 
 def _parcels(texts: pa.RecordBatch, window: int, buckets: int) -> pa.RecordBatch:
-    """Hash all windows and pack them by bucket. Buckets below zero hold settled repeats."""
+    """Hash all windows. Those that repeat within these texts need no bucket to count them."""
     words = Words(texts["text"])
     coded = words.values.dictionary_encode()
     firsts = words.window_starts(window)
@@ -152,44 +160,59 @@ def _parcels(texts: pa.RecordBatch, window: int, buckets: int) -> pa.RecordBatch
     found = _Windows(name, doc, variant, (firsts - words.bounds[owner]).astype(np.int32))
     bucket = (route % np.uint64(buckets)).astype(np.int64)
     settled = found.is_repeat()
-    bucket[settled] = -1 - (found.doc[settled] ^ found.variant[settled]) % buckets
-    found.hash[settled] = 0
+    bucket[settled] = found.take(settled).document_bucket(buckets)
+    return _pack(found, bucket)
+
 
+def _pack(found: _Windows, bucket: np.ndarray) -> pa.RecordBatch:
+    """Parcel up windows that are in order of document. Known repeats travel without hashes."""
     order = np.sort(bucket << 32 | np.arange(len(bucket))) & 0xFFFFFFFF
-    found = found.take(order)
-    records = np.empty(len(order), _RECORD)
-    records["hash"], records["doc"], records["start"] = found.hash, found.doc, found.start
-    shared = [bucket[order], found.doc & ~0xFFFF, found.variant, found.start & ~0xFFFF]
+    found, bucket = found.take(order), bucket[order]
+    places = np.empty(len(order), _PLACE)
+    places["doc"], places["start"] = found.doc, found.start
+    shared = [bucket, found.doc & ~0xFFFF, found.variant, found.start & ~0xFFFF]
     heads = run_starts(*shared)
-    columns = [*(column[heads] for column in shared), from_bytes(records, np.r_[heads, len(order)])]
-    return pa.record_batch(columns, ["bucket", "doc", "variant", "start", "records"])
+    bounds = np.r_[heads, len(order)]
+    hashes = from_bytes(found.hash, np.maximum(bounds, np.searchsorted(bucket, 0)))
+    columns = [*(column[heads] for column in shared), from_bytes(places, bounds), hashes]
+    return pa.record_batch(columns, ["bucket", "doc", "variant", "start", "places", "hashes"])
 
 
 def _unpack(parcels: pa.RecordBatch) -> _Windows:
-    data, bounds = to_bytes(parcels["records"])
-    records, counts = data.view(_RECORD), np.diff(bounds) // _RECORD.itemsize
+    data, bounds = to_bytes(parcels["places"])
+    places, counts = data.view(_PLACE), np.diff(bounds) // _PLACE.itemsize
     doc, variant, start = (
         np.repeat(parcels[name].to_numpy(), counts) for name in ("doc", "variant", "start")
     )
-    return _Windows(records["hash"].copy(), doc | records["doc"], variant, start | records["start"])
+    hashes = to_bytes(parcels["hashes"])[0].view(np.uint64)
+    return _Windows(hashes, doc | places["doc"], variant, start | places["start"])
 
 
-def _count(
-    key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _repeats(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     """The repeats in one bucket. Between loads, only the first window of each hash is held."""
     firsts = None
     for parcels in _loads(batches):
         found = _unpack(parcels)
-        if key[0].as_py() >= 0:
-            if firsts is not None:
-                found = _Windows(*map(np.concatenate, zip(firsts, found)))
-            repeat = found.is_repeat()
-            firsts, found = found.take(~repeat), found.take(repeat)
-        heads = run_starts(found.doc, found.variant)
-        starts = pa.ListArray.from_arrays(np.r_[heads, len(found.start)], found.start)
-        columns = [found.doc[heads], found.variant[heads], starts]
-        yield pa.record_batch(columns, ["doc", "variant", "starts"])
+        if firsts is not None:
+            found = _Windows(*map(np.concatenate, zip(firsts, found)))
+        repeat = found.is_repeat()
+        firsts, found = found.take(~repeat), found.take(repeat)
+        found = found.take(np.lexsort([found.start >> 16, found.variant, found.doc]))
+        yield _pack(found, found.document_bucket(buckets))
+
+
+def _maximal_intervals(repeats: _Windows, window: int) -> pa.RecordBatch:
+    """Per document, the runs of repeated windows that overlap or touch."""
+    order = np.lexsort([repeats.start, repeats.variant, repeats.doc])
+    doc, variant, start = repeats.doc[order], repeats.variant[order], repeats.start[order]
+    gaps_so_far = np.cumsum(np.diff(start, prepend=0) > window)
+    firsts = run_starts(doc, variant, gaps_so_far)
+    edges = start[firsts], start[np.r_[firsts[1:], len(start)] - 1] + window
+    intervals = pa.StructArray.from_arrays([e.astype(np.int64) for e in edges], ["start", "end"])
+    heads = run_starts(doc[firsts], variant[firsts])
+    by_doc = pa.ListArray.from_arrays(np.r_[heads, len(firsts)], intervals)
+    columns = [doc[firsts[heads]], variant[firsts[heads]], by_doc]
+    return pa.record_batch(columns, ["doc", "variant", "intervals"])
 
 
 def _loads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

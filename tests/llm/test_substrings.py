@@ -72,8 +72,8 @@ def test_a_bucket_read_in_several_loads_keeps_only_the_earliest(monkeypatch):
     monkeypatch.setattr(substrings, "RECORD_BYTES_IN_MEMORY", 1)
     texts = [pa.record_batch({"doc": [doc], "variant": [0], "text": ["a b"]}) for doc in (5, 2, 9)]
     parcels = (substrings._parcels(text, 2, 1) for text in texts)
-    repeats = pa.concat_batches(list(substrings._count((pa.scalar(0),), parcels)))
-    assert repeats["doc"].to_pylist() == [5, 9]
+    repeats = pa.concat_batches(list(substrings._repeats(parcels, 1)))
+    assert substrings._unpack(repeats).doc.tolist() == [5, 9]
 
 
 def test_no_documents_give_no_rows(documents):
