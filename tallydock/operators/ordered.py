@@ -46,7 +46,8 @@ def with_rank(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     # One row per shuffle partition.
     shifts = F.broadcast(blocks.select("block", (before - F.col("first")).alias("shift")))
     ranks = places.join(shifts, "block").select(row, (F.col("at") + F.col("shift")).alias(name))
-    return rows.drop(name).join(ranks, row).drop(row)
+    # The ranks grow with the rows but compress so well that Spark would take them for small.
+    return rows.drop(name).join(ranks.hint("shuffle_hash"), row).drop(row)
 
 
 def with_previous(
