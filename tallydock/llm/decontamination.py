@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 from tallydock.functions.names import spare_name
 from tallydock.functions.once import let
 from tallydock.llm.arrays import maximal_intervals, running
-from tallydock.llm.documents import match_documents, text_key, whole_text
+from tallydock.llm.documents import WORD, match_documents, text_key, whole_text
 from tallydock.storage import stored
 
 WINDOW = 10
 BROADCAST_BYTES = 128 << 20
 
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+_SEPARATORS = "".join(char for char in map(chr, range(128)) if not char.isalnum())
+_WORD_AFTER_SEPARATORS = r"[\p{ASCII}&&\P{Alnum}]*+[\p{Alnum}\P{ASCII}]*+"
 
 
 def find_leaks(
@@ -100,15 +101,17 @@ def cut_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:
         kept = F.zip_with(starts, ends, lambda start, end: F.slice(parts, start + 1, end - start))
         return F.array_join(F.flatten(kept), "")
 
-    parts = F.regexp_extract_all("text", F.lit(f"[{_SEPARATORS}]*+[^{_SEPARATORS}]*+"), 0)
+    parts = F.regexp_extract_all("text", F.lit(_WORD_AFTER_SEPARATORS), 0)
     text = F.when(spans.isNull(), F.col("text")).otherwise(let(parts, without_spans))
     joined = docs.join(stored(leaking).toDF(doc_id, key, name), same, "left")
     return joined.withColumn("text", text).drop(doc_id, key, name)
 
 
 def _words() -> Column:
-    lowered = F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(f"[^{_SEPARATORS}]+"), 0)
+    # Java matches a class of many ranges slowly, so separators become spaces in the same pass.
+    plain = string.ascii_lowercase + " " * len(_SEPARATORS)
+    normalised = F.translate(whole_text(), string.ascii_uppercase + _SEPARATORS, plain)
+    return F.regexp_extract_all(normalised, F.lit(WORD), 0)
 
 
 def _ngram_table(
