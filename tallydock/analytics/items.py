@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, DoubleType, LongType
 
 from tallydock.functions.casts import cast_text
-from tallydock.functions.items import exact_payloads, parse_tagged, tag_of, text_of
-from tallydock.functions.once import let, with_computed
+from tallydock.functions.items import tag_of, text_of, with_attributes
+from tallydock.functions.once import let
 from tallydock.operators.items import attribute_rows, check_puts
 from tallydock.operators.ordered import with_previous, with_range_block
 from tallydock.schemas import HASH_KEY
@@ -107,8 +107,8 @@ def change_feed(snapshot: DataFrame, puts: DataFrame) -> DataFrame:
     replacements = with_previous(states, ["item_id"], ["block"], "seq", "item").where(
         "seq IS NOT NULL AND NOT item <=> previous"
     )
-    decoded = with_computed(replacements, "attributes", _attributes(F.col("item")))
-    decoded = with_computed(decoded, "earlier", _attributes(F.col("previous")))
+    decoded = with_attributes(replacements, "attributes", F.col("item"))
+    decoded = with_attributes(decoded, "earlier", F.col("previous"))
     names = F.expr("array_union(map_keys(attributes), coalesce(map_keys(earlier), array()))")
     differing = F.filter(
         F.transform(F.array_remove(names, HASH_KEY), _old_and_new),
@@ -125,10 +125,6 @@ def change_feed(snapshot: DataFrame, puts: DataFrame) -> DataFrame:
     )
 
 
-def _attributes(item: Column) -> Column:
-    return let(parse_tagged(item), lambda tagged: exact_payloads(item, tagged))
-
-
 def _old_and_new(name: Column) -> Column:
     def comparable(attribute: Column) -> Column:
         value = F.struct(tag_of(attribute).alias("tag"), text_of(attribute).alias("text"))

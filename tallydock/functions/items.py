@@ -3,59 +3,63 @@
 An attribute's text is the decoded string under the tags S, N and B, null under NULL, and
 otherwise its payload as compact JSON in written order.
 
-`from_json` gives "12" and 12 as the same text. Where the difference matters, a cheap pattern picks
-out the few items in doubt, and only those are parsed a second time, as variants.
+Spark's parser reads every item, and only those on which it may be wrong are read again exactly.
 """
 
 from collections.abc import Mapping
+from functools import partial
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallydock.functions.json_text import json_string, parse_object, unescape_surrogates
-from tallydock.functions.names import quoted
+from tallydock.functions.json_text import may_be_altered, parse_object, with_second_reading
+from tallydock.functions.nested_items import exact_attributes, exact_key
 from tallydock.functions.once import let
 
-# The tags whose payload is a string: text, a number's digits and base64.
-TEXT_TAGS = ("S", "N", "B")
+# `from_json` gives "12" and 12 as the same text. These find the items where that could matter.
+_STRING_UNDER_OTHER_TAG = r':(?<![^\\]"[SNB]":)\s*+"'
+_NO_STRING_UNDER_S = r'"(?:S|\\u0053)"\s*+:\s*+[^"]'
 
-# No character beyond U+FFFF, raw or escaped, and no string after any name but a text tag.
-_NEEDS_NO_REPAIR = (
-    r'\A(?:[^:\\\x{10000}-\x{10FFFF}]++|(?<=[^\\]"[SNB]"):|:(?!\s*+")|\\(?!u[dD]))*+\z'
-)
-_LOOKS_LIKE_JSON = r"\A(?:[\[{]|true|false|-?(?:0|[1-9][0-9]*+)(?:\z|[.E])|\"-?Infinity)"
 
+def with_attributes(rows: DataFrame, name: str, item: Column) -> DataFrame:
+    """Add a map from each attribute name of `item` to its `{tag: payload}`.
 
-def parse_tagged(item: Column) -> Column:
-    """Map each attribute name to its `{tag: payload}`.
-
-    Null unless `item` is a strict JSON object whose members are all objects of one member.
+    It is null unless the item is a strict JSON object whose members are all objects of one member.
+    Of repeated names only the last counts.
     """
 
-    def if_all_tagged(members: Column) -> Column:
-        return F.when(F.forall(F.map_values(members), lambda value: F.size(value) == 1), members)
+    def in_doubt(tagged: Column) -> Column:
+        payloads = F.transform(F.map_values(tagged), lambda value: F.map_values(value)[0])
+        return may_be_altered(item, payloads) | item.rlike(_STRING_UNDER_OTHER_TAG)
 
-    return let(parse_object(item, "map<string,string>"), if_all_tagged)
+    return with_second_reading(rows, name, item, _parse_tagged(item), in_doubt, exact_attributes)
 
 
-def exact_payloads(item: Column, tagged: Column) -> Column:
-    """`tagged`, from `parse_tagged(item)`, with true JSON text under all but the text tags."""
+def with_key_check(rows: DataFrame, name: str, item: Column, key: str) -> DataFrame:
+    """Add a struct of the `item_id`, or else the `reason` why a table with that key refuses it."""
 
-    def repaired(value: Column, typed_value: Column) -> Column:
-        tag, payload = tag_of(value), F.map_values(value)[0]
-        is_text = tag.isin(*TEXT_TAGS)
-        exact = (
-            F.when(~F.coalesce(_is_string(typed_value[tag]), is_text), unescape_surrogates(payload))
-            .when(is_text, payload)
-            .otherwise(json_string(payload))
+    def verdict(tagged: Column) -> Column:
+        text = tagged[key]["S"]
+        reason = (
+            F.when(tagged.isNull(), "not_object")
+            .when(tagged[key].isNull(), "no_key")
+            .when(text.isNull(), "key_type")
+            .when(text == "", "empty_key")
         )
-        return F.create_map(tag, exact)
+        return F.struct(F.when(text != "", text).alias("item_id"), reason.alias("reason"))
+
+    def in_doubt(first: Column) -> Column:
+        return (first["reason"] == "not_object") | item.rlike(_NO_STRING_UNDER_S)
 
-    all_repaired = let(
-        parse_object(item, "map<string,variant>"),
-        lambda typed: F.transform_values(tagged, lambda name, value: repaired(value, typed[name])),
-    )
-    return F.when(item.rlike(_NEEDS_NO_REPAIR), tagged).otherwise(all_repaired)
+    first = let(_parse_tagged(item), verdict)
+    return with_second_reading(rows, name, item, first, in_doubt, partial(exact_key, key=key))
+
+
+def _parse_tagged(item: Column) -> Column:
+    def if_all_tagged(members: Column) -> Column:
+        return F.when(F.forall(F.map_values(members), lambda value: F.size(value) == 1), members)
+
+    return let(parse_object(item, "map<string,string>"), if_all_tagged)
 
 
 def tag_of(attribute: Column) -> Column:
@@ -69,31 +73,6 @@ def text_of(attribute: Column) -> Column:
     return F.when(tag_of(attribute) != "NULL", text)
 
 
-def check_key(item: Column, key: str) -> Column:
-    """The item's `item_id`, or else the `reason` why a table with that hash key refuses it."""
-
-    def verdict(tagged: Column) -> Column:
-        text = tagged[key]["S"]
-        typed = F.from_json(item, f"{quoted(key)} struct<S:variant>")[key]["S"]
-        reason = (
-            F.when(tagged.isNull() & parse_object(item).isNull(), "not_object")
-            .when(tagged.isNull(), "untagged")
-            .when(tagged[key].isNull(), "no_key")
-            .when(text.isNull() | (text.rlike(_LOOKS_LIKE_JSON) & ~_is_string(typed)), "key_type")
-            .when(text == "", "empty_key")
-        )
-        return let(
-            reason,
-            lambda why: F.struct(F.when(why.isNull(), text).alias("item_id"), why.alias("reason")),
-        )
-
-    return let(parse_tagged(item), verdict)
-
-
-def _is_string(variant: Column) -> Column:
-    return F.schema_of_variant(variant) == "STRING"
-
-
 def encode_item(texts: Mapping[str, Column]) -> Column:
     """An item with one string attribute per entry of `texts`; null values are left out."""
     attributes = [

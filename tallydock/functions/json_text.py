@@ -1,22 +1,67 @@
-"""Strict JSON as column expressions."""
+"""Strict JSON in columns, at any depth and with numbers as they were written.
+
+Spark's parser reads every row. It refuses very deep values and very long numbers, rounds fractions
+and re-escapes some characters, so the few rows on which it may be wrong are read again exactly.
+Only their text leaves the JVM.
+"""
 
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+
+from tallydock.functions import exact_json
+from tallydock.functions.once import let, with_computed
+from tallydock.session import ship_with_tasks
 
-from tallydock.functions.once import let
+ship_with_tasks(__name__)
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = uuid.uuid4().hex[:16]
+# A number with a fraction or an exponent, or minus zero. A match inside a string does no harm.
+_ROUNDED_NUMBER = r"[:,\[]\s*+(?:-0|-?[0-9]++[.eE])"
 
 
-def parse_object(text: Column, value_type: str = "string") -> Column:
-    """The members of `text` as a map, or null unless it is exactly one strict JSON object.
+def with_members(rows: DataFrame, name: str, text: Column) -> DataFrame:
+    """Add the members of `text` as a map, which is null unless it is one strict JSON object.
 
-    As strings, JSON strings come decoded and other values as JSON text. Of repeated names the
-    last counts.
+    Strings come decoded, null as null and other values as JSON text. Of repeated names the last
+    counts.
     """
+
+    def in_doubt(members: Column) -> Column:
+        return may_be_altered(text, F.map_values(members))
+
+    return with_second_reading(rows, name, text, parse_object(text), in_doubt, _exact_members)
+
+
+def with_second_reading(
+    rows: DataFrame,
+    name: str,
+    text: Column,
+    first_reading: Column,
+    in_doubt: Callable[[Column], Column],
+    read_exactly: Callable[[str], object],
+) -> DataFrame:
+    """Add `name`: the first reading or, where that is in doubt, what `read_exactly` finds."""
+    rows = with_computed(rows, name, first_reading)
+    kind = rows.schema.toNullable()[name].dataType
+    arrow_type = to_arrow_type(kind)
+
+    def read(texts: pa.Array) -> pa.Array:
+        doubted = texts.dictionary_encode()
+        values = [read_exactly(each) for each in doubted.dictionary.to_pylist()]
+        return pa.array(values, arrow_type).take(doubted.indices)
+
+    second = F.arrow_udf(read, kind)(F.when(in_doubt(F.col(name)), F.make_valid_utf8(text)))
+    return with_computed(rows, name, F.coalesce(second, name))
+
+
+def parse_object(text: Column, value_type: str = "string") -> Column:
+    """Spark's reading of the members of `text`; null unless it is one strict JSON object."""
     # `from_json` ignores whatever follows the first value. Listing the text before a mark that no
     # input can know makes the parser account for every character.
     listed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":null}}]'))
@@ -28,6 +73,12 @@ def parse_object(text: Column, value_type: str = "string") -> Column:
     return let(F.from_json(listed, f"array<map<string,{value_type}>>", _STRICT), only_value)
 
 
+def may_be_altered(text: Column, values: Column) -> Column:
+    """Whether Spark refused `text`, or may have respelt the array of `values` that it read."""
+    escaped = F.exists(values, lambda value: value.contains(r"\u"))
+    return values.isNull() | escaped | text.rlike(_ROUNDED_NUMBER)
+
+
 def _last_per_name(members: Column) -> Column:
     names, count = F.map_keys(members), F.size(members)
     last = F.filter(
@@ -38,15 +89,11 @@ def _last_per_name(members: Column) -> Column:
     return F.when(repeats, F.map_from_entries(last)).otherwise(members)
 
 
-def json_string(text: Column) -> Column:
-    """`text` as a JSON string with its quotes."""
-    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
-
+def _exact_members(text: str) -> dict | None:
+    def as_text(value: object) -> bytes | None:
+        if type(value) is str:
+            return exact_json.utf8(value)
+        return None if value == "null" else exact_json.utf8(exact_json.compact(value))
 
-def unescape_surrogates(json: Column) -> Column:
-    """Write out the emoji and rare characters that `from_json` escapes in nested JSON text."""
-    # Encoding the text as a string doubles every backslash. Undoing that for the surrogate escapes
-    # alone leaves them as the only ones that decoding resolves.
-    encoded = F.regexp_replace(F.to_json(F.array(json)), r"(\\{4})|\\(\\uD[89A-F])", "$1$2")
-    decoded = F.from_json(encoded, "array<string>")[0]
-    return F.when(json.contains(r"\uD"), decoded).otherwise(json)
+    members = exact_json.parse_object(text)
+    return None if members is None else {exact_json.utf8(n): as_text(v) for n, v in members}

@@ -1,28 +1,24 @@
-"""Walks through the nested maps and lists of an item.
+"""Exact readings of an item, and walks through its nested maps and lists.
 
 Column expressions cannot recurse, and a pass per level would parse deep values again and again.
-These two functions run on Arrow batches instead and visit every value once. They expect items
-that `parse_tagged` accepts.
+The walks run on Arrow batches instead and visit every value once. They expect well-formed items.
 """
 
-import json
-import re
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallydock.functions.exact_json import NUMBER, Members, Verbatim, compact, parse_object, utf8
 from tallydock.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_JSON_NUMBER = re.compile(r"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?")
-_LEAF_FIELDS = ("leaf_path", "tag", "leaf_value")
-
+# The tags whose payload is a string: text, a number's digits and base64.
+TEXT_TAGS = ("S", "N", "B")
 
-class _Verbatim(str):
-    """JSON text that is written as it is, such as the digits of a number."""
+_LEAF_FIELDS = ("leaf_path", "tag", "leaf_value")
 
 
 def item_leaves(item: Column) -> Column:
@@ -30,7 +26,7 @@ def item_leaves(item: Column) -> Column:
 
     def leaves(items: pa.Array) -> pa.Array:
         leaf = pa.struct([(name, pa.string()) for name in _LEAF_FIELDS])
-        return pa.array([list(_leaves(parsed)) for parsed in _parsed(items)], pa.list_(leaf))
+        return pa.array([list(_leaves(parsed)) for parsed in _as_maps(items)], pa.list_(leaf))
 
     fields = ",".join(f"{name}:string" for name in _LEAF_FIELDS)
     return F.arrow_udf(leaves, f"array<struct<{fields}>>")(item)
@@ -40,84 +36,78 @@ def plain_json(item: Column) -> Column:
     """The item as compact JSON with the type tags removed at every depth."""
 
     def untag(items: pa.Array) -> pa.Array:
-        texts = [_utf8(_compact({"M": parsed}, tagged=True)) for parsed in _parsed(items)]
-        return pa.array(texts, pa.string())
+        return pa.array([utf8(compact(each, _untagged)) for each in _as_maps(items)], pa.string())
 
     return F.arrow_udf(untag, "string")(item)
 
 
-def _parsed(items: pa.Array) -> Iterator[dict]:
-    decoder = json.JSONDecoder(parse_int=_Verbatim, parse_float=_Verbatim)
-    return map(decoder.decode, items.to_pylist())
+def exact_attributes(item: str) -> dict | None:
+    """Each attribute's `{tag: text}` by name, or None if the item is malformed."""
+    tagged = _tagged_members(parse_object(item))
+    return tagged and {
+        utf8(name): {utf8(tag): _text(tag, payload)} for name, (tag, payload) in tagged.items()
+    }
 
 
-def _utf8(text: str) -> bytes:
-    return text.encode(errors="replace")
+def exact_key(item: str, key: str) -> tuple[bytes | None, str | None]:
+    """The text of the item's `key` attribute, or else the reason why it has no proper one."""
+    members = parse_object(item)
+    tagged = _tagged_members(members)
+    if tagged is None:
+        return None, "not_object" if members is None else "untagged"
+    if key not in tagged:
+        return None, "no_key"
+    tag, payload = tagged[key]
+    if tag != "S" or type(payload) is not str:
+        return None, "key_type"
+    return (utf8(payload), None) if payload else (None, "empty_key")
+
+
+def _as_maps(items: pa.Array) -> Iterator[Members]:
+    return (Members([("M", parse_object(item))]) for item in items.to_pylist())
 
 
 def _tag_and_payload(value: object) -> tuple[str | None, object]:
-    if type(value) is dict and len(value) == 1:
-        return next(iter(value.items()))
-    return None, value
+    return value[0] if type(value) is Members and len(value) == 1 else (None, value)
+
 
+def _tagged_members(members: Members | None) -> dict[str, tuple[str, object]] | None:
+    tagged = {name: _tag_and_payload(value) for name, value in members or ()}
+    return None if members is None or any(tag is None for tag, _ in tagged.values()) else tagged
 
-def _leaves(item: dict) -> Iterator[tuple]:
-    pending = [("", {"M": item})]
+
+def _text(tag: str, payload: object) -> bytes:
+    return utf8(payload if tag in TEXT_TAGS and type(payload) is str else compact(payload))
+
+
+def _leaves(item: Members) -> Iterator[tuple]:
+    pending = [("", item)]
     while pending:
         path, value = pending.pop()
         tag, payload = _tag_and_payload(value)
         if tag == "M":
-            for name, member in payload.items() if type(payload) is dict else ():
+            for name, member in dict(payload).items() if type(payload) is Members else ():
                 pending.append((path + "/" + name.replace("~", "~0").replace("/", "~1"), member))
         elif tag == "L":
             for position, element in enumerate(payload if type(payload) is list else ()):
                 pending.append((f"{path}/{position}", element))
-        elif tag == "NULL":
-            yield _utf8(path), tag, None
         elif tag is not None:
-            is_text = tag in ("S", "N", "B") and type(payload) is str
-            yield _utf8(path), _utf8(tag), _utf8(payload if is_text else _compact(payload))
+            yield utf8(path), utf8(tag), None if tag == "NULL" else _text(tag, payload)
 
 
 def _number(payload: object) -> object:
-    is_number = type(payload) is str and _JSON_NUMBER.fullmatch(payload)
-    return _Verbatim(payload) if is_number else payload
+    return Verbatim(payload) if type(payload) is str and NUMBER.fullmatch(payload) else payload
 
 
 def _untagged(value: object) -> tuple[object, bool]:
     """The value without its tag, and whether its own members are tagged."""
     tag, payload = _tag_and_payload(value)
     if tag == "NULL":
-        return None, False
+        return Verbatim("null"), False
     if tag == "N":
         return _number(payload), False
     if tag == "NS" and type(payload) is list:
         return [_number(element) for element in payload], False
-    return payload, (tag, type(payload)) in (("M", dict), ("L", list))
-
-
-def _compact(value: object, tagged: bool = False) -> str:
-    pieces, pending = [], [("", value, tagged)]
-    while pending:
-        prefix, value, tagged = pending.pop()
-        if tagged:
-            value, tagged = _untagged(value)
-        if type(value) is dict:
-            brackets = "{}"
-            members = [(_scalar(name) + ":", member) for name, member in value.items()]
-        elif type(value) is list:
-            brackets, members = "[]", [("", element) for element in value]
-        else:
-            pieces.append(prefix + _scalar(value))
-            continue
-        pieces.append(prefix + brackets[0])
-        pending.append(("", _Verbatim(brackets[1]), False))
-        for position, (label, member) in reversed(list(enumerate(members))):
-            pending.append(("," + label if position else label, member, tagged))
-    return "".join(pieces)
-
-
-def _scalar(value: object) -> str:
-    if type(value) is str:
-        return json.encoder.encode_basestring(value)
-    return value if type(value) is _Verbatim else json.dumps(value)
+    if tag == "M" and type(payload) is Members:
+        return Members(dict(payload).items()), True
+    return payload, tag == "L" and type(payload) is list

@@ -6,13 +6,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallydock.functions.items import check_key, exact_payloads, parse_tagged, tag_of, text_of
+from tallydock import storage
+from tallydock.functions.items import tag_of, text_of, with_attributes, with_key_check
 from tallydock.functions.names import discover_names, distinct_names, plain_name
 from tallydock.functions.nested_items import item_leaves, plain_json
-from tallydock.functions.once import with_computed
 from tallydock.operators.latest import latest
 from tallydock.schemas import HASH_KEY
-from tallydock.storage import cut_lineage
 
 
 class Checked(NamedTuple):
@@ -22,12 +21,16 @@ class Checked(NamedTuple):
     refused: DataFrame
 
 
-def decode_items(rows: DataFrame) -> Checked:
-    """The rows with a well-formed `item` and its decoded `attributes`, and all other rows."""
-    parsed = with_computed(rows, "_tagged", parse_tagged(F.col("item")))
-    attributes = exact_payloads(F.col("item"), F.col("_tagged"))
-    decoded = parsed.where("_tagged IS NOT NULL").withColumn("attributes", attributes)
-    return Checked(decoded.drop("_tagged"), parsed.where("_tagged IS NULL").drop("_tagged"))
+def decode_items(rows: DataFrame, once: bool = False) -> Checked:
+    """The rows with a well-formed `item` and its decoded `attributes`, and all other rows.
+
+    With `once`, the decoded rows are stored, so that no use of either half parses them again.
+    """
+    decoded = with_attributes(rows, "attributes", F.col("item"))
+    if once:
+        decoded = storage.stored(decoded)
+    malformed = decoded.where("attributes IS NULL").drop("attributes")
+    return Checked(decoded.where("attributes IS NOT NULL"), malformed)
 
 
 def attribute_rows(items: DataFrame, *kept: str) -> DataFrame:
@@ -74,7 +77,7 @@ def items_to_json(items: DataFrame, key: str = HASH_KEY) -> DataFrame:
 
 def check_keys(rows: DataFrame, key: str = HASH_KEY) -> DataFrame:
     """Add the `item_id` found in column `item`, or the `reason` why a table would refuse it."""
-    checked = with_computed(rows, "_key", check_key(F.col("item"), key))
+    checked = with_key_check(rows, "_key", F.col("item"), key)
     return checked.select("*", "_key.*").drop("_key")
 
 
@@ -96,7 +99,7 @@ def apply_puts(items: DataFrame, valid_puts: DataFrame) -> DataFrame:
     batch small enough to broadcast passes through the table without shuffling it.
     """
     stored = items if "seq" in items.columns else items.withColumn("seq", F.lit(None).cast("long"))
-    newest = cut_lineage(latest(valid_puts, ["item_id"], ["seq"]))
+    newest = storage.cut_lineage(latest(valid_puts, ["item_id"], ["seq"]))
 
     def unless(rows: DataFrame, rivals: DataFrame, beaten: str) -> DataFrame:
         versions = rivals.selectExpr("item_id AS rival_id", "seq AS rival_seq")

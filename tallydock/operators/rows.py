@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydock import storage
-from tallydock.functions.json_text import parse_object
+from tallydock.functions.json_text import with_members
 from tallydock.functions.names import column, distinct_names, quoted
-from tallydock.functions.once import with_computed
 
 PREVIEW_ROWS = 20
 
@@ -29,11 +28,6 @@ def distinct_rows(rows: DataFrame, names: Sequence[str] | None = None) -> DataFr
     return select_fields(rows, names or rows.columns).distinct()
 
 
-def count_rows(rows: DataFrame) -> DataFrame:
-    """One row with the `row_count`."""
-    return rows.agg(F.count("*").alias("row_count"))
-
-
 def take_rows(rows: DataFrame, count: int, order_by: Sequence[str] = ()) -> DataFrame:
     """Any `count` rows, or the first by `order_by`. Neither sorts the whole table."""
     return (rows.orderBy(*map(quoted, order_by)) if order_by else rows).limit(count)
@@ -58,7 +52,7 @@ def json_to_rows(lines: DataFrame, text: str, names: Sequence[str]) -> DataFrame
     """
     members = F.col("_members")
     return (
-        with_computed(lines, "_members", parse_object(column(text)))
+        with_members(lines, "_members", column(text))
         .withColumn("is_good", members.isNotNull())
         .select("*", *(members[name].alias(to) for name, to in zip(names, distinct_names(names))))
         .drop("_members")

@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from tallydock.analytics.items import typed_attributes
+from tallydock.analytics.items import change_feed, typed_attributes
 from tallydock.operators import items
 from tallydock.operators.rows import json_to_rows
 from tallydock.schemas import KV_ITEMS
@@ -109,8 +109,9 @@ def test_keys_are_checked_as_in_python(frame, texts):
     assert_rows(checked, [(seq, text, *verdict(text)) for seq, text in texts])
 
 
-def test_of_repeated_names_the_last_counts(frame):
-    source = frame([("k", '{"a":{"S":"1"},"b":{"S":"2"},"a":{"N":"3"}}')], KV_ITEMS)
+@pytest.mark.parametrize("earlier", ['{"S":"1"}', "0"])
+def test_of_repeated_names_the_last_counts(frame, earlier):
+    source = frame([("k", '{"a":' + earlier + ',"b":{"S":"2"},"a":{"N":"3"}}')], KV_ITEMS)
     found = items.attribute_rows(items.decode_items(source).accepted)
     assert_rows(found, [("a", "N", "3"), ("b", "S", "2")])
 
@@ -134,7 +135,7 @@ def test_tags_are_removed_at_every_depth(frame):
 
 
 def test_very_deep_items_are_flattened_and_untagged(frame):
-    depth = 450
+    depth = 5000
     item = '{"a":' + '{"L":[' * depth + '{"N":"1"}' + "]}" * depth + "}"
     decoded = items.decode_items(frame([("k", item)], KV_ITEMS)).accepted
     assert_rows(items.flatten_items(decoded), [("k", "/a" + "/0" * depth, "N", "1")])
@@ -143,6 +144,35 @@ def test_very_deep_items_are_flattened_and_untagged(frame):
     )
 
 
+DEEP = "[" * 5000 + "]" * 5000
+AS_WRITTEN = ["1.50", "1e999", "-0", "0.10000000000000000000001", "9" * 2000, "[1.10,1E3]", DEEP]
+
+
+def test_numbers_keep_their_digits_at_any_length_and_depth(frame):
+    lines = frame([(text, f'{{"id": {text} }}') for text in AS_WRITTEN], "text string, item string")
+    assert_rows(json_to_rows(lines, "item", ["id"]).select("text", "id"), zip(*[AS_WRITTEN] * 2))
+    tagged = [(text, f'{{"Id":{{"S":"k"}},"n":{{"N":{text}}}}}') for text in AS_WRITTEN]
+    source = frame(tagged, "text string, item string")
+    found = items.attribute_rows(items.decode_items(source).accepted, "text").where("tag = 'N'")
+    assert_rows(found.select("text", "attr_value"), zip(*[AS_WRITTEN] * 2))
+    assert_rows(items.check_keys(source).select("item_id", "reason").distinct(), [("k", None)])
+
+
+def test_a_change_in_the_last_digit_is_a_change(frame):
+    old, new = "0.10000000000000000001", "0.10000000000000000002"
+    before, after = (f'{{"Id":{{"S":"k"}},"n":{{"N":{number}}}}}' for number in (old, new))
+    puts = frame([(1, after)], "seq bigint, item string")
+    feed = change_feed(frame([("k", before)], KV_ITEMS), puts)
+    assert_rows(feed, [(1, "n", "k", "changed", old, new)])
+
+
+def test_ordinary_items_are_read_by_spark_alone(frame, monkeypatch):
+    monkeypatch.setattr("tallydock.functions.items.exact_attributes", lambda item: {})
+    ordinary = '{"Id":{"S":"🌿 12:30"},"n":{"N":"1.50"},"m":{"M":{"a":{"N":7}}}}'
+    decoded = items.decode_items(frame([("a", ordinary), ("b", '{"n":{"N":1.50}}')], KV_ITEMS))
+    assert_rows(decoded.accepted.selectExpr("item_id", "size(attributes)"), [("a", 3), ("b", 0)])
+
+
 def test_values_that_do_not_fit_their_type_are_counted(frame):
     cases = {
         "fits": {"n": {"S": " -1.5 "}, "set": {"SS": ["b", "a"]}},

@@ -61,7 +61,6 @@ def test_a_strict_mapping_fails_instead_of_losing_values(frame, mapping, problem
 def test_select_distinct_count_and_take(frame):
     source = frame([("b", 1), ("b", 2), (None, 3), (None, 4), ("", 5)], "`a.b` string, n int")
     assert_rows(rows.distinct_rows(source, ["a.b"]), [("b",), (None,), ("",)])
-    assert_rows(rows.count_rows(source), [(5,)])
     first_two = rows.take_rows(source, 2, order_by=["n"])
     assert "TakeOrderedAndProject" in physical_plan(first_two)
     assert_rows(rows.select_fields(first_two, ["n"]), [(1,), (2,)])
