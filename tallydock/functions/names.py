@@ -1,11 +1,13 @@
 """Column names that come from data, and so may hold dots, backticks or differ only by case."""
 
 import re
+from collections import Counter
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_COLUMNS_SETTING = "spark.tallydock.maxColumns"
 MAX_COLUMNS = 20_000
 
 
@@ -24,6 +26,20 @@ def plain_name(name: str) -> str:
     return re.sub(r"\W+", "_", name)
 
 
+def sql_names(names: Iterable[str]) -> list[str]:
+    """Unique names that need no quoting: `geo.zone`, `Geo Zone` give `geo_zone`, `geo_zone__2`.
+
+    A name that would not start with an ASCII letter starts with `attr`.
+    """
+    seen, plain = Counter(), []
+    for name in names:
+        runs = re.findall("[A-Za-z0-9]+", name)
+        base = "_".join(runs if runs and runs[0][0].isalpha() else ["attr", *runs]).lower()
+        seen[base] += 1
+        plain.append(base if seen[base] == 1 else f"{base}__{seen[base]}")
+    return plain
+
+
 def distinct_names(names: Iterable[str]) -> list[str]:
     """Number the later of names that Spark would confuse: `Name`, `name` give `Name`, `name_2`."""
     names = [name or "_" for name in names]
@@ -43,11 +59,12 @@ def spare_name(rows: DataFrame, wish: str) -> str:
     return distinct_names([*rows.columns, f"_{wish}"])[-1]
 
 
-def discover_names(rows: DataFrame, names: Column, limit: int = MAX_COLUMNS) -> list[str]:
+def discover_names(rows: DataFrame, names: Column, limit: int | None = None) -> list[str]:
     """Every name in an array column over all rows, by earliest position and then by name.
 
-    More than `limit` names cannot be the columns of one table, which is an error.
+    More than `limit` names, by default `spark.tallydock.maxColumns`, are an error.
     """
+    limit = limit or int(rows.sparkSession.conf.get(MAX_COLUMNS_SETTING, str(MAX_COLUMNS)))
     found = (
         rows.select(F.posexplode(names).alias("position", "name"))
         .groupBy("name")

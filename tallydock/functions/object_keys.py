@@ -1,8 +1,8 @@
 """Object keys and the file names under which they are stored.
 
 Most keys are their own file name. Characters that a file system refuses, or that make Spark hide
-or unpack a file, are stored as `%XX`. No key can therefore name a path outside its folder. A key
-that is also the folder of other keys gets the ending `%00`.
+or unpack a file, are stored as `%~XX`, a form that URL encoding never gives. No key can therefore
+name a path outside its folder. A key that is also the folder of other keys gets the ending `%~00`.
 """
 
 from pyspark.sql import Column
@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 _CODES = "00|25|2E|2F|3A|5F"
 _ESCAPES = (
-    (f"%(?={_CODES})", "%25"),
-    (":", "%3A"),
-    (r"(?<![^/])/|/\z", "%2F"),
-    (r"(?<![^/])\.|\.(?=(?i:gz|gzip|bz2|deflate|lz4|snappy|zst|zstd|_COPYING_)\z)", "%2E"),
-    ("(?<![^/])_", "%5F"),
+    (f"%(?=~(?:{_CODES}))", "%~25"),
+    (":", "%~3A"),
+    (r"(?<![^/])/|/\z", "%~2F"),
+    (r"(?<![^/])\.|\.(?=(?i:gz|gzip|bz2|deflate|lz4|snappy|zst|zstd|_COPYING_)\z)", "%~2E"),
+    ("(?<![^/])_", "%~5F"),
 )
 
 
@@ -29,7 +29,7 @@ def file_name_of(object_key: Column, is_folder_too: Column) -> Column:
     name = object_key
     for pattern, code in _ESCAPES:
         name = F.regexp_replace(name, pattern, code)
-    return F.concat(name, F.when(is_folder_too | (object_key == ""), "%00").otherwise(""))
+    return F.concat(name, F.when(is_folder_too | (object_key == ""), "%~00").otherwise(""))
 
 
 def object_key_of(file_uri: Column, root: str | None) -> Column:
@@ -38,8 +38,9 @@ def object_key_of(file_uri: Column, root: str | None) -> Column:
     if root is None:
         return path
     prefix = root.removesuffix("/") + "/"
-    file_name = F.regexp_replace(F.substr(path, F.lit(len(prefix) + 1)), r"%00\z", "")
-    object_key = _decoded(F.regexp_replace(file_name, f"%(?!{_CODES})", "%25"))
+    file_name = F.regexp_replace(F.substr(path, F.lit(len(prefix) + 1)), r"%~00\z", "")
+    protected = F.regexp_replace(file_name, f"%(?!~(?:{_CODES}))", "%25")
+    object_key = _decoded(F.replace(protected, F.lit("%~"), F.lit("%")))
     return F.when(path.startswith(prefix), object_key).otherwise(path)
 
 

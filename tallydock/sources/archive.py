@@ -3,7 +3,7 @@
 import os
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tallydock import storage
@@ -28,10 +28,12 @@ def restore_objects(
     storage.make_folder(spark, target)
     keys = archive.select("object_key").distinct()
     folders = keys.select(F.explode(folders_of(F.col("object_key"))).alias("object_key")).distinct()
+    block = F.expr(f"line_no div {block_lines}")
+    by_block = lines.withColumn("block", block).groupBy("object_key", "block")
     if target.startswith("file:"):
-        _write_blocks(lines, folders, target.removeprefix("file:"), block_lines)
+        _write_blocks(by_block, folders, target.removeprefix("file:"))
     else:
-        _write_streams(lines, folders, target)
+        _write_streams(by_block, folders, target)
 
 
 def _refuse_existing(lines: DataFrame, folder: str) -> None:
@@ -47,15 +49,17 @@ def _with_file_name(rows: DataFrame, folders: DataFrame) -> DataFrame:
     return flagged.withColumn("file_name", file_name_of(F.col("object_key"), F.col("is_folder")))
 
 
-def _write_blocks(lines: DataFrame, folders: DataFrame, mount: str, block_lines: int) -> None:
+def _block_text() -> Column:
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
+    return F.array_join(in_order, "\n")
+
+
+def _write_blocks(by_block: GroupedData, folders: DataFrame, mount: str) -> None:
     """Let many tasks fill one file, each at its own offset. A retry writes the same bytes again."""
-    block = F.expr(f"line_no div {block_lines}")
-    by_block = lines.withColumn("block", block).groupBy("object_key", "block")
     size = F.sum(F.octet_length("line_text") + 1)
     offset = F.sum(size).over(Window.partitionBy("object_key").orderBy("block")) - size
     places = _with_file_name(by_block.agg(offset.alias("offset")), folders)
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
-    blocks = by_block.agg(F.array_join(in_order, "\n").cast("binary").alias("content"))
+    blocks = by_block.agg(_block_text().cast("binary").alias("content"))
 
     def write(placed_block: tuple[str, int, bytes]) -> None:
         file_name, start, content = placed_block
@@ -69,15 +73,15 @@ def _write_blocks(lines: DataFrame, folders: DataFrame, mount: str, block_lines:
     placed.select("file_name", "offset", "content").foreach(write)
 
 
-def _write_streams(lines: DataFrame, folders: DataFrame, folder: str) -> None:
-    """Stream each object from a spilling sort, for stores that allow one writer per file."""
-    spark = lines.sparkSession
-    staging = storage.join(folder, "_" + storage.unique_name())
+def _write_streams(by_block: GroupedData, folders: DataFrame, folder: str) -> None:
+    """Let many tasks sort the blocks, and one join them: these stores allow a file one writer."""
+    spark = folders.sparkSession
+    staging = storage.join(folder, "_temporary-" + storage.unique_name())
     (
-        _with_file_name(lines, folders)
+        _with_file_name(by_block.agg(_block_text().alias("content")), folders)
         .repartition("file_name")
-        .sortWithinPartitions("file_name", "line_no")
-        .select("file_name", "line_text")
+        .sortWithinPartitions("file_name", "block")
+        .select("file_name", "content")
         .write.option("maxRecordsPerFile", 0)
         .partitionBy("file_name")
         .text(staging)

@@ -6,9 +6,13 @@ Every value stays text; an empty or absent field is null. Byte order marks and e
 quotes are ignored.
 """
 
+import logging
 from collections.abc import Sequence
 from functools import cached_property
+from pathlib import PurePosixPath
+from urllib.parse import quote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,13 +22,20 @@ from tallydock.functions import csv_text
 from tallydock.functions.names import discover_names, distinct_names
 from tallydock.functions.object_keys import object_key_of
 from tallydock.functions.once import with_computed
-from tallydock.sources import large_csv
+from tallydock.operators.joins import broadcast_if_small
+from tallydock.sources.large_csv import SplitObjects
+from tallydock.sources.listing import overlooked_objects
+
+logger = logging.getLogger(__name__)
 
 ORIGIN = ("object_key", "record_no")
 
 SMALL_OBJECT_SETTING = "spark.tallydock.csv.smallObjectBytes"
 SMALL_OBJECT_BYTES = 8 << 20
 
+_HEADERS_SENT = 200_000
+_COMPRESSED = r"(?i)\.(?:gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$"
+
 
 class CsvObjects:
     """The files at or under `paths`, at any depth and with any extension.
@@ -33,7 +44,11 @@ class CsvObjects:
     Without a header, the columns are called `col0`, `col1` and so on.
 
     Objects of up to `spark.tallydock.csv.smallObjectBytes` are parsed whole where they are read,
-    with no shuffle. Larger ones are spread over many tasks, so that none holds up the job.
+    with no shuffle. Larger and compressed ones are read line by line, by many tasks. The result is
+    the same either way.
+
+    Objects whose names Spark hides, such as `_late.csv`, are read from a scratch copy. `listed`
+    says that `paths` are files from Spark's own listing, which saves looking for those.
     """
 
     def __init__(
@@ -43,11 +58,13 @@ class CsvObjects:
         separator: str = ",",
         header: bool = True,
         root: str | None = None,
+        listed: bool = False,
     ):
         if isinstance(paths, str):
             paths, root = [paths], root or paths
         self._spark = spark
-        self._paths = [storage.literal_path(path) for path in paths]
+        self._paths = paths
+        self._overlooked = overlooked_objects(spark, [] if listed else paths)
         self._separator = separator
         self._has_header = header
         self._root = root and storage.qualified(spark, root)
@@ -73,7 +90,7 @@ class CsvObjects:
             _field(F.col("places")[index]).alias(name)
             for index, name in enumerate(distinct_names(columns))
         ]
-        records = self._numbered(self._chunks.withColumn("places", places)).where("record_no > 0")
+        records = self._numbered(places=places).where("record_no > 0")
         return self._with_fields(records).select(
             *ORIGIN,
             "header",
@@ -88,7 +105,7 @@ class CsvObjects:
         Each header also gives rows numbered 0 with null values, so that no column goes unseen.
         """
         without_header = F.when(F.col("record_no") > 0, F.col("text"))
-        texts = self._numbered(self._chunks).withColumn("text", without_header)
+        texts = self._numbered().withColumn("text", without_header)
         kept_fields = [_field(_place_of(name)).alias(name) for name in kept]
         return (
             self._with_fields(texts)
@@ -98,12 +115,13 @@ class CsvObjects:
             .drop("fields", "header", "position")
         )
 
-    def headers(self) -> DataFrame:
-        """One row per object: `object_key` and the names in its `header`."""
+    def headers(self, with_path: bool = False) -> DataFrame:
+        """One row per object: `object_key`, the names in its `header` and maybe its `path`."""
         objects = self._small_objects.select("file_path", "first_record")
-        if self._large_lines is not None:
-            objects = objects.union(large_csv.first_records(self._large_lines, self._separator))
-        return objects.select(*self._key_and_header())
+        if self._large:
+            objects = objects.union(self._large_objects.select("file_path", "first_record"))
+        path = [object_key_of(F.col("file_path"), None).alias("path")] if with_path else []
+        return objects.select(self._key(), self._header(), *path)
 
     def column_names(self, first: Sequence[str] = ()) -> list[str]:
         """The names in `first`, followed by every other name in any object's header."""
@@ -112,51 +130,79 @@ class CsvObjects:
     def record_counts(self) -> DataFrame:
         """The `record_count` of every `object_key`; the header is not a record."""
         found = F.size(csv_text.split_records(F.col("content"), self._separator))
-        count = F.greatest(F.sum(found) - int(self._has_header), F.lit(0))
-        return self._chunks.groupBy("object_key").agg(count.alias("record_count"))
+        objects = self._small_objects.select("file_path", found.cast("long").alias("records"))
+        if self._large:
+            objects = objects.union(self._large_objects.select("file_path", "records"))
+        count = F.greatest(F.col("records") - int(self._has_header), F.lit(0))
+        return objects.select(self._key(), count.alias("record_count"))
 
-    def _scan(self, **options) -> DataFrame:
-        return self._spark.read.text(self._paths, recursiveFileLookup=True, **options)
+    @cached_property
+    def _copies(self) -> dict[str, str]:
+        """The hidden objects by the path of their visible copy."""
+        if not self._overlooked.hidden:
+            return {}
+        folder, copies = storage.qualified(self._spark, storage.scratch_folder(self._spark)), {}
+        for number, file in enumerate(self._overlooked.hidden):
+            copy = storage.join(folder, f"{number}{quote(PurePosixPath(file).suffix)}")
+            storage.copy(self._spark, file, copy)
+            copies[copy] = file
+        return copies
+
+    def _scan(self, small: bool, file_format: str = "text", **options) -> DataFrame:
+        paths = [storage.literal_path(path) for path in (*self._paths, *self._copies)]
+        rows = self._spark.read.load(paths, file_format, recursiveFileLookup=True, **options)
+        # Spark applies this filter to the listing, so no file is opened by both scans.
+        fits = F.col("_metadata.file_size") <= self._small_bytes
+        is_small = fits & ~F.col("_metadata.file_name").rlike(_COMPRESSED)
+        return rows.where(is_small if small else ~is_small)
 
     @cached_property
     def _small_objects(self) -> DataFrame:
-        content = csv_text.without_byte_order_mark(F.col("value"))
-        return (
-            self._scan(wholetext=True)
-            .where(F.col("_metadata.file_size") <= self._small_bytes)
-            .select("_metadata.file_path", content.alias("content"))
-            .withColumn("first_record", csv_text.first_record(F.col("content"), self._separator))
-        )
+        content = csv_text.without_byte_order_mark(F.col("value")).alias("content")
+        objects = self._scan(small=True, wholetext=True).select("_metadata.file_path", content)
+        if self._overlooked.empty:
+            paths = pa.table({"file_path": list(map(quote, self._overlooked.empty))})
+            objects = objects.union(self._spark.createDataFrame(paths).select("*", F.lit("")))
+        first_record = csv_text.first_record(F.col("content"), self._separator)
+        return objects.withColumn("first_record", first_record)
 
     @cached_property
-    def _large_lines(self) -> DataFrame | None:
-        # Spark applies a filter on file size to the listing, so no file is opened by both scans.
-        lines = self._scan(lineSep="\n").where(F.col("_metadata.file_size") > self._small_bytes)
-        return None if lines.isEmpty() else lines
+    def _large(self) -> SplitObjects | None:
+        listing = self._scan(small=False, file_format="binaryFile")
+        if listing.isEmpty():
+            return None
+        return SplitObjects(self._scan(small=False, lineSep="\n"), listing, self._separator)
 
     @cached_property
-    def _chunks(self) -> DataFrame:
-        """Runs of whole records. A small object is a single one."""
-        chunks = self._small_objects.withColumn("records_before", F.lit(0).cast("long"))
-        if self._large_lines is not None:
-            large = large_csv.aligned_chunks(self._large_lines, self._separator)
-            chunks = chunks.unionByName(large)
-        return chunks.select(*self._key_and_header(), "records_before", "content")
-
-    def _key_and_header(self) -> list[Column]:
+    def _large_objects(self) -> DataFrame:
+        return self._large.objects()
+
+    def _key(self) -> Column:
+        path = object_key_of(F.col("file_path"), None)
+        originals = [F.when(path == copy, quote(file)) for copy, file in self._copies.items()]
+        return object_key_of(F.coalesce(*originals, "file_path"), self._root).alias("object_key")
+
+    def _header(self) -> Column:
         names = csv_text.split_fields(F.col("first_record"), self._separator)
         if not self._has_header:
             names = F.transform(names, lambda _, position: F.concat(F.lit("col"), position))
-        return [
-            object_key_of(F.col("file_path"), self._root).alias("object_key"),
-            F.coalesce(names, F.array()).alias("header"),
-        ]
+        return F.coalesce(names, F.array()).alias("header")
+
+    def _numbered(self, **per_object: Column) -> DataFrame:
+        """Each record's `text`, with the columns that are worked out once for its object."""
+
+        def described(objects: DataFrame, kept: str) -> DataFrame:
+            return objects.select(self._key(), self._header(), kept).withColumns(per_object)
 
-    def _numbered(self, chunks: DataFrame) -> DataFrame:
         found = F.posexplode(csv_text.split_records(F.col("content"), self._separator))
-        record_no = F.expr(f"records_before + position + {0 if self._has_header else 1}")
-        texts = chunks.select("*", found.alias("position", "text"))
-        return texts.withColumn("record_no", record_no).drop("content", "position")
+        small = described(self._small_objects, "content")
+        texts = small.select("*", found.alias("position", "text")).drop("content")
+        if self._large:
+            large = broadcast_if_small(described(self._large_objects, "object_no"), _HEADERS_SENT)
+            records = self._large.records().join(large, "object_no")
+            texts = texts.unionByName(records.drop("object_no"))
+        record_no = F.col("position").cast("long") + int(not self._has_header)
+        return texts.withColumn("record_no", record_no).drop("position")
 
     def _with_fields(self, texts: DataFrame) -> DataFrame:
         return with_computed(texts, "fields", csv_text.split_fields(F.col("text"), self._separator))
@@ -205,8 +251,10 @@ def load_object(
     """Load the comma-separated object, or folder of objects, at `key` in `bucket`.
 
     `storage_root` is what precedes bucket names: a scheme such as `s3a://`, or a folder. With
-    `missing_ok`, an object that has not landed gives no rows instead of an error.
+    `missing_ok`, an object that has not landed gives a warning and no rows.
     """
     path = storage.join(storage_root, bucket, key)
-    paths = [] if missing_ok and not storage.exists(spark, path) else [path]
-    return read_csv(spark, paths, columns=columns)
+    if missing_ok and not storage.exists(spark, path):
+        logger.warning("%s has not landed, so it gives no rows", path)
+        return read_csv(spark, [], columns=columns)
+    return read_csv(spark, [path], columns=columns)

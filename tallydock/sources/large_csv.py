@@ -1,153 +1,177 @@
-"""Cut large CSV objects at record boundaries, with many tasks per object.
+"""Find the records of large CSV objects with many tasks per object.
 
 A line feed ends a record only outside quotes, and a task that starts in the middle of an object
 cannot know whether it is inside them. Spark's own reader therefore gives such an object to a
-single task. Here each page of lines is laid out for both cases. A window over those layouts, one
-small row per page, then tells each page how it really starts and how many records precede it.
-This is the two-pass method in Ge et al., "Speculative Distributed CSV Data Parsing for Big Data
-Analytics", SIGMOD 2019.
+single task. Here a first pass sums up each split for both cases, and chaining those summaries
+tells how each split really starts and how many records precede it. The second pass can then number
+every line (Ge et al., "Speculative Distributed CSV Data Parsing", SIGMOD 2019).
+
+The JVM reduces each line to one byte, its effect on the quoting. Only the running state over those
+bytes is kept in numpy, since a window would shuffle the text. Nothing is stored, and only the
+records that span several lines are shuffled.
 """
 
-import re
+from collections import Counter
 from collections.abc import Iterator
 from itertools import groupby, pairwise
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from tallydock.functions import csv_text
 from tallydock.session import ship_with_tasks
-from tallydock.storage import cut_lineage
+from tallydock.storage import stored, with_fixed_splits
 
 ship_with_tasks(__name__)
 
-PAGE_BYTES = 2 << 20
-MAX_RECORD_LENGTH = 256 << 20
-
-_PAGE = ["file_path", "split", "page_no"]
-_LAYOUT = "struct<head:bigint, tail:bigint, records:bigint, ends_inside:boolean>"
-_PAGE_SCHEMA = (
-    "file_path string, split bigint, page_no bigint, text string, "
-    f"from_outside {_LAYOUT}, from_inside {_LAYOUT}"
+# A line's effect: whether it ends inside quotes if it starts outside, and if it starts inside.
+_OPENS, _STAYS_OPEN, _EMPTY = 1, 2, 4
+# The arrays tell both cases: the split starts outside quotes, or inside.
+_SUMMARY = (
+    "object_no bigint, start bigint, ends_inside array<boolean>, records array<bigint>, "
+    "spans array<boolean>, first_record string"
 )
 
 
-def first_records(lines: DataFrame, separator: str) -> DataFrame:
-    """The `first_record` of each `file_path` in a scan of text lines."""
-    pages = _pages(lines.where("_metadata.file_block_start = 0"), separator).where("page_no = 0")
-    first = csv_text.first_record(F.col("text"), separator)
-    return pages.select("file_path", first.alias("first_record"))
-
-
-def aligned_chunks(lines: DataFrame, separator: str) -> DataFrame:
-    """Runs of whole records: `file_path`, its `first_record`, `records_before` and `content`."""
-    # Spark may split files differently from scan to scan, so the pages are cut once and kept.
-    pages = cut_lineage(_pages(lines, separator))
-    starts = cut_lineage(_page_starts(pages, separator))
-    placed = pages.select(*_PAGE, "text").join(starts.hint("shuffle_hash"), _PAGE)
-    chunk = ["file_path", "first_record", "records_before"]
-    within_pages = placed.selectExpr(*chunk, "substr(text, head + 1, tail - head) AS content")
-
-    fragments = placed.selectExpr(
-        *_PAGE,
-        "first_record",
-        """stack(2, records_before - 1, left(text, head),
-            records_before + records - 1, substr(text, tail + 1)) AS (records_before, fragment)""",
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("split", "page_no", "fragment")))["fragment"]
-    across_pages = fragments.where("fragment != ''").groupBy(*chunk).agg(F.array_join(in_order, ""))
-    return within_pages.union(across_pages)
-
-
-def _page_starts(pages: DataFrame, separator: str) -> DataFrame:
-    """Per page: the layout that applies, the `records_before` and its object's `first_record`.
+class SplitObjects:
+    """Objects that are read in splits: a scan of their `lines`, and the `listing` of their files.
 
-    A page keeps the state, flips it, or forces one whatever came before. So the state after a
-    page is the last forced one, flipped once for each flip since.
+    One summary per split is collected, as Spark itself keeps one entry per split to plan the scan.
     """
-    in_object = Window.partitionBy("file_path").orderBy("split", "page_no")
-    if_outside, if_inside = F.col("from_outside.ends_inside"), F.col("from_inside.ends_inside")
-    forced = F.when(if_outside == if_inside, if_outside != F.col("flipped"))
-    ends_inside = F.expr("coalesce(forced, false) != flipped")
-    layout = F.expr("inline(array(if(starts_inside, from_inside, from_outside)))")
-    is_first = F.expr("split = 0 AND page_no = 0")
-    opening = F.when(is_first, csv_text.first_record(F.col("text"), separator))
-    return (
-        pages.withColumn("opening", opening)
-        .withColumn("flipped", F.count_if(if_outside & ~if_inside).over(in_object) % 2 == 1)
-        .withColumn("forced", F.last(forced, ignorenulls=True).over(in_object))
-        .withColumn("starts_inside", F.lag(ends_inside, 1, False).over(in_object))
-        .select("*", layout)
-        .withColumn("records_before", F.sum("records").over(in_object) - F.col("records"))
-        .withColumn("first_record", F.first("opening").over(in_object))
-        .select(*_PAGE, "head", "tail", "records", _checked_records_before(), "first_record")
-    )
-
-
-def _checked_records_before() -> Column:
-    continued = F.sum("head").over(Window.partitionBy("file_path", "records_before"))
-    is_cut = F.expr("records_before = 1 AND starts_inside OR first_record IS NULL AND records > 0")
 
-    def failure(problem: str) -> Column:
-        return F.raise_error(F.concat(F.lit(f"{problem}: "), "file_path"))
+    def __init__(self, lines: DataFrame, listing: DataFrame, separator: str):
+        object_no = F.xxhash64("_metadata.file_path").alias("object_no")
+        self._files = listing.select(object_no, "_metadata.file_path")
+        start = F.col("_metadata.file_block_start").alias("start")
+        effect = _effect(F.col("value"), separator).alias("effect")
+        self._lines = with_fixed_splits(lines.select(object_no, start, effect, "value"))
+
+        self._entries, self._counts, self._firsts, self._has_spanning = {}, Counter(), {}, False
+        opening = F.when(F.col("start") == 0, F.col("value").cast("binary"))
+        summaries = self._lines.withColumn("value", opening).mapInArrow(_summarise, _SUMMARY)
+        for number, splits in groupby(sorted(summaries.collect()), itemgetter(0)):
+            inside = False
+            for split in splits:
+                self._entries[number, split.start] = inside, self._counts[number]
+                self._firsts.setdefault(number, split.first_record)
+                self._counts[number] += split.records[inside]
+                self._has_spanning |= split.spans[inside]
+                inside = split.ends_inside[inside]
+
+    def objects(self) -> DataFrame:
+        """Per object: `object_no`, `file_path`, its `first_record`, and `records` with that one."""
+        numbers = list(self._firsts)
+        known = pa.table(
+            {
+                "object_no": pa.array(numbers, pa.int64()),
+                "records": pa.array(map(self._counts.get, numbers), pa.int64()),
+                "first_record": pa.array(self._firsts.values(), pa.string()),
+            }
+        )
+        found = self._files.sparkSession.createDataFrame(known)
+        if any(self._counts[number] and self._firsts[number] is None for number in numbers):
+            firsts = self.records().where("position = 0").select("object_no", "text")
+            found = found.drop("first_record").join(firsts, "object_no", "left")
+            found = found.withColumnRenamed("text", "first_record")
+        return stored(self._files.join(found, "object_no", "left"))
+
+    def records(self) -> DataFrame:
+        """Per record: its `object_no`, its `position` there from 0, and its `text`."""
+        entries = self._entries
+
+        @F.arrow_udf("position bigint, continues boolean, is_open boolean")
+        def locate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for split, runs in _by_split(map(pa.RecordBatch.from_struct_array, batches)):
+                cursor = _Cursor(*entries[split])
+                for _, run in runs:
+                    names = ["position", "continues", "is_open"]
+                    yield pa.StructArray.from_arrays(cursor.advance(run), names)
+
+        # Marked so that no filter is moved before it: it must see every line, in order.
+        place = locate.asNondeterministic()(F.struct("object_no", "start", "effect"))
+        lines = self._lines.withColumn("place", place).select("*", "place.*")
+        spans = F.col("continues") | F.col("is_open")
+        value = F.col("value")
+        whole = lines.where(~spans & (F.col("effect") < _EMPTY))
+        single = whole.select("object_no", "position", _ended(value).alias("text"))
+        if not self._has_spanning:
+            return single
+        part = F.when(F.col("is_open"), F.concat(value, F.lit("\n"))).otherwise(_ended(value))
+        numbered = F.struct("start", F.monotonically_increasing_id(), part.alias("text"))
+        parts = lines.where(spans).withColumn("part", numbered).groupBy("object_no", "position")
+        return single.union(parts.agg(F.array_join(F.sort_array(F.collect_list("part")).text, "")))
+
+
+def _effect(line: Column, separator: str) -> Column:
+    def is_left_open(before: str) -> Column:
+        ended = F.concat(F.lit(before), line, F.lit("\n"))
+        return (~ended.rlike(r"\A" + csv_text.ended_line_pattern(separator))).cast("int")
 
     return (
-        F.when(continued > MAX_RECORD_LENGTH, failure("a quote is never closed"))
-        .when(is_cut, failure("the first record does not end within the first page"))
-        .otherwise(F.col("records_before"))
-        .alias("records_before")
+        F.when(line.contains('"'), _OPENS * is_left_open("") + _STAYS_OPEN * is_left_open('"'))
+        .when(line.isin("", "\r"), _STAYS_OPEN + _EMPTY)
+        .otherwise(_STAYS_OPEN)
+        .cast("tinyint")
     )
 
 
-def _pages(lines: DataFrame, separator: str) -> DataFrame:
-    ended_line = re.compile(csv_text.ended_line_pattern(separator))
-    record = re.compile(csv_text.record_pattern(separator))
-    schema = to_arrow_schema(StructType.fromDDL(_PAGE_SCHEMA))
-
-    def layout(text: str, starts_inside: bool) -> dict:
-        """`text[:head]` continues an earlier record and `text[tail:]` starts an unfinished one."""
-        head = 0
-        if starts_inside:
-            closed = ended_line.match('"' + text)
-            if not closed:
-                return {"head": len(text), "tail": len(text), "records": 0, "ends_inside": True}
-            head = closed.end() - 1
-        records = record.findall(text, head)
-        ends_inside = bool(records) and records[-1].endswith("\n")
-        tail = len(text) - len(records[-1]) if ends_inside else len(text)
-        return {"head": head, "tail": tail, "records": len(records), "ends_inside": ends_inside}
-
-    def paginate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (file_path, split), pieces in groupby(_joined_lines(batches), itemgetter(0)):
-            for page_no, text in enumerate(_filled(piece for _, piece in pieces)):
-                page = {"file_path": file_path, "split": split, "page_no": page_no, "text": text}
-                layouts = {"from_outside": layout(text, False), "from_inside": layout(text, True)}
-                yield pa.RecordBatch.from_pylist([page | layouts], schema)
-
-    located = lines.selectExpr("_metadata.file_path", "_metadata.file_block_start", "binary(value)")
-    return located.mapInArrow(paginate, _PAGE_SCHEMA)
-
-
-def _joined_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], bytes]]:
-    for paths, splits, lines in (batch.columns for batch in batches):
-        differs = pc.or_(pc.not_equal(paths[1:], paths[:-1]), pc.not_equal(splits[1:], splits[:-1]))
-        cuts = [index + 1 for index in pc.indices_nonzero(differs).to_pylist()]
-        for start, end in pairwise([0, *cuts, len(lines)]):
-            joined = pc.binary_join(pa.ListArray.from_arrays([start, end], lines), b"\n")
-            yield (paths[start].as_py(), splits[start].as_py()), joined[0].as_py() + b"\n"
-
-
-def _filled(pieces: Iterator[bytes]) -> Iterator[str]:
-    page = bytearray()
-    for piece in pieces:
-        page += piece
-        if len(page) >= PAGE_BYTES:
-            yield page.decode(errors="replace")
-            page.clear()
-    if page:
-        yield page.decode(errors="replace")
+def _ended(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
+class _Cursor:
+    """The quoting state and the number of records begun, from line to line."""
+
+    def __init__(self, inside: bool, records: int = 0):
+        self.inside, self.records, self.spans = inside, records, inside
+
+    def advance(self, lines: pa.RecordBatch) -> list[np.ndarray]:
+        """Per line: its record's position, and whether it starts and ends inside quotes.
+
+        A line keeps the state, flips it, or forces one whatever came before. So the state after a
+        line is the last forced one, flipped once for each flip since.
+        """
+        effect = lines["effect"].to_numpy()
+        opens, stays_open = effect & _OPENS > 0, effect & _STAYS_OPEN > 0
+        flipped = np.logical_xor.accumulate(opens & ~stays_open)
+        forced = np.maximum.accumulate(np.where(opens == stays_open, np.arange(len(lines)), -1))
+        ends = np.where(forced < 0, self.inside, (opens ^ flipped)[forced]) ^ flipped
+        starts = np.r_[self.inside, ends[:-1]]
+        begun = self.records + np.cumsum(~starts & (effect & _EMPTY == 0))
+        self.inside, self.records = bool(ends[-1]), int(begun[-1])
+        self.spans |= bool(ends.any())
+        return [begun - 1, starts, ends]
+
+
+def _by_split(batches: Iterator[pa.RecordBatch]) -> Iterator:
+    def runs() -> Iterator[tuple[tuple[int, int], pa.RecordBatch]]:
+        for batch in batches:
+            number, start = batch["object_no"].to_numpy(), batch["start"].to_numpy()
+            cuts = np.flatnonzero((number[1:] != number[:-1]) | (start[1:] != start[:-1])) + 1
+            for first, last in pairwise([0, *cuts.tolist(), len(batch)]):
+                yield (number.item(first), start.item(first)), batch[first:last]
+
+    return groupby(runs(), itemgetter(0))
+
+
+def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum up each split. An object's first record is noted if it is one line of the first split."""
+    for (number, start), runs in _by_split(batches):
+        cursors, first = (_Cursor(False), _Cursor(True)), None
+        for _, run in runs:
+            (position, _, is_open), _ = (cursor.advance(run) for cursor in cursors)
+            if start == 0 and len(lines := np.flatnonzero(position == 0)) and first is None:
+                line = run["value"][lines[0]].as_py().removesuffix(b"\r")
+                first = "" if is_open[lines[0]] else line.decode(errors="replace")
+        summary = {
+            "object_no": [number],
+            "start": [start],
+            "ends_inside": [[cursor.inside for cursor in cursors]],
+            "records": [[cursor.records for cursor in cursors]],
+            "spans": [[cursor.spans for cursor in cursors]],
+            "first_record": pa.array([first or None], pa.string()),
+        }
+        yield pa.record_batch(summary)

@@ -3,6 +3,7 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -64,6 +65,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(listed.split("," + join(paths[0].getParent().toString(), ""))[1:])
 
 
+def list_files(spark: SparkSession, path: str) -> Iterator[tuple[str, int]]:
+    """The qualified path and size of every file at or under `path`; none if it is absent."""
+    file_system, located = _locate(spark, path)
+    pending = [located] if file_system.exists(located) else []
+    while pending:
+        for status in file_system.listStatus(pending.pop()):
+            if status.isDirectory():
+                pending.append(status.getPath())
+            else:
+                yield status.getPath().toString(), status.getLen()
+
+
 def size_of(spark: SparkSession, path: str) -> int:
     """The bytes in a file, or in all files under a folder."""
     file_system, located = _locate(spark, path)
@@ -90,6 +103,12 @@ def write_text(spark: SparkSession, path: str, text: str = "") -> None:
         stream.close()
 
 
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file to a path that is still free."""
+    ends = (*_locate(spark, source), *_locate(spark, target))
+    _jvm_class(spark, "FileUtil").copy(*ends, False, False, spark._jsc.hadoopConfiguration())
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Move a file to a path that is still free."""
     file_system, destination = _locate(spark, target)
@@ -132,6 +151,16 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def with_fixed_splits(scan: DataFrame) -> DataFrame:
+    """`scan`, reading the same byte ranges whenever it runs.
+
+    Spark otherwise cuts files anew for each query, by the number of executors it has just then.
+    """
+    spark, rows = scan.sparkSession, scan._jdf.queryExecution().toRdd()
+    fixed = spark._jsparkSession.internalCreateDataFrame(rows, scan._jdf.schema(), False)
+    return DataFrame(fixed, spark)
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a table in the shared folder, and read them from there.
 

@@ -10,17 +10,21 @@ from tests.compare import assert_rows
 KEYS = ["a", "a/b", "a/b/c", "../up", "/rooted", "x//y/", "_hidden/.too", "t:1.gz", "%2F %00+é", ""]
 
 
-def test_an_object_written_in_many_blocks_is_byte_for_byte_the_same(frame, tmp_path):
+@pytest.fixture(params=["mounted", "remote"])
+def folder(request, tmp_path):
+    remote = f"viewfs://store/data/{storage.unique_name()}"
+    return str(tmp_path / "bucket") if request.param == "mounted" else remote
+
+
+def test_an_object_written_in_many_blocks_is_byte_for_byte_the_same(spark, frame, folder):
     content = "".join(f"{'店' * (number % 5)}{number}\r\n\n" for number in range(200))
-    lines = frame(archive({"deep/key": content}), LINE_ARCHIVE)
+    lines = frame(archive({"deep/key": content, "small": "x\n"}), LINE_ARCHIVE)
     shifted = lines.withColumn("line_no", lines["line_no"] - 100)
-    restore_objects(shifted, str(tmp_path / "bucket"), block_lines=16)
-    assert (tmp_path / "bucket/deep/key").read_bytes() == content.encode()
+    restore_objects(shifted, folder, block_lines=16)
+    assert storage.read_text(spark, f"{folder}/deep/key") == content
 
 
-@pytest.mark.parametrize("mounted", [True, False])
-def test_any_key_stays_in_its_folder_and_reads_back_the_same(spark, frame, tmp_path, mounted):
-    folder = str(tmp_path / "bucket") if mounted else f"viewfs://store/data/{storage.unique_name()}"
+def test_any_key_stays_in_its_folder_and_reads_back_the_same(spark, frame, folder):
     restore_objects(frame(archive({key: "x\n1\n2\n" for key in KEYS}), LINE_ARCHIVE), folder)
     expected = [(key, number, str(number)) for key in KEYS for number in (1, 2)]
     assert_rows(CsvObjects(spark, folder).table(with_origin=True), expected)

@@ -9,7 +9,6 @@ from hypothesis import strategies as st
 
 from tallydock import storage
 from tallydock.session import session_settings
-from tallydock.sources import large_csv
 from tallydock.sources.csv import (
     SMALL_OBJECT_SETTING,
     CsvObjects,
@@ -109,8 +108,7 @@ def test_any_text_is_split_as_the_standard_library_splits_it(spark, land, either
     assert_rows(records.select("object_key", "record_no", "field_count", "named.*"), expected)
 
 
-def test_small_and_large_objects_are_read_together_in_many_pages(spark, land, monkeypatch):
-    monkeypatch.setattr(large_csv, "PAGE_BYTES", 50)
+def test_small_and_large_objects_are_read_together_in_many_batches(spark, land):
     values = [f"{number}" + "\nmore" * (number % 30) for number in range(100)]
     bucket = land({"large": "x\n" + "".join(f'"{value}"\n' for value in values), "small": "x\ns\n"})
     settings = {
@@ -125,16 +123,20 @@ def test_small_and_large_objects_are_read_together_in_many_pages(spark, land, mo
         )
 
 
-@pytest.mark.parametrize(
-    ("content", "problem"),
-    [('x\n"open\n' + "line\n" * 200, "never closed"), ("\n" * 200 + "x\n1\n", "first record")],
-)
-def test_a_large_object_that_cannot_be_cut_fails_clearly(
-    spark, land, monkeypatch, content, problem
-):
-    monkeypatch.setattr(large_csv, "MAX_RECORD_LENGTH", 500)
-    with session_settings(spark, IN_SPLITS), pytest.raises(Exception, match=problem):
-        read_csv(spark, land({"a": content}), columns=["x"]).collect()
+def test_headers_and_records_may_span_any_number_of_splits(spark, land, either_way):
+    name, value = "long\n" * 100, "line\n" * 200
+    bucket = land({"late": "\n" * 900 + "x\n1\n", "tall": f'"{name}",x\n1,2\n3,"{value}'})
+    objects = CsvObjects(spark, bucket)
+    assert_rows(objects.headers(), [("late", ["x"]), ("tall", [name, "x"])])
+    assert_rows(objects.table(["x"]), [("1",), ("2",), (value,)])
+
+
+def test_every_real_object_is_read_under_its_own_key(spark, land, tmp_path, either_way):
+    keys = ["_late.csv", ".h", "_in/x 1+%41.csv", "p%2Fq"]
+    markers = {"_SUCCESS": "", "_temporary/0/part": "x\nunfinished\n"}
+    objects = CsvObjects(spark, land({**dict.fromkeys(keys, "x\n1\n"), **markers, "empty": ""}))
+    assert_rows(objects.record_counts(), [*((key, 1) for key in keys), ("empty", 0)])
+    assert_rows(load_object(spark, str(tmp_path), "bucket", "_late.csv"), [("1",)])
 
 
 def test_small_objects_need_no_shuffle_and_no_python(spark, land):
