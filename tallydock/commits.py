@@ -3,6 +3,9 @@
 Every attempt writes to a folder of its own and then creates an empty marker file of the same
 name. Readers trust only the markers. Nothing is renamed, overwritten or deleted, so this holds on
 object stores too, and a stopped attempt leaves only a folder that nobody reads.
+
+A log is listed once and then remembered. Each commit first leaves a sign under its bare number, so
+one lookup tells whether anything is new, and a stream's batch costs the same however long it runs.
 """
 
 from collections.abc import Callable
@@ -12,6 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallydock import storage
 
+_MARKERS = "_commits"
+
+
+def is_commit_folder(spark: SparkSession, folder: str) -> bool:
+    """Whether `folder` is one of the committed folders of a log."""
+    root, _, name = folder.removesuffix("/").rpartition("/")
+    return storage.exists(spark, storage.join(root, _MARKERS, name))
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -28,11 +39,15 @@ class CommitLog:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self._markers = storage.join(root, "_commits")
+        self._markers = storage.join(root, _MARKERS)
+        self._known: list[Commit] | None = None
 
     def commits(self) -> list[Commit]:
         """All commits, oldest first."""
-        return [self._named(name) for name in storage.list_names(self.spark, self._markers)]
+        if self._known is None or storage.exists(self.spark, self._sign(len(self._known) + 1)):
+            names = storage.list_names(self.spark, self._markers)
+            self._known = [self._named(name) for name in names if not name.isdigit()]
+        return list(self._known)
 
     def begin(self, label: str = "") -> Commit:
         """Name the folder for a new attempt at the next commit."""
@@ -44,7 +59,10 @@ class CommitLog:
         if len(self.commits()) + 1 != attempt.number:
             raise RuntimeError(f"another writer has committed to {self.root} in the meantime")
         name = attempt.folder.rpartition("/")[2]
+        if not storage.exists(self.spark, self._sign(attempt.number)):
+            storage.write_text(self.spark, self._sign(attempt.number))
         storage.write_text(self.spark, storage.join(self._markers, name))
+        self._known.append(attempt)
 
     def write(self, fill: Callable[[Commit], None], label: str = "") -> Commit:
         """Let `fill` write a new folder, then commit it. Work with a label is done only once."""
@@ -66,6 +84,9 @@ class CommitLog:
         folders = [storage.literal_path(commit.folder) for commit in commits]
         return self.spark.read.schema(schema).parquet(*folders)
 
+    def _sign(self, number: int) -> str:
+        return storage.join(self._markers, str(number))
+
     def _named(self, name: str) -> Commit:
         number, _, rest = name.partition("-")
         return Commit(int(number), rest.partition("-")[2], storage.join(self.root, name))

@@ -50,6 +50,16 @@ def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
     assert log.commits() == [first]
 
 
+def test_a_writer_lists_its_log_once_however_many_batches_follow(spark, tmp_path, monkeypatch):
+    listings, list_names = [], storage.list_names
+    monkeypatch.setattr(storage, "list_names", lambda *at: listings.append(at) or list_names(*at))
+    log = CommitLog(spark, str(tmp_path))
+    for batch in [*range(30), 29]:
+        log.write(lambda attempt: None, f"batch-{batch}")
+    assert len(listings) == 1
+    assert len(log.commits()) == 30 and CommitLog(spark, str(tmp_path)).commits() == log.commits()
+
+
 def test_scratch_space_lies_in_the_folder_that_the_session_names(spark):
     assert storage.scratch_folder(spark).startswith(storage.shared_root(spark))
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
