@@ -36,7 +36,7 @@ def assign_segments(
 ) -> DataFrame:
     """Add `segment_no`, from 0, by k-means on `profile`, keeping the best of several starts."""
     points = cut_lineage(profiles).withColumn("features", array_to_vector("profile"))
-    if points.isEmpty():
+    if len(points.select("profile").distinct().take(2)) < 2:
         return points.drop("features").withColumn("segment_no", F.lit(0))
     kmeans = KMeans(k=count, initSteps=count, tol=1e-7, maxIter=100, predictionCol="segment_no")
     models = [kmeans.setSeed(seed + start).fit(points) for start in range(starts)]

@@ -43,6 +43,24 @@ def merge_deliveries(stores: DataFrame, delivered: DataFrame) -> DataFrame:
     )
 
 
+def store_summary(delivered: DataFrame, reports: DataFrame, items: DataFrame) -> DataFrame:
+    """Per store code in any source: its last delivered name and area, `visits` and `item_count`.
+
+    An item belongs to the store in its string attribute `Column2`. Each source is reduced to one
+    row per store before the joins.
+    """
+    named = delivered.select("store_code", *ORIGIN, "store_name", "area")
+    by_store = items.groupBy(F.col("attributes")["Column2"]["S"].alias("store_code"))
+    return (
+        latest(named, ["store_code"], ORIGIN)
+        .drop(*ORIGIN)
+        .join(total_visits(readings(reports), "store_code"), "store_code", "full")
+        .join(by_store.agg(F.count("*").alias("item_count")), "store_code", "full")
+        .where("store_code != ''")
+        .fillna(0, ["visits", "item_count"])
+    )
+
+
 def branch_totals(master: DataFrame, reports: DataFrame) -> DataFrame:
     """Per store, its `root_code` and the `store_count` and `visits` of it and all under it."""
     own_visits = total_visits(readings(reports), "store_code")

@@ -1,10 +1,13 @@
 """Jobs on key-value tables. The exports quarantine malformed items as `skipped_items`."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallydock.analytics.items import typed_attributes
+from tallydock.functions.names import sql_names
 from tallydock.operators.items import (
     apply_puts,
+    attribute_names,
     attribute_rows,
     check_puts,
     decode_items,
@@ -18,6 +21,7 @@ from tallydock.sinks.catalog import create_table, replace_table
 from tallydock.sinks.files import write_csv, write_lines
 from tallydock.sources.catalog import read_table
 from tallydock.sources.items import HASH_KEY_PROPERTY, hash_key_of, scan_items
+from tallydock.storage import stored
 
 # The loyalty card attributes that get typed columns: attribute name, column name, type.
 CARD_ATTRIBUTES = (
@@ -28,9 +32,9 @@ CARD_ATTRIBUTES = (
 )
 
 
-def _readable_items(run: Run, rows: DataFrame) -> DataFrame:
-    """Decode the items of `rows` and let the run report those that have to be skipped."""
-    items, malformed = decode_items(rows)
+def readable_items(run: Run, rows: DataFrame) -> DataFrame:
+    """Decode the items of `rows` once, and let the run report those that have to be skipped."""
+    items, malformed = decode_items(rows, once=True)
     run.set_aside("skipped_items", malformed)
     return items
 
@@ -61,8 +65,7 @@ def decode_puts(job: Job, database: str, puts_table: str, attributes_table: str)
     """Write one row per request and attribute, with its name, tag and text, as a catalog table."""
     with job.run() as run:
         puts = read_table(job.spark, database, puts_table).select("seq", "item")
-        run.set_aside("skipped_items", decode_items(puts).refused.distinct())
-        requests = decode_items(puts.distinct()).accepted
+        requests = readable_items(run, puts.distinct())
         replace_table(attribute_rows(requests, "seq"), database, attributes_table)
 
 
@@ -72,7 +75,7 @@ def export_items(job: Job, database: str, table: str, output: str) -> None:
     `output` may be a bucket's root: other objects there are left alone.
     """
     with job.run() as run:
-        items = _readable_items(run, scan_items(job.spark, database, table))
+        items = readable_items(run, scan_items(job.spark, database, table))
         key = hash_key_of(job.spark, database, table)
         write_csv(items_to_table(items, key=key, exact_names=True), output)
 
@@ -80,7 +83,7 @@ def export_items(job: Job, database: str, table: str, output: str) -> None:
 def export_mapped_items(job: Job, database: str, table: str, output: str) -> None:
     """Export a key-value table as CSV through the four-column mapping."""
     with job.run() as run:
-        items = _readable_items(run, scan_items(job.spark, database, table))
+        items = readable_items(run, scan_items(job.spark, database, table))
         sources = items_to_table(items, [source for source, *_ in ITEM_MAPPING], exact_names=True)
         write_csv(apply_mapping(sources, ITEM_MAPPING), output)
 
@@ -88,7 +91,7 @@ def export_mapped_items(job: Job, database: str, table: str, output: str) -> Non
 def export_items_as_json(job: Job, database: str, table: str, output: str) -> DataFrame:
     """Export a key-value table as JSON lines without type tags. Returns the lines by key."""
     with job.run() as run:
-        lines = items_to_json(_readable_items(run, scan_items(job.spark, database, table)))
+        lines = stored(items_to_json(readable_items(run, scan_items(job.spark, database, table))))
         write_lines(lines.select("json_text"), output)
         return lines
 
@@ -96,5 +99,20 @@ def export_items_as_json(job: Job, database: str, table: str, output: str) -> Da
 def load_typed_items(job: Job, database: str, table: str, typed_table: str) -> None:
     """Write the card attributes of a key-value table as a catalog table with typed columns."""
     with job.run() as run:
-        items = _readable_items(run, scan_items(job.spark, database, table))
+        items = readable_items(run, scan_items(job.spark, database, table))
         replace_table(typed_attributes(items, CARD_ATTRIBUTES), database, typed_table)
+
+
+def publish_items(job: Job, database: str, table: str, flat_table: str, columns_table: str) -> None:
+    """Write a key-value table as a catalog table with a text column for every attribute.
+
+    Columns get plain lower-case names; `columns_table` tells the `attr_name` of each `column_name`.
+    """
+    with job.run() as run:
+        items = readable_items(run, scan_items(job.spark, database, table))
+        key = hash_key_of(job.spark, database, table)
+        names = attribute_names(items, key)
+        flat = items_to_table(items, names, key).toDF(*sql_names(names))
+        replace_table(flat, database, flat_table)
+        meanings = pa.table({"column_name": flat.columns, "attr_name": names})
+        replace_table(job.spark.createDataFrame(meanings).coalesce(1), database, columns_table)

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 
 from tallydock import storage
-from tallydock.analytics.stores import merge_deliveries, store_entries
+from tallydock.analytics.stores import merge_deliveries, store_entries, store_summary
+from tallydock.functions.partition_values import with_safe_keys
+from tallydock.jobs.items import readable_items
 from tallydock.operators.rows import PREVIEW_ROWS, preview
 from tallydock.operators.sampling import stratified_sample
 from tallydock.runs import Job
@@ -11,25 +13,34 @@ from tallydock.schemas import STORE_COLUMNS
 from tallydock.sinks.catalog import append_table, replace_table
 from tallydock.sources.catalog import read_table, table_exists
 from tallydock.sources.csv import ORIGIN, CsvObjects
+from tallydock.sources.items import scan_items
 
 STORE_PARTITIONS = ("area", "store_type")
 
 
-def preview_stores(job: Job, prefix: str, count: int = PREVIEW_ROWS) -> DataFrame:
+def preview_stores(
+    job: Job, prefix: str, count: int = PREVIEW_ROWS, separator: str = ","
+) -> DataFrame:
     """Print, and return, the first store records under `prefix` by object and position."""
     with job.run():
-        records = CsvObjects(job.spark, prefix).table(STORE_COLUMNS, with_origin=True)
+        records = CsvObjects(job.spark, prefix, separator).table(STORE_COLUMNS, with_origin=True)
         return preview(records.orderBy(*ORIGIN).drop(*ORIGIN), count)
 
 
 def load_stores(
-    job: Job, prefix: str, database: str, table: str, file_format: str = "parquet"
+    job: Job,
+    prefix: str,
+    database: str,
+    table: str,
+    file_format: str = "parquet",
+    separator: str = ",",
 ) -> None:
     """Append the store records, with every column they have, to a table by area and store type."""
     with job.run():
-        objects = CsvObjects(job.spark, prefix)
+        objects = CsvObjects(job.spark, prefix, separator)
         names = objects.column_names(first=STORE_COLUMNS)
-        append_table(objects.table(names), database, table, STORE_PARTITIONS, file_format)
+        records = with_safe_keys(objects.table(names), STORE_PARTITIONS)
+        append_table(records, database, table, STORE_PARTITIONS, file_format)
 
 
 def merge_stores(
@@ -54,6 +65,20 @@ def merge_stores(
         run.report(**dict(outcomes.collect()))
 
 
+def summarise_stores(
+    job: Job, prefix: str, database: str, visits_table: str, items_table: str, summary_table: str
+) -> None:
+    """Write one row per store from its delivered files, its visits and its key-value items.
+
+    Malformed items are quarantined as `skipped_items`.
+    """
+    with job.run() as run:
+        delivered = CsvObjects(job.spark, prefix).table(STORE_COLUMNS, with_origin=True)
+        reports = read_table(job.spark, database, visits_table)
+        items = readable_items(run, scan_items(job.spark, database, items_table))
+        replace_table(store_summary(delivered, reports, items), database, summary_table)
+
+
 def sample_stores(
     job: Job,
     database: str,

@@ -84,11 +84,12 @@ def merge_user_drops(
 
     The list of merged objects is kept with the table, so no job can count an object twice.
     """
+    users, without_id = user_table(job.spark, location), _without_id(job.spark, location)
 
     def merge(objects: CsvObjects, label: str) -> None:
         records = objects.table(USER_COLUMNS, with_origin=True)
-        _without_id(job.spark, location).append(records.where("id IS NULL"), label)
-        user_table(job.spark, location).upsert(current_users(records), label)
+        without_id.append(records.where("id IS NULL"), label)
+        users.upsert(current_users(records), label)
 
     with job.run():
         progress = storage.join(location, "merged_objects")

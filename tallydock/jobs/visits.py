@@ -5,7 +5,7 @@ import datetime
 from pyspark.sql import functions as F
 
 from tallydock import storage
-from tallydock.analytics import forecast, readings, segments
+from tallydock.analytics import forecast, readings, repairs, segments
 from tallydock.analytics.stores import with_store_details
 from tallydock.functions.calendar import distinct_days, local_time
 from tallydock.operators.mapping import apply_mapping
@@ -13,8 +13,8 @@ from tallydock.runs import Job, VerificationError
 from tallydock.schemas import VISIT_MAPPING
 from tallydock.sinks.catalog import replace_partitions, replace_table
 from tallydock.sinks.files import write_csv, writer_options
-from tallydock.sources.catalog import catalog_name, read_table
-from tallydock.streaming.feeds import checkpointed, file_stream
+from tallydock.sources.catalog import read_table
+from tallydock.streaming.feeds import appended_rows, file_sink
 
 
 def export_visits(job: Job, database: str, table: str, output: str) -> None:
@@ -39,9 +39,9 @@ def export_new_visits(job: Job, database: str, table: str, output: str) -> None:
     Progress is kept by data file and not by time, so late rows for old dates are not missed.
     """
     with job.run() as run:
-        appended = file_stream(job.spark).table(catalog_name(database, table))
+        appended = appended_rows(job.spark, database, table)
         rows = apply_mapping(appended, VISIT_MAPPING).withColumn("run_no", F.lit(run.number))
-        writer = checkpointed(rows, job.checkpoint("export"))
+        writer = file_sink(rows, job.checkpoint("export"), output)
         writer.start(output, "csv", **writer_options("csv", len(rows.columns))).awaitTermination()
 
 
@@ -60,6 +60,29 @@ def validate_visits(job: Job, database: str, table: str, clean_table: str) -> No
             raise VerificationError(f"{clean} clean and {invalid} invalid rows are not {total}")
 
 
+def repair_visits(
+    job: Job, database: str, table: str, stores_table: str, repaired_table: str
+) -> None:
+    """Write all reports to a new table, with codes, dates and hours in their standard form.
+
+    The changed rows are also set aside, with their `raw` values, as `repaired_reports`.
+    """
+    if repaired_table.lower() == table.lower():
+        raise ValueError("the repaired reports need a table of their own")
+    with job.run() as run:
+        reports, master = (read_table(job.spark, database, name) for name in (table, stores_table))
+        repaired = repairs.repair_reports(reports, master)
+        run.set_aside("repaired_reports", repaired.where("repaired_fields != ''"))
+        replace_table(repaired.drop("raw"), database, repaired_table)
+
+
+def fill_visit_gaps(job: Job, database: str, table: str, filled_table: str) -> None:
+    """Write the readings, with marked estimates for short counter outages, as a catalog table."""
+    with job.run():
+        reports = read_table(job.spark, database, table)
+        replace_table(repairs.fill_gaps(reports), database, filled_table)
+
+
 def apply_corrections(job: Job, database: str, table: str, readings_table: str) -> None:
     """Write the one current reading per counter and hour as a catalog table."""
     with job.run():

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from tallydock.storage import cut_lineage
+
 BROADCAST_ROWS = 1_000_000
 
 
@@ -18,3 +20,9 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "l
 def broadcast_if_small(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Mark a stored table of short rows for broadcast, unless it has more than `max_rows`."""
     return table.hint("broadcast") if table.count() <= max_rows else table
+
+
+def matching(history: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows of `history` whose `keys` occur in `batch`; a moderate batch shuffles no others."""
+    wanted = broadcast_if_small(cut_lineage(batch.select(*keys).distinct()))
+    return history.join(wanted, keys, "left_semi")

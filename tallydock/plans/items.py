@@ -14,6 +14,7 @@ from tallydock.schemas import HASH_KEY, ITEM_MAPPING
 from tallydock.sources.csv import CsvObjects
 from tallydock.sources.files import read_csv_export
 from tallydock.sources.items import scan_items
+from tallydock.storage import literal_path
 
 _MAPPED_NAMES = [source for source, *_ in ITEM_MAPPING]
 _MAPPED_TEXTS = ", ".join(f"{sql.attribute(name)} AS {name}" for name in _MAPPED_NAMES[1:])
@@ -80,8 +81,36 @@ def exported_mapped_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def untagged_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the table as plain JSON lines, without type tags and with nesting kept."""
     box = Sandbox(spark, data_dir)
-    table = box.register("kv_items")
-    return jobs.export_items_as_json(box.job("export"), box.database, table, box.path("json"))
+    table, output = box.register("kv_items"), box.path("json")
+    keyed = jobs.export_items_as_json(box.job("export"), box.database, table, output)
+    written = spark.read.text(literal_path(output), lineSep="\n").toDF("json_text")
+    return written.distinct().join(keyed, "json_text").select(HASH_KEY, "json_text")
+
+
+PUBLISHED_CELLS_SQL = f"""
+WITH cells AS (
+    SELECT item_id AS Id, attr_name, attr_value FROM {_ITEM_ATTRIBUTES} WHERE attr_name <> 'Id'
+    UNION ALL SELECT item_id, 'Id', item_id FROM {_ITEMS}),
+bases AS (
+    SELECT DISTINCT attr_name,
+        lower(trim(regexp_replace(attr_name, '[^A-Za-z0-9]+', '_', 'g'), '_')) AS runs,
+        if(regexp_matches(runs, '^[a-z]'), runs, rtrim('attr_' || runs, '_')) AS base
+    FROM cells),
+ranked AS (
+    SELECT *, rank() OVER (PARTITION BY base ORDER BY attr_name <> 'Id', attr_name) AS place
+    FROM bases)
+SELECT Id, if(place = 1, base, base || '__' || place) AS column_name, attr_name, attr_value
+FROM cells JOIN ranked USING (attr_name) WHERE attr_value IS NOT NULL"""
+
+
+def published_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the table in the catalog with a column per attribute, and return the filled cells."""
+    box = Sandbox(spark, data_dir)
+    jobs.publish_items(box.job("publish"), box.database, box.register("kv_items"), "flat", "names")
+    flat = box.table("flat")
+    cells = flat.withColumn("_key", F.col("id")).unpivot("_key", None, "column_name", "attr_value")
+    named = cells.dropna(subset="attr_value").join(box.table("names"), "column_name")
+    return named.select(F.col("_key").alias(HASH_KEY), "column_name", "attr_name", "attr_value")
 
 
 ITEM_LEAVES_SQL = f"""

@@ -1,14 +1,11 @@
 """The streaming jobs, each run on a replay of a raw table until the stream is drained."""
 
-from concurrent.futures import wait
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tallydock.operators.mapping import target_schema
 from tallydock.plans import shared_sql as sql
 from tallydock.plans.sandbox import Sandbox
 from tallydock.schemas import HASH_KEY, VISIT_MAPPING
-from tallydock.session import SideBySide
 from tallydock.sources.files import read_csv_export
 from tallydock.streaming import items, users, visits
 
@@ -86,24 +83,5 @@ def mirrored_items(spark: SparkSession, data_dir: str) -> DataFrame:
     box = Sandbox(spark, data_dir)
     feed, snapshot = box.feed("kv_puts"), box.register("kv_items")
     items.stream_puts(box.job("mirror"), feed, box.database, snapshot, box.path("mirror"))
-    return _mirror_rows(spark, box.path("mirror"))
-
-
-def live_export(spark: SparkSession, data_dir: str, bytes_per_second: int = 1 << 30) -> DataFrame:
-    """Export the key-value mirror again and again while puts arrive, and once more at their end."""
-    box = Sandbox(spark, data_dir)
-    feed, snapshot = box.feed("kv_puts"), box.register("kv_items")
-    mirror, copy = box.path("mirror"), box.path("export")
-    with SideBySide(spark) as pool:
-        job = box.job("mirror")
-        puts = pool.submit(items.stream_puts, job, feed, box.database, snapshot, mirror)
-        drained = False
-        while not drained:
-            drained = bool(wait([puts], timeout=2).done)
-            items.export_live_items(box.job("export"), mirror, copy, bytes_per_second)
-        puts.result()
-    return _mirror_rows(spark, copy)
-
-
-def _mirror_rows(spark: SparkSession, location: str) -> DataFrame:
-    return items.item_mirror(spark, location).read().withColumnRenamed("item_id", HASH_KEY)
+    mirror = items.item_mirror(spark, box.path("mirror"))
+    return mirror.read().withColumnRenamed("item_id", HASH_KEY)

@@ -36,6 +36,57 @@ def invalid_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.quarantine("invalid_reports")
 
 
+REPAIRED_REPORTS_SQL = f"""
+WITH parts AS (
+    SELECT *, trim(store_code, ' ') AS code, trim(visit_date, ' ') AS day,
+        nullif(regexp_extract(visit_hour, '^ *([01]?[0-9]|2[0-3])(:00)? *$', 1), '') AS hour,
+        CASE WHEN regexp_full_match(day, '[0-9]{{8}}') THEN [day[1:4], day[5:6], day[7:8]]
+            WHEN regexp_full_match(day, '[0-9]{{4}}((-[0-9]{{1,2}}){{2}}|(/[0-9]{{1,2}}){{2}})')
+            THEN regexp_split_to_array(day, '[-/]') END AS ymd,
+        ymd[1] || '-' || lpad(ymd[2], 2, '0') || '-' || lpad(ymd[3], 2, '0') AS standard
+    FROM visit_counts),
+known AS (SELECT store_code FROM store_master WHERE store_code IS NOT NULL),
+mended AS (
+    SELECT *, coalesce(lpad(hour, 2, '0'), visit_hour) AS new_hour,
+        if({sql.real_date("standard")} IS NULL, visit_date, standard) AS new_date,
+        if(regexp_full_match(code, '[0-9]{{1,7}}') AND lpad(code, 7, '0') IN (FROM known)
+            AND store_code NOT IN (FROM known), lpad(code, 7, '0'), store_code) AS new_code
+    FROM parts)
+SELECT new_date AS visit_date, week_name, new_hour AS visit_hour, visit_count,
+    new_code AS store_code, counter_id, received_at,
+    concat_ws(',', if(new_code <> mended.store_code, 'store_code', NULL),
+        if(new_date <> mended.visit_date, 'visit_date', NULL),
+        if(new_hour <> mended.visit_hour, 'visit_hour', NULL)) AS repaired_fields
+FROM mended"""
+
+
+def repaired_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring codes, dates and hours that are only spelt differently into their standard form."""
+    box = Sandbox(spark, data_dir)
+    tables = box.register("visit_counts"), box.register("store_master")
+    visits.repair_visits(box.job("repair"), box.database, *tables, "repaired")
+    return box.table("repaired")
+
+
+FILLED_READINGS_SQL = f"""
+SELECT store_code, counter_id, visit_day + step::INT AS visit_day, hour_no,
+    visit_count + if(step = 0, 0, rise::DOUBLE * step / days) AS visits, step > 0 AS is_filled
+FROM (
+    SELECT *, unnest(range(if(days <= 7, days, 1))) AS step
+    FROM (
+        SELECT *, lead(visit_day) OVER series - visit_day AS days,
+            lead(visit_count) OVER series - visit_count AS rise
+        FROM {sql.READINGS}
+        WINDOW series AS (PARTITION BY store_code, counter_id, hour_no ORDER BY visit_day)))"""
+
+
+def filled_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bridge counter outages of up to a week with marked estimates."""
+    box = Sandbox(spark, data_dir)
+    visits.fill_visit_gaps(box.job("fill"), box.database, box.register("visit_counts"), "filled")
+    return box.table("filled")
+
+
 CORRECTED_READINGS_SQL = f"""
 SELECT store_code, counter_id, visit_day, hour_no, visit_count, received_at, version_count
 FROM {sql.READINGS} NATURAL JOIN (

@@ -73,6 +73,7 @@ class Job:
     def __init__(self, spark: SparkSession, name: str, state_dir: str | None = None):
         self.spark = spark
         self.name = _checked_name(name, "job name")
+        self._is_lasting = bool(state_dir or spark.conf.get(storage.CHECKPOINT_SETTING, None))
         state_dir = state_dir or storage.join(storage.shared_root(spark), "tallydock-jobs")
         self._folder = storage.join(state_dir, name)
         self._runs = CommitLog(spark, storage.join(self._folder, "runs"))
@@ -96,6 +97,11 @@ class Job:
 
     def checkpoint(self, step: str) -> str:
         """The folder in which the labelled step keeps its progress between runs."""
+        if not self._is_lasting:
+            raise RuntimeError(
+                f"{self.name} must keep its progress beyond this process: "
+                f"give it a state folder or set {storage.CHECKPOINT_SETTING}"
+            )
         return storage.join(self._folder, "steps", _checked_name(step, "step label"))
 
     def reports(self) -> list[dict]:

@@ -7,6 +7,7 @@ stopped job leaves the earlier data in force, and earlier folders stay until ret
 
 import logging
 from collections.abc import Mapping, Sequence
+from os.path import commonprefix
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,14 +17,13 @@ from pyspark.sql.types import StructType
 from tallydock import storage
 from tallydock.commits import Commit, CommitLog
 from tallydock.functions.names import column, quoted
+from tallydock.functions.partition_values import NULL_PARTITION
 from tallydock.session import session_settings
 from tallydock.sinks.files import file_writer, writer_options
 from tallydock.sources.catalog import catalog_name, table_details, table_exists
 
 logger = logging.getLogger(__name__)
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
 
 def create_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     """Create the database if it is absent."""
@@ -67,6 +67,28 @@ def create_table(
         spark.catalog.recoverPartitions(name)
 
 
+def register_files(
+    spark: SparkSession,
+    database: str,
+    table: str,
+    schema: StructType,
+    paths: Sequence[str],
+    file_format: str,
+    options: Mapping[str, str],
+) -> None:
+    """Make the files at the qualified `paths`, where they lie, the content of a read-only table."""
+    name, folder = catalog_name(database, table), commonprefix(paths).rpartition("/")[0]
+    # Hadoop takes off one level of escapes when it expands the braces, and one when it matches.
+    escaped = (storage.literal_path(path[len(folder) :]) for path in paths)
+    choices = (storage.literal_path(path).replace(",", "\\,") for path in escaped)
+    location = _literal(f"{storage.literal_path(folder)}{{{','.join(choices)}}}")
+    if table_exists(spark, database, table):
+        _run(spark, f"ALTER TABLE {name} SET LOCATION {location}")
+    else:
+        layout = f"({schema.toDDL()}) USING {file_format} OPTIONS ({_pairs(options)})"
+        _run(spark, f"CREATE TABLE {name} {layout} LOCATION {location}")
+
+
 def append_table(
     rows: DataFrame,
     database: str,
@@ -150,7 +172,7 @@ def _point_partitions(spark: SparkSession, name: str, key: str, commits: list[Co
     additions = []
     for partition, folder in folders.items():
         value = unquote(partition.partition("=")[2])
-        spec = _partition(key, None if value == _NULL_PARTITION else value)
+        spec = _partition(key, None if value == NULL_PARTITION else value)
         if partition in known:
             _run(spark, f"ALTER TABLE {name} {spec} SET LOCATION {_literal(folder)}")
         else:

@@ -1,7 +1,8 @@
 """A stored table with one row per key that takes upserts at the cost of the batch."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,16 +36,10 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
         """Merge in `rows`, which have one row per key. A label is applied only once."""
-        self.upsert_parts([rows], label)
-
-    def upsert_parts(self, parts: Iterable[DataFrame], label: str = "") -> None:
-        """`upsert` in several writes that become visible together."""
-        schema = StructType.fromDDL(self.schema)
+        conformed = rows.to(StructType.fromDDL(self.schema))
 
         def fill(attempt: Commit) -> None:
-            for rows in parts:
-                numbered = rows.to(schema).withColumn(_COMMIT_NO, F.lit(attempt.number))
-                numbered.write.parquet(attempt.folder, mode="append")
+            conformed.withColumn(_COMMIT_NO, F.lit(attempt.number)).write.parquet(attempt.folder)
 
         self._log.write(fill, label)
         folders = self.folders()
@@ -61,10 +56,6 @@ class KeyedTable:
         if len(folders) > 1:
             self._merge(folders)
 
-    def upserts(self) -> list[Commit]:
-        """The commit of every upsert so far."""
-        return [c for c in self._log.commits() if not c.label.startswith(_MERGED_FROM)]
-
     def folders(self) -> list[Commit]:
         """The commits that make up the table now; retention may remove the others' folders."""
         current: list[Commit] = []
@@ -75,7 +66,7 @@ class KeyedTable:
             current.append(commit)
         return current
 
-    @property
+    @cached_property
     def _log(self) -> CommitLog:
         return CommitLog(self.spark, self.location)
 

@@ -8,6 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallydock.functions.names import quoted
+from tallydock.functions.partition_values import with_exact_keys
 
 # All threads of a session share its current database.
 _CURRENT_DATABASE = threading.Lock()
@@ -35,7 +36,7 @@ def read_table(
     spark: SparkSession, database: str, table: str, where: Column | str | None = None
 ) -> DataFrame:
     """Read a table. With `where` on partition keys, other partitions are not even listed."""
-    rows = spark.table(catalog_name(database, table))
+    rows = with_exact_keys(spark.table(catalog_name(database, table)))
     return rows if where is None else rows.where(where)
 
 

@@ -41,8 +41,10 @@ def read_partitions(
     spark: SparkSession, path: str, schema: StructType, key: str, days: Sequence[datetime.date]
 ) -> DataFrame:
     """Read some days of a Parquet data set partitioned by the date `key`, listing no others."""
-    folders = [storage.literal_path(storage.join(path, f"{key}={day}")) for day in days]
-    return spark.read.schema(schema).option("basePath", path).parquet(*folders)
+    folders = [storage.join(path, f"{key}={day}") for day in days]
+    present = [storage.literal_path(folder) for folder in folders if storage.exists(spark, folder)]
+    reader = spark.read.schema(schema)
+    return (reader.option("basePath", path) if present else reader).parquet(*present)
 
 
 def _as_struct(schema: StructType | str) -> StructType:

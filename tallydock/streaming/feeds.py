@@ -4,13 +4,17 @@ import json
 import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from tallydock import storage
+from tallydock.commits import is_commit_folder
 from tallydock.session import session_settings
+from tallydock.sources.catalog import catalog_name, table_details
 from tallydock.sources.csv import CsvObjects
+from tallydock.sources.listing import overlooked_objects
 
 _LOOKUP_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _LISTING = "path string, modificationTime timestamp, length long, content binary"
@@ -63,6 +67,41 @@ def checkpointed(stream: DataFrame, checkpoint: str, every: str | None = None) -
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
 
 
+def file_sink(
+    stream: DataFrame, checkpoint: str, output: str, every: str | None = None
+) -> DataStreamWriter:
+    """`checkpointed`, for a writer that is to be started on the folder `output`.
+
+    Such a folder keeps its own log of batches and silently skips any number that it has seen. So
+    progress that does not belong to the folder is an error.
+    """
+
+    def last_batch(*folder: str) -> int:
+        names = storage.list_names(stream.sparkSession, storage.join(*folder))
+        numbers = (name.removesuffix(".compact") for name in names)
+        return max((int(number) for number in numbers if number.isdigit()), default=-1)
+
+    written = last_batch(output, "_spark_metadata")
+    if not last_batch(checkpoint, "commits") <= written <= last_batch(checkpoint, "offsets"):
+        raise RuntimeError(f"the progress in {checkpoint} does not belong to the output {output}")
+    return checkpointed(stream, checkpoint, every)
+
+
+def appended_rows(spark: SparkSession, database: str, table: str) -> DataFrame:
+    """A catalog table that only grows, as a stream of the files in its folder.
+
+    A table whose data is replaced, and so lies in other folders, is an error: the stream would miss
+    its rows or take them twice.
+    """
+    name = catalog_name(database, table)
+    location = table_details(spark, name)["location"]
+    uris = [storage.join(location, ""), *spark.table(name).inputFiles()]
+    folder, *files = (unquote(urlsplit(uri).path) for uri in uris)
+    if is_commit_folder(spark, unquote(location)) or not all(f.startswith(folder) for f in files):
+        raise ValueError(f"{name} is replaced, not appended to, so its new rows cannot be told")
+    return file_stream(spark).table(name)
+
+
 def await_all(*starts: Callable[[], StreamingQuery]) -> None:
     """Start streams side by side and wait for them. If one fails, the others are stopped."""
     queries = []
@@ -113,18 +152,24 @@ def for_new_objects(
     checkpoint: str,
     handle: Callable[[CsvObjects, str], None],
     objects_per_batch: int = OBJECTS_PER_BATCH,
+    separator: str = ",",
+    header: bool = True,
 ) -> None:
     """Give `handle` the CSV objects under `prefix` that `checkpoint` has not seen, with a label.
 
     Only the listing is streamed, so objects that were handled before are not opened again. An
-    object counts as seen by its path; new data needs a new key.
+    object counts as seen by its path; new data needs a new key. Spark's listing leaves out names
+    that start with `_` or `.`, so such an object is an error.
     """
+    if hidden := overlooked_objects(spark, [prefix]).hidden:
+        raise ValueError(f"rename {hidden[0]}: it cannot be loaded incrementally under that name")
     reader = file_stream(spark, objects_per_batch).option("recursiveFileLookup", True)
     listing = reader.load(storage.literal_path(prefix), "binaryFile", _LISTING).select("path")
 
     def open_objects(batch: DataFrame, label: str) -> None:
         if paths := [row["path"] for row in batch.collect()]:
-            handle(CsvObjects(batch.sparkSession, paths, root=prefix), label)
+            found = CsvObjects(batch.sparkSession, paths, separator, header, prefix, listed=True)
+            handle(found, label)
 
     # Spark would start a task of its own for every path that it looks up.
     settings = {_LOOKUP_TASKS: str(4 * spark.sparkContext.defaultParallelism)}

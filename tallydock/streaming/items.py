@@ -1,14 +1,12 @@
-"""A copy of a key-value table that follows its put requests, and its export while they arrive."""
-
-from collections.abc import Iterator
-from time import monotonic, sleep
+"""A copy of a key-value table that follows its put requests."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydock import storage
-from tallydock.commits import Commit, CommitLog
+from tallydock.commits import CommitLog
 from tallydock.operators.items import check_puts
+from tallydock.operators.joins import matching
 from tallydock.operators.latest import latest
 from tallydock.runs import Job
 from tallydock.schemas import KV_ITEMS, KV_PUTS
@@ -34,7 +32,7 @@ def stream_puts(job: Job, feed: Feed, database: str, snapshot_table: str, locati
     """Start a mirror from a snapshot and upsert each batch of put requests into it.
 
     The highest `seq` wins in whatever order requests arrive. To count a request that is logged
-    again only once, the numbers seen are kept in a table, of which a batch reads its own range.
+    again only once, the numbers seen are kept in a table, from which a batch picks its own.
     """
     mirror, refusals = item_mirror(job.spark, location), _refusals(job.spark, location)
     seen = KeyedTable(job.spark, storage.join(location, "seen"), "seq bigint", ["seq"])
@@ -42,7 +40,8 @@ def stream_puts(job: Job, feed: Feed, database: str, snapshot_table: str, locati
 
     def apply_batch(batch: DataFrame, label: str) -> None:
         in_range = F.col("seq").between(*batch.select(F.min("seq"), F.max("seq")).first())
-        unseen = batch.distinct().join(seen.read().where(in_range), "seq", "left_anti")
+        known = matching(seen.read().where(in_range), batch, ["seq"])
+        unseen = batch.distinct().join(known, "seq", "left_anti")
         requests = storage.cut_lineage(unseen)
         valid, refused = check_puts(requests, key)
         mirror.upsert(latest(valid, ["item_id"], ["seq"], {"put_count": F.count("*")}), label)
@@ -57,49 +56,5 @@ def stream_puts(job: Job, feed: Feed, database: str, snapshot_table: str, locati
         for_each_batch(puts, job.checkpoint("puts"), apply_batch, feed.every)
 
 
-def export_live_items(
-    job: Job, location: str, output: str, bytes_per_second: int, burst_seconds: int = 60
-) -> None:
-    """Copy a running mirror to `output` within a read budget, without holding up its puts.
-
-    The mirror's folders are copied in order, each in waves of files that many tasks read at once.
-    After a wave the export waits until its bytes are paid for. Then it catches up with the upserts
-    that came meanwhile. At every moment `output` is a mirror equal to an earlier state of the
-    source, and a later run goes on from there, so upserts must be retained until it has.
-    """
-    source, copy = item_mirror(job.spark, location), item_mirror(job.spark, output)
-
-    def paced_rows(commit: Commit) -> Iterator[DataFrame]:
-        for files, size in _waves(job.spark, commit.folder, bytes_per_second * burst_seconds):
-            paid_at = monotonic() + size / bytes_per_second
-            yield job.spark.read.schema(_MIRROR).parquet(*map(storage.literal_path, files))
-            sleep(max(0.0, paid_at - monotonic()))
-
-    def copied_until() -> int:
-        return max((int(upsert.label) for upsert in copy.upserts()), default=0)
-
-    with job.run() as run:
-        for _ in ("bulk", "catch-up"):
-            done = copied_until()
-            for commit in source.upserts() if done else source.folders():
-                if commit.number > done:
-                    copy.upsert_parts(paced_rows(commit), str(commit.number))
-        run.report(as_of_commit=copied_until())
-
-
-def _waves(spark: SparkSession, folder: str, wave_bytes: int) -> Iterator[tuple[list[str], int]]:
-    files, total = [], 0
-    for name in storage.list_names(spark, folder):
-        if name.endswith(".parquet"):
-            path = storage.join(folder, name)
-            size = storage.size_of(spark, path)
-            if files and total + size > wave_bytes:
-                yield files, total
-                files, total = [], 0
-            files.append(path)
-            total += size
-    yield files, total
-
-
 def _refusals(spark: SparkSession, location: str) -> CommitLog:
     return CommitLog(spark, storage.join(location, "refused"))

@@ -1,11 +1,13 @@
 """The stream of user records that arrive as JSON lines."""
 
+from urllib.parse import unquote
+
 from tallydock.operators.rows import json_to_rows
 from tallydock.runs import Job
 from tallydock.schemas import USER_COLUMNS, USER_JSON
 from tallydock.sinks.catalog import create_table
-from tallydock.sources.catalog import catalog_name, table_exists
-from tallydock.streaming.feeds import Feed, await_all, checkpointed
+from tallydock.sources.catalog import catalog_name, table_details, table_exists
+from tallydock.streaming.feeds import Feed, await_all, file_sink
 
 
 def stream_json_to_catalog(
@@ -22,8 +24,9 @@ def stream_json_to_catalog(
         unreadable = lines.where("NOT is_good").select("line_id", "line_text")
         if not table_exists(spark, database, table):
             create_table(spark, database, table, users.schema)
-        to_table = checkpointed(users, job.checkpoint("users"), feed.every)
-        to_quarantine = checkpointed(unreadable, job.checkpoint("quarantine"), feed.every)
+        folder = unquote(table_details(spark, name)["location"])
+        to_table = file_sink(users, job.checkpoint("users"), folder, feed.every)
+        to_quarantine = file_sink(unreadable, job.checkpoint("quarantine"), quarantine, feed.every)
         await_all(
             lambda: to_table.toTable(name, "parquet"),
             lambda: to_quarantine.start(quarantine, "parquet"),

@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydock import storage
-from tallydock.analytics.readings import STORE_DAY, is_valid, newest_readings, valid_reports
+from tallydock.analytics.readings import COUNTER_HOUR, NEWEST, STORE_DAY, is_valid, valid_reports
 from tallydock.analytics.stores import with_store_details
 from tallydock.functions.calendar import distinct_days
+from tallydock.operators.joins import matching
 from tallydock.operators.mapping import apply_mapping
 from tallydock.operators.reconcile import new_rows
 from tallydock.runs import Job
@@ -22,7 +23,7 @@ from tallydock.sinks.files import write_files, writer_options
 from tallydock.sinks.keyed import KeyedTable
 from tallydock.sources.catalog import catalog_name, read_table, table_exists
 from tallydock.sources.files import read_partitions
-from tallydock.streaming.feeds import Feed, checkpointed, for_each_batch
+from tallydock.streaming.feeds import Feed, file_sink, for_each_batch
 
 LATE_AFTER_SECONDS = 86_400
 
@@ -34,7 +35,7 @@ def stream_to_csv(job: Job, feed: Feed, output: str) -> None:
     """
     with job.run():
         mapped = apply_mapping(feed.read(job.spark, VISIT_COUNTS), VISIT_MAPPING)
-        writer = checkpointed(mapped, job.checkpoint("export"), feed.every)
+        writer = file_sink(mapped, job.checkpoint("export"), output, feed.every)
         writer.start(output, "csv", **writer_options("csv", len(VISIT_MAPPING))).awaitTermination()
 
 
@@ -51,7 +52,8 @@ def stream_distinct(job: Job, feed: Feed, database: str, table: str) -> None:
         # A stopped attempt may have written files without entering their partition.
         add_partitions(batch.sparkSession, database, table, "received_day", days)
         seen = read_table(batch.sparkSession, database, table, F.col("received_day").isin(days))
-        append_table(new_rows(arrived, seen), database, table, ["received_day"])
+        same_time = matching(seen, arrived, ["received_at"])
+        append_table(new_rows(arrived, same_time), database, table, ["received_day"])
 
     with job.run():
         if not table_exists(job.spark, database, table):
@@ -65,7 +67,8 @@ def stream_distinct(job: Job, feed: Feed, database: str, table: str) -> None:
 def daily_totals_table(spark: SparkSession, location: str) -> KeyedTable:
     """The table that `stream_daily_totals` keeps."""
     schema = "store_code string, visit_day date, area string, visits bigint, reading_count bigint"
-    return KeyedTable(spark, storage.join(location, "totals"), schema, STORE_DAY)
+    folder = storage.join(location, "totals")
+    return KeyedTable(spark, folder, schema, STORE_DAY, sums=["visits", "reading_count"])
 
 
 def stream_daily_totals(
@@ -73,24 +76,22 @@ def stream_daily_totals(
 ) -> None:
     """Keep each store's daily visits current; a correction replaces the count it corrects.
 
-    A batch's readings are logged by day. It then recomputes the store days that it touches from
-    that log. Logging a batch twice does no harm, since only the newest report of an hour counts.
+    A batch looks up the earlier readings of just its own counters and hours in a log kept by day,
+    and adds the differences to the totals. Only then is it logged itself, so a repeated batch finds
+    its differences applied, and logging it twice does no harm.
     """
     totals = daily_totals_table(job.spark, location)
     log = storage.join(location, "reports")
 
     def update_totals(batch: DataFrame, label: str) -> None:
-        spark, arrived = batch.sparkSession, valid_reports(batch)
-        touched = storage.cut_lineage(arrived.select(*STORE_DAY).distinct())
-        write_files(newest_readings(arrived), log, "parquet", ["visit_day"])
-        days = distinct_days(touched.select("visit_day"))
+        spark = batch.sparkSession
+        arrived = storage.cut_lineage(valid_reports(batch).select(*COUNTER_HOUR, *NEWEST))
+        days = distinct_days(arrived.select("visit_day"))
         logged = read_partitions(spark, log, arrived.schema, "visit_day", days)
-        current = newest_readings(logged.join(touched, STORE_DAY, "left_semi"))
-        fresh = current.groupBy(*STORE_DAY).agg(
-            F.sum("visit_count").alias("visits"), F.count("*").alias("reading_count")
-        )
+        changes = _daily_changes(matching(logged, arrived, COUNTER_HOUR), arrived)
         master = read_table(spark, database, stores_table)
-        totals.upsert(with_store_details(fresh, master, "area"), label)
+        totals.upsert(with_store_details(changes, master, "area"), label)
+        write_files(arrived, log, "parquet", ["visit_day"])
 
     with job.run():
         reports = feed.read(job.spark, VISIT_COUNTS)
@@ -98,6 +99,19 @@ def stream_daily_totals(
         for_each_batch(reports, progress, update_totals, feed.every, settings=SPLIT_HOT_KEYS)
 
 
+def _daily_changes(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
+    """By how much the arrived reports change each store day's `visits` and `reading_count`."""
+    version = F.struct(*NEWEST)
+    both = arrived.unionByName(earlier.withColumn("old", version), allowMissingColumns=True)
+    by_hour = both.groupBy(*COUNTER_HOUR).agg(
+        F.max(version)["visit_count"].alias("now"), F.max("old")["visit_count"].alias("before")
+    )
+    return by_hour.groupBy(*STORE_DAY).agg(
+        F.expr("sum(now - coalesce(before, 0)) AS visits"),
+        F.expr("count_if(before IS NULL) AS reading_count"),
+    )
+
+
 def lateness_table(spark: SparkSession, location: str) -> KeyedTable:
     """The table that `stream_lateness` keeps."""
     counts = "row_count bigint, invalid_count bigint, late_count bigint, max_delay_s bigint"

@@ -12,7 +12,7 @@ from tallydock.jobs import items, landing, recounts, stores, users, visits
 from tallydock.operators.mapping import apply_mapping
 from tallydock.runs import Job, VerificationError
 from tallydock.schemas import TABLES, VISIT_MAPPING
-from tallydock.sinks.catalog import append_table
+from tallydock.sinks.catalog import append_table, replace_partitions, replace_table
 from tallydock.sinks.files import write_csv
 from tallydock.sources.catalog import read_table
 from tallydock.sources.csv import read_csv
@@ -68,6 +68,33 @@ def test_incremental_export_takes_late_rows_once_across_a_stop(
     assert job.last_report() == {"run_no": 3}
 
 
+def test_incremental_export_refuses_progress_that_would_lose_rows(
+    spark, job, database, fill, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("tallydock.storage.CHECKPOINT_SETTING", "spark.tallydock.never.set")
+
+    def export(named):
+        visits.export_new_visits(named, database, fill("visit_counts"), str(tmp_path / "out"))
+
+    with pytest.raises(RuntimeError, match="beyond this process"):
+        export(Job(spark, "without-state"))
+    export(job)
+    fresh = Job(spark, job.name, str(tmp_path / "other state"))
+    with pytest.raises(RuntimeError, match="does not belong"):
+        export(fresh)
+    assert fresh.reports() == []
+
+
+def test_incremental_export_refuses_tables_that_are_replaced(job, frame, database, tmp_path):
+    rows = frame([report("A", 1, "2024-02-14", "09", 1)], TABLES["visit_counts"])
+    replace_partitions(rows, database, "by_day", "visit_date")
+    replace_table(rows, database, "whole")
+    for table in ("by_day", "whole"):
+        with pytest.raises(ValueError, match="is replaced"):
+            visits.export_new_visits(job, database, table, str(tmp_path / "out"))
+    assert job.reports() == []
+
+
 @pytest.mark.parametrize("after", [False, True], ids=["before the append", "after the append"])
 def test_incremental_load_survives_a_stop_and_reads_no_object_twice(
     spark, job, land, tmp_path, after
@@ -241,3 +268,37 @@ def test_item_exports_report_what_they_skip(job, database, fill, tmp_path, expor
     export(job, database, fill("kv_items"), str(tmp_path / "out"))
     assert job.last_report()["skipped_items"] == 2
     assert_rows(job.quarantine("skipped_items").select("item_id"), [("cut",), ("untagged",)])
+
+
+def test_json_export_writes_one_line_per_item(spark, job, database, fill, tmp_path):
+    table = fill("kv_items", [("a", item("a")), ("b", item("a"))])
+    items.export_items_as_json(job, database, table, str(tmp_path / "out"))
+    assert_rows(spark.read.text(str(tmp_path / "out")), [('{"Id":"a"}',)] * 2)
+
+
+def test_areas_that_no_folder_name_can_hold_come_back_exactly(spark, job, database, land):
+    areas = ["north", "北" * 100, "/" * 90, "__HIVE_DEFAULT_PARTITION__"]
+    stores.load_stores(job, land({"a": "\n".join(["area", *areas])}), database, "stores")
+    assert_rows(read_table(spark, database, "stores").select("area"), zip(areas))
+
+
+def test_repairs_keep_the_raw_values_and_are_final(spark, job, database, fill):
+    master = fill("store_master", [(1, "0000007"), (2, "0000008"), (3, "8")])
+    reports = [report(" 7", 1, "2024/3/2 ", "9:00", 1), report("8", 1, "2024/03-02", "24", 1)]
+    visits.repair_visits(job, database, fill("visit_counts", reports), master, "once")
+    changed = job.quarantine("repaired_reports")
+    expected = [("0000007", "2024-03-02", "09", " 7", "2024/3/2 ", "9:00")]
+    assert_rows(changed.select("store_code", "visit_date", "visit_hour", "raw.*"), expected)
+    visits.repair_visits(job, database, "once", master, "twice")
+    assert_rows(read_table(spark, database, "twice").select("repaired_fields"), [("",)] * 2)
+
+
+def test_the_backtest_reports_its_errors_and_segments_their_profiles(spark, job, database, fill):
+    days = [f"2024-02-{day:02}" for day in range(1, 29)]
+    hours = {"09": 10, "10": 30, "11": 20, "12": 40}
+    rows = [report("A", 1, day, hour, count) for day in days for hour, count in hours.items()]
+    visits.backtest_forecast(job, database, fill("visit_counts", rows), "test", date(2024, 2, 22))
+    assert job.last_report()["model_error"] < 0.01 < job.last_report()["baseline_error"]
+    visits.segment_stores(job, database, "visit_counts", "segments", "profiles")
+    busy = read_table(spark, database, "profiles").where("mean_share > 0")
+    assert_rows(busy, [(0, int(hour), 1, count / 100) for hour, count in hours.items()])

@@ -26,7 +26,7 @@ def test_the_highest_order_wins_whole_and_ties_go_to_the_later_upsert(table, fra
 def test_a_label_is_applied_once_and_a_failed_upsert_not_at_all(table, frame):
     rows = frame([("a", "x", 1, 1)], SCHEMA)
     with pytest.raises(Exception, match="stop"):
-        table.upsert_parts([rows, rows.withColumn("value", F.raise_error("stop"))], "batch-1")
+        table.upsert(rows.union(rows.withColumn("value", F.raise_error("stop"))), "batch-1")
     assert_rows(table.read(), [])
     for _ in range(2):
         table.upsert(rows, "batch-1")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallydock.operators.components import connected_components
 from tallydock.operators.hierarchy import roll_up
-from tallydock.operators.joins import broadcast_if_small, lookup
+from tallydock.operators.joins import broadcast_if_small, lookup, matching
 from tallydock.operators.ordered import versions, with_previous, with_range_block, with_rank
 from tallydock.operators.sampling import stratified_sample
 from tallydock.session import session_settings
@@ -136,3 +136,9 @@ def test_only_small_tables_are_marked_for_broadcast(spark):
         for size in (10, 11):
             joined = spark.range(99).join(broadcast_if_small(spark.range(size), 10), "id")
             assert ("BroadcastHashJoin" in physical_plan(joined)) == (size == 10)
+
+
+def test_a_batch_picks_its_rows_from_the_history_without_shuffling_it(spark):
+    picked = matching(spark.range(1000), spark.range(998, 1005), ["id"])
+    assert "hashpartitioning" not in physical_plan(picked)
+    assert_rows(picked, [(998,), (999,)])

@@ -127,32 +127,3 @@ def test_puts_count_once_and_the_highest_wins(spark, put, tmp_path):
         items.item_mirror(spark, mirror).read(), [("k", new, 5, 2), ("idle", "{}", None, 0)]
     )
     assert_rows(items.refused_puts(spark, mirror), [(6, None, None, "not_object")])
-
-
-def test_live_export_keeps_to_its_budget_and_catches_up(spark, job, frame, tmp_path, monkeypatch):
-    mirror = items.item_mirror(spark, str(tmp_path / "mirror"))
-    mirror.upsert(frame([(str(key), "{}", None, 0) for key in range(8)], mirror.schema))
-    waits = []
-
-    def put_while_waiting(seconds):
-        if not waits:
-            mirror.upsert(frame([("0", "new", 1, 1)], mirror.schema))
-        waits.append(seconds)
-
-    monkeypatch.setattr(items, "sleep", put_while_waiting)
-    for _ in range(2):
-        items.export_live_items(job, str(tmp_path / "mirror"), str(tmp_path / "copy"), 1)
-    assert_rows(items.item_mirror(spark, str(tmp_path / "copy")).read(), mirror.read().collect())
-    sizes = [path.stat().st_size for path in (tmp_path / "mirror").rglob("*.parquet")]
-    assert len(waits) == len(sizes)
-    assert sum(waits) == pytest.approx(sum(sizes), rel=0.05)
-
-
-def test_live_export_counts_nothing_twice_when_the_mirror_is_compacted(spark, job, frame, tmp_path):
-    mirror = items.item_mirror(spark, str(tmp_path / "mirror"))
-    for first in (1, 3):
-        for seq in (first, first + 1):
-            mirror.upsert(frame([("k", str(seq), seq, 1)], mirror.schema))
-        mirror.compact()
-        items.export_live_items(job, str(tmp_path / "mirror"), str(tmp_path / "copy"), 1 << 30)
-    assert_rows(items.item_mirror(spark, str(tmp_path / "copy")).read(), [("k", "4", 4, 4)])
