@@ -1,39 +1,44 @@
-"""Restore objects from a line archive, a table with one row per physical line."""
+"""Restore objects from a line archive, a table with one row per physical line.
 
-import os
-from urllib.parse import unquote
+Spark's text writer does all the writing, on any Hadoop file system. The lines are sorted by range,
+so a large object is written by many tasks, and the file system then joins its parts. A store that
+cannot join files, such as S3, allows an object only one writer.
+"""
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallydock import storage
 from tallydock.functions.object_keys import file_name_of, folders_of, object_key_of
 from tallydock.operators.joins import lookup
+from tallydock.session import SideBySide, map_side_by_side
 
-BLOCK_LINES = 8192
 
-
-def restore_objects(
-    archive: DataFrame, folder: str, only: DataFrame | None = None, block_lines: int = BLOCK_LINES
-) -> None:
+def restore_objects(archive: DataFrame, folder: str, only: DataFrame | None = None) -> None:
     """Write each `object_key`, or those listed in `only`, as a new file under `folder`.
 
-    An object's content is its `line_text` values in `line_no` order, each with a line feed.
+    An object's content is its `line_text` values in `line_no` order, each with a line feed. It
+    appears under its name only when it is whole.
     """
     spark = archive.sparkSession
     lines = archive if only is None else lookup(archive, only, "object_key", "left_semi")
     target = storage.qualified(spark, folder)
     if storage.list_names(spark, target):
         _refuse_existing(lines, target)
-    storage.make_folder(spark, target)
-    keys = archive.select("object_key").distinct()
-    folders = keys.select(F.explode(folders_of(F.col("object_key"))).alias("object_key")).distinct()
-    block = F.expr(f"line_no div {block_lines}")
-    by_block = lines.withColumn("block", block).groupBy("object_key", "block")
-    if target.startswith("file:"):
-        _write_blocks(by_block, folders, target.removeprefix("file:"))
-    else:
-        _write_streams(by_block, folders, target)
+    staging = storage.staging_folder(spark, target)
+
+    # A key may be too long for one folder name, so its parts are staged under its digest.
+    digest = F.sha2("object_key", 256).alias("digest")
+    with SideBySide(spark) as pool:
+        writing = pool.submit(_write_parts, lines, digest, staging)
+        names = _file_names(lines, archive).select(digest, "file_name").collect()
+        writing.result()
+
+    def place(name: Row) -> None:
+        parts = storage.join(staging, f"digest={name.digest}")
+        storage.move(spark, storage.join_files(spark, parts), storage.join(target, name.file_name))
+
+    map_side_by_side(spark, place, names)
 
 
 def _refuse_existing(lines: DataFrame, folder: str) -> None:
@@ -44,51 +49,21 @@ def _refuse_existing(lines: DataFrame, folder: str) -> None:
         raise FileExistsError(f"{folder} already holds {clash['object_key']}")
 
 
-def _with_file_name(rows: DataFrame, folders: DataFrame) -> DataFrame:
-    flagged = rows.join(folders.withColumn("is_folder", F.lit(True)), "object_key", "left")
+def _file_names(lines: DataFrame, archive: DataFrame) -> DataFrame:
+    all_keys = archive.select("object_key").distinct()
+    folders = all_keys.select(F.explode(folders_of(F.col("object_key"))), F.lit(True)).distinct()
+    keys = lines.select("object_key").distinct()
+    flagged = keys.join(folders.toDF("object_key", "is_folder"), "object_key", "left")
     return flagged.withColumn("file_name", file_name_of(F.col("object_key"), F.col("is_folder")))
 
 
-def _block_text() -> Column:
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
-    return F.array_join(in_order, "\n")
-
-
-def _write_blocks(by_block: GroupedData, folders: DataFrame, mount: str) -> None:
-    """Let many tasks fill one file, each at its own offset. A retry writes the same bytes again."""
-    size = F.sum(F.octet_length("line_text") + 1)
-    offset = F.sum(size).over(Window.partitionBy("object_key").orderBy("block")) - size
-    places = _with_file_name(by_block.agg(offset.alias("offset")), folders)
-    blocks = by_block.agg(_block_text().cast("binary").alias("content"))
-
-    def write(placed_block: tuple[str, int, bytes]) -> None:
-        file_name, start, content = placed_block
-        path = os.path.join(mount, file_name)
-        os.makedirs(os.path.dirname(path), exist_ok=True)
-        with open(os.open(path, os.O_WRONLY | os.O_CREAT, 0o666), "wb") as file:
-            file.seek(start)
-            file.write(content + b"\n")
-
-    placed = blocks.join(places, ["object_key", "block"])
-    placed.select("file_name", "offset", "content").foreach(write)
-
-
-def _write_streams(by_block: GroupedData, folders: DataFrame, folder: str) -> None:
-    """Let many tasks sort the blocks, and one join them: these stores allow a file one writer."""
-    spark = folders.sparkSession
-    staging = storage.join(folder, "_temporary-" + storage.unique_name())
-    (
-        _with_file_name(by_block.agg(_block_text().alias("content")), folders)
-        .repartition("file_name")
-        .sortWithinPartitions("file_name", "block")
-        .select("file_name", "content")
-        .write.option("maxRecordsPerFile", 0)
-        .partitionBy("file_name")
-        .text(staging)
-    )
-    for partition in storage.list_names(spark, staging):
-        if partition.startswith("file_name="):
-            source = storage.join(staging, partition)
-            (part,) = (name for name in storage.list_names(spark, source) if name[0] != ".")
-            target = storage.join(folder, unquote(partition.removeprefix("file_name=")))
-            storage.move(spark, storage.join(source, part), target)
+def _write_parts(lines: DataFrame, digest: Column, staging: str) -> None:
+    spark, lines = lines.sparkSession, lines.select("object_key", "line_no", "line_text")
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if storage.can_join_files(spark, staging):
+        dealt = lines.repartitionByRange(tasks, "object_key", "line_no")
+    else:
+        dealt = lines.repartition(tasks, "object_key")
+    in_order = dealt.withColumn("digest", digest).sortWithinPartitions("digest", "line_no")
+    writer = in_order.select("digest", "line_text").write.option("maxRecordsPerFile", 0)
+    writer.mode("append").partitionBy("digest").text(staging)

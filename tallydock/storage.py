@@ -109,6 +109,33 @@ def copy(spark: SparkSession, source: str, target: str) -> None:
     _jvm_class(spark, "FileUtil").copy(*ends, False, False, spark._jsc.hadoopConfiguration())
 
 
+def can_join_files(spark: SparkSession, folder: str) -> bool:
+    """Whether the file system of `folder` can concatenate files, as HDFS and mounted ones can."""
+    file_system, located = _without_checksums(spark, folder)
+    return file_system.hasPathCapability(located, "fs.capability.paths.concat")
+
+
+def join_files(spark: SparkSession, folder: str) -> str:
+    """One file with the content of all part files in a folder of this run, in order of name."""
+    parts = [join(folder, name) for name in list_names(spark, folder) if name.startswith("part-")]
+    if len(parts) == 1:
+        return parts[0]
+    whole = join(folder, "whole")
+    file_system, located = _without_checksums(spark, whole)
+    sources = spark.sparkContext._gateway.new_array(_jvm_class(spark, "Path"), len(parts))
+    for position, part in enumerate(sorted(parts, key=len)):
+        sources[position] = _locate(spark, part)[1]
+    file_system.create(located, False).close()
+    file_system.concat(located, sources)
+    return whole
+
+
+def _without_checksums(spark: SparkSession, path: str):
+    file_system, located = _locate(spark, path)
+    is_wrapper = file_system.getUri().getScheme() == "file" and "getRaw" in dir(file_system)
+    return file_system.getRaw() if is_wrapper else file_system, located
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Move a file to a path that is still free."""
     file_system, destination = _locate(spark, target)
@@ -136,7 +163,16 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new shared folder that is removed again when the application ends."""
-    folder = join(shared_root(spark), f"tallydock-scratch-{unique_name()}")
+    return _passing_folder(spark, shared_root(spark), "tallydock-scratch")
+
+
+def staging_folder(spark: SparkSession, target: str) -> str:
+    """`scratch_folder`, but inside `target`, where readers skip it."""
+    return _passing_folder(spark, target, "_temporary")
+
+
+def _passing_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    folder = join(parent, f"{prefix}-{unique_name()}")
     file_system, located = _locate(spark, folder)
     file_system.mkdirs(located)
     file_system.deleteOnExit(located)

@@ -8,6 +8,7 @@ from tests.awkward import archive
 from tests.compare import assert_rows
 
 KEYS = ["a", "a/b", "a/b/c", "../up", "/rooted", "x//y/", "_hidden/.too", "t:1.gz", "%2F %00+é", ""]
+KEYS += ["%~2F%~00", "long/" * 80 + "key"]
 
 
 @pytest.fixture(params=["mounted", "remote"])
@@ -16,11 +17,11 @@ def folder(request, tmp_path):
     return str(tmp_path / "bucket") if request.param == "mounted" else remote
 
 
-def test_an_object_written_in_many_blocks_is_byte_for_byte_the_same(spark, frame, folder):
+def test_an_object_written_by_many_tasks_is_byte_for_byte_the_same(spark, frame, folder):
     content = "".join(f"{'店' * (number % 5)}{number}\r\n\n" for number in range(200))
     lines = frame(archive({"deep/key": content, "small": "x\n"}), LINE_ARCHIVE)
     shifted = lines.withColumn("line_no", lines["line_no"] - 100)
-    restore_objects(shifted, folder, block_lines=16)
+    restore_objects(shifted, folder)
     assert storage.read_text(spark, f"{folder}/deep/key") == content
 
 
