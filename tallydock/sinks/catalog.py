@@ -212,7 +212,8 @@ def _conformed(rows: DataFrame, name: str) -> DataFrame:
 
 def _run(spark: SparkSession, statement: str) -> DataFrame:
     # Column names and partition values come from the data, so `${...}` in them must stay as it is.
-    with session_settings(spark, {"spark.sql.variable.substitute": "false"}):
+    settings = {"spark.sql.variable.substitute": "false"} if "${" in statement else {}
+    with session_settings(spark, settings):
         return spark.sql(statement)
 
 
