@@ -28,7 +28,7 @@ from tallydock.storage import stored
 UNDETERMINED = "und"
 DOCS_PER_LANGUAGE = 1000
 MAX_LANGUAGES = 1000
-ROUNDS = 3
+ITERATIONS = 3
 # The share of probability spread evenly, so that an unseen piece is equally rare in all languages.
 SMOOTHING = 0.01
 
@@ -50,7 +50,7 @@ def fit_languages(
     docs: DataFrame,
     vocabulary_path: str,
     docs_per_language: int = DOCS_PER_LANGUAGE,
-    rounds: int = ROUNDS,
+    iterations: int = ITERATIONS,
 ) -> LanguageModel:
     """Learn from `text` and `lang` of at most `docs_per_language` ids per language.
 
@@ -76,7 +76,7 @@ def fit_languages(
         raise ValueError(f"`lang` has more than {MAX_LANGUAGES} values, which cannot be languages")
     uniform = np.full((len(pieces), len(languages)), -np.log(len(pieces)), np.float32)
     model = LanguageModel(pieces, languages, uniform)
-    for _ in range(rounds if languages else 0):
+    for _ in range(iterations if languages else 0):
         counts = _expected_counts(words, model)
         probs = (1 - SMOOTHING) * counts / counts.sum(axis=0) + SMOOTHING / len(pieces)
         model = replace(model, log_probs=np.log(probs).astype(np.float32))

@@ -64,7 +64,8 @@ def measure(docs: DataFrame) -> DataFrame:
     cutoffs.
 
     A null or empty text counts zero everywhere and fails. A text of n words costs n log n. Each row
-    is measured alone, so ids, repeated rows and other columns do not matter.
+    is measured alone, so ids, repeated rows and other columns do not matter, and no rows give no
+    rows.
     """
     text = whole_text()
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
@@ -105,8 +106,8 @@ def calibrate(
     row.
 
     Returns `stratum`, `step`, `cutoffs`, `n_good`, `good_rejected`, `bad_rejected` and `p_value`.
-    Null ids and labels are ignored. An id counts once per stratum: as good if any of its labels
-    says so, and as rejected if any of its rows is.
+    Other columns of either table are ignored. Null ids and labels are ignored. An id counts once
+    per stratum: as good if any of its labels says so, and as rejected if any of its rows is.
     """
     if not (0 < max_false_rejection < 1 and 0 < error < 0.5):
         raise ValueError("the share must lie between 0 and 1, and the error between 0 and 0.5")
@@ -153,7 +154,8 @@ def apply_cutoffs(
 ) -> DataFrame:
     """Add `failed_rules`, and `kept`: whether neither they nor the base rules reject the row.
 
-    Every row stays. A stratum without cutoffs is judged by the base rules alone.
+    Every row stays, and other columns pass through. A ratio equal to its cutoff passes. A stratum
+    without cutoffs, as when there are no labels, is judged by the base rules alone.
     """
     key, step = spare_name(measured, "stratum"), spare_name(measured, "step")
     steps = broadcast_if_small(cutoffs.select("stratum", "step").toDF(key, step))

@@ -69,7 +69,8 @@ def near_duplicate_groups(
 def keep_one_per_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """Exactly one row of `docs`, unchanged, from each of its `near_duplicate_groups`.
 
-    It is the one with the smallest `doc_id`, null last; a hash of the text breaks ties.
+    It is the one with the smallest `doc_id`, null last; a hash of the text breaks ties, and of rows
+    that agree in both any one stays. Other columns pass through, and no rows give no rows.
     """
     counted = groups.groupBy("group", "doc_id", "text_key").count()
     precedence = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "text_key")

@@ -5,8 +5,9 @@ in buckets, where all but the earliest occurrence count as repeats. Each documen
 then merge into maximal intervals, which are cut out of its text.
 
 There is a window per word, so their shuffle is the whole cost. They travel as 12-byte records, many
-to a row. Repeats within a few MB of input are settled before the shuffle, so a passage that a third
-of all documents share does not flood its bucket.
+to a row while neighbouring documents have close ids and buckets are far fewer than the words in a
+few MB of input. Repeats within those few MB are settled before the shuffle, so a passage that a
+third of all documents share does not flood its bucket.
 
 A second, independent hash picks the bucket, and the number of buckets grows with the corpus. So the
 chance of taking a new window for a repeat stays near 1e-13 at any size.
