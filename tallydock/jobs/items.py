@@ -1,5 +1,7 @@
 """Jobs on key-value tables. The exports quarantine malformed items as `skipped_items`."""
 
+from collections.abc import Sequence
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -14,7 +16,7 @@ from tallydock.operators.items import (
     items_to_json,
     items_to_table,
 )
-from tallydock.operators.mapping import apply_mapping
+from tallydock.operators.mapping import FieldMapping, apply_mapping
 from tallydock.runs import Job, Run
 from tallydock.schemas import HASH_KEY, ITEM_MAPPING, KV_ITEMS
 from tallydock.sinks.catalog import create_table, replace_table
@@ -80,12 +82,16 @@ def export_items(job: Job, database: str, table: str, output: str) -> None:
         write_csv(items_to_table(items, key=key, exact_names=True), output)
 
 
-def export_mapped_items(job: Job, database: str, table: str, output: str) -> None:
-    """Export a key-value table as CSV through the four-column mapping."""
+def export_mapped_items(
+    job: Job, database: str, table: str, output: str, mapping: Sequence[FieldMapping] = ITEM_MAPPING
+) -> None:
+    """Export a key-value table as CSV through a mapping, by default of four columns."""
     with job.run() as run:
         items = readable_items(run, scan_items(job.spark, database, table))
-        sources = items_to_table(items, [source for source, *_ in ITEM_MAPPING], exact_names=True)
-        write_csv(apply_mapping(sources, ITEM_MAPPING), output)
+        names = list(dict.fromkeys(source for source, *_ in mapping))
+        key = hash_key_of(job.spark, database, table)
+        sources = items_to_table(items, names, key, exact_names=True)
+        write_csv(apply_mapping(sources, mapping), output)
 
 
 def export_items_as_json(job: Job, database: str, table: str, output: str) -> DataFrame:

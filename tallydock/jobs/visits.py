@@ -1,6 +1,7 @@
 """Jobs on the catalog table of hourly visit reports."""
 
 import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import functions as F
 
@@ -8,7 +9,7 @@ from tallydock import storage
 from tallydock.analytics import forecast, readings, repairs, segments
 from tallydock.analytics.stores import with_store_details
 from tallydock.functions.calendar import distinct_days, local_time
-from tallydock.operators.mapping import apply_mapping
+from tallydock.operators.mapping import FieldMapping, apply_mapping
 from tallydock.runs import Job, VerificationError
 from tallydock.schemas import VISIT_MAPPING
 from tallydock.sinks.catalog import replace_partitions, replace_table
@@ -17,10 +18,19 @@ from tallydock.sources.catalog import read_table
 from tallydock.streaming.feeds import appended_rows, file_sink
 
 
-def export_visits(job: Job, database: str, table: str, output: str) -> None:
-    """Export the visits table as CSV through the five-column mapping, in one stage."""
+def export_visits(
+    job: Job,
+    database: str,
+    table: str,
+    output: str,
+    mapping: Sequence[FieldMapping] = VISIT_MAPPING,
+    separator: str = ",",
+    header: bool = True,
+) -> None:
+    """Export a table as CSV through a mapping, by default the five visit columns, in one stage."""
     with job.run():
-        write_csv(apply_mapping(read_table(job.spark, database, table), VISIT_MAPPING), output)
+        rows = apply_mapping(read_table(job.spark, database, table), mapping)
+        write_csv(rows, output, separator, header)
 
 
 def export_visits_with_stores(
