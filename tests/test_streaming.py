@@ -74,8 +74,9 @@ def test_copies_are_dropped_however_late_they_come(spark, job, database, deliver
     assert_rows(read_table(spark, database, "visits").drop("received_day"), [old, empty, new])
 
 
+@pytest.mark.parametrize("after", [False, True], ids=["before the upsert", "after the upsert"])
 def test_daily_totals_follow_corrections_in_any_order(
-    spark, job, frame, database, deliver, tmp_path
+    spark, job, frame, database, deliver, tmp_path, after
 ):
     def ingest(*reports):
         feed = Feed(deliver(reports, VISIT_COUNTS))
@@ -89,7 +90,7 @@ def test_daily_totals_follow_corrections_in_any_order(
     day = ("A", date(2024, 2, 14), "north")
     assert_rows(ingest(counted(1, -1, "2024-02-14")), [])
     assert_rows(ingest(counted(1, 50, "2024-02-15"), counted(2, 7, "2024-02-15")), [(*day, 57, 2)])
-    with stopping(KeyedTable, "upsert"):
+    with stopping(KeyedTable, "upsert", after):
         ingest(counted(1, 20, "2024-03-15"))
     assert_rows(ingest(counted(2, 900, "2024-02-14")), [(*day, 27, 2)])
 
