@@ -62,6 +62,8 @@ def map_texts(
             for part in slices(batch.field(0)):
                 yield pa.StructArray.from_arrays(function(*batch[part].flatten()), fields.names)
 
+    # Spark cannot run a Python function into whose argument it has inlined nested lambdas.
+    docs = with_computed(docs, "text", F.col("text"))
     return with_fields(docs, compute(F.struct(F.make_valid_utf8(whole_text()), *more)))
 
 

@@ -6,7 +6,10 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tallydock.llm.documents import tokenizer_file
+from tallydock.llm.packing import cut_pieces
+from tallydock.llm.pii import find_personal_data, redact
 from tallydock.llm.plans import WORD_TOKENIZER
+from tallydock.llm.substrings import remove_repeats
 from tallydock.storage import stored
 from tests.compare import assert_rows, assert_same
 from tests.conftest import arrow_table
@@ -61,5 +64,14 @@ def test_each_stage_takes_effect_and_leaves_clean_rows_alone(
         assert joined == struct.pack(f"<{len(ids)}I", *ids)
 
 
+def test_operators_chain_without_a_table_in_between(documents):
+    # The address is made up for the test.
+    docs = documents([(1, "a b c ann@example.org"), (2, "a b c d")])
+    cleaned = redact(find_personal_data(remove_repeats(docs, window=3)))
+    expected = documents([(1, "a b c <EMAIL>"), (2, "d")])
+    path = tokenizer_file(WORD_TOKENIZER)
+    assert_rows(cut_pieces(cleaned, path), cut_pieces(expected, path).collect())
+
+
 def test_no_documents_give_no_pieces(spark, data_dir):
     assert_rows(corpus_pipeline.run(spark, data_dir), [])
