@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from tallydock.functions import exact_json
+from tallydock.functions.names import spare_name
 from tallydock.functions.once import let, with_computed
 from tallydock.session import ship_with_tasks
 
@@ -56,8 +57,10 @@ def with_second_reading(
         values = [read_exactly(each) for each in doubted.dictionary.to_pylist()]
         return pa.array(values, arrow_type).take(doubted.indices)
 
-    second = F.arrow_udf(read, kind)(F.when(in_doubt(F.col(name)), F.make_valid_utf8(text)))
-    return with_computed(rows, name, F.coalesce(second, name))
+    # Spark cannot run a Python function into whose argument it has inlined nested lambdas.
+    unsure = spare_name(rows, "unsure")
+    rows = with_computed(rows, unsure, F.when(in_doubt(F.col(name)), F.make_valid_utf8(text)))
+    return with_computed(rows, name, F.coalesce(F.arrow_udf(read, kind)(unsure), name)).drop(unsure)
 
 
 def parse_object(text: Column, value_type: str = "string") -> Column:
