@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tallydock.llm.documents import WORD, map_texts, whole_text
-from tallydock.llm.lattice import Lattice, PieceTrie
+from tallydock.llm.lattice import PieceTrie, lattices
 from tallydock.llm.training import sample_per_label
 from tallydock.llm.vocabulary import piece_scores
 from tallydock.llm.words import WordMemo, Words, slices
@@ -51,12 +51,13 @@ def fit_languages(
     vocabulary_path: str,
     docs_per_language: int = DOCS_PER_LANGUAGE,
     iterations: int = ITERATIONS,
+    max_languages: int = MAX_LANGUAGES,
 ) -> LanguageModel:
     """Learn from `text` and `lang` of at most `docs_per_language` ids per language.
 
     `vocabulary_path` is a SentencePiece model. The sample is drawn by a hash of `doc_id`, and its
     texts are read whole. Rows with a null id, text or language teach nothing; without any others
-    the model has no language. More than `MAX_LANGUAGES` values of `lang` raise ValueError.
+    the model has no language. More than `max_languages` values of `lang` raise ValueError.
     """
     known = piece_scores(SentencePieceProcessor(model_file=vocabulary_path))
     lower_case = {piece.encode() for piece in known if piece == piece.lower()}
@@ -71,9 +72,9 @@ def fit_languages(
         .groupBy("label", "word")
         .count()
     )
-    languages = sorted(row[0] for row in words.select("label").distinct().take(MAX_LANGUAGES + 1))
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"`lang` has more than {MAX_LANGUAGES} values, which cannot be languages")
+    languages = sorted(row[0] for row in words.select("label").distinct().take(max_languages + 1))
+    if len(languages) > max_languages:
+        raise ValueError(f"`lang` has more than {max_languages} values, which cannot be languages")
     uniform = np.full((len(pieces), len(languages)), -np.log(len(pieces)), np.float32)
     model = LanguageModel(pieces, languages, uniform)
     for _ in range(iterations if languages else 0):
@@ -89,7 +90,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     All languages are equally likely beforehand, and a tie goes to the first by name. A text that is
     null or has no letter is `und` with score 0, as is every text if the model has no language. Each
     row is judged by its text alone, so ids, repeated rows and other columns do not matter, and no
-    rows give no rows.
+    rows give no rows. A long text is summed exactly, even if it is one word.
     """
     return map_texts(docs, lambda: _Scorer(model), "lang_pred string, score double")
 
@@ -116,10 +117,9 @@ def _expected_counts(words: DataFrame, model: LanguageModel) -> np.ndarray:
             for label in batch["label"].unique():
                 own = batch.filter(pc.equal(batch["label"], label))
                 at = model.languages.index(label.as_py())
-                for part in slices(own["word"], _CELLS // 4, row_bytes=2):
-                    lattice = Lattice(trie, pc.utf8_lower(own["word"][part]))
-                    weights = own["count"][part].to_numpy()
-                    counts[:, at] += lattice.expected_counts(model.log_probs[:, at], weights)
+                log_probs, weights = model.log_probs[:, at], own["count"].to_numpy()
+                for owner, lattice in lattices(trie, pc.utf8_lower(own["word"]), _CELLS // 4):
+                    counts[:, at] += lattice.expected_counts(log_probs, weights[owner])
         cells = np.flatnonzero(counts)
         yield pa.record_batch([cells, counts.ravel()[cells]], ["cell", "count"])
 
@@ -151,8 +151,7 @@ class _Scorer:
         return np.column_stack([np.bincount(words.owner, each, len(texts)) for each in scores.T])
 
     def _score_words(self, words: pa.Array) -> pa.Array:
-        scores = np.empty((len(words), self._width), np.float32)
-        for part in slices(words, _CELLS // max(self._width, 4), row_bytes=2):
-            lattice = Lattice(self._trie, pc.utf8_lower(words[part]))
-            scores[part] = lattice.log_likelihoods(self._log_probs)
-        return pa.FixedSizeListArray.from_arrays(scores.ravel(), self._width)
+        scores, block_bytes = np.zeros((len(words), self._width)), _CELLS // max(self._width, 4)
+        for owner, lattice in lattices(self._trie, pc.utf8_lower(words), block_bytes):
+            np.add.at(scores, owner, lattice.log_likelihoods(self._log_probs))
+        return pa.FixedSizeListArray.from_arrays(scores.astype(np.float32).ravel(), self._width)

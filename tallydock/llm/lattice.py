@@ -1,16 +1,26 @@
-"""All ways to spell words with the pieces of a vocabulary, and sums over them, in numpy."""
+"""All ways to spell words with the pieces of a vocabulary, and sums over them, in numpy.
 
-from collections.abc import Iterable
+A word can be a whole text, as in scripts without spaces. The sums factor wherever no piece can span
+two bytes, so a long word is cut there into parts that are summed side by side. A long part without
+such a place is summed block by block. Both are exact, and no lattice outgrows two blocks.
+"""
+
+from collections.abc import Iterable, Iterator
 from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from tallydock.llm.words import run_starts, to_bytes
+from tallydock.llm.words import from_bytes, run_starts, slices, to_bytes
+
+_PART_BYTES = 64
 
 
 class PieceTrie:
-    """A trie over the bytes of some pieces. Node 0 is the root, and as a child means none."""
+    """A trie over the bytes of some pieces. Node 0 is the root, and as a child means none.
+
+    `joins[a, b]` tells whether some piece has the byte b right after a.
+    """
 
     def __init__(self, pieces: Iterable[bytes]):
         nodes = {b"": 0}
@@ -24,25 +34,29 @@ class PieceTrie:
         self.children[edges] = np.arange(1, len(nodes))
         self.piece_at = np.full(len(nodes), -1, np.int32)
         self.piece_at[ends] = np.arange(len(ends))
+        self.longest = max(map(len, nodes))
+        pairs = np.frombuffer(b"".join(each[-2:] for each in nodes if len(each) > 1), np.uint8)
+        self.joins = np.zeros((256, 256), bool)
+        self.joins[pairs[::2], pairs[1::2]] = True
 
 
 class Lattice:
     """A node at every byte boundary of some words, and an arc for every piece between two nodes.
 
-    Each word is read with a space before it. Every single byte must be a piece.
+    Every single byte must be a piece. Arcs that end within the first `settled` bytes are left out.
     """
 
-    def __init__(self, trie: PieceTrie, words: pa.Array):
+    def __init__(self, trie: PieceTrie, words: pa.Array, settled: int = 0):
         data, bounds = to_bytes(words)
-        data, bounds = np.insert(data, bounds[:-1], 0x20), bounds + np.arange(len(bounds))
         word = np.repeat(np.arange(len(words)), np.diff(bounds))
         at, limit = np.arange(len(data)), bounds[1:][word]
         node, arcs = np.zeros(len(data), np.int32), []
         for length in count(1):
             node = trie.children[node << 8 | data[at + length - 1]].astype(np.int32)
             piece = trie.piece_at[node]
-            starts = at[piece >= 0]
-            arcs.append((starts, starts + length, piece[piece >= 0]))
+            is_arc = (piece >= 0) & (at > settled - length)
+            starts = at[is_arc]
+            arcs.append((starts, starts + length, piece[is_arc]))
             goes_on = np.flatnonzero((node > 0) & (at + length < limit))
             if not len(goes_on):
                 break
@@ -59,31 +73,123 @@ class Lattice:
 
         `log_probs` has a row per piece and a column per model.
         """
-        return self._sweep(self._first, self._source, self._target, log_probs)[self._last]
+        return self.forward(log_probs)[self._last]
 
     def expected_counts(self, log_probs: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """How often one model expects each piece in the words, which occur `weights` times."""
-        column = log_probs[:, None]
-        forward = self._sweep(self._first, self._source, self._target, column)[:, 0]
-        backward = self._sweep(self._last, self._target, self._source, column)[:, 0]
-        through = forward[self._source] + log_probs[self._piece] + backward[self._target]
-        shares = np.exp(through - forward[self._last][self._word])
-        return np.bincount(self._piece, shares * weights[self._word], len(log_probs))
+        forward, backward = self.forward(log_probs[:, None]), self.backward(log_probs[:, None])
+        return self.arc_sums(log_probs, forward, backward, np.log(weights) - forward[self._last, 0])
+
+    def forward(self, log_probs: np.ndarray, before: np.ndarray | None = None) -> np.ndarray:
+        """By node and model, the log sum of the paths to it. `before` seeds the first nodes."""
+        sums = self._unreached(self._first, log_probs)
+        if before is not None:
+            sums[: len(before)] = before
+        return self._sweep(sums, self._first, self._source, self._target, log_probs)
+
+    def backward(self, log_probs: np.ndarray, after: np.ndarray | None = None) -> np.ndarray:
+        """By node and model, the log sum of the paths from it. `after` seeds the last nodes."""
+        sums = self._unreached(self._last, log_probs)
+        if after is not None:
+            sums[-len(after) :] = after
+        return self._sweep(sums, self._last, self._target, self._source, log_probs)
+
+    def arc_sums(
+        self, log_probs: np.ndarray, forward: np.ndarray, backward: np.ndarray, scale: np.ndarray
+    ) -> np.ndarray:
+        """By piece, the probability of the paths through its arcs, times `exp(scale)` by word."""
+        through = forward[self._source, 0] + log_probs[self._piece] + backward[self._target, 0]
+        return np.bincount(self._piece, np.exp(through + scale[self._word]), len(log_probs))
+
+    def _unreached(self, origins: np.ndarray, log_probs: np.ndarray) -> np.ndarray:
+        sums = np.full((self._last.max(initial=0) + 1, log_probs.shape[1]), -np.inf)
+        sums[origins] = 0
+        return sums
 
     def _sweep(
-        self, origins: np.ndarray, source: np.ndarray, target: np.ndarray, log_probs: np.ndarray
+        self,
+        sums: np.ndarray,
+        origins: np.ndarray,
+        source: np.ndarray,
+        target: np.ndarray,
+        log_probs: np.ndarray,
     ) -> np.ndarray:
         """The forward algorithm in log space. One step serves the same position of all words."""
-        nodes = self._last.max(initial=0) + 1
         depth = np.abs(target - origins[self._word])
-        order = np.argsort(depth * nodes + target)
+        order = np.argsort(depth * len(sums) + target)
         source, target, piece = source[order], target[order], self._piece[order]
         heads = run_starts(target)
         steps = [*run_starts(depth[order[heads]]).tolist(), len(heads)]
         reached, heads = target[heads], np.r_[heads, len(order)]
-        sums = np.zeros((nodes, log_probs.shape[1]))
         for first, last in pairwise(steps):
             arcs = slice(heads[first], heads[last])
             paths = sums.take(source[arcs], axis=0) + log_probs.take(piece[arcs], axis=0)
-            sums[reached[first:last]] = np.logaddexp.reduceat(paths, heads[first:last] - arcs.start)
+            arriving = np.logaddexp.reduceat(paths, heads[first:last] - arcs.start)
+            sums[reached[first:last]] = np.logaddexp(sums[reached[first:last]], arriving)
         return sums
+
+
+class BlockLattice:
+    """The lattice of one long word, built a block at a time.
+
+    Each block overlaps the one before it by the longest piece, and takes over its sums there.
+    """
+
+    def __init__(self, trie: PieceTrie, word: bytes, block_bytes: int):
+        self._trie, self._word, self._starts = trie, word, range(0, len(word), block_bytes)
+
+    def log_likelihoods(self, log_probs: np.ndarray) -> np.ndarray:
+        """See `Lattice.log_likelihoods`."""
+        return self._carried(log_probs)[-1][-1:]
+
+    def expected_counts(self, log_probs: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """See `Lattice.expected_counts`."""
+        column = log_probs[:, None]
+        *entries, end = self._carried(column)
+        counts, after = np.zeros(len(log_probs)), None
+        for start, before in zip(reversed(self._starts), reversed(entries)):
+            block = self._block(start)
+            forward, backward = block.forward(column, before), block.backward(column, after)
+            counts += block.arc_sums(log_probs, forward, backward, np.log(weights) - end[-1])
+            after = backward[: len(before)]
+        return counts
+
+    def _carried(self, log_probs: np.ndarray) -> list[np.ndarray]:
+        """The forward sums with which each block starts, and those at the end of the word."""
+        carried = [np.zeros((1, log_probs.shape[1]))]
+        for start in self._starts:
+            sums = self._block(start).forward(log_probs, carried[-1])
+            carried.append(sums[-self._trie.longest - 1 :].copy())
+        return carried
+
+    def _block(self, start: int) -> Lattice:
+        settled = min(start, self._trie.longest)
+        block = self._word[start - settled : start + self._starts.step]
+        return Lattice(self._trie, pa.array([block]), settled)
+
+
+def lattices(
+    trie: PieceTrie, words: pa.Array, block_bytes: int
+) -> Iterator[tuple[np.ndarray, Lattice | BlockLattice]]:
+    """Lattices that cover all parts of the words, each with the word that each of its parts is in.
+
+    A word is read with a space before it.
+    """
+    parts, owner = _independent_parts(trie, words)
+    is_long = np.diff(to_bytes(parts)[1]) > block_bytes
+    short, short_owner = parts.filter(~is_long), owner[~is_long]
+    for some in slices(short, block_bytes, row_bytes=1):
+        yield short_owner[some], Lattice(trie, short[some])
+    for at in np.flatnonzero(is_long).tolist():
+        yield owner[at : at + 1], BlockLattice(trie, parts[at].as_py(), block_bytes)
+
+
+def _independent_parts(trie: PieceTrie, words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    data, bounds = to_bytes(words)
+    data, bounds = np.insert(data, bounds[:-1], 0x20), bounds + np.arange(len(bounds))
+    free = np.flatnonzero(~trie.joins[data[:-1], data[1:]]) + 1
+    word = np.searchsorted(bounds, free, "right") - 1
+    stretch = (free - bounds[word]) // _PART_BYTES
+    firsts = run_starts(word, stretch)
+    cuts = np.sort(np.r_[bounds, free[firsts[stretch[firsts] > 0]]])
+    return from_bytes(data, cuts), np.searchsorted(bounds, cuts[:-1], "right") - 1

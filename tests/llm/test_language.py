@@ -1,3 +1,4 @@
+import tracemalloc
 from collections import Counter
 from math import log, prod
 
@@ -6,12 +7,13 @@ import pyarrow as pa
 import pytest
 
 from tallydock.llm.language import fit_languages, identify_language, keep_identified
-from tallydock.llm.lattice import Lattice, PieceTrie
+from tallydock.llm.lattice import PieceTrie, lattices
 from tallydock.llm.training import sample_per_label
 from tests.compare import assert_rows, assert_same
 from tests.llm.corpus import SYLLABLES, prose, with_odd_rows
 
 LABELLED = "doc_id bigint, text string, lang string"
+PROBS = {" ": 0.1, "a": 0.2, "b": 0.15, " a": 0.05, "ab": 0.2, "ba": 0.1, "aba": 0.2}
 
 
 @pytest.fixture(scope="module")
@@ -21,26 +23,47 @@ def model(documents, piece_model):
     return fit_languages(documents(rows, LABELLED), piece_model, docs_per_language=15)
 
 
-def test_the_lattice_sums_over_all_segmentations():
-    probs = {" ": 0.1, "a": 0.2, "b": 0.15, " a": 0.05, "ab": 0.2, "ba": 0.1, "aba": 0.2}
+def summed(words, weights, block_bytes):
+    trie, log_probs = PieceTrie(piece.encode() for piece in PROBS), np.log(list(PROBS.values()))
+    likelihoods, counts = np.zeros(len(words)), np.zeros(len(PROBS))
+    for owner, lattice in lattices(trie, pa.array(words), block_bytes):
+        np.add.at(likelihoods, owner, lattice.log_likelihoods(log_probs[:, None])[:, 0])
+        counts += lattice.expected_counts(log_probs, np.array(weights)[owner])
+    return likelihoods, counts
 
+
+@pytest.mark.parametrize("block_bytes", [1, 2, 5, 1000])
+def test_the_lattice_sums_over_all_segmentations(block_bytes):
     def spellings(text):
-        starts = [piece for piece in probs if text.startswith(piece)]
+        starts = [piece for piece in PROBS if text.startswith(piece)]
         return [[a, *rest] for a in starts for rest in spellings(text[len(a) :])] if text else [[]]
 
     words, weights = ["a", "abab", "bababaab", "bb"], [1, 3, 2, 5]
-    lattice = Lattice(PieceTrie(piece.encode() for piece in probs), pa.array(words))
     likelihoods, counts = [], Counter()
     for word, weight in zip(words, weights):
-        chances = [(way, prod(map(probs.get, way))) for way in spellings(f" {word}")]
+        chances = [(way, prod(map(PROBS.get, way))) for way in spellings(f" {word}")]
         likelihoods.append(sum(chance for _, chance in chances))
         for piece, chance in ((piece, chance) for way, chance in chances for piece in way):
             counts[piece] += weight * chance / likelihoods[-1]
-    log_probs = np.log(list(probs.values()))
-    summed = lattice.log_likelihoods(log_probs[:, None])[:, 0]
-    assert summed == pytest.approx(list(map(log, likelihoods)))
-    expected = lattice.expected_counts(log_probs, np.array(weights))
-    assert expected == pytest.approx([counts[piece] for piece in probs])
+    found, expected = summed(words, weights, block_bytes)
+    assert found == pytest.approx(list(map(log, likelihoods)))
+    assert expected == pytest.approx([counts[piece] for piece in PROBS])
+
+
+@pytest.mark.parametrize("word", ["ab" * 3000, "abaab" * 1200], ids=["in blocks", "in parts"])
+def test_a_long_word_is_summed_exactly_in_little_memory(word):
+    text, sums = f" {word}", [0.0]
+    for end in range(1, len(text) + 1):
+        last = [piece for piece in PROBS if text.endswith(piece, 0, end)]
+        sums.append(np.logaddexp.reduce([sums[end - len(p)] + log(PROBS[p]) for p in last]))
+    summed(["a"], [1], 200)
+    tracemalloc.start()
+    found, counts = summed(["b", word], [1, 2], 200)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found[1] == pytest.approx(sums[-1], rel=1e-12)
+    assert counts @ list(map(len, PROBS)) == pytest.approx(2 + 2 * len(text))
+    assert peak < 400_000
 
 
 def test_unseen_texts_get_their_language(documents, model):
