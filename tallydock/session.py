@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import SparkConf, cloudpickle, inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
@@ -47,6 +47,29 @@ def ship_with_tasks(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
+def private_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of the session with other `settings`, which the caller's own queries never see."""
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), dict(settings))
+
+
+def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """`rows`, to be computed under `settings` in a `private_session`."""
+    return _frame_of(private_session(rows.sparkSession, settings), rows._jdf.logicalPlan())
+
+
+def limit_each_partition(spark: SparkSession, rows: DataFrame, count: int) -> DataFrame:
+    """The first `count` rows of every partition, in the session `spark`. Tasks read no further.
+
+    This is the first of the two steps of `limit`, which PySpark does not offer by itself.
+    """
+    return _frame_of(spark, rows.limit(count)._jdf.logicalPlan().child())
+
+
+def _frame_of(spark: SparkSession, plan) -> DataFrame:
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(datasets.ofRows(spark._jsparkSession, plan), spark)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply `settings` inside the block and put the earlier values back after it.

@@ -108,8 +108,8 @@ def append_table(
         rows = _conformed(rows, name)
     else:
         create_table(spark, database, table, rows.schema, location, file_format, partition_by)
-    with file_writer(rows, file_format, partition_by) as writer:
-        writer.saveAsTable(name)
+    file_writer(rows, file_format, partition_by).saveAsTable(name)
+    spark.catalog.refreshTable(name)
 
 
 def add_partitions(
@@ -150,8 +150,8 @@ def replace_partitions(
         create_table(spark, database, table, rows.schema, partition_by=[key])
         # A catalog that starts empty gets back the partitions that storage still holds.
         _point_partitions(spark, name, key, versions.commits())
-    with file_writer(rows, "parquet", [key]) as writer:
-        written = versions.write(lambda attempt: writer.save(attempt.folder))
+    writer = file_writer(rows, "parquet", [key])
+    written = versions.write(lambda attempt: writer.save(attempt.folder))
     _point_partitions(spark, name, key, [written])
 
 

@@ -1,7 +1,6 @@
 """Write data files. They are added to the folder; whatever else it holds is left alone."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
@@ -10,7 +9,7 @@ from tallydock.formats import format_options
 from tallydock.functions.csv_text import join_fields
 from tallydock.functions.names import column
 from tallydock.functions.once import with_computed
-from tallydock.session import session_settings
+from tallydock.session import with_settings
 
 # Most readers give a CSV file with quoted line feeds to one task, so files are kept moderate.
 MAX_CSV_RECORDS = 2_000_000
@@ -27,20 +26,17 @@ _ROWS_PER_TASK = 1 << 33
 _MIN_TASK_BYTES = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 
-@contextmanager
 def file_writer(
     rows: DataFrame, file_format: str, partition_by: Sequence[str] = ()
-) -> Iterator[DataFrameWriter]:
+) -> DataFrameWriter:
     """An appending writer that makes few, large files per partition and splits hot partitions."""
     options = writer_options(file_format, len(rows.columns) - len(partition_by))
-    if not partition_by:
-        yield rows.write.format(file_format).options(**options).mode("append")
-        return
-    gathered = rows.hint("rebalance", *map(column, partition_by))
-    writer = gathered.write.format(file_format).options(**options).mode("append")
-    # Each file takes time however small it is, so little data must not end up in a single task.
-    with session_settings(rows.sparkSession, {_MIN_TASK_BYTES: "4k"}):
-        yield writer.partitionBy(*partition_by)
+    writer = rows.write
+    if partition_by:
+        gathered = rows.hint("rebalance", *map(column, partition_by))
+        # Each file takes time however small it is, so little data must not end up in a single task.
+        writer = with_settings(gathered, {_MIN_TASK_BYTES: "4k"}).write.partitionBy(*partition_by)
+    return writer.format(file_format).options(**options).mode("append")
 
 
 def writer_options(file_format: str, column_count: int) -> dict[str, str]:
@@ -60,8 +56,7 @@ def write_files(
     rows: DataFrame, path: str, file_format: str, partition_by: Sequence[str] = (), **options: str
 ) -> None:
     """Write `rows` as csv, json, orc or parquet, in `key=value` folders by `partition_by`."""
-    with file_writer(rows, file_format, partition_by) as writer:
-        writer.save(path, **options)
+    file_writer(rows, file_format, partition_by).save(path, **options)
 
 
 def write_csv(

@@ -86,3 +86,11 @@ def test_partition_values_and_microseconds_survive_each_format(spark, frame, tmp
 def test_an_unknown_format_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="unknown format"):
         write_files(spark.range(1), str(tmp_path), "xls")
+
+
+def test_a_partitioned_write_leaves_the_callers_settings_alone(spark, frame, tmp_path):
+    before = spark.conf.getAll
+    writer = files.file_writer(frame([("x", "y")], PAIR), "parquet", ["b"])
+    assert spark.conf.getAll == before
+    writer.save(str(tmp_path / "out"))
+    assert_rows(read_files(spark, str(tmp_path / "out"), "parquet", PAIR), [("x", "y")])
