@@ -23,7 +23,8 @@ from tallydock.functions.names import discover_names, distinct_names
 from tallydock.functions.object_keys import object_key_of
 from tallydock.functions.once import with_computed
 from tallydock.operators.joins import broadcast_if_small
-from tallydock.sources.large_csv import SplitObjects
+from tallydock.session import private_session
+from tallydock.sources import large_csv
 from tallydock.sources.listing import overlooked_objects
 
 logger = logging.getLogger(__name__)
@@ -116,9 +117,12 @@ class CsvObjects:
         )
 
     def headers(self, with_path: bool = False) -> DataFrame:
-        """One row per object: `object_key`, the names in its `header` and maybe its `path`."""
+        """One row per object: `object_key`, the names in its `header` and maybe its `path`.
+
+        A large object is read only until its first record ends.
+        """
         objects = self._small_objects.select("file_path", "first_record")
-        if self._large:
+        if self._has_large:
             objects = objects.union(self._large_objects.select("file_path", "first_record"))
         path = [object_key_of(F.col("file_path"), None).alias("path")] if with_path else []
         return objects.select(self._key(), self._header(), *path)
@@ -131,8 +135,9 @@ class CsvObjects:
         """The `record_count` of every `object_key`; the header is not a record."""
         found = F.size(csv_text.split_records(F.col("content"), self._separator))
         objects = self._small_objects.select("file_path", found.cast("long").alias("records"))
-        if self._large:
-            objects = objects.union(self._large_objects.select("file_path", "records"))
+        if self._has_large:
+            large = self._large_files.join(self._splits.counts(), "object_no", "left")
+            objects = objects.union(large.select("file_path", "records"))
         count = F.greatest(F.col("records") - int(self._has_header), F.lit(0))
         return objects.select(self._key(), count.alias("record_count"))
 
@@ -148,9 +153,12 @@ class CsvObjects:
             copies[copy] = file
         return copies
 
-    def _scan(self, small: bool, file_format: str = "text", **options) -> DataFrame:
+    def _scan(
+        self, small: bool, file_format: str = "text", spark: SparkSession | None = None, **options
+    ) -> DataFrame:
         paths = [storage.literal_path(path) for path in (*self._paths, *self._copies)]
-        rows = self._spark.read.load(paths, file_format, recursiveFileLookup=True, **options)
+        reader = (spark or self._spark).read
+        rows = reader.load(paths, file_format, recursiveFileLookup=True, **options)
         # Spark applies this filter to the listing, so no file is opened by both scans.
         fits = F.col("_metadata.file_size") <= self._small_bytes
         is_small = fits & ~F.col("_metadata.file_name").rlike(_COMPRESSED)
@@ -167,15 +175,24 @@ class CsvObjects:
         return objects.withColumn("first_record", first_record)
 
     @cached_property
-    def _large(self) -> SplitObjects | None:
-        listing = self._scan(small=False, file_format="binaryFile")
-        if listing.isEmpty():
-            return None
-        return SplitObjects(self._scan(small=False, lineSep="\n"), listing, self._separator)
+    def _large_files(self) -> DataFrame:
+        files = self._scan(small=False, file_format="binaryFile").select("_metadata.file_path")
+        return files.select("file_path", large_csv.object_number("file_path"))
+
+    @cached_property
+    def _has_large(self) -> bool:
+        return not self._large_files.isEmpty()
 
     @cached_property
     def _large_objects(self) -> DataFrame:
-        return self._large.objects()
+        unsplit = private_session(self._spark, large_csv.ONE_TASK_PER_OBJECT)
+        lines = self._scan(small=False, spark=unsplit, lineSep="\n")
+        firsts = large_csv.first_records(self._spark, lines, self._separator)
+        return self._large_files.join(firsts, "file_path", "left")
+
+    @cached_property
+    def _splits(self) -> large_csv.SplitObjects:
+        return large_csv.SplitObjects(self._scan(small=False, lineSep="\n"), self._separator)
 
     def _key(self) -> Column:
         path = object_key_of(F.col("file_path"), None)
@@ -197,9 +214,9 @@ class CsvObjects:
         found = F.posexplode(csv_text.split_records(F.col("content"), self._separator))
         small = described(self._small_objects, "content")
         texts = small.select("*", found.alias("position", "text")).drop("content")
-        if self._large:
+        if self._has_large:
             large = broadcast_if_small(described(self._large_objects, "object_no"), _HEADERS_SENT)
-            records = self._large.records().join(large, "object_no")
+            records = self._splits.records().join(large, "object_no")
             texts = texts.unionByName(records.drop("object_no"))
         record_no = F.col("position").cast("long") + int(not self._has_header)
         return texts.withColumn("record_no", record_no).drop("position")

@@ -7,8 +7,8 @@ tells how each split really starts and how many records precede it. The second p
 every line (Ge et al., "Speculative Distributed CSV Data Parsing", SIGMOD 2019).
 
 The JVM reduces each line to one byte, its effect on the quoting. Only the running state over those
-bytes is kept in numpy, since a window would shuffle the text. Nothing is stored, and only the
-records that span several lines are shuffled.
+bytes is kept in numpy, since a window would shuffle the text. No text is stored or leaves the JVM,
+and only the records that span several lines are shuffled. Headers need neither pass.
 """
 
 from collections import Counter
@@ -18,11 +18,11 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydock.functions import csv_text
-from tallydock.session import ship_with_tasks
+from tallydock.session import limit_each_partition, ship_with_tasks
 from tallydock.storage import stored, with_fixed_splits
 
 ship_with_tasks(__name__)
@@ -32,51 +32,75 @@ _OPENS, _STAYS_OPEN, _EMPTY = 1, 2, 4
 # The arrays tell both cases: the split starts outside quotes, or inside.
 _SUMMARY = (
     "object_no bigint, start bigint, ends_inside array<boolean>, records array<bigint>, "
-    "spans array<boolean>, first_record string"
+    "spans array<boolean>"
 )
 
+_ANY_SIZE = str(1 << 50)
+# Under these settings a scan neither splits a file nor puts two into one partition.
+ONE_TASK_PER_OBJECT = {
+    "spark.sql.files.maxPartitionBytes": _ANY_SIZE,
+    "spark.sql.files.openCostInBytes": _ANY_SIZE,
+    "spark.sql.files.maxPartitionNum": str(2**31 - 1),
+}
+_OPENING_LINES = 8
+
+
+def first_records(spark: SparkSession, lines: DataFrame, separator: str) -> DataFrame:
+    """The `file_path` and `first_record` of each object in a scan under `ONE_TASK_PER_OBJECT`.
+
+    Only the opening lines are read. Where the first record does not end within them, the search is
+    repeated with eight times as many.
+    """
+    lines = lines.select("_metadata.file_path", "value")
+    text = F.concat("value", F.lit("\n")).alias("text")
+    numbered = F.struct(F.monotonically_increasing_id(), text)
+    content = F.array_join(F.sort_array(F.collect_list("line")).text, "")
+    has_ended = content.rlike(r"\A(?:\r?\n)*+" + csv_text.ended_line_pattern(separator))
+    first_record = csv_text.first_record(content, separator).alias("first_record")
+
+    def search(wanted: int, only: DataFrame | None) -> DataFrame:
+        opening = limit_each_partition(spark, lines, wanted).withColumn("line", numbered)
+        opening = opening if only is None else opening.join(only, "file_path", "semi")
+        is_whole = (has_ended | (F.count("*") < wanted)).alias("is_whole")
+        found = stored(opening.groupBy("file_path").agg(first_record, is_whole))
+        whole, cut_off = found.where("is_whole").drop("is_whole"), found.where("NOT is_whole")
+        return whole if cut_off.isEmpty() else whole.union(search(8 * wanted, cut_off))
+
+    return search(_OPENING_LINES, None)
+
+
+def object_number(file_path: str) -> Column:
+    """A short stand-in for the path in the column `file_path`."""
+    return F.xxhash64(file_path).alias("object_no")
+
 
 class SplitObjects:
-    """Objects that are read in splits: a scan of their `lines`, and the `listing` of their files.
+    """Objects that are read in splits, given a scan of their `lines`.
 
     One summary per split is collected, as Spark itself keeps one entry per split to plan the scan.
     """
 
-    def __init__(self, lines: DataFrame, listing: DataFrame, separator: str):
-        object_no = F.xxhash64("_metadata.file_path").alias("object_no")
-        self._files = listing.select(object_no, "_metadata.file_path")
+    def __init__(self, lines: DataFrame, separator: str):
+        object_no = object_number("_metadata.file_path")
         start = F.col("_metadata.file_block_start").alias("start")
         effect = _effect(F.col("value"), separator).alias("effect")
         self._lines = with_fixed_splits(lines.select(object_no, start, effect, "value"))
 
-        self._entries, self._counts, self._firsts, self._has_spanning = {}, Counter(), {}, False
-        opening = F.when(F.col("start") == 0, F.col("value").cast("binary"))
-        summaries = self._lines.withColumn("value", opening).mapInArrow(_summarise, _SUMMARY)
+        self._entries, self._counts, self._has_spanning = {}, Counter(), False
+        summaries = self._lines.drop("value").mapInArrow(_summarise, _SUMMARY)
         for number, splits in groupby(sorted(summaries.collect()), itemgetter(0)):
             inside = False
             for split in splits:
                 self._entries[number, split.start] = inside, self._counts[number]
-                self._firsts.setdefault(number, split.first_record)
                 self._counts[number] += split.records[inside]
                 self._has_spanning |= split.spans[inside]
                 inside = split.ends_inside[inside]
 
-    def objects(self) -> DataFrame:
-        """Per object: `object_no`, `file_path`, its `first_record`, and `records` with that one."""
-        numbers = list(self._firsts)
-        known = pa.table(
-            {
-                "object_no": pa.array(numbers, pa.int64()),
-                "records": pa.array(map(self._counts.get, numbers), pa.int64()),
-                "first_record": pa.array(self._firsts.values(), pa.string()),
-            }
-        )
-        found = self._files.sparkSession.createDataFrame(known)
-        if any(self._counts[number] and self._firsts[number] is None for number in numbers):
-            firsts = self.records().where("position = 0").select("object_no", "text")
-            found = found.drop("first_record").join(firsts, "object_no", "left")
-            found = found.withColumnRenamed("text", "first_record")
-        return stored(self._files.join(found, "object_no", "left"))
+    def counts(self) -> DataFrame:
+        """The number of `records`, the first included, of each `object_no` that has a line."""
+        numbers, counts = np.array(list(self._counts.items()), np.int64).reshape(-1, 2).T
+        known = pa.table({"object_no": numbers, "records": counts})
+        return self._lines.sparkSession.createDataFrame(known)
 
     def records(self) -> DataFrame:
         """Per record: its `object_no`, its `position` there from 0, and its `text`."""
@@ -158,20 +182,16 @@ def _by_split(batches: Iterator[pa.RecordBatch]) -> Iterator:
 
 
 def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sum up each split. An object's first record is noted if it is one line of the first split."""
     for (number, start), runs in _by_split(batches):
-        cursors, first = (_Cursor(False), _Cursor(True)), None
+        cursors = _Cursor(False), _Cursor(True)
         for _, run in runs:
-            (position, _, is_open), _ = (cursor.advance(run) for cursor in cursors)
-            if start == 0 and len(lines := np.flatnonzero(position == 0)) and first is None:
-                line = run["value"][lines[0]].as_py().removesuffix(b"\r")
-                first = "" if is_open[lines[0]] else line.decode(errors="replace")
+            for cursor in cursors:
+                cursor.advance(run)
         summary = {
             "object_no": [number],
             "start": [start],
             "ends_inside": [[cursor.inside for cursor in cursors]],
             "records": [[cursor.records for cursor in cursors]],
             "spans": [[cursor.spans for cursor in cursors]],
-            "first_record": pa.array([first or None], pa.string()),
         }
         yield pa.record_batch(summary)

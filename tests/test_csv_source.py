@@ -131,6 +131,15 @@ def test_headers_and_records_may_span_any_number_of_splits(spark, land, either_w
     assert_rows(objects.table(["x"]), [("1",), ("2",), (value,)])
 
 
+def test_a_large_object_is_read_no_further_than_its_header(spark, land):
+    # Made up for the test: the archive is cut off half-way, so reading all of it fails.
+    packed = gzip.compress(b'\n"a\nb",c\n' + b"".join(b"%d,x\n" % row for row in range(400_000)))
+    objects = CsvObjects(spark, land({"cut.gz": packed[: len(packed) // 2], "whole.gz": packed}))
+    assert_rows(objects.headers(), [(key, ["a\nb", "c"]) for key in ("cut.gz", "whole.gz")])
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        objects.record_counts().collect()
+
+
 def test_every_real_object_is_read_under_its_own_key(spark, land, tmp_path, either_way):
     keys = ["_late.csv", ".h", "_in/x 1+%41.csv", "p%2Fq"]
     markers = {"_SUCCESS": "", "_temporary/0/part": "x\nunfinished\n"}
