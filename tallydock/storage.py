@@ -4,7 +4,9 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -26,12 +28,23 @@ def literal_path(path: str) -> str:
 
 
 def _jvm_class(spark: SparkSession, name: str):
-    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
+    return _hadoop_class(spark.sparkContext, name)
+
+
+# Every lookup is a call into the JVM, and a listing makes several for each file.
+@lru_cache(maxsize=8)
+def _hadoop_class(context: SparkContext, name: str):
+    return getattr(context._jvm, f"org.apache.hadoop.fs.{name}")
+
+
+@lru_cache(maxsize=1)
+def _hadoop_settings(context: SparkContext):
+    return context._jsc.hadoopConfiguration()
 
 
 def _locate(spark: SparkSession, path: str):
     hadoop_path = _jvm_class(spark, "Path")(path)
-    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+    return hadoop_path.getFileSystem(_hadoop_settings(spark.sparkContext)), hadoop_path
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -106,7 +119,7 @@ def write_text(spark: SparkSession, path: str, text: str = "") -> None:
 def copy(spark: SparkSession, source: str, target: str) -> None:
     """Copy a file to a path that is still free."""
     ends = (*_locate(spark, source), *_locate(spark, target))
-    _jvm_class(spark, "FileUtil").copy(*ends, False, False, spark._jsc.hadoopConfiguration())
+    _jvm_class(spark, "FileUtil").copy(*ends, False, False, _hadoop_settings(spark.sparkContext))
 
 
 def can_join_files(spark: SparkSession, folder: str) -> bool:
