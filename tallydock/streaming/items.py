@@ -39,15 +39,14 @@ def stream_puts(job: Job, feed: Feed, database: str, snapshot_table: str, locati
     key = hash_key_of(job.spark, database, snapshot_table)
 
     def apply_batch(batch: DataFrame, label: str) -> None:
-        in_range = F.col("seq").between(*batch.select(F.min("seq"), F.max("seq")).first())
-        known = matching(seen.read().where(in_range), batch, ["seq"])
+        known = matching(seen.read(), batch, ["seq"], stored_by="seq")
         unseen = batch.distinct().join(known, "seq", "left_anti")
         requests = storage.cut_lineage(unseen)
         valid, refused = check_puts(requests, key)
         mirror.upsert(latest(valid, ["item_id"], ["seq"], {"put_count": F.count("*")}), label)
         refusals.append(refused, label)
         # Last, so that a batch which is stopped half-way finds the same requests again.
-        seen.upsert(requests, label)
+        seen.upsert(requests.sortWithinPartitions("seq"), label)
 
     with job.run():
         snapshot = scan_items(job.spark, database, snapshot_table)

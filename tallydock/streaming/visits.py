@@ -52,7 +52,7 @@ def stream_distinct(job: Job, feed: Feed, database: str, table: str) -> None:
         # A stopped attempt may have written files without entering their partition.
         add_partitions(batch.sparkSession, database, table, "received_day", days)
         seen = read_table(batch.sparkSession, database, table, F.col("received_day").isin(days))
-        same_time = matching(seen, arrived, ["received_at"])
+        same_time = matching(seen, arrived, ["received_at"], stored_by="received_at")
         append_table(new_rows(arrived, same_time), database, table, ["received_day"])
 
     with job.run():
