@@ -7,7 +7,6 @@ from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
 from tallydock.storage import cut_lineage
 
@@ -37,8 +36,8 @@ def matching(
 ) -> DataFrame:
     """The rows of `history` whose `keys` occur in `batch`; a moderate batch shuffles no others.
 
-    If the history's files are roughly in order of the key `stored_by`, only those of their pages
-    are read that lie in the batch's `covering_ranges`.
+    If the history's files are in order of the whole-number key `stored_by`, only those of their
+    pages are read that lie in the batch's `covering_ranges`.
     """
     wanted = cut_lineage(batch.select(*keys).distinct())
     if stored_by:
@@ -49,19 +48,14 @@ def matching(
 def covering_ranges(rows: DataFrame, key: str, ranges: int = PUSHED_RANGES) -> Column:
     """A filter of at most that many `ranges` that every non-null `key` of `rows` passes.
 
-    The key is a whole number or a local time. The widest gaps between its values are left out, so a
-    few stragglers do not make a scan read everything between them and the rest.
+    The key is a whole number. The widest gaps between its values are left out, so a few stragglers
+    do not make a scan read everything between them and the rest.
     """
-    value, kind = F.col(key), rows.schema[key].dataType
-    place = (value if isinstance(kind, NumericType) else value.cast("timestamp")).cast("double")
+    value, place = F.col(key), F.col(key).cast("double")
     extent = map(F.lit, rows.agg(F.min(place), F.max(place)).first())
     by_cell = rows.where(value.isNotNull()).groupBy(F.width_bucket(place, *extent, _RANGE_CELLS))
     cells = sorted(row[1:] for row in by_cell.agg(F.min(value), F.max(value)).collect())
     gaps = {at: cells[at][0] - cells[at - 1][1] for at in range(1, len(cells))}
     cuts = sorted({0, *heapq.nlargest(ranges - 1, gaps, key=gaps.get), len(cells)})
-
-    def spanning(first: int, last: int) -> Column:
-        ends = cells[first][0], max(high for _, high in cells[first:last])
-        return value.between(*(F.lit(str(end)).cast(kind) for end in ends))
-
-    return reduce(operator.or_, (spanning(*cut) for cut in pairwise(cuts)), F.lit(False))
+    spans = (value.between(cells[first][0], cells[last - 1][1]) for first, last in pairwise(cuts))
+    return reduce(operator.or_, spans, F.lit(False))

@@ -1,7 +1,6 @@
 """Looking a batch up in a growing history."""
 
 import re
-from datetime import datetime, timedelta
 
 import pytest
 
@@ -20,16 +19,7 @@ def test_stragglers_do_not_widen_the_scan(spark, frame):
     assert_rows(found, keys)
 
 
-@pytest.mark.parametrize(
-    "kind, values",
-    [
-        ("bigint", []),
-        ("bigint", [7]),
-        ("bigint", [-(2**63), 0, 2**63 - 2, 2**63 - 1]),
-        # The session's clocks skip an hour of this night.
-        ("timestamp_ntz", [datetime(2024, 3, 10) + timedelta(0, 700 * n, n) for n in range(30)]),
-    ],
-)
-def test_the_ranges_cover_every_value(frame, kind, values):
-    rows = frame([(value,) for value in values], f"key {kind}")
+@pytest.mark.parametrize("values", [[], [7], [-(2**63), 0, 2**63 - 2, 2**63 - 1]])
+def test_the_ranges_cover_every_value(frame, values):
+    rows = frame([(value,) for value in values], "key bigint")
     assert rows.where(covering_ranges(rows, "key", ranges=2)).count() == len(values)
