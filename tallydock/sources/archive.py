@@ -1,8 +1,8 @@
 """Restore objects from a line archive, a table with one row per physical line.
 
 Spark's text writer does all the writing, on any Hadoop file system. The lines are sorted by range,
-so a large object is written by many tasks, and the file system then joins its parts. A store that
-cannot join files, such as S3, allows an object only one writer.
+so a large object is written by many tasks, and the file system then joins its parts, also behind a
+mount table. A store that cannot join files, such as S3, allows an object only one writer.
 """
 
 from pyspark.sql import Column, DataFrame, Row

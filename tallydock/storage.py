@@ -124,27 +124,30 @@ def copy(spark: SparkSession, source: str, target: str) -> None:
 
 def can_join_files(spark: SparkSession, folder: str) -> bool:
     """Whether the file system of `folder` can concatenate files, as HDFS and mounted ones can."""
-    file_system, located = _without_checksums(spark, folder)
+    file_system, located = _underlying(spark, folder)
     return file_system.hasPathCapability(located, "fs.capability.paths.concat")
 
 
 def join_files(spark: SparkSession, folder: str) -> str:
     """One file with the content of all part files in a folder of this run, in order of name."""
-    parts = [join(folder, name) for name in list_names(spark, folder) if name.startswith("part-")]
+    parts = [name for name in list_names(spark, folder) if name.startswith("part-")]
     if len(parts) == 1:
-        return parts[0]
-    whole = join(folder, "whole")
-    file_system, located = _without_checksums(spark, whole)
-    sources = spark.sparkContext._gateway.new_array(_jvm_class(spark, "Path"), len(parts))
+        return join(folder, parts[0])
+    file_system, located = _underlying(spark, folder)
+    path_class = _jvm_class(spark, "Path")
+    sources = spark.sparkContext._gateway.new_array(path_class, len(parts))
     for position, part in enumerate(sorted(parts, key=len)):
-        sources[position] = _locate(spark, part)[1]
-    file_system.create(located, False).close()
-    file_system.concat(located, sources)
-    return whole
+        sources[position] = path_class(located, part)
+    whole = path_class(located, "whole")
+    file_system.create(whole, False).close()
+    file_system.concat(whole, sources)
+    return join(folder, "whole")
 
 
-def _without_checksums(spark: SparkSession, path: str):
-    file_system, located = _locate(spark, path)
+def _underlying(spark: SparkSession, folder: str):
+    """Where an existing folder really lies. Mount tables and checksums both hide concatenation."""
+    file_system, located = _locate(spark, folder)
+    file_system, located = _locate(spark, file_system.resolvePath(located).toString())
     is_wrapper = file_system.getUri().getScheme() == "file" and "getRaw" in dir(file_system)
     return file_system.getRaw() if is_wrapper else file_system, located
 

@@ -11,8 +11,10 @@ KEYS = ["a", "a/b", "a/b/c", "../up", "/rooted", "x//y/", "_hidden/.too", "t:1.g
 KEYS += ["%~2F%~00", "long/" * 80 + "key"]
 
 
-@pytest.fixture(params=["mounted", "remote"])
-def folder(request, tmp_path):
+@pytest.fixture(params=["mounted", "remote", "object store"])
+def folder(request, tmp_path, monkeypatch):
+    if request.param == "object store":
+        monkeypatch.setattr(storage, "can_join_files", lambda spark, folder: False)
     remote = f"viewfs://store/data/{storage.unique_name()}"
     return str(tmp_path / "bucket") if request.param == "mounted" else remote
 
@@ -25,6 +27,22 @@ def test_an_object_written_by_many_tasks_is_byte_for_byte_the_same(spark, frame,
     assert storage.read_text(spark, f"{folder}/deep/key") == content
 
 
+def test_a_hot_object_behind_a_mount_table_has_several_writers(spark, frame, monkeypatch):
+    join_files, writers = storage.join_files, []
+
+    def count_and_join(spark, parts):
+        writers.append(sum(name.startswith("part-") for name in storage.list_names(spark, parts)))
+        return join_files(spark, parts)
+
+    monkeypatch.setattr(storage, "join_files", count_and_join)
+    hot = "".join(f"{number}\n" for number in range(300))
+    objects = {"hot": hot, **{f"small/{number}": "x\n" * 100 for number in range(3)}}
+    bucket = f"viewfs://store/data/{storage.unique_name()}"
+    restore_objects(frame(archive(objects), LINE_ARCHIVE), bucket)
+    assert max(writers) > 1
+    assert {key: storage.read_text(spark, f"{bucket}/{key}") for key in objects} == objects
+
+
 def test_any_key_stays_in_its_folder_and_reads_back_the_same(spark, frame, folder):
     restore_objects(frame(archive({key: "x\n1\n2\n" for key in KEYS}), LINE_ARCHIVE), folder)
     expected = [(key, number, str(number)) for key in KEYS for number in (1, 2)]
