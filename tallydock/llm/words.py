@@ -10,6 +10,9 @@ import xxhash
 
 SLICE_BYTES = 3 << 20
 MEMO_BYTES = 24 << 20
+SLOT_BITS = 22
+
+_BYTE_WEIGHTS = np.random.default_rng(0).integers(0, 2**64, 256, np.uint64)
 
 
 def bounds_of(counts: np.ndarray) -> np.ndarray:
@@ -82,18 +85,42 @@ class Words:
 
 
 class WordMemo:
-    """Computes a value once per distinct word, and starts afresh beyond `MEMO_BYTES`."""
+    """Remembers the value of each word, and starts afresh beyond `MEMO_BYTES`.
+
+    A word's hash picks a slot that points to the last word stored under it, so a lookup hashes only
+    the words asked for. A hit is confirmed by spelling: a collision costs a second computation,
+    never a wrong value.
+    """
 
-    def __init__(self, compute: Callable[[pa.Array], pa.Array]):
-        self._compute = compute
-        self._words: list[pa.Array] = []
-        self._values: list[pa.Array] = []
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], slot_bits: int = SLOT_BITS):
+        self._compute, self._slot_bits = compute, slot_bits
+        self._slots = np.zeros(1 << slot_bits, np.int32)
+        self._words: pa.Array | None = None
+        self._values: pa.Array | None = None
 
     def look_up(self, words: pa.Array) -> pa.Array:
         """The value of each word."""
-        known = sum(map(len, self._words))
-        coded = pa.concat_arrays([*self._words, words]).dictionary_encode()
-        values = pa.concat_arrays([*self._values, self._compute(coded.dictionary[known:])])
-        fits = coded.dictionary.nbytes + values.nbytes <= MEMO_BYTES
-        self._words, self._values = ([coded.dictionary], [values]) if fits else ([], [])
-        return values.take(coded.indices[known:])
+        if not len(words):
+            return self._compute(words)
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary
+        if self._words is None or self._words.nbytes + self._values.nbytes > MEMO_BYTES:
+            self._words, self._values = distinct[:1], self._compute(distinct[:1])
+
+        slot = _short_hashes(distinct, self._slot_bits)
+        place = np.minimum(self._slots[slot], len(self._words) - 1)
+        is_new = pc.not_equal(self._words.take(place), distinct).to_numpy(zero_copy_only=False)
+        new = distinct.filter(is_new)
+        self._slots[slot[is_new]] = place[is_new] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, new])
+        self._values = pa.concat_arrays([self._values, self._compute(new)])
+        return self._values.take(place[coded.indices.to_numpy()])
+
+
+def _short_hashes(strings: pa.Array, bits: int) -> np.ndarray:
+    """The top `bits` of each string's sum of bytes, each weighted by its position."""
+    data, bounds = to_bytes(strings)
+    position = np.arange(len(data)) - np.repeat(bounds[:-1], np.diff(bounds))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_WEIGHTS[position.astype(np.uint8)] * data, out=sums[1:])
+    return (np.diff(sums[bounds]) >> 64 - bits).view(np.int64)
