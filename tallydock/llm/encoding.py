@@ -36,7 +36,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._spelling = {ord(char): self._as_the_model_sees(char) for char in _LETTERS.lower()}
-        self._stems, self._rests = WordMemo(self._encode_stems), WordMemo(self._encode_whole)
+        self._stems, self._rests = WordMemo(), WordMemo()
         probe = pa.array([_PROBE])
         self.works_by_word = self._encode_by_word(probe) == self._encode_whole(probe)
 
@@ -73,7 +73,8 @@ class Encoder:
         letters = pc.ascii_rtrim(distinct, string.punctuation)
         stems = pc.if_else(is_plain, pc.utf8_lower(letters), "")
         rests = pc.if_else(is_plain, after_letters, distinct)
-        halves = pa.concat_arrays([self._stems.look_up(stems), self._rests.look_up(rests)])
+        stem_ids = self._stems.look_up(stems, self._encode_stems)
+        halves = pa.concat_arrays([stem_ids, self._rests.look_up(rests, self._encode_whole)])
         paired = halves.take(np.arange(len(halves)).reshape(2, -1).T.ravel())
         by_word = _joined(paired, np.arange(0, len(paired) + 1, 2)).take(coded.indices)
         return _joined(by_word, words.bounds)

@@ -133,7 +133,7 @@ class _Scorer:
         self._names = pa.array([*model.languages, UNDETERMINED])
         self._width = len(model.languages)
         self._log_probs, self._trie = model.log_probs, PieceTrie(model.pieces)
-        self._memo = WordMemo(self._score_words)
+        self._memo = WordMemo()
 
     def __call__(self, texts: pa.Array) -> list:
         if not self._width:
@@ -147,7 +147,8 @@ class _Scorer:
 
     def _score_texts(self, texts: pa.Array) -> np.ndarray:
         words = Words(texts)
-        scores = self._memo.look_up(words.values).flatten().to_numpy().reshape(-1, self._width)
+        by_word = self._memo.look_up(words.values, self._score_words)
+        scores = by_word.flatten().to_numpy().reshape(-1, self._width)
         return np.column_stack([np.bincount(words.owner, each, len(texts)) for each in scores.T])
 
     def _score_words(self, words: pa.Array) -> pa.Array:

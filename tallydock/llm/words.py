@@ -92,20 +92,23 @@ class WordMemo:
     never a wrong value.
     """
 
-    def __init__(self, compute: Callable[[pa.Array], pa.Array], slot_bits: int = SLOT_BITS):
-        self._compute, self._slot_bits = compute, slot_bits
-        self._slots = np.zeros(1 << slot_bits, np.int32)
+    def __init__(self, slot_bits: int = SLOT_BITS):
+        self._slot_bits, self._slots = slot_bits, np.zeros(1 << slot_bits, np.int32)
         self._words: pa.Array | None = None
         self._values: pa.Array | None = None
 
-    def look_up(self, words: pa.Array) -> pa.Array:
-        """The value of each word."""
+    def look_up(self, words: pa.Array, compute: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The value of each word; `compute` must be the same function in every call.
+
+        It is not kept: as a method of the memo's owner it would close a reference cycle, and the
+        tables of finished tasks would pile up in a reused worker.
+        """
         if not len(words):
-            return self._compute(words)
+            return compute(words)
         coded = words.dictionary_encode()
         distinct = coded.dictionary
         if self._words is None or self._words.nbytes + self._values.nbytes > MEMO_BYTES:
-            self._words, self._values = distinct[:1], self._compute(distinct[:1])
+            self._words, self._values = distinct[:1], compute(distinct[:1])
 
         slot = _short_hashes(distinct, self._slot_bits)
         place = np.minimum(self._slots[slot], len(self._words) - 1)
@@ -113,7 +116,7 @@ class WordMemo:
         new = distinct.filter(is_new)
         self._slots[slot[is_new]] = place[is_new] = len(self._words) + np.arange(len(new))
         self._words = pa.concat_arrays([self._words, new])
-        self._values = pa.concat_arrays([self._values, self._compute(new)])
+        self._values = pa.concat_arrays([self._values, compute(new)])
         return self._values.take(place[coded.indices.to_numpy()])
 
 

@@ -1,10 +1,16 @@
 import random
+import weakref
+from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 
-from tallydock.llm import words
+from tallydock.llm import language, words
+from tallydock.llm.documents import tokenizer_file
+from tallydock.llm.encoding import Encoder
+from tallydock.llm.plans import WORD_TOKENIZER
 from tallydock.llm.words import WordMemo
 from tests.llm.corpus import prose
 
@@ -14,10 +20,10 @@ from tests.llm.corpus import prose
 def test_a_memo_is_right_however_words_collide_or_are_forgotten(monkeypatch, slot_bits, memo_bytes):
     monkeypatch.setattr(words, "MEMO_BYTES", memo_bytes)
     vocabulary = [*prose(0).split(), "", "\x00", "a", "a\x00", "日本", "x" * 700, "x" * 699 + "y"]
-    memo, draw = WordMemo(pc.utf8_reverse, slot_bits), random.Random(slot_bits)
+    memo, draw = WordMemo(slot_bits), random.Random(slot_bits)
     for size in [0, 1, 200, 0, 3, 50, 1, 200]:
         asked = draw.choices(vocabulary, k=size)
-        found = memo.look_up(pa.array(asked, pa.string()))
+        found = memo.look_up(pa.array(asked, pa.string()), pc.utf8_reverse)
         assert found.to_pylist() == [word[::-1] for word in asked]
 
 
@@ -28,7 +34,25 @@ def test_a_memo_computes_a_word_once():
         computed.extend(some.to_pylist())
         return pc.utf8_length(some)
 
-    memo, texts = WordMemo(lengths), [prose(seed).split() for seed in (0, 1, 0, 2)]
+    memo, texts = WordMemo(), [prose(seed).split() for seed in (0, 1, 0, 2)]
     for text in texts:
-        memo.look_up(pa.array(text))
+        memo.look_up(pa.array(text), lengths)
     assert sorted(computed) == sorted({word for text in texts for word in text})
+
+
+def encoder():
+    return Encoder(Path(tokenizer_file(WORD_TOKENIZER)).read_text(encoding="utf-8"))
+
+
+def scorer():
+    pieces = [bytes([byte]) for byte in range(256)]
+    return language._Scorer(language.LanguageModel(pieces, ["en"], np.zeros((256, 1))))
+
+
+@pytest.mark.parametrize("prepare", [encoder, scorer])
+def test_a_finished_task_frees_its_tables_without_a_garbage_collection(prepare):
+    function = prepare()
+    function(pa.array([prose(0)]))
+    left = weakref.ref(function)
+    del function
+    assert left() is None
