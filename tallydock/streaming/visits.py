@@ -2,7 +2,8 @@
 
 Reports come days late and are sent again at any time, so none of these jobs has a watermark: it
 would drop rows. What must be remembered for good is kept in date-partitioned tables, of which a
-batch reads only the dates it touches, and not in the stream's state.
+batch reads only the dates it touches, and not in the stream's state. Nearly every report is a group
+of its own when the two are compared, so that is done in small tasks.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +18,7 @@ from tallydock.operators.mapping import apply_mapping
 from tallydock.operators.reconcile import new_rows
 from tallydock.runs import Job
 from tallydock.schemas import VISIT_COUNTS, VISIT_MAPPING
-from tallydock.session import SPLIT_HOT_KEYS
+from tallydock.session import SPLIT_HOT_KEYS, shuffles_sized_for, small_tasks
 from tallydock.sinks.catalog import add_partitions, append_table, create_table
 from tallydock.sinks.files import write_files, writer_options
 from tallydock.sinks.keyed import KeyedTable
@@ -52,15 +53,17 @@ def stream_distinct(job: Job, feed: Feed, database: str, table: str) -> None:
         # A stopped attempt may have written files without entering their partition.
         add_partitions(batch.sparkSession, database, table, "received_day", days)
         seen = read_table(batch.sparkSession, database, table, F.col("received_day").isin(days))
-        same_time = matching(seen, arrived, ["received_at"])
-        append_table(new_rows(arrived, same_time), database, table, ["received_day"])
+        with shuffles_sized_for(arrived, seen):
+            same_time = matching(seen, arrived, ["received_at"])
+            append_table(new_rows(arrived, same_time), database, table, ["received_day"])
 
     with job.run():
         if not table_exists(job.spark, database, table):
             schema = f"{VISIT_COUNTS}, received_day date"
             create_table(job.spark, database, table, schema, partition_by=["received_day"])
         reports = feed.read(job.spark, VISIT_COUNTS)
-        for_each_batch(reports, job.checkpoint("distinct"), append_unseen, feed.every)
+        progress, settings = job.checkpoint("distinct"), small_tasks(job.spark)
+        for_each_batch(reports, progress, append_unseen, feed.every, settings=settings)
         job.spark.catalog.refreshTable(catalog_name(database, table))
 
 
@@ -88,15 +91,16 @@ def stream_daily_totals(
         arrived = storage.cut_lineage(valid_reports(batch).select(*COUNTER_HOUR, *NEWEST))
         days = distinct_days(arrived.select("visit_day"))
         logged = read_partitions(spark, log, arrived.schema, "visit_day", days)
-        changes = _daily_changes(matching(logged, arrived, COUNTER_HOUR), arrived)
-        master = read_table(spark, database, stores_table)
-        totals.upsert(with_store_details(changes, master, "area"), label)
+        with shuffles_sized_for(arrived, logged):
+            changes = _daily_changes(matching(logged, arrived, COUNTER_HOUR), arrived)
+            master = read_table(spark, database, stores_table)
+            totals.upsert(with_store_details(changes, master, "area"), label)
         write_files(arrived, log, "parquet", ["visit_day"])
 
     with job.run():
         reports = feed.read(job.spark, VISIT_COUNTS)
-        progress = job.checkpoint("totals")
-        for_each_batch(reports, progress, update_totals, feed.every, settings=SPLIT_HOT_KEYS)
+        progress, settings = job.checkpoint("totals"), SPLIT_HOT_KEYS | small_tasks(job.spark)
+        for_each_batch(reports, progress, update_totals, feed.every, settings=settings)
 
 
 def _daily_changes(earlier: DataFrame, arrived: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from tallydock.schemas import KV_ITEMS, KV_PUTS, STORE_MASTER, USER_JSON, VISIT_COUNTS
+from tallydock.session import session_settings
 from tallydock.sinks.catalog import append_table
 from tallydock.sinks.keyed import KeyedTable
 from tallydock.sources.catalog import read_table
@@ -74,6 +75,31 @@ def test_copies_are_dropped_however_late_they_come(spark, job, database, deliver
     assert_rows(read_table(spark, database, "visits").drop("received_day"), [old, empty, new])
 
 
+def test_more_reports_are_compared_in_more_tasks(spark, job, database, deliver, monkeypatch):
+    new_rows, tasks = visits.new_rows, []
+
+    def counting_tasks(arrived, known):
+        stream_session = arrived.sparkSession
+        scans = arrived, read_table(stream_session, database, "visits")
+        shuffled = int(stream_session.conf.get("spark.sql.shuffle.partitions"))
+        tasks.append((*(scan.rdd.getNumPartitions() for scan in scans), shuffled))
+        return new_rows(arrived, known)
+
+    monkeypatch.setattr(visits, "new_rows", counting_tasks)
+    reports = [report("A", 1, "2024-02-14", "09", 1, f"2024-02-2{day}") for day in range(5)]
+    # Each file weighs 8 MiB, and no idle core asks for more tasks.
+    busy = {"spark.sql.files.openCostInBytes": "8m", "spark.sql.files.minPartitionNum": "1"}
+    with session_settings(spark, busy):
+        before = spark.conf.getAll
+        for _ in range(2):
+            for row in reports:
+                folder = deliver([row, row], VISIT_COUNTS)
+            visits.stream_distinct(job, Feed(folder), database, "visits")
+        assert spark.conf.getAll == before
+    assert tasks == [(5, 0, 5), (5, 5, 10)]
+    assert_rows(read_table(spark, database, "visits").drop("received_day"), reports)
+
+
 @pytest.mark.parametrize("after", [False, True], ids=["before the upsert", "after the upsert"])
 def test_daily_totals_follow_corrections_in_any_order(
     spark, job, frame, database, deliver, tmp_path, after
