@@ -1,4 +1,5 @@
 import csv
+import gzip
 from datetime import datetime
 
 import pytest
@@ -7,12 +8,13 @@ from hypothesis import strategies as st
 
 from tallydock import storage
 from tallydock.formats import FILE_FORMATS
+from tallydock.plans import exports
 from tallydock.sinks import files
 from tallydock.sinks.files import write_csv, write_files
 from tallydock.sources.csv import read_csv
 from tallydock.sources.files import read_csv_export, read_files
 from tests.awkward import TEXTS
-from tests.compare import assert_rows, assert_same
+from tests.compare import assert_matches_sql, assert_rows, assert_same
 
 PAIR = "a string, b string"
 VALUES = st.none() | st.text(' ,;"\\\r\n\t#a\x00\ufeff') | st.text()
@@ -83,6 +85,27 @@ def test_partition_values_and_microseconds_survive_each_format(spark, frame, tmp
     assert len(list(tmp_path.glob("day=*/hour=*/part-*"))) == len(keys)
 
 
+@pytest.mark.parametrize("file_format", ["csv", "json"])
+def test_compressed_text_keeps_its_values_in_moderate_files(
+    spark, frame, tmp_path, monkeypatch, file_format
+):
+    monkeypatch.setattr(files, "MAX_GZIP_RECORDS", 100 * len(TEXTS))
+    rows = [(text or None, "x") for text in TEXTS] * 300
+    write_files(frame(rows, PAIR).coalesce(1), str(tmp_path), file_format, compress_text=True)
+    packed = [path.read_bytes() for path in tmp_path.glob("part-*")]
+    assert len(packed) == 3
+    assert all(4 * len(content) < len(gzip.decompress(content)) for content in packed)
+    assert_rows(read_files(spark, str(tmp_path), file_format, PAIR), rows)
+
+
+def test_copies_in_every_format_are_compressed(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "scratch_folder", lambda _: str(tmp_path))
+    totals = exports.totals_by_format(spark, awkward_dir)
+    endings = {(path.parent.name, path.suffix) for path in tmp_path.glob("*/part-*")}
+    assert endings == {("csv", ".gz"), ("json", ".gz"), ("orc", ".orc"), ("parquet", ".parquet")}
+    assert_matches_sql(totals, exports.TOTALS_BY_FORMAT_SQL, awkward_dir)
+
+
 def test_an_unknown_format_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="unknown format"):
         write_files(spark.range(1), str(tmp_path), "xls")
