@@ -1,5 +1,6 @@
 """Select, count, de-duplicate and look at rows, and convert them to and from JSON."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -8,8 +9,14 @@ from pyspark.sql import functions as F
 from tallydock import storage
 from tallydock.functions.json_text import with_members
 from tallydock.functions.names import column, distinct_names, quoted
+from tallydock.operators.joins import broadcast_if_small
 
 PREVIEW_ROWS = 20
+DISTINCT_ROWS_PER_TASK = 500_000
+
+# Of a task's worth of rows this many are drawn, so a row with a tenth as many copies is frequent.
+_DRAWS_PER_TASK = 100
+_FREQUENT_DRAWS = 10
 
 
 def select_fields(rows: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -24,8 +31,27 @@ def empty_as_null(rows: DataFrame) -> DataFrame:
 
 
 def distinct_rows(rows: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
-    """The distinct combinations of the named columns, by default of all; null equals null."""
-    return select_fields(rows, names or rows.columns).distinct()
+    """The distinct combinations of the named columns, by default of all; null equals null.
+
+    A plain `distinct` holds all rows of a split in memory. So a large table is first dealt by value
+    over as many tasks as its rows need. Rows that a sample shows to be frequent go straight to the
+    result, so that their copies do not meet in one task; the result is the same for any sample.
+    `rows` are read three times, so pass a stored table after a costly or random step.
+    """
+    picked = select_fields(rows, names or rows.columns)
+    tasks = 0 if picked.isStreaming else math.ceil(picked.count() / DISTINCT_ROWS_PER_TASK)
+    # A task holds dealt rows twice, so dealing them over two saves nothing.
+    if tasks <= 2:
+        return picked.distinct()
+    keys = [f"c{position}" for position in range(len(picked.columns))]
+    numbered = picked.toDF(*keys)
+    drawn = numbered.sample(_DRAWS_PER_TASK / DISTINCT_ROWS_PER_TASK, seed=0).groupBy(keys).count()
+    frequent = storage.cut_lineage(drawn.where(F.col("count") >= _FREQUENT_DRAWS).select(keys))
+    same = [F.col(f"given.{key}").eqNullSafe(F.col(f"frequent.{key}")) for key in keys]
+    listed = broadcast_if_small(frequent).alias("frequent")
+    rest = numbered.alias("given").join(listed, same, "left_anti")
+    dealt = rest.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)
+    return dealt.distinct().union(frequent).toDF(*picked.columns)
 
 
 def take_rows(rows: DataFrame, count: int, order_by: Sequence[str] = ()) -> DataFrame:

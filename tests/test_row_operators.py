@@ -1,4 +1,5 @@
 import json
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -66,6 +67,33 @@ def test_select_distinct_count_and_take(frame):
     assert_rows(rows.select_fields(first_two, ["n"]), [(1,), (2,)])
 
 
+@pytest.mark.parametrize("count", [10_000, 40_000])
+def test_distinct_rows_per_task_do_not_grow_with_the_table(spark, monkeypatch, count):
+    monkeypatch.setattr(rows, "DISTINCT_ROWS_PER_TASK", 1000)
+    found = rows.distinct_rows(spark.range(count, numPartitions=2))
+    assert "Aggregate" not in physical_plan(found).partition("Exchange hashpartitioning")[2]
+    per_task = Counter(task for (task,) in found.selectExpr("spark_partition_id()").collect())
+    assert per_task.total() == count and max(per_task.values()) < 1200
+
+
+def test_frequent_rows_are_kept_once_and_their_copies_are_not_dealt(spark, frame, monkeypatch):
+    monkeypatch.setattr(rows, "DISTINCT_ROWS_PER_TASK", 1000)
+    frequent = [(None, None), ("", 1), ("a", None)]
+    rare = [(text, number) for text in (None, "", "a", "A", "a ") for number in range(100)]
+    source = frame(frequent * 5000 + rare * 2, "`a.b` string, count int")
+    repartition, dealt = type(source).repartition, []
+
+    def counting_rows(self, *layout):
+        dealt.append(self.count())
+        return repartition(self, *layout)
+
+    monkeypatch.setattr(type(source), "repartition", counting_rows)
+    found = rows.distinct_rows(source)
+    assert dealt == [2 * len({*rare} - {*frequent})]
+    assert found.schema == source.schema
+    assert_rows(found, {*frequent, *rare})
+
+
 def test_preview_prints_the_rows_it_returns(spark, capsys):
     assert_rows(rows.preview(spark.range(100, 200).orderBy("id"), 2), [(100,), (101,)])
     assert "|100|\n|101|\n+" in capsys.readouterr().out
