@@ -13,7 +13,7 @@ from tallydock import storage
 from tallydock.analytics.readings import COUNTER_HOUR, NEWEST, STORE_DAY, is_valid, valid_reports
 from tallydock.analytics.stores import with_store_details
 from tallydock.functions.calendar import distinct_days
-from tallydock.operators.joins import matching
+from tallydock.operators.joins import BROADCAST_ROWS, matching
 from tallydock.operators.mapping import apply_mapping
 from tallydock.operators.reconcile import new_rows
 from tallydock.runs import Job
@@ -23,7 +23,7 @@ from tallydock.sinks.catalog import add_partitions, append_table, create_table
 from tallydock.sinks.files import write_files, writer_options
 from tallydock.sinks.keyed import KeyedTable
 from tallydock.sources.catalog import catalog_name, read_table, table_exists
-from tallydock.sources.files import read_partitions
+from tallydock.sources.files import read_partitions, stored_days
 from tallydock.streaming.feeds import Feed, file_sink, for_each_batch
 
 LATE_AFTER_SECONDS = 86_400
@@ -89,10 +89,10 @@ def stream_daily_totals(
     def update_totals(batch: DataFrame, label: str) -> None:
         spark = batch.sparkSession
         arrived = storage.cut_lineage(valid_reports(batch).select(*COUNTER_HOUR, *NEWEST))
-        days = distinct_days(arrived.select("visit_day"))
+        days = stored_days(spark, log, "visit_day", distinct_days(arrived.select("visit_day")))
         logged = read_partitions(spark, log, arrived.schema, "visit_day", days)
         with shuffles_sized_for(arrived, logged):
-            changes = _daily_changes(matching(logged, arrived, COUNTER_HOUR), arrived)
+            changes = _daily_changes(_earlier_reports(logged, days, arrived), arrived)
             master = read_table(spark, database, stores_table)
             totals.upsert(with_store_details(changes, master, "area"), label)
         write_files(arrived, log, "parquet", ["visit_day"])
@@ -103,6 +103,16 @@ def stream_daily_totals(
         for_each_batch(reports, progress, update_totals, feed.every, settings=settings)
 
 
+def _earlier_reports(logged: DataFrame, logged_days: list, arrived: DataFrame) -> DataFrame:
+    """The logged reports of the arrived counters and hours. New days need no lookup.
+
+    The keys that remain grow with the batch, so only a moderate batch has them broadcast.
+    """
+    (key_count,) = arrived.select(F.approx_count_distinct(F.xxhash64(*COUNTER_HOUR))).first()
+    sought = arrived.where(F.col("visit_day").isin(logged_days))
+    return matching(logged, sought, COUNTER_HOUR, may_broadcast=key_count <= BROADCAST_ROWS)
+
+
 def _daily_changes(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
     """By how much the arrived reports change each store day's `visits` and `reading_count`."""
     version = F.struct(*NEWEST)

@@ -14,7 +14,7 @@ from tallydock.sources.csv import read_csv
 from tallydock.streaming import items, users, visits
 from tallydock.streaming.feeds import Feed, for_each_batch, replay
 from tests.awkward import item, report
-from tests.compare import assert_rows
+from tests.compare import assert_rows, physical_plan
 from tests.stops import stopping
 
 
@@ -121,6 +121,57 @@ def test_daily_totals_follow_corrections_in_any_order(
     assert_rows(ingest(counted(2, 900, "2024-02-14")), [(*day, 27, 2)])
 
 
+@pytest.fixture
+def total_up(spark, job, frame, database, deliver, tmp_path):
+    append_table(frame([(1, "A", None, "north")], STORE_MASTER), database, "stores")
+
+    def stream(*reports):
+        feed = Feed(deliver(reports, VISIT_COUNTS))
+        visits.stream_daily_totals(job, feed, database, "stores", str(tmp_path / "daily"))
+        totals = visits.daily_totals_table(spark, str(tmp_path / "daily")).read()
+        return totals.selectExpr("store_code", "day(visit_day)", "area", "visits", "reading_count")
+
+    return stream
+
+
+@pytest.mark.parametrize("new_counters, broadcast", [(2, True), (20, False)])
+def test_only_reports_of_logged_days_are_looked_up(
+    spark, total_up, monkeypatch, new_counters, broadcast
+):
+    matching, sought, plans = visits.matching, [], []
+
+    def watched(history, batch, *arguments, **options):
+        found = matching(history, batch, *arguments, **options)
+        sought.append(batch.count())
+        plans.append(physical_plan(found))
+        return found
+
+    monkeypatch.setattr(visits, "matching", watched)
+    monkeypatch.setattr(visits, "BROADCAST_ROWS", 10)
+    next_day = [report("A", counter, "2024-02-15", "09", 1) for counter in range(new_counters)]
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        total_up(report("A", 1, "2024-02-14", "09", 50))
+        totals = total_up(report("A", 1, "2024-02-14", "09", 20, "2024-02-16"), *next_day)
+    assert sought == [0, 1]
+    assert ("Broadcast" in plans[-1]) == broadcast
+    assert_rows(totals, [("A", 14, "north", 20, 1), ("A", 15, "north", new_counters, new_counters)])
+
+
+def test_daily_totals_take_nulls_repeats_and_empty_batches(total_up):
+    usual, nameless = (report("A", counter, "2024-02-14", "09", 5) for counter in (1, None))
+    undated = (*report("B", 2, "2024-02-14", "09", 90)[:-1], None)
+    invalid = [report(code, 3, "2024-02-14", "09", 1) for code in (None, "")]
+    first = [("A", 14, "north", 10, 2), ("B", 14, None, 90, 1)]
+    assert_rows(total_up(usual, usual, nameless, nameless, undated, *invalid), first)
+    assert_rows(total_up(), first)
+    dated, earlier_day = (report("B", 2, day, "09", 7) for day in ("2024-02-14", "2024-02-01"))
+    # A report without a counter matches none of an earlier batch.
+    assert_rows(
+        total_up(usual, nameless, dated, earlier_day, report("A", 1, None, "09", 1)),
+        [("A", 14, "north", 15, 3), ("B", 14, None, 7, 1), ("B", 1, None, 7, 1)],
+    )
+
+
 def test_lateness_counts_every_row_once(spark, job, deliver, tmp_path):
     def ingest(visit_date):
         late = report("A", 1, visit_date, "00", 1, "2024-02-15 01:00:01")
