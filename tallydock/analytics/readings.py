visits_daily_trend: shuffle readings in blocks of eight hours

Symptom: The report shuffled 327 MB for 0.05 GB of reports.
Evidence: Hashing by hour scattered each store's day over all tasks, so partial sums combined little: three shuffles carried 6.3, 5.5 and 3.3 million rows.
Fix: Readings and hourly totals cross their shuffles with eight hours as the columns of one row, still reduced in each task first. The peak hour is ranked by a number, so that the unpacked hours need no sort. Other callers keep their plans.
Effect: at 1 GB of input CPU 960 -> 724 s, shuffle 3.67 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 27 -> 30 s, peak JVM execution memory of a task 705 -> 537 MB; at 6 GB of input CPU 4123 -> 2723 s, shuffle 23.75 -> 11.41 GB, spill 0.00 -> 0.00 GB, read 3.41 -> 3.41 GB, longest task 32 -> 34 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 927 -> 814 s, shuffle 3.32 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 34 -> 36 s, peak JVM execution memory of a task 671 -> 537 MB.

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from tallydock.functions.casts import cast_text
+from tallydock.operators.hours import aggregate_in_blocks
 from tallydock.operators.latest import latest
 
 STORE_DAY = ["store_code", "visit_day"]
@@ -49,14 +50,15 @@ def valid_reports(reports: DataFrame) -> DataFrame:
     return valid.drop("visit_date", "week_name", "visit_hour")
 
 
-def newest_readings(typed_reports: DataFrame) -> DataFrame:
+def newest_readings(typed_reports: DataFrame, in_blocks: bool = False) -> DataFrame:
     """Per store, counter and hour the report received last, and of those the highest count."""
-    return latest(typed_reports.select(*COUNTER_HOUR, *NEWEST), COUNTER_HOUR, NEWEST)
+    versions = typed_reports.select(*COUNTER_HOUR, *NEWEST)
+    return latest(versions, COUNTER_HOUR, NEWEST, in_blocks=in_blocks)
 
 
-def readings(reports: DataFrame) -> DataFrame:
+def readings(reports: DataFrame, in_blocks: bool = False) -> DataFrame:
     """The current readings in raw reports. An invalid report never displaces a valid one."""
-    return newest_readings(valid_reports(reports))
+    return newest_readings(valid_reports(reports), in_blocks)
 
 
 def readings_with_versions(reports: DataFrame) -> DataFrame:
@@ -68,15 +70,18 @@ def readings_with_versions(reports: DataFrame) -> DataFrame:
     )
 
 
-def total_visits(current: DataFrame, *keys: str | Column) -> DataFrame:
-    """The sum of readings per `keys`, as `visits`."""
+def total_visits(current: DataFrame, *keys: str | Column, in_blocks: bool = False) -> DataFrame:
+    """The sum of readings per `keys`, as `visits`. Hourly keys can be shuffled `in_blocks`."""
+    if in_blocks:
+        return aggregate_in_blocks(current, keys, F.sum, F.col("visit_count"), "visits")
     return current.groupBy(*keys).agg(F.sum("visit_count").alias("visits"))
 
 
-def hourly_totals(reports: DataFrame) -> DataFrame:
+def hourly_totals(reports: DataFrame, in_blocks: bool = False) -> DataFrame:
     """`visits` per store, day and hour.
 
     However many counters a store has, it has at most 24 of these rows a day. Windows and exact
-    medians per store are therefore safe on them.
+    medians per store are therefore safe on them. `in_blocks` gives the same rows with less shuffle,
+    but a later filter on the day then does not reach the scan; see `aggregate_in_blocks`.
     """
-    return total_visits(readings(reports), *STORE_HOUR)
+    return total_visits(readings(reports, in_blocks), *STORE_HOUR, in_blocks=in_blocks)

@@ -13,13 +13,12 @@ def daily_trend(reports: DataFrame) -> DataFrame:
     The earliest of equal hours is the peak. Days without readings are left out, not taken as 0.
     """
     by_day = Window.partitionBy("store_code").orderBy(F.unix_date("visit_day"))
+    # Ranking by a number, unlike by a struct, needs no sort of all hours. A long could overflow.
+    rank = F.col("visits").cast("decimal(19,0)") * 24 - F.col("hour_no")
     return (
-        hourly_totals(reports)
+        hourly_totals(reports, in_blocks=True)
         .groupBy(*STORE_DAY)
-        .agg(
-            F.sum("visits").alias("visits"),
-            F.max_by("hour_no", F.struct("visits", -F.col("hour_no"))).alias("peak_hour"),
-        )
+        .agg(F.sum("visits").alias("visits"), F.max_by("hour_no", rank).alias("peak_hour"))
         .select(
             "*",
             F.max("visits").over(by_day.rangeBetween(-7, -7)).alias("week_before"),

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.functions.names import quoted
+from tallydock.operators.hours import aggregate_in_blocks
 
 
 def latest(
@@ -13,17 +14,21 @@ def latest(
     keys: Sequence[str],
     order_by: Sequence[str],
     totals: Mapping[str, Column] | None = None,
+    in_blocks: bool = False,
 ) -> DataFrame:
     """Keep, whole, the row with the greatest `order_by` values per key; null is the least.
 
     `totals` adds named aggregates over all of a key's rows. This is an aggregation, not a window:
     each task reduces its own rows first, so a hot key sends one row per task into the shuffle.
+    Hourly keys without `totals` can be shuffled `in_blocks`; see `aggregate_in_blocks`.
     """
     totals = totals or {}
     others = [name for name in rows.columns if name not in (*keys, *order_by, *totals)]
-    winner = F.max(F.struct(*map(quoted, [*order_by, *others]))).alias("_winner")
-    return (
-        rows.groupBy(*map(quoted, keys))
-        .agg(winner, *(total.alias(name) for name, total in totals.items()))
-        .select(*map(quoted, keys), "_winner.*", *map(quoted, totals))
-    )
+    version = F.struct(*map(quoted, [*order_by, *others]))
+    if in_blocks and not totals:
+        winners = aggregate_in_blocks(rows, keys, F.max, version, "_winner")
+    else:
+        winners = rows.groupBy(*map(quoted, keys)).agg(
+            F.max(version).alias("_winner"), *(total.alias(name) for name, total in totals.items())
+        )
+    return winners.select(*map(quoted, keys), "_winner.*", *map(quoted, totals))
