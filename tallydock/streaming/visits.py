@@ -13,7 +13,7 @@ from tallydock import storage
 from tallydock.analytics.readings import COUNTER_HOUR, NEWEST, STORE_DAY, is_valid, valid_reports
 from tallydock.analytics.stores import with_store_details
 from tallydock.functions.calendar import distinct_days
-from tallydock.operators.joins import BROADCAST_ROWS, matching
+from tallydock.operators.joins import BROADCAST_ROWS, distinct_keys, matching
 from tallydock.operators.mapping import apply_mapping
 from tallydock.operators.reconcile import new_rows
 from tallydock.runs import Job
@@ -49,12 +49,15 @@ def stream_distinct(job: Job, feed: Feed, database: str, table: str) -> None:
 
     def append_unseen(batch: DataFrame, _label: str) -> None:
         arrived = batch.withColumn("received_day", F.to_date("received_at"))
-        days = distinct_days(arrived.select("received_day"))
+        # Every pass over a batch reads all its columns, so one pass gives the times and their days.
+        with shuffles_sized_for(arrived):
+            times = distinct_keys(arrived, ["received_at"])
+        days = distinct_days(times.select(F.to_date("received_at")))
         # A stopped attempt may have written files without entering their partition.
         add_partitions(batch.sparkSession, database, table, "received_day", days)
         seen = read_table(batch.sparkSession, database, table, F.col("received_day").isin(days))
         with shuffles_sized_for(arrived, seen):
-            same_time = matching(seen, arrived, ["received_at"])
+            same_time = matching(seen, arrived, ["received_at"], wanted=times)
             append_table(new_rows(arrived, same_time), database, table, ["received_day"])
 
     with job.run():

@@ -75,6 +75,36 @@ def test_copies_are_dropped_however_late_they_come(spark, job, database, deliver
     assert_rows(read_table(spark, database, "visits").drop("received_day"), [old, empty, new])
 
 
+def test_a_batch_is_read_once_for_its_times_and_once_for_its_rows(
+    spark, job, database, deliver, monkeypatch
+):
+    new_rows, streams = visits.new_rows, []
+
+    def noting_stream(arrived, known):
+        streams.extend(spark.streams.active)
+        return new_rows(arrived, known)
+
+    monkeypatch.setattr(visits, "new_rows", noting_stream)
+    reports = [report("A", 1, "2024-02-14", "09", 1, f"2024-02-2{day}") for day in range(5)]
+    for _ in range(2):
+        visits.stream_distinct(job, Feed(deliver(reports, VISIT_COUNTS)), database, "visits")
+    assert [stream.lastProgress.numInputRows for stream in streams] == [10, 10]
+    assert_rows(read_table(spark, database, "visits").drop("received_day"), reports)
+
+
+def test_distinct_reports_take_nulls_repeats_and_empty_batches(spark, job, database, deliver):
+    def ingest(*reports):
+        visits.stream_distinct(job, Feed(deliver(reports, VISIT_COUNTS)), database, "visits")
+        return read_table(spark, database, "visits").drop("received_day")
+
+    times = ("2024-03-09 23:59:59.999999", "2024-03-10 00:00", "2024-03-10 02:30")
+    dated, undated = [report(None, None, "", None, None, time) for time in times], (None,) * 7
+    assert_rows(ingest(), [])
+    assert_rows(ingest(*dated, *dated, undated, undated), [*dated, undated])
+    # A report without a time of arrival matches none of an earlier batch.
+    assert_rows(ingest(*dated, undated), [*dated, undated, undated])
+
+
 def test_more_reports_are_compared_in_more_tasks(spark, job, database, deliver, monkeypatch):
     new_rows, tasks = visits.new_rows, []
 
